@@ -5,7 +5,6 @@ To keep both, every scalar is rewritten as tagged text before parsing: the strin
 ``":0"``, and a number or boolean such as ``88.70`` becomes ``"88.70:"``.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,29 +18,33 @@ _LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false"
 _UP_TO_SCALAR = rf'(?:"{_CHARACTERS}"|[^":]++|:(?!\s*+["\dtf-]))*+:\s*+'
 _NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:"({_CHARACTERS})"|({_LITERAL}))'
 _EMPTY_VALUE = r"^(?:[\[{]|:\z|false:|-?0(?:\.0++)?(?:[eE][+-]?\d++)?:)"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
-def tagged_members(payload: Column | str, columns: dict[str, str]) -> Column:
-    """A struct of tagged values, or null unless ``payload`` is exactly one JSON object.
+def parse_tagged(payload: Column | str, columns: dict[str, str]) -> Column:
+    """The payload parsed for ``only_object``.
 
-    ``columns`` maps top-level keys, which may differ only in case, to the struct's field names.
+    ``columns`` maps top-level keys, which may differ only in case, to the field names to use.
     """
     keyed, named = (
-        ArrayType(struct(**dict.fromkeys(names, STRING))) for names in (columns, columns.values())
+        struct(items=ArrayType(struct(end=STRING, **dict.fromkeys(names, STRING))), broken=STRING)
+        for names in (columns, columns.values())
     )
     tagged = F.regexp_replace(payload, _NEXT_SCALAR, '$1"$3:$2"')
+    # The parser ignores whatever follows a complete value. The untagged end mark comes out as the
+    # second item only if the payload was one value and nothing else.
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":"end"}]}'))
+    return F.from_json(wrapped, keyed, _STRICT_JSON).cast(named)
 
-    # The parser ignores whatever follows a complete value. An untagged object appended to the
-    # payload comes out second only if the payload was one value and nothing else.
-    key, field = next(iter(columns.items()))
-    with_end = F.concat(F.lit("["), tagged, F.lit(f",{json.dumps({key: 'end'})}]"))
-    parsed = F.from_json(with_end, keyed, _STRICT_JSON).cast(named)
 
-    def first_if_alone(values: Column) -> Column:
-        return F.when(F.get(values, 1)[field] == "end", F.get(values, 0))
-
-    return F.get(F.transform(F.array(parsed), first_if_alone), 0)
+def only_object(parsed: Column) -> Column:
+    """A struct of tagged values, or null unless the payload was exactly one JSON object."""
+    is_alone = parsed["broken"].isNull() & (F.get(parsed["items"], 1)["end"] == "end")
+    return F.when(is_alone, F.get(parsed["items"], 0))
 
 
 def first_filled(values: Sequence[Column]) -> Column:

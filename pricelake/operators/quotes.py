@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import utc_run_id
-from pricelake.functions.loose_json import as_text, first_filled, tagged_members
+from pricelake.functions.loose_json import as_text, first_filled, only_object, parse_tagged
 from pricelake.functions.text import blank_to_null, normal_name, record_id
 from pricelake.operators.ordering import number_rows
 from pricelake.vocabulary import DEFAULT_UNIT
@@ -32,9 +32,10 @@ def read_fields(quotes: DataFrame) -> DataFrame:
     }
     texts = {field: blank_to_null(as_text(F.col(field))) for field in FIELD_ALIASES}
     # Filters cannot move below a generator, so each payload is parsed exactly once.
-    item = F.explode(F.array(tagged_members("payload", members)))
+    parsed = F.explode(F.array(parse_tagged("payload", members)))
     return (
-        quotes.withColumn("item", item)
+        quotes.withColumn("item", parsed)
+        .withColumn("item", only_object(F.col("item")))
         .withColumns({"is_object": F.isnotnull("item"), **chosen})
         .withColumns(texts)
         .withColumn("commodity_name", normal_name("commodity_name"))

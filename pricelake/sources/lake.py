@@ -82,6 +82,8 @@ class Layer:
         """The rows of the given runs, or of all. Only CSV confuses empty text with null."""
         versions = list(self.folder.versions(_LOG))
         rows = read_run_files(self.folder, versions, file_format, self.schema)
+        if file_format == "csv":
+            rows = rows.fillna("", self.run_key)
         if runs is not None or len(versions) > 1:
             current = self._log().select(*self.run_key, "version")
             if runs is not None:

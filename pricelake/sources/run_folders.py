@@ -71,7 +71,10 @@ def _run_of_file() -> list[Column]:
 
 
 def read_folder_records(spark: SparkSession, root: str) -> DataFrame:
-    """The raw records in each folder's JSON array, with the run taken from the folder's names."""
+    """The raw records in each folder's JSON array, with the run taken from the folder's names.
+
+    A record without an ``ordinal`` gets the one at the end of its record id.
+    """
     files = spark.read.schema(_RECORD_IN_FILE).json(
         root,
         multiLine=True,
@@ -79,10 +82,12 @@ def read_folder_records(spark: SparkSession, root: str) -> DataFrame:
         recursiveFileLookup=True,
         pathGlobFilter=RUN_FILES["raw"]["json"],
     )
+    ordinal_in_id = F.substring_index("record_id", "_", -1).try_cast("long")
     return (
         files.withColumn("file_path", _percent_decoded("_metadata.file_path"))
         .where(F.col("_metadata.file_path").rlike(f"/{_RUN_FILE}"))
         .select(*_run_of_file(), *_RECORD_IN_FILE.names)
+        .withColumn("ordinal", F.coalesce("ordinal", ordinal_in_id))
     )
 
 
