@@ -1,9 +1,11 @@
-"""What the jobs need from the cluster: its shared folder, its width and concurrent actions."""
+"""What the jobs need from the cluster: its shared folder, its limits and concurrent actions."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +46,25 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of measured data that the session lets Spark broadcast; -1 for none."""
+    planned = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", planned)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
+    return max(int(number) * 1024 ** "bkmgtp".index(unit or "b"), -1)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a setting that no reader or writer takes as an option, for one block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) <= 1:

@@ -36,6 +36,13 @@ _MISSING = "|".join(re.escape(value) for value in MISSING_VALUES)
 _NO_FIRST_CELL = rf'^(?:[ \t]*+\z|("?)(?:{_MISSING})\1(?:,|\z))'
 
 
+def split_lines(text: Column | str) -> Column:
+    """The lines of a text. Splitting at one character is much faster than at a pattern."""
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    return F.split(text, "\n")
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.substring(cell, 2, F.length(cell) - 2)
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))

@@ -56,7 +56,7 @@ def composite_weights(facts: DataFrame, commodities: DataFrame) -> DataFrame:
     """Per source and region, the weights that best reproduce its composite, and their error.
 
     Only months with all six prices above 0 count. Mistyped prices are outvoted, and the result is
-    never worse than equal weights. A group has six facts per calendar month at most.
+    never worse than equal weights. A group has one row per calendar month at most.
     """
     group = ["source_system", "region_id"]
     wanted = commodities.where(F.col("commodity_code").isin(COMPOSITE_CODE, *COMPONENT_CODES))
@@ -69,10 +69,10 @@ def composite_weights(facts: DataFrame, commodities: DataFrame) -> DataFrame:
     fit = F.pandas_udf(_fit_each, struct(**dict.fromkeys(_FIT_COLUMNS, DOUBLE)))
     return (
         with_commodity(facts.where("price_value > 0"), wanted)
-        .repartition(shuffle_width(facts.sparkSession), *group)
         .groupBy(*group, "price_month")
         .agg(F.expr(f"array({gaps}) AS gaps"))
         .where("forall(gaps, gap -> gap IS NOT NULL)")
+        .repartition(shuffle_width(facts.sparkSession), *group)
         .groupBy(*group)
         .agg(
             F.expr("count(*) AS month_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.dimensions import DIMENSIONS, dimension_ids, members
-from pricelake.operators.joins import salted_join
+from pricelake.operators.joins import skew_join
 from pricelake.operators.star import Star
 from pricelake.schemas import GRAIN
 from pricelake.vocabulary import DEFAULT_CURRENCY, DEFAULT_UNIT
@@ -110,7 +110,7 @@ def key_clashes(staged: DataFrame, stored: DataFrame) -> DataFrame:
             )
             .where("staged_rows > if(stored_observation_id IS NULL, 1, 0)")
         )
-        return salted_join(entries, taken, key).selectExpr(
+        return skew_join(entries, taken, key).selectExpr(
             "entry_id", f"'{key_name}' AS key_name", "staged_rows", "stored_observation_id"
         )
 

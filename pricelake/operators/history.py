@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.joins import salted_join
+from pricelake.operators.joins import skew_join
 from pricelake.schemas import RECENCY, SWEEP
 from pricelake.vocabulary import UNKNOWN
 
@@ -64,7 +64,7 @@ def fact_lineage(facts: DataFrame, raw: DataFrame) -> DataFrame:
         F.count_distinct(*SWEEP).alias("run_count"),
         F.max(F.struct(*RECENCY, "price_text")).alias("newest"),
     )
-    return salted_join(facts.select("observation_id", *record), traces, record, "left").selectExpr(
+    return skew_join(facts.select("observation_id", *record), traces, record, "left").selectExpr(
         "observation_id",
         "coalesce(run_count, 0) AS run_count",
         "newest.run_day",

@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricelake.cluster import checkpoint, shuffle_width
+from pricelake.cluster import broadcast_limit, checkpoint
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 5_000
 
 _SAMPLE_SHARE = 0.01
-_MOST_SALTED_KEYS = 1_000
-_SALT = "_salt"
+_MOST_HOT_KEYS = 1_000
 
 
 def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
@@ -20,7 +18,7 @@ def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
     row_bytes = " + ".join([f"{16 * len(types)}L", *text_bytes])
     size = Observation()
     stored = checkpoint(frame.observe(size, F.expr(f"nvl(sum({row_bytes}), 0) AS bytes")))
-    return stored, size.get["bytes"] <= BROADCAST_LIMIT_BYTES
+    return stored, size.get["bytes"] <= broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -35,10 +33,9 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a derived table of unknown size: by broadcast if it is small, else salted.
+    """Join to a derived table with one row per key: by broadcast if small, else by ``skew_join``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Without keys, ``lookup`` has at
-    most one row, whose values are added to every row.
+    Without keys, ``lookup`` has at most one row, whose values are added to every row.
     """
     stored, is_small = _measured(lookup)
     if not keys:
@@ -46,27 +43,26 @@ def join_lookup(
         return rows.withColumn("_lookup", only_row).select(*rows.columns, "_lookup.*")
     if is_small:
         return rows.join(F.broadcast(stored), keys, how)
-    return salted_join(rows, stored, keys, how)
+    return skew_join(rows, stored, keys, how)
 
 
 def _hot_key_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count()
     hot = counts.where(f"count >= {HOT_KEY_ROWS * _SAMPLE_SHARE}").orderBy(F.desc("count"))
-    return [row.key for row in hot.take(_MOST_SALTED_KEYS)]
+    return [row.key for row in hot.take(_MOST_HOT_KEYS)]
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
-) -> DataFrame:
-    """Shuffle join that spreads the most frequent keys of ``rows`` over all tasks.
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join to a large table with one row per key, keeping frequent keys out of the shuffle.
 
-    A sample decides which keys are salted; it affects the balance and never the result.
+    Rows of the most frequent keys stay where they are and get their lookup rows, a thousand at
+    most, by broadcast. All other rows are shuffled. A sample finds those keys; it affects the
+    balance and never the result. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot_hashes = _hot_key_hashes(rows, key_hash)
     if not hot_hashes:
-        return rows.join(lookup, keys, how)
-    salts = F.when(key_hash.isin(hot_hashes), 4 * shuffle_width(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn(_SALT, F.pmod(F.hash("*"), salts))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
+        return rows.join(lookup.hint("merge"), keys, how)
+    is_hot = key_hash.isin(hot_hashes)
+    frequent = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return frequent.union(rows.where(~is_hot).join(lookup.hint("merge"), keys, how))

@@ -24,6 +24,12 @@ RUN_FILES = {
 _RUN_PATH = rf"^(?:{'|'.join(RUN_FILES)})/[^/]+/{DAY_PREFIX}[^/]+/{RUN_PREFIX}[^/]+/"
 
 
+def runs_of(records: DataFrame) -> DataFrame:
+    """One row per raw run among the records, with their least URL as ``source_landing_url``."""
+    addresses = records.select(*RAW_RUN, "source_url").distinct()
+    return addresses.groupBy(*RAW_RUN).agg(F.expr("min(source_url) AS source_landing_url"))
+
+
 def newest_runs(rows: DataFrame, source: str) -> DataFrame:
     """Each source's greatest ``run_day``, then ``run_id``, among the rows."""
     return latest_per_key(rows.select(source, *SWEEP).distinct(), [source], SWEEP)

@@ -7,7 +7,13 @@ Columns other than ``body`` pass through to the results.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.delimited import LINE_END, has_first_cell, missing_to_null, split_cells
+from pricelake.functions.delimited import (
+    LINE_END,
+    has_first_cell,
+    missing_to_null,
+    split_cells,
+    split_lines,
+)
 from pricelake.functions.text import WHITE_SPACE, blank_to_null, record_id
 from pricelake.vocabulary import SERIES_CODES
 
@@ -16,7 +22,9 @@ DATE_COLUMN = "Date"
 SHEET_WIDTH = 7
 
 _INDENT = "".join(f"\\u{ord(space):04x}" for space in WHITE_SPACE if space not in "\r\n")
-_BREAK_BEFORE_HEADER = rf"(?:{LINE_END})(?=[{_INDENT}]*+{DATE_COLUMN},)"
+_HEADER_START = f"[{_INDENT}]*+{DATE_COLUMN},"
+_PREAMBLE_LINE = rf"(?!{_HEADER_START})[^\r\n]*+(?:{LINE_END})"
+_UP_TO_HEADER_END = rf"^((?:{_PREAMBLE_LINE})*+)({_HEADER_START}[^\r\n]*+)"
 _STATUS = f"""
     CASE WHEN header IS NULL THEN 'NO_HEADER'
          WHEN size(header) < {SHEET_WIDTH} THEN 'TOO_NARROW'
@@ -28,29 +36,23 @@ def _passed_through(sheets: DataFrame) -> list[str]:
     return [name for name in sheets.columns if name != "body"]
 
 
-def _split_at_header(sheets: DataFrame) -> DataFrame:
-    """Add the ``preamble``, the ``header`` cells and the ``content`` after the header."""
-    # The leading line break lets a header on the first line match like any other.
-    halves = F.split(F.concat(F.lit("\n"), "body"), _BREAK_BEFORE_HEADER, 2)
-    return (
-        sheets.withColumn("halves", halves)
-        .withColumn("table_text", F.split(F.get("halves", 1), LINE_END, 2))
-        .withColumns(
-            {
-                "preamble": F.get("halves", 0),
-                "header": split_cells(F.get("table_text", 0)),
-                "content": F.get("table_text", 1),
-            }
-        )
+def _with_header(sheets: DataFrame) -> DataFrame:
+    """Add the ``header`` cells and the ``header_index``, both null without a header."""
+    preamble, line = (F.regexp_extract("body", _UP_TO_HEADER_END, group) for group in (1, 2))
+    found = F.expr("header <> ''")
+    return sheets.withColumn("header", line).withColumns(
+        {
+            "header": F.when(found, split_cells(F.col("header"))),
+            "header_index": F.when(found, F.regexp_count(preamble, F.lit(LINE_END))),
+        }
     )
 
 
 def locate_headers(sheets: DataFrame) -> DataFrame:
     """Each sheet's zero-based ``header_index``, its ``column_count`` and its ``sheet_status``."""
-    lines_before = F.regexp_count("preamble", F.lit(LINE_END))
-    return _split_at_header(sheets).select(
+    return _with_header(sheets).select(
         *_passed_through(sheets),
-        F.when(F.isnotnull("header"), lines_before).alias("header_index"),
+        "header_index",
         F.expr("array_size(header) AS column_count"),
         F.expr(f"{_STATUS} AS sheet_status"),
     )
@@ -59,9 +61,10 @@ def locate_headers(sheets: DataFrame) -> DataFrame:
 def _dated_lines(sheets: DataFrame, layout: Column) -> DataFrame:
     """The ``cells`` of each dated line of the sound sheets, and ``layout`` found once per sheet."""
     kept = _passed_through(sheets)
-    lines = F.filter(F.split("content", LINE_END), has_first_cell)
+    after_header = F.slice(split_lines("body"), F.expr("header_index + 2"), F.octet_length("body"))
+    lines = F.filter(after_header, has_first_cell)
     return (
-        _split_at_header(sheets)
+        _with_header(sheets)
         .select(*kept, "header", lines.alias("lines"), layout.alias("layout"))
         .withColumn("row_count", F.array_size("lines"))
         .selectExpr("*", f"posexplode(if({_STATUS} = 'OK', lines, NULL)) AS (line_index, line)")

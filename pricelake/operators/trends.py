@@ -1,7 +1,7 @@
 """Monthly means, changes and rankings over the fact table.
 
-Facts are summed before any shuffle, and every window here holds one row per calendar month or per
-commodity at most, so no source, however large, can overload a task.
+Facts are summed before any shuffle, and every window or set here holds one entry per calendar
+month or per commodity at most, so no source, however large, can overload a task.
 """
 
 from datetime import date
@@ -132,28 +132,31 @@ def most_observed_history(
 
 
 def series_monthly_change(facts: DataFrame) -> DataFrame:
-    """Every fact's change from the one before it in its own series, however far back."""
-    by_month = Window.partitionBy(*SERIES).orderBy("price_month", "observation_id")
+    """Every fact's change from the one with the nearest earlier month in its own series."""
+    by_month = Window.partitionBy(*SERIES).orderBy(F.unix_date("price_month").cast("long"))
+    earlier_months = by_month.rangeBetween(Window.unboundedPreceding, -1)
     return facts.select(
         "observation_id",
         "price_month",
         "price_value",
-        F.lag("price_month").over(by_month).alias("prev_month"),
-        F.lag("price_value").over(by_month).alias("prev_price"),
+        F.last("price_month").over(earlier_months).alias("prev_month"),
+        F.last("price_value").over(earlier_months).alias("prev_price"),
     ).withColumn("pct_change", percent_change(F.col("price_value"), F.col("prev_price")))
 
 
 def series_gaps(facts: DataFrame) -> DataFrame:
     """Each stretch of months that a series lacks between two months that it has."""
-    months = facts.select(*SERIES, month_start("price_month").alias("month_ref"))
-    previous = F.lag("month_ref").over(Window.partitionBy(*SERIES).orderBy("month_ref"))
+    months = F.sort_array(F.collect_set(month_start("price_month")))
+    neighbours = "arrays_zip(months, slice(months, 2, size(months)))"
     return (
-        months.withColumn("previous", previous)
-        .where("add_months(previous, 1) < month_ref")
+        facts.groupBy(*SERIES)
+        .agg(months.alias("months"))
+        .selectExpr(*SERIES, f"inline({neighbours}) AS (earlier, later)")
+        .where("add_months(earlier, 1) < later")
         .selectExpr(
             *SERIES,
-            "add_months(previous, 1) AS gap_start",
-            "add_months(month_ref, -1) AS gap_end",
-            "CAST(months_between(month_ref, previous) AS INT) - 1 AS missing_months",
+            "add_months(earlier, 1) AS gap_start",
+            "add_months(later, -1) AS gap_end",
+            "int(months_between(later, earlier)) - 1 AS missing_months",
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelake.cluster import run_together
 from pricelake.functions.text import total_length
+from pricelake.operators.runs import runs_of
 from pricelake.schemas import RAW_RUN, RAW_TEXT_COLUMNS, SWEEP
 from pricelake.sources.lake import RawLayer, WrittenRuns
 from pricelake.sources.run_files import FORMAT_OPTIONS
@@ -17,10 +18,8 @@ from pricelake.sources.versions import VersionedFolder
 
 def archive_records(records: DataFrame, raw: RawLayer) -> WrittenRuns:
     """Write every run among ``records`` to the raw layer, replacing runs of the same name."""
-    addresses = records.select(*RAW_RUN, "source_url").distinct()
-    runs = addresses.groupBy(*RAW_RUN).agg(F.expr("min(source_url) AS source_landing_url"))
     with raw.folder.new_version() as version:
-        return raw.write(version, records, runs)
+        return raw.write(version, records, runs_of(records))
 
 
 def format_figures(raw: RawLayer) -> DataFrame:

@@ -3,6 +3,7 @@
 Both skip runs that the raw layer holds already, so they can be given the same input again.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -15,11 +16,15 @@ from pricelake.operators.joins import join_lookup
 from pricelake.operators.links import collection_outcomes
 from pricelake.operators.ordering import latest_per_key
 from pricelake.operators.quotes import number_quotes, read_fields
+from pricelake.operators.runs import runs_of
 from pricelake.operators.sheets import unpivot_series
-from pricelake.schemas import LANDING_PAGE, LOOSE_QUOTE, RAW_RUN
-from pricelake.sources.lake import RawLayer
+from pricelake.schemas import LANDING_PAGE, LOOSE_QUOTE, RAW_RUN, SWEEP
+from pricelake.sources.lake import RawLayer, WrittenRuns
+from pricelake.sources.versions import Version
 from pricelake.vocabulary import DEFAULT_CURRENCY, DEFAULT_UNIT
 
+SET_ASIDE = "set_aside"
+
 
 class Collection(NamedTuple):
     """What a collection added to the raw layer and what it set aside, as read back."""
@@ -41,18 +46,11 @@ def _with_run(collected: DataFrame) -> DataFrame:
 
 
 def _publish(
-    raw: RawLayer,
-    records: DataFrame,
-    runs: DataFrame,
-    set_aside: DataFrame,
-    clock: datetime | None,
+    raw: RawLayer, write_runs: Callable[[Version], WrittenRuns], set_aside: DataFrame
 ) -> Collection:
-    records = records.withColumn("collected_at", utc_iso_text("collected_at"))
     with raw.folder.new_version() as version:
         written, set_aside = run_together(
-            version.spark,
-            lambda: raw.write(version, records, runs, clock),
-            lambda: version.write("set_aside", set_aside),
+            version.spark, lambda: write_runs(version), lambda: version.write(SET_ASIDE, set_aside)
         )
     return Collection(written.rows, written.manifests, set_aside)
 
@@ -66,13 +64,19 @@ def collect_sheets(
     """
     outcomes = checkpoint(collection_outcomes(pages.select(*LANDING_PAGE.names), sheets))
     successes = latest_per_key(_with_run(outcomes.where("outcome = 'OK'")), RAW_RUN, ["page_id"])
-    runs = raw.without_written(successes).withColumnRenamed("url", "source_landing_url")
+    runs = raw.without_written(successes).select(
+        *RAW_RUN,
+        "sheet_id",
+        F.expr("url AS source_landing_url"),
+        utc_iso_text("collected_at").alias("collected_at"),
+    )
 
-    # Many runs may share one download, so the work is dealt out by run before sheets are expanded.
+    # Sheets are dealt out by run while they are still compact, so records are never shuffled and
+    # a download that many runs share is not expanded by a single task.
     bodies = (
-        runs.select(*RAW_RUN, "source_landing_url", "collected_at", "sheet_id")
-        .join(sheets.select("sheet_id", "body"), "sheet_id")
-        .repartition(shuffle_width(pages.sparkSession), *RAW_RUN)
+        runs.join(sheets.select("sheet_id", "body").hint("merge"), "sheet_id")
+        .repartitionByRange(shuffle_width(pages.sparkSession), *SWEEP, "source_name")
+        .sortWithinPartitions(*SWEEP, "source_name")
     )
     provenance = {
         "symbol": F.expr("string(NULL)"),
@@ -81,15 +85,17 @@ def collect_sheets(
         "source_url": F.col("source_landing_url"),
     }
     records = unpivot_series(bodies).withColumns(provenance)
-    return _publish(raw, records, runs, outcomes.where("outcome <> 'OK'"), clock)
+    failures = outcomes.where("outcome <> 'OK'")
+    return _publish(raw, lambda to: raw.write(to, records, runs, clock, shuffle=False), failures)
 
 
 def collect_quotes(quotes: DataFrame, raw: RawLayer, clock: datetime | None = None) -> Collection:
     """Store the items of each source and second as one run; set aside those that aren't objects."""
     quotes = _with_run(quotes)
-    addresses = quotes.select(*RAW_RUN, "source_url").distinct()
-    batches = addresses.groupBy(*RAW_RUN).agg(F.expr("min(source_url) AS source_landing_url"))
-    runs = checkpoint(raw.without_written(batches))
-    fields = read_fields(join_lookup(quotes, runs.select(*RAW_RUN), RAW_RUN, "left_semi"))
+    if not raw.is_empty():
+        quotes = join_lookup(quotes, raw.runs(), RAW_RUN, "left_anti")
+    unusable_payload = F.expr("if(is_object, NULL, payload)")
+    fields = checkpoint(read_fields(quotes).withColumn("payload", unusable_payload))
+    records = number_quotes(fields).withColumn("collected_at", utc_iso_text("collected_at"))
     not_objects = fields.where("NOT is_object").select(*LOOSE_QUOTE.names).distinct()
-    return _publish(raw, number_quotes(fields), runs, not_objects, clock)
+    return _publish(raw, lambda to: raw.write(to, records, runs_of(fields), clock), not_objects)

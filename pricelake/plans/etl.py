@@ -14,6 +14,7 @@ from pricelake.schemas import PROCESSED_RUN, RAW_RUN
 from pricelake.sources.lake import ProcessedLayer
 from pricelake.vocabulary import UNKNOWN
 
+EMPTY_RUNS = "empty_runs"
 ROWS_PER_BACKFILL_STEP = 5_000_000_000
 
 
@@ -32,20 +33,20 @@ def process_runs(
 
     A run without records is reported and not written; the other sources go on.
     """
-    runs = checkpoint(runs.select(*RAW_RUN))
+    runs = runs.select(*RAW_RUN)
+    stored = records.select(*RAW_RUN).distinct().withColumn("has_rows", F.lit(True))
+    runs = checkpoint(runs.join(stored, RAW_RUN, "left"))
     if runs.isEmpty():
         raise FileNotFoundError("There is no raw run to process; collect one first.")
-    chosen = join_lookup(records, runs, RAW_RUN, "left_semi")
-    filled = chosen.select(*RAW_RUN).distinct()
+    filled, empty = (runs.where(f"has_rows IS {it}").drop("has_rows") for it in ("TRUE", "NULL"))
+    prices = clean_prices(join_lookup(records, filled, RAW_RUN, "left_semi"))
     with processed.folder.new_version() as version:
-        written, empty_runs = run_together(
+        written, empty = run_together(
             version.spark,
-            lambda: processed.write(
-                version, clean_prices(chosen), filled.toDF(*PROCESSED_RUN), clock
-            ),
-            lambda: version.write("empty_runs", runs.join(filled, RAW_RUN, "left_anti")),
+            lambda: processed.write(version, prices, filled.toDF(*PROCESSED_RUN), clock),
+            lambda: version.write(EMPTY_RUNS, empty),
         )
-    return Etl(written.rows, written.manifests, empty_runs)
+    return Etl(written.rows, written.manifests, empty)
 
 
 def _day_ranges(runs: DataFrame, rows_per_step: int) -> Iterator[tuple[str, str]]:

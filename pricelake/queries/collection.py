@@ -8,7 +8,7 @@ from pricelake.plans.chain import refresh_from_pages
 from pricelake.plans.collect import collect_quotes, collect_sheets
 from pricelake.sources.lake import RawLayer
 from pricelake.sources.tables import read_documents, read_table
-from pricelake.sources.warehouse import Warehouse
+from pricelake.sources.warehouse import working_copy
 
 
 def _sheet_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,5 @@ def collect_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run collection, ETL and load on a copy of the warehouse and return its monthly trend."""
-    folder = new_work_folder(spark, "refresh")
-    warehouse = Warehouse(spark, f"{folder}/warehouse", origin=data_dir)
-    return refresh_from_pages(*_captured(spark, data_dir), f"{folder}/lake", warehouse).trend
+    lake, warehouse = new_work_folder(spark, "lake"), working_copy(spark, data_dir)
+    return refresh_from_pages(*_captured(spark, data_dir), lake, warehouse).trend

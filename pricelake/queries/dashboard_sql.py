@@ -2,10 +2,12 @@
 
 from pricelake.queries.outliers_sql import ABOVE, BELOW, OUTSIDE, with_quartiles
 
-CURRENT_PRICES = """(
-    SELECT * FROM processed_prices
-    QUALIFY rank() OVER (PARTITION BY source_system ORDER BY run_day DESC, run_id DESC) = 1
-)"""
+CURRENT_PRICES_SQL = """
+SELECT * FROM processed_prices
+QUALIFY rank() OVER (PARTITION BY source_system ORDER BY run_day DESC, run_id DESC) = 1
+"""
+
+CURRENT_PRICES = f"({CURRENT_PRICES_SQL})"
 FINITE_PRICES = f"(SELECT * FROM {CURRENT_PRICES} WHERE isfinite(price_value))"
 _FENCED = with_quartiles(FINITE_PRICES, "price_value", "commodity_code")
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.cluster import new_work_folder
-from pricelake.queries.warehouse import warehouse_copy
 from pricelake.schemas import FACT
 from pricelake.sources.tables import read_documents, read_table, stream_table
+from pricelake.sources.warehouse import working_copy
 from pricelake.streaming.collection import FetchHealth, QuoteBoard, SheetRecords
 from pricelake.streaming.lake import CleanPrices, RunCompletion
 from pricelake.streaming.warehouse import AnomalyAlerts, FactUpserts, MonthlyTrend
@@ -44,7 +44,7 @@ def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the fact table kept current from arriving processed rows, with each fact's run."""
-    warehouse = warehouse_copy(spark, data_dir)
+    warehouse = working_copy(spark, data_dir)
     job = FactUpserts(spark, new_work_folder(spark, "fact-upserts"))
     job.start(stream_table(spark, data_dir, "processed_prices"), warehouse).wait()
     return warehouse.fact_table.read().select(*FACT.names, "run_id").drop("ingested_at")

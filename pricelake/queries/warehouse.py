@@ -1,6 +1,5 @@
 """Queries that check, load or maintain the warehouse. Those that write do so to a copy."""
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +15,11 @@ from pricelake.schemas import FACT, SWEEP
 from pricelake.sources.database import embedded_database
 from pricelake.sources.lake import ProcessedLayer
 from pricelake.sources.tables import read_star, read_table
-from pricelake.sources.warehouse import Warehouse
+from pricelake.sources.warehouse import working_copy
 
 LOAD_TIME = datetime(2025, 11, 1, tzinfo=timezone.utc)
 
 
-def warehouse_copy(spark: SparkSession, data_dir: str, named: bool = False) -> Warehouse:
-    """A new warehouse that starts from the stored star; if ``named``, with its own database."""
-    database = f"prices_{uuid.uuid4().hex}" if named else None
-    return Warehouse(spark, new_work_folder(spark, "warehouse"), data_dir, database)
-
-
 def check_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged row and column rule of the fact table that it breaks."""
     staged = read_table(spark, data_dir, "staged_facts")
@@ -67,7 +60,7 @@ def etl_and_load_warehouse(
         read_table(spark, data_dir, "raw_records"),
         latest_runs(spark, data_dir).where("layer = 'raw'"),
         ProcessedLayer(spark, new_work_folder(spark, "lake")),
-        warehouse_copy(spark, data_dir),
+        working_copy(spark, data_dir),
         clock,
     )
     return loaded.facts.select(*FACT.names, "change_kind")
@@ -77,7 +70,7 @@ def load_regional_prices(
     spark: SparkSession, data_dir: str, clock: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load the newest processed runs, each row under its own region, and return the fact table."""
-    prices, warehouse = current_prices(spark, data_dir), warehouse_copy(spark, data_dir)
+    prices, warehouse = current_prices(spark, data_dir), working_copy(spark, data_dir)
     loaded = load.load_runs(prices, warehouse, region_code=None, clock=clock)
     return loaded.facts.select(*FACT.names, "change_kind")
 
@@ -87,13 +80,13 @@ def load_staged_batches(
 ) -> DataFrame:
     """Load the hand-made batches that are clean throughout and return the fact table."""
     staged = read_table(spark, data_dir, "staged_facts")
-    loaded = load.load_batches(staged, warehouse_copy(spark, data_dir), clock)
+    loaded = load.load_batches(staged, working_copy(spark, data_dir), clock)
     return loaded.facts.select(*FACT.names, "change_kind")
 
 
 def rebuild_warehouse_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from every kept raw run and return it, with each fact's run."""
-    rebuilt = load.rebuild(clean_prices(spark, data_dir), warehouse_copy(spark, data_dir))
+    rebuilt = load.rebuild(clean_prices(spark, data_dir), working_copy(spark, data_dir))
     return rebuilt.facts.select(*FACT.names, *SWEEP).drop("ingested_at")
 
 
@@ -113,24 +106,24 @@ def publish_facts_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the named star tables, seed the standard codes and return every dimension row."""
-    return maintain.bootstrap(warehouse_copy(spark, data_dir, named=True))
+    return maintain.bootstrap(working_copy(spark, data_dir, named=True))
 
 
 def insert_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the requested commodities and regions and return each request's outcome."""
     requests = read_table(spark, data_dir, "dim_requests")
-    return maintain.insert_members(requests, warehouse_copy(spark, data_dir))
+    return maintain.insert_members(requests, working_copy(spark, data_dir))
 
 
 def restrict_dimension_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested dimension rows that no fact needs and return each request's outcome."""
     requests = read_table(spark, data_dir, "dim_requests")
-    return maintain.delete_members(requests, warehouse_copy(spark, data_dir))
+    return maintain.delete_members(requests, working_copy(spark, data_dir))
 
 
 def cascade_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give dimension rows the requested ids and return every fact with its ids and codes."""
-    warehouse = warehouse_copy(spark, data_dir)
+    warehouse = working_copy(spark, data_dir)
     maintain.rekey_members(read_table(spark, data_dir, "dim_requests"), warehouse)
     facts, commodities, regions = warehouse.star()
     return (
@@ -149,4 +142,4 @@ def cascade_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the facts for reads by month and commodity and return the new table."""
-    return maintain.tune_layout(warehouse_copy(spark, data_dir, named=True))
+    return maintain.tune_layout(working_copy(spark, data_dir, named=True))

@@ -24,7 +24,7 @@ from pricelake.schemas import (
 )
 from pricelake.sources.run_files import (
     format_folder,
-    grouped_by_sweep,
+    in_file_order,
     on_days_of,
     read_run_files,
     write_run_files,
@@ -62,6 +62,10 @@ class Layer:
         entries = with_run_key(self.folder.appended(_LOG, _LOG_ENTRY))
         return latest_per_key(entries, self.run_key, ["version"])
 
+    def is_empty(self) -> bool:
+        """Whether no job has completed a write to this layer yet."""
+        return not any(self.folder.versions(_LOG))
+
     def manifests(self) -> DataFrame:
         """The current manifest of every run."""
         return self._log().select(*MANIFEST.names)
@@ -76,7 +80,7 @@ class Layer:
 
     def without_written(self, runs: DataFrame) -> DataFrame:
         """Those of ``runs``, one row each, that the layer does not hold yet."""
-        return runs.join(self.runs(), self.run_key, "left_anti")
+        return runs if self.is_empty() else runs.join(self.runs(), self.run_key, "left_anti")
 
     def read(self, runs: DataFrame | None = None, file_format: str = "parquet") -> DataFrame:
         """The rows of the given runs, or of all. Only CSV confuses empty text with null."""
@@ -93,17 +97,24 @@ class Layer:
         return rows.select(*self.schema.names)
 
     def write(
-        self, version: Version, rows: DataFrame, runs: DataFrame, clock: datetime | None = None
+        self,
+        version: Version,
+        rows: DataFrame,
+        runs: DataFrame,
+        clock: datetime | None = None,
+        shuffle: bool = True,
     ) -> WrittenRuns:
         """Write ``rows`` in every format and then a manifest for each of ``runs``.
 
         ``runs`` has one row per run: its key and, if known, its ``source_landing_url``. The text
-        formats are made from the written Parquet, so ``rows`` is computed and shuffled once.
+        formats are made from the written Parquet, so ``rows`` is shuffled once; rows that are
+        already partitioned by ranges of runs need no ``shuffle`` at all.
         """
         if "source_landing_url" not in runs.columns:
             runs = runs.withColumn("source_landing_url", F.expr("string(NULL)"))
         order = [self.run_key[0], *self.row_order]
-        write_run_files(version, "parquet", grouped_by_sweep(rows.select(self.schema.names)), order)
+        rows = rows.select(*self.schema.names)
+        write_run_files(version, "parquet", in_file_order(rows, order) if shuffle else rows, order)
         stored = read_run_files(self.folder, [version], "parquet", self.schema).drop("version")
         run_together(
             version.spark,

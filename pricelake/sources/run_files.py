@@ -38,9 +38,10 @@ def format_folder(file_format: str) -> str:
     return f"format={file_format}"
 
 
-def grouped_by_sweep(rows: DataFrame) -> DataFrame:
-    """Shuffle into few files per sweep. Spark splits a large sweep and combines small ones."""
-    return rows.hint("rebalance", *SWEEP)
+def in_file_order(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Shuffle into even ranges of sweep and ``order``, which gives few files of similar size."""
+    # The last key shares the copies of a much repeated row among tasks.
+    return rows.repartitionByRange(*SWEEP, *order, F.spark_partition_id())
 
 
 def write_run_files(version: Version, file_format: str, rows: DataFrame, order: list[str]) -> None:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricelake.cluster import session_setting
 from pricelake.operators.runs import DAY_PREFIX, RUN_FILES, RUN_PREFIX
 from pricelake.schemas import LAKE_FILE, MANIFEST, RAW_RECORD, RAW_RUN
 from pricelake.sources.files import Location
 
-_RUN_FILE = rf"([^/]+)/{DAY_PREFIX}([^/]*)/{RUN_PREFIX}([^/]*)/[^/]+\z"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _RECORD_IN_FILE = StructType([field for field in RAW_RECORD if field.name not in RAW_RUN])
 
 
@@ -58,16 +59,27 @@ def list_files(spark: SparkSession, root: str, spread_levels: int = 1) -> DataFr
     return expand(entries, True).where("size_bytes IS NOT NULL")
 
 
-def _percent_decoded(text: Column | str) -> Column:
-    plus_kept = F.replace(text, F.lit("+"), F.lit("%2B"))
-    return F.coalesce(F.try_url_decode(plus_kept), text)
+def _percent_decoded(text: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
-def _run_of_file() -> list[Column]:
-    return [
-        _percent_decoded(F.regexp_extract("file_path", _RUN_FILE, group)).alias(name)
-        for group, name in enumerate(RAW_RUN, 1)
-    ]
+def _in_run_folders(files: DataFrame, path: Column) -> DataFrame:
+    """The rows whose file lies directly in a run's folder, with that run and the ``file_name``."""
+    names = {
+        "source_name": "get(parts, 0)",
+        "run_day": f"substr(get(parts, 1), {len(DAY_PREFIX) + 1})",
+        "run_id": f"substr(get(parts, 2), {len(RUN_PREFIX) + 1})",
+        "file_name": "get(parts, 3)",
+    }
+    # Filters cannot move below a generator, so each path is split once.
+    parts = F.explode(F.array(F.split(F.substring_index(path, "/", -4), "/")))
+    return (
+        files.withColumn("parts", parts)
+        .where(F.get("parts", 1).startswith(DAY_PREFIX) & F.get("parts", 2).startswith(RUN_PREFIX))
+        .withColumns({name: _percent_decoded(F.expr(part)) for name, part in names.items()})
+        .where("file_name IS NOT NULL")
+    )
 
 
 def read_folder_records(spark: SparkSession, root: str) -> DataFrame:
@@ -75,19 +87,20 @@ def read_folder_records(spark: SparkSession, root: str) -> DataFrame:
 
     A record without an ``ordinal`` gets the one at the end of its record id.
     """
-    files = spark.read.schema(_RECORD_IN_FILE).json(
-        root,
-        multiLine=True,
-        mode="FAILFAST",
-        recursiveFileLookup=True,
-        pathGlobFilter=RUN_FILES["raw"]["json"],
-    )
+    # Spark would otherwise start a task for every source, just to list its few folders.
+    with session_setting(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism):
+        files = spark.read.schema(_RECORD_IN_FILE).json(
+            root,
+            multiLine=True,
+            mode="FAILFAST",
+            recursiveFileLookup=True,
+            pathGlobFilter=RUN_FILES["raw"]["json"],
+        )
     ordinal_in_id = F.substring_index("record_id", "_", -1).try_cast("long")
     return (
-        files.withColumn("file_path", _percent_decoded("_metadata.file_path"))
-        .where(F.col("_metadata.file_path").rlike(f"/{_RUN_FILE}"))
-        .select(*_run_of_file(), *_RECORD_IN_FILE.names)
+        _in_run_folders(files, _percent_decoded(F.col("_metadata.file_path")))
         .withColumn("ordinal", F.coalesce("ordinal", ordinal_in_id))
+        .select(*RAW_RECORD.names)
     )
 
 
@@ -103,11 +116,9 @@ def read_folder_log(spark: SparkSession, root: str) -> DataFrame:
         with system.open_input_stream(f"{base}/{path}") as stream:
             return stream.read().decode("utf-8")
 
-    is_manifest = F.col("file_path").endswith(f"/{RUN_FILES['raw']['manifest']}")
+    manifest_path = F.expr(f"if(file_name = '{RUN_FILES['raw']['manifest']}', file_path, NULL)")
     return (
-        list_files(spark, root)
-        .where(F.col("file_path").rlike(f"^{_RUN_FILE}"))
-        .select(*_run_of_file(), F.when(is_manifest, F.col("file_path")).alias("manifest_path"))
+        _in_run_folders(list_files(spark, root), F.col("file_path"))
         .groupBy(*RAW_RUN)
-        .agg(F.from_json(F.max(text_of("manifest_path")), MANIFEST).alias("manifest"))
+        .agg(F.from_json(F.max(text_of(manifest_path)), MANIFEST).alias("manifest"))
     )

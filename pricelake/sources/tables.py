@@ -42,9 +42,9 @@ def read_documents(
     """A table of pages, sheets or feed items, ready to be parsed on all cores.
 
     Documents compress so well that a single file is often one split, however long it takes to
-    parse. Such a table is spread by its id; a folder of files is left as it is.
+    parse. Such a table is dealt out evenly; a folder of files is left as it is.
     """
     table = (stream_table if stream else read_table)(spark, data_dir, name)
     if not Location(spark, f"{data_dir}/{name}.parquet").is_file():
         return table
-    return table.repartition(spark.sparkContext.defaultParallelism, TABLES[name].names[0])
+    return table.repartition(spark.sparkContext.defaultParallelism)

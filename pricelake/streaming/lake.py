@@ -4,16 +4,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from pricelake.cluster import checkpoint
 from pricelake.operators.cleaning import clean_prices
 from pricelake.operators.runs import ordinal_blocks, run_totals
 from pricelake.schemas import LONG, PROCESSED_PRICE, PROCESSED_RUN, RAW_RUN, STRING, extended, struct
-from pricelake.sources.run_files import (
-    grouped_by_sweep,
-    on_days_of,
-    read_run_files,
-    write_run_files,
-)
+from pricelake.sources.run_files import in_file_order, on_days_of, read_run_files, write_run_files
 from pricelake.sources.versions import KeyedTable
 from pricelake.streaming.job import REWRITE_EVERY, StreamJob
 
@@ -40,8 +34,8 @@ class CleanPrices(StreamJob):
             written = on_days_of(self.prices(), arrived)
             fresh = fresh.join(written, [*PROCESSED_RUN, "ordinal"], "left_anti")
         with self.tables.new_version() as version:
-            order = ["source_system", "commodity_code", "price_month"]
-            write_run_files(version, "parquet", grouped_by_sweep(fresh), order)
+            order = ["source_system", "commodity_code", "price_month", "ordinal"]
+            write_run_files(version, "parquet", in_file_order(fresh, order), order)
 
     def prices(self) -> DataFrame:
         """The processed prices so far."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricelake.operators import joins
+from pricelake.cluster import session_setting
 from pricelake.schemas import TABLES
 from pricelake.session import build_session
 from pricelake.sources.files import Location
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.driver.memory": "4g",
             # No result may depend on the session's time zone, so the tests avoid UTC.
             "spark.sql.session.timeZone": "America/New_York",
         }
@@ -62,18 +63,14 @@ def table(spark):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Treats small tables like large ones: no lookup is broadcast and no partitions are merged."""
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
 
 
 @pytest.fixture

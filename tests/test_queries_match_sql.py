@@ -56,6 +56,7 @@ WHOLE_RESULTS = {
     outliers.flag_outliers: outliers_sql.OVERALL_OUTLIER_FLAGS_SQL,
     outliers.flag_outliers_by_commodity: outliers_sql.COMMODITY_OUTLIER_FLAGS_SQL,
     outliers.screen_staged_anomalies: outliers_sql.STAGED_ANOMALIES_SQL,
+    dashboard.current_prices: dashboard_sql.CURRENT_PRICES_SQL,
     dashboard.filter_domains: dashboard_sql.FILTER_DOMAINS_SQL,
     dashboard.slice_prices: dashboard_sql.SLICE_PRICES_SQL,
     dashboard.slice_summary: dashboard_sql.SLICE_SUMMARY_SQL,

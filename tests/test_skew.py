@@ -16,7 +16,7 @@ from tests.samples import INF, NAN
 @pytest.fixture
 def crowded(spark):
     """30,000 rows of which two thirds have key 0."""
-    return spark.range(30_000).selectExpr("id", "if(id % 3 = 0, id % 100, 0) AS key")
+    return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id % 100, 0) AS key")
 
 
 def largest_partition_share(frame):
@@ -30,11 +30,11 @@ def test_a_small_lookup_is_broadcast(crowded):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_large_lookup_is_salted_without_changing_the_result(crowded, table, how, as_if_large):
+def test_a_large_lookup_is_joined_evenly_with_the_same_result(crowded, table, how, as_if_large):
     keys = range(1, 50) if how == "left_anti" else range(50)
     lookup = table("key int, label string", [(key, f"k{key}") for key in keys])
     joined = join_lookup(crowded, lookup, ["key"], how)
-    assert "Broadcast" not in plan_of(joined)
+    assert "SortMergeJoin" in plan_of(joined)
     assert rows(joined) == rows(crowded.join(lookup, "key", how))
     assert largest_partition_share(joined) < 0.3
 
