@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelake.cluster import checkpoint
 from pricelake.operators.cleaning import clean_prices
 from pricelake.operators.explore import Selection
 from pricelake.plans import maintain, reports
@@ -37,6 +38,7 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+_STREAMS = [name.removeprefix("stream_") for name in QUERIES if name.startswith("stream_")]
 
 _OPTIONS = {
     "data": {"help": "folder of input tables, each named NAME.parquet"},
@@ -56,6 +58,8 @@ _OPTIONS = {
     "regions": {"nargs": "*", "help": "region codes to keep; default all"},
     "years": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "help": "years to keep"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "stream": {"choices": _STREAMS, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "every": {"help": "interval between micro-batches, such as '1 minute'"},
     "statement": {"help": f"Spark SQL over {', '.join(STAR_TABLES)}"},
 }
 
@@ -81,6 +85,10 @@ def _current_prices(spark: SparkSession, lake: str) -> DataFrame:
     return processed.read(processed.newest_runs())
 
 
+def _database(spark: SparkSession, url: str, properties: Path | None) -> Database:
+    return Database(spark, url, json.loads(properties.read_text()) if properties else {})
+
+
 def run_scrape(spark, sources, lake, clock=None):
     """Download each source's page and sheet, and store the sheets as raw runs."""
     addresses = spark.read.csv(sources, header=True).select("source_name", "url")
@@ -113,7 +121,7 @@ def run_import_folders(spark, folders, out):
 def run_etl(spark, lake, warehouse=None, clock=None):
     """Clean each source's newest raw run and, given a warehouse, load it."""
     raw, target = RawLayer(spark, lake), warehouse and Warehouse(spark, warehouse)
-    runs = raw.newest_runs()
+    runs = checkpoint(raw.newest_runs())
     etl, load = etl_and_load(raw.read(runs), runs, ProcessedLayer(spark, lake), target, clock)
     _show("Processed:", etl.manifests.select("source_system", "partition_run_id", "row_count"))
     _show("Failed, because the newest run is empty:", etl.empty_runs)
@@ -175,10 +183,15 @@ def run_tune(spark, warehouse, database="prices"):
     print(f"Facts rewritten: {facts.count()}")
 
 
+def run_create_database(spark, warehouse, jdbc_url, jdbc_properties=None):
+    """Create the star schema in a relational database, with the warehouse's dimensions."""
+    database = _database(spark, jdbc_url, jdbc_properties)
+    database.create_star(*Warehouse(spark, warehouse).dimensions())
+
+
 def run_export(spark, lake, jdbc_url, jdbc_properties=None, clock=None):
     """Upsert each source's newest processed run into a relational database."""
-    properties = json.loads(jdbc_properties.read_text()) if jdbc_properties else {}
-    database = Database(spark, jdbc_url, properties)
+    database = _database(spark, jdbc_url, jdbc_properties)
     report = send_runs(_current_prices(spark, lake), database, clock=clock)
     _show("Loads:", report.orderBy("accepted"))
 
@@ -213,6 +226,11 @@ def run_query(spark, name, data, out=None):
         _show(f"{name}:", result)
 
 
+def run_stream(spark, stream, data, out, every=None):
+    """Run or resume a streaming job, until it has caught up or, with an interval, is stopped."""
+    _show(f"{stream}:", QUERIES[f"stream_{stream}"](spark, data, root=out, every=every))
+
+
 def run_sql(spark, warehouse, statement):
     """Show the first rows of a SQL query over the star schema."""
     for name, table in zip(STAR_TABLES, Warehouse(spark, warehouse).star()):
@@ -235,11 +253,13 @@ _JOBS: list[Callable[..., None]] = [
     run_rebuild,
     run_change_dimensions,
     run_tune,
+    run_create_database,
     run_export,
     run_curate,
     run_dashboard,
     run_explore,
     run_query,
+    run_stream,
     run_sql,
 ]
 

@@ -19,11 +19,6 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_number(day: Column | str) -> Column:
-    """A number that rises by one with each calendar month."""
-    return F.year(day) * 12 + F.month(day)
-
-
 def month_label(day: Column) -> Column:
     """The month as text, such as ``2024-01``."""
     return F.substring_index(day.cast("string"), "-", 2)

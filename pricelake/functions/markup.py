@@ -6,6 +6,7 @@ and an unclosed comment or script at the end of the page.
 """
 
 import json
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -32,6 +33,8 @@ _HREF = rf"""{_UP_TO_HREF}\s*+=\s*+["']?((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 # A name followed by "=" is a query parameter: no character is listed under it, so it stays.
 _TEXT_PIECE = r"(?i)&#x[0-9a-f]++;?|&#\d++;?|&[a-z0-9]*+[;=]?|[^&]++"
 _NAMED_CHARACTERS = json.dumps({f"&{name}": text for name, text in html5.items()})
+# HTML reads the numbers 128 to 159 as Windows-1252.
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{number};") for number in range(128, 160))
 
 
 def _numbered_character(piece: Column) -> Column:
@@ -41,7 +44,11 @@ def _numbered_character(piece: Column) -> Column:
     point = F.when(~too_long, decimal.cast("int"))
     exists = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
     character = F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")
-    return F.when(exists, character).otherwise("\N{REPLACEMENT CHARACTER}")
+    return (
+        F.when(point.between(128, 159), F.substr(F.lit(_WINDOWS_CHARACTERS), point - 127, F.lit(1)))
+        .when(exists, character)
+        .otherwise("\N{REPLACEMENT CHARACTER}")
+    )
 
 
 def decode_characters(text: Column) -> Column:

@@ -8,7 +8,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.dates import month_number
 from pricelake.functions.numbers import TOLERANCE
 from pricelake.operators.quantiles import exact_quantiles
 from pricelake.schemas import SERIES
@@ -44,16 +43,14 @@ def monthly_steps(facts: DataFrame) -> DataFrame:
     ``change_0`` is the logarithm of the step from ``prev_price`` to the fact's own price, and
     ``change_1`` to ``change_6`` are the steps before it, null beyond a gap.
     """
-    by_month = Window.partitionBy(*SERIES).orderBy("month", "observation_id")
-    month = F.col("month")
+    by_month = Window.partitionBy(*SERIES).orderBy("price_month", "observation_id")
 
     def earlier(column: str, months: int) -> Column:
-        unbroken = F.lag(month, months).over(by_month) == month - months
-        return F.when(unbroken, F.lag(column, months).over(by_month))
+        due = F.add_months(F.lag("price_month", months).over(by_month), months)
+        return F.when(due == F.col("price_month"), F.lag(column, months).over(by_month))
 
     return (
         facts.where("price_value > 0")
-        .withColumn("month", month_number("price_month"))
         .withColumn("prev_price", earlier("price_value", 1))
         .where("prev_price IS NOT NULL")
         .withColumn(_CHANGES[0], F.expr("ln(double(price_value) / double(prev_price))"))

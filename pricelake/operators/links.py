@@ -7,7 +7,7 @@ from pricelake.cluster import checkpoint
 from pricelake.functions.dates import utc_date
 from pricelake.functions.markup import first_csv_link
 from pricelake.operators.ordering import sorted_blocks, with_previous, with_running_count
-from pricelake.operators.sheets import locate_headers
+from pricelake.operators.sheets import STANDARD_LAYOUT, SheetLayout, locate_headers
 
 
 def response_failed() -> Column:
@@ -29,13 +29,15 @@ def usable_links(pages: DataFrame) -> DataFrame:
     return pages.withColumns(found).drop("http_status", "html")
 
 
-def download_status(sheets: DataFrame) -> DataFrame:
+def download_status(sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """``locate_headers``, with the status ``SHEET_ERROR`` for downloads that failed."""
     status = F.when(response_failed(), "SHEET_ERROR").otherwise(F.col("sheet_status"))
-    return locate_headers(sheets).withColumn("sheet_status", status)
+    return locate_headers(sheets, layout).withColumn("sheet_status", status)
 
 
-def collection_outcomes(pages: DataFrame, sheets: DataFrame) -> DataFrame:
+def collection_outcomes(
+    pages: DataFrame, sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """Match each page to the first download of its link at or after it, and judge the attempt.
 
     This as-of join puts pages and downloads on one timeline per address, newest first, where a
@@ -44,7 +46,7 @@ def collection_outcomes(pages: DataFrame, sheets: DataFrame) -> DataFrame:
     visits = usable_links(pages).selectExpr(
         "*", "coalesce(csv_url, '') AS address", "collected_at AS instant"
     )
-    downloads = download_status(sheets).selectExpr(
+    downloads = download_status(sheets, layout).selectExpr(
         "url AS address", "fetched_at AS instant", "struct(sheet_id, sheet_status) AS download"
     )
     # Sorting reads its input twice; the checkpoint keeps documents from being parsed twice.

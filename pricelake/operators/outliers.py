@@ -125,3 +125,25 @@ def series_outliers(facts: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
         .where(is_outlier(ticks, k))
         .withColumns({name: from_ticks(F.col(name)) for name in QUARTILES})
     )
+
+
+def slipped_decimal_points(facts: DataFrame) -> DataFrame:
+    """Facts that are a power of ten away from both neighbours in their series, with the fix.
+
+    Lost prices are passed over. A fact qualifies if moving its decimal point by the same number of
+    places brings it within a factor of 1.5 of the price before it and of the one after.
+    """
+    by_month = Window.partitionBy(*SERIES).orderBy("price_month", "observation_id")
+    neighbours = {
+        "prev_price": F.lag("price_value").over(by_month),
+        "next_price": F.lead("price_value").over(by_month),
+    }
+    distances = [f"log10(double(price_value) / double({name}))" for name in neighbours]
+    return (
+        facts.where("price_value > 0")
+        .withColumns(neighbours)
+        .withColumn("places", F.expr(f"int(rint({distances[0]}))"))
+        .where(" AND ".join(f"abs({distance} - places) < log10(1.5)" for distance in distances))
+        .where("places <> 0")
+        .withColumn("likely_price", F.expr("double(price_value) / pow(10, places)"))
+    )

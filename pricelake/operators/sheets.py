@@ -4,6 +4,9 @@ Lines are numbered inside their own row, so nothing here shuffles and all of it
 Columns other than ``body`` pass through to the results.
 """
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,60 +20,81 @@ from pricelake.functions.delimited import (
 from pricelake.functions.text import WHITE_SPACE, blank_to_null, record_id
 from pricelake.vocabulary import SERIES_CODES
 
-DATE_COLUMN = "Date"
-# Cells beyond this many are ignored, in the header too, and a narrower header is refused.
-SHEET_WIDTH = 7
-
 _INDENT = "".join(f"\\u{ord(space):04x}" for space in WHITE_SPACE if space not in "\r\n")
-_HEADER_START = f"[{_INDENT}]*+{DATE_COLUMN},"
-_PREAMBLE_LINE = rf"(?!{_HEADER_START})[^\r\n]*+(?:{LINE_END})"
-_UP_TO_HEADER_END = rf"^((?:{_PREAMBLE_LINE})*+)({_HEADER_START}[^\r\n]*+)"
-_STATUS = f"""
-    CASE WHEN header IS NULL THEN 'NO_HEADER'
-         WHEN size(header) < {SHEET_WIDTH} THEN 'TOO_NARROW'
-         WHEN header[0] <> '{DATE_COLUMN}' THEN 'NO_DATE_COLUMN'
-         ELSE 'OK' END"""
+
+
+@dataclass(frozen=True)
+class SheetLayout:
+    """What a sheet's header looks like.
+
+    It is the first line that starts with ``date_column``. Cells beyond ``width`` are ignored and a
+    narrower header is refused. Of the other columns, those named exactly as ``series`` are read.
+    """
+
+    date_column: str = "Date"
+    width: int = 7
+    series: tuple[str, ...] = tuple(SERIES_CODES)
+
+
+STANDARD_LAYOUT = SheetLayout()
 
 
 def _passed_through(sheets: DataFrame) -> list[str]:
     return [name for name in sheets.columns if name != "body"]
 
 
-def _with_header(sheets: DataFrame) -> DataFrame:
-    """Add the ``header`` cells and the ``header_index``, both null without a header."""
-    preamble, line = (F.regexp_extract("body", _UP_TO_HEADER_END, group) for group in (1, 2))
+def _with_header(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Add ``sheet_status`` and, if there is a header, its cells and its ``header_index``."""
+    start = f"[{_INDENT}]*+{re.escape(layout.date_column)},"
+    up_to_its_end = rf"^((?:(?!{start})[^\r\n]*+(?:{LINE_END}))*+)({start}[^\r\n]*+)"
+    preamble, line = (F.regexp_extract("body", up_to_its_end, group) for group in (1, 2))
     found = F.expr("header <> ''")
-    return sheets.withColumn("header", line).withColumns(
-        {
-            "header": F.when(found, split_cells(F.col("header"))),
-            "header_index": F.when(found, F.regexp_count(preamble, F.lit(LINE_END))),
-        }
+    located = {
+        "header": F.when(found, split_cells(F.col("header"))),
+        "header_index": F.when(found, F.regexp_count(preamble, F.lit(LINE_END))),
+    }
+    status = (
+        F.when(F.isnull("header"), "NO_HEADER")
+        .when(F.size("header") < layout.width, "TOO_NARROW")
+        .when(F.get("header", 0) != layout.date_column, "NO_DATE_COLUMN")
+        .otherwise("OK")
     )
+    return sheets.withColumn("header", line).withColumns(located).withColumn("sheet_status", status)
 
 
-def locate_headers(sheets: DataFrame) -> DataFrame:
+def locate_headers(sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """Each sheet's zero-based ``header_index``, its ``column_count`` and its ``sheet_status``."""
-    return _with_header(sheets).select(
+    return _with_header(sheets, layout).select(
         *_passed_through(sheets),
         "header_index",
         F.expr("array_size(header) AS column_count"),
-        F.expr(f"{_STATUS} AS sheet_status"),
+        "sheet_status",
     )
 
 
-def _dated_lines(sheets: DataFrame, layout: Column) -> DataFrame:
-    """The ``cells`` of each dated line of the sound sheets, and ``layout`` found once per sheet."""
+def _series_places(layout: SheetLayout) -> Column:
+    """Each series' upper-case ``name`` and the zero-based ``place`` of its first column, or -1."""
+    header = F.slice("header", 1, layout.width)
+
+    def with_place(name: str) -> Column:
+        place = F.array_position(header, name).cast("int") - 1
+        return F.named_struct(F.lit("place"), place, F.lit("name"), F.lit(name.upper()))
+
+    return F.array(*map(with_place, layout.series))
+
+
+def _dated_lines(sheets: DataFrame, layout: SheetLayout, series: Column) -> DataFrame:
+    """The ``cells`` of each dated line of the sound sheets, and ``series`` found once per sheet."""
     kept = _passed_through(sheets)
     after_header = F.slice(split_lines("body"), F.expr("header_index + 2"), F.octet_length("body"))
-    lines = F.filter(after_header, has_first_cell)
     return (
-        _with_header(sheets)
-        .select(*kept, "header", lines.alias("lines"), layout.alias("layout"))
+        _with_header(sheets, layout)
+        .withColumns({"lines": F.filter(after_header, has_first_cell), "series": series})
         .withColumn("row_count", F.array_size("lines"))
-        .selectExpr("*", f"posexplode(if({_STATUS} = 'OK', lines, NULL)) AS (line_index, line)")
+        .selectExpr("*", "posexplode(if(sheet_status = 'OK', lines, NULL)) AS (line_index, line)")
         .select(
             *kept,
-            "layout",
+            "series",
             "row_count",
             F.expr("line_index + 1 AS row_no"),
             split_cells(F.col("line")).alias("cells"),
@@ -78,44 +102,36 @@ def _dated_lines(sheets: DataFrame, layout: Column) -> DataFrame:
     )
 
 
-def _index_in_header(series: str) -> str:
-    """SQL for the zero-based place of the first column named ``series``, or -1."""
-    return f"int(array_position(slice(header, 1, {SHEET_WIDTH}), '{series}')) - 1"
-
-
-def parse_wide(sheets: DataFrame) -> DataFrame:
+def parse_wide(sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """One row per dated line: ``row_no``, ``date_text`` and a text column per known series."""
-    places = F.expr(f"array({', '.join(map(_index_in_header, SERIES_CODES))})")
-    return _dated_lines(sheets, places).select(
+    cells = {
+        re.sub(r"\W+", "_", name.lower()): F.expr(f"get(cells, series[{number}].place)")
+        for number, name in enumerate(layout.series)
+    }
+    return _dated_lines(sheets, layout, _series_places(layout)).select(
         *_passed_through(sheets),
         "row_no",
         F.expr("cells[0] AS date_text"),
-        *(
-            missing_to_null(F.expr(f"get(cells, layout[{number}])")).alias(code.lower())
-            for number, code in enumerate(SERIES_CODES.values())
-        ),
+        *(missing_to_null(cell).alias(column) for column, cell in cells.items()),
     )
 
 
-def unpivot_series(sheets: DataFrame) -> DataFrame:
+def unpivot_series(sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """One numbered record per dated line and known series that the sheet has, even if empty.
 
     ``ordinal`` runs from 1 without gaps, series by series in the header's order.
     """
-    known = ", ".join(
-        f"struct({_index_in_header(name)} AS place, '{name.upper()}' AS name)"
-        for name in SERIES_CODES
-    )
-    present = F.expr(f"sort_array(filter(array({known}), series -> series.place >= 0))")
-    price_text = blank_to_null(missing_to_null(F.expr("get(cells, series.place)")))
+    present = F.filter(_series_places(layout), lambda series: series["place"] >= 0)
+    price_text = blank_to_null(missing_to_null(F.expr("get(cells, one.place)")))
     return (
-        _dated_lines(sheets, present)
+        _dated_lines(sheets, layout, F.sort_array(present))
         .withColumn("ref_period", blank_to_null(F.get("cells", 0)))
-        .selectExpr("*", f"posexplode(slice(layout, 1, {SHEET_WIDTH})) AS (series_index, series)")
+        .selectExpr("*", "posexplode_outer(series) AS (series_index, one)")
+        .where("one IS NOT NULL")
         .select(
             *_passed_through(sheets),
             F.expr("bigint(series_index) * row_count + row_no AS ordinal"),
-            F.expr("series.name AS commodity_name"),
+            F.expr("one.name AS commodity_name"),
             "ref_period",
             price_text.alias("price_text"),
         )

@@ -17,8 +17,8 @@ from pricelake.operators.links import collection_outcomes
 from pricelake.operators.ordering import latest_per_key
 from pricelake.operators.quotes import number_quotes, read_fields
 from pricelake.operators.runs import runs_of
-from pricelake.operators.sheets import unpivot_series
-from pricelake.schemas import LANDING_PAGE, LOOSE_QUOTE, RAW_RUN, SWEEP
+from pricelake.operators.sheets import STANDARD_LAYOUT, SheetLayout, unpivot_series
+from pricelake.schemas import LOOSE_QUOTE, RAW_RUN, SWEEP
 from pricelake.sources.lake import RawLayer, WrittenRuns
 from pricelake.sources.versions import Version
 from pricelake.vocabulary import DEFAULT_CURRENCY, DEFAULT_UNIT
@@ -56,13 +56,17 @@ def _publish(
 
 
 def collect_sheets(
-    pages: DataFrame, sheets: DataFrame, raw: RawLayer, clock: datetime | None = None
+    pages: DataFrame,
+    sheets: DataFrame,
+    raw: RawLayer,
+    clock: datetime | None = None,
+    layout: SheetLayout = STANDARD_LAYOUT,
 ) -> Collection:
     """Store the sheet of each successful page as one run; set aside other pages with the reason.
 
     Of several pages of one source in the same second, the one with the highest id counts.
     """
-    outcomes = checkpoint(collection_outcomes(pages.select(*LANDING_PAGE.names), sheets))
+    outcomes = checkpoint(collection_outcomes(pages, sheets, layout))
     successes = latest_per_key(_with_run(outcomes.where("outcome = 'OK'")), RAW_RUN, ["page_id"])
     runs = raw.without_written(successes).select(
         *RAW_RUN,
@@ -84,7 +88,7 @@ def collect_sheets(
         "unit": F.lit(DEFAULT_UNIT),
         "source_url": F.col("source_landing_url"),
     }
-    records = unpivot_series(bodies).withColumns(provenance)
+    records = unpivot_series(bodies, layout).withColumns(provenance)
     failures = outcomes.where("outcome <> 'OK'")
     return _publish(raw, lambda to: raw.write(to, records, runs, clock, shuffle=False), failures)
 

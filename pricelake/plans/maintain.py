@@ -85,7 +85,8 @@ def rekey_members(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     judged = dimensions.judge_rekeys(members(warehouse.star()), fresh)
     with warehouse.new_version() as version:
         report = version.write(REKEY_REPORT, judged)
-        version.write_all({n: dimensions.apply_rekeys(table, report) for n, table in tables.items()})
+        rekeyed = {name: dimensions.apply_rekeys(table, report) for name, table in tables.items()}
+        version.write_all(rekeyed)
     return report
 
 

@@ -5,6 +5,7 @@ _SPACE = r"[\pZ\t-\r\x1c-\x1f\x85]"
 _NORMAL_NAME = f"""upper(replace(replace(
     regexp_replace(coalesce(commodity_name, ''), '^{_SPACE}+|{_SPACE}+$', '', 'g'),
     'ß', 'SS'), 'ﬁ', 'FI'))"""
+_NUMBER = r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)"
 _KNOWN_NAMES = "('FOOD PRICE INDEX', 'MEAT', 'DAIRY', 'CEREALS', 'OILS', 'SUGAR')"
 
 _READ_RECORDS = rf"""(
@@ -12,9 +13,8 @@ _READ_RECORDS = rf"""(
            if(normal_name IN {_KNOWN_NAMES}, replace(normal_name, ' ', '_'), 'UNKNOWN') AS code,
            coalesce(regexp_full_match(ref_period, '[0-9]{{4}}-(0?[1-9]|1[0-2])')
                     AND ref_period NOT LIKE '0000%', false) AS kept,
-           try_cast(regexp_extract(price_text,
-               '^[ \t-\r]*([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity))[ \t-\r]*$',
-               1, 'i') AS DOUBLE) AS price
+           try_cast(regexp_extract(price_text, '^[ \t-\r]*({_NUMBER})[ \t-\r]*$', 1, 'i') AS DOUBLE)
+               AS price
     FROM raw_records
 )"""
 

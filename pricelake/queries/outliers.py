@@ -14,6 +14,11 @@ def _coded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_commodity(facts, read_table(spark, data_dir, "dim_commodity"))
 
 
+def _series_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = read_table(spark, data_dir, "fact_price_monthly")
+    return facts.select("observation_id", *SERIES, "price_month", "price_value")
+
+
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts whose price is negative or outside their commodity's fences."""
     return outliers.anomaly_report(*read_star(spark, data_dir))
@@ -36,9 +41,12 @@ def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices that are unusual for their own commodity, region and source."""
-    facts = read_table(spark, data_dir, "fact_price_monthly")
-    prices = facts.select("observation_id", *SERIES, "price_month", "price_value")
-    return outliers.series_outliers(prices)
+    return outliers.series_outliers(_series_prices(spark, data_dir))
+
+
+def slipped_decimal_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices whose decimal point seems to have slipped, with the likely true price."""
+    return outliers.slipped_decimal_points(_series_prices(spark, data_dir))
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

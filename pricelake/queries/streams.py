@@ -1,64 +1,67 @@
-"""Queries that stream everything that has arrived in a table and return what the job wrote."""
+"""Queries that stream a table and return what the job wrote.
+
+By default a job works through what has arrived, in a new folder, and ends. Given the ``root`` of
+an earlier execution it resumes, and given an interval ``every`` it runs until it is stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.cluster import new_work_folder
 from pricelake.schemas import FACT
 from pricelake.sources.tables import read_documents, read_table, stream_table
-from pricelake.sources.warehouse import working_copy
+from pricelake.sources.warehouse import Warehouse
 from pricelake.streaming.collection import FetchHealth, QuoteBoard, SheetRecords
 from pricelake.streaming.lake import CleanPrices, RunCompletion
 from pricelake.streaming.warehouse import AnomalyAlerts, FactUpserts, MonthlyTrend
 
 
-def stream_sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sheet_records(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """The records parsed from sheets as their downloads arrive."""
-    job = SheetRecords(spark, new_work_folder(spark, "sheet-records"))
-    return job.start(read_documents(spark, data_dir, "price_sheets", stream=True)).wait().records()
+    downloads = read_documents(spark, data_dir, "price_sheets", stream=True)
+    return SheetRecords(spark, **options).start(downloads).wait().records()
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """Day by day, how many page requests fail and how many pages have lost their CSV link."""
-    job = FetchHealth(spark, new_work_folder(spark, "fetch-health"))
-    return job.start(read_documents(spark, data_dir, "landing_pages", stream=True)).wait().days()
+    pages = read_documents(spark, data_dir, "landing_pages", stream=True)
+    return FetchHealth(spark, **options).start(pages).wait().days()
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """Each source's newest quote per commodity, from a feed that repeats and delays items."""
-    job = QuoteBoard(spark, new_work_folder(spark, "quote-board"))
-    return job.start(read_documents(spark, data_dir, "loose_quotes", stream=True)).wait().board()
+    quotes = read_documents(spark, data_dir, "loose_quotes", stream=True)
+    return QuoteBoard(spark, **options).start(quotes).wait().board()
 
 
-def stream_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_prices(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """Raw records cleaned as they land, each once even if it is delivered twice."""
-    job = CleanPrices(spark, new_work_folder(spark, "clean-prices"))
-    return job.start(stream_table(spark, data_dir, "raw_records")).wait().prices()
+    records = stream_table(spark, data_dir, "raw_records")
+    return CleanPrices(spark, **options).start(records).wait().prices()
 
 
-def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_completion(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """The raw runs announced as ready once their manifest and all their records had arrived."""
-    job = RunCompletion(spark, new_work_folder(spark, "run-completion"))
     records = stream_table(spark, data_dir, "raw_records")
-    return job.start(records, stream_table(spark, data_dir, "run_manifests")).wait().ready_runs()
+    manifests = stream_table(spark, data_dir, "run_manifests")
+    return RunCompletion(spark, **options).start(records, manifests).wait().ready_runs()
 
 
-def stream_upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_facts(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """A copy of the fact table kept current from arriving processed rows, with each fact's run."""
-    warehouse = working_copy(spark, data_dir)
-    job = FactUpserts(spark, new_work_folder(spark, "fact-upserts"))
+    job = FactUpserts(spark, **options)
+    warehouse = Warehouse(spark, f"{job.root}/warehouse", origin=data_dir)
     job.start(stream_table(spark, data_dir, "processed_prices"), warehouse).wait()
     return warehouse.fact_table.read().select(*FACT.names, "run_id").drop("ingested_at")
 
 
-def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_trend(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """The monthly trend kept up to date as facts arrive, however late."""
-    job = MonthlyTrend(spark, new_work_folder(spark, "monthly-trend"))
     facts = stream_table(spark, data_dir, "fact_price_monthly")
-    return job.start(facts, read_table(spark, data_dir, "dim_commodity")).wait().trend()
+    commodities = read_table(spark, data_dir, "dim_commodity")
+    return MonthlyTrend(spark, **options).start(facts, commodities).wait().trend()
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """An alert for each arriving price that is negative or outside its commodity's fences."""
-    job = AnomalyAlerts(spark, new_work_folder(spark, "anomaly-alerts"))
     entries = stream_table(spark, data_dir, "staged_facts")
-    return job.start(entries, read_table(spark, data_dir, "fact_price_monthly")).wait().alerts()
+    history = read_table(spark, data_dir, "fact_price_monthly")
+    return AnomalyAlerts(spark, **options).start(entries, history).wait().alerts()

@@ -11,7 +11,7 @@ from pricelake.plans import export, load, maintain
 from pricelake.plans.chain import etl_and_load
 from pricelake.queries.dashboard import current_prices
 from pricelake.queries.lake import clean_prices, latest_runs
-from pricelake.schemas import FACT, SWEEP
+from pricelake.schemas import FACT, PROCESSED_RUN, SWEEP
 from pricelake.sources.database import embedded_database
 from pricelake.sources.lake import ProcessedLayer
 from pricelake.sources.tables import read_star, read_table
@@ -47,6 +47,14 @@ def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.preview_load(current_prices(spark, data_dir), read_star(spark, data_dir))
 
 
+def refused_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept raw runs that the warehouse would refuse, with each rule that they break."""
+    _, commodities, regions = read_star(spark, data_dir)
+    rows = loading.with_keys(clean_prices(spark, data_dir), commodities, regions)
+    verdicts = loading.judge_loads(rows, PROCESSED_RUN, constraints.FACT_RULES)
+    return verdicts.selectExpr(*PROCESSED_RUN, "rows_sent", "bad_rows", "inline(broken_rules)")
+
+
 def reconcile_lake_and_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the newest processed runs and the stored facts disagree."""
     return loading.reconcile(current_prices(spark, data_dir), read_star(spark, data_dir))
@@ -97,9 +105,7 @@ def publish_facts_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     cluster, call ``export.send_runs`` with a database that the executors can reach.
     """
     with embedded_database(spark) as database:
-        database.create_star()
-        for dim in DIMENSIONS:
-            database.append(dim.table, read_table(spark, data_dir, dim.table))
+        database.create_star(*(read_table(spark, data_dir, dim.table) for dim in DIMENSIONS))
         report = export.send_runs(current_prices(spark, data_dir), database)
         return checkpoint(export.sent_and_stored(report, database))
 

@@ -103,6 +103,18 @@ SELECT runs.*, rows_read - coalesce(sent, 0) AS rows_skipped, coalesce(sent, 0)
 FROM runs LEFT JOIN sent USING (source_system) LEFT JOIN grains USING (source_system)
 """
 
+_REFUSALS = "\nUNION ALL\n".join(
+    f"""SELECT {_RUN}, count(*) AS rows_sent, count(*) FILTER (is_bad) AS bad_rows,
+               '{rule}' AS rule_name, '{column}' AS column_name
+        FROM sent GROUP BY 1, 2, 3 HAVING bool_or({condition})"""
+    for rule, column, condition in _RULES
+)
+
+REFUSED_RUNS_SQL = f"""
+WITH sent AS (SELECT *, {IS_BAD} AS is_bad FROM {_with_global_region(CLEAN_PRICES_SQL)})
+{_REFUSALS}
+"""
+
 RECONCILIATION_SQL = f"""
 WITH lake AS (
     SELECT source_system, commodity_code, region_code, price_month, ordinal,
@@ -158,7 +170,8 @@ LEFT JOIN sent USING (source_system) LEFT JOIN kept USING (source_system)
 _MEMBERS = """(
     SELECT 'commodity' AS dim_name, commodity_code AS code, commodity_id AS dim_id,
            display_name AS stored_name, category AS stored_detail,
-           (SELECT count(*) FROM fact_price_monthly f WHERE f.commodity_id = d.commodity_id) AS facts
+           (SELECT count(*) FROM fact_price_monthly f WHERE f.commodity_id = d.commodity_id)
+               AS facts
     FROM dim_commodity d
     UNION ALL
     SELECT 'region', region_code, region_id, region_name, country_iso,

@@ -18,7 +18,8 @@ PROCESSED_RUN = ["source_system", *SWEEP]
 # Of two rows of a source, the one with the greater values here is the newer.
 RECENCY = [*SWEEP, "ordinal"]
 SERIES = ["commodity_id", "region_id", "source_system"]
-GRAIN = ["commodity_id", "region_id", "price_month", "source_system"]
+# The warehouse holds one fact per grain. Sorts are fastest with the most varied column first.
+GRAIN = ["source_system", "commodity_id", "region_id", "price_month"]
 
 
 def struct(**columns: T.DataType) -> T.StructType:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.cluster import run_together
+from pricelake.cluster import checkpoint, run_together
 from pricelake.functions.dates import job_clock, utc_iso_text
 from pricelake.operators.joins import join_lookup
 from pricelake.operators.ordering import latest_per_key
@@ -58,9 +58,11 @@ class Layer:
     def __init__(self, spark: SparkSession, lake: str) -> None:
         self.folder = VersionedFolder(spark, f"{lake}/{self.name}")
 
+    def _whole_log(self) -> DataFrame:
+        return with_run_key(self.folder.appended(_LOG, _LOG_ENTRY))
+
     def _log(self) -> DataFrame:
-        entries = with_run_key(self.folder.appended(_LOG, _LOG_ENTRY))
-        return latest_per_key(entries, self.run_key, ["version"])
+        return latest_per_key(self._whole_log(), self.run_key, ["version"])
 
     def is_empty(self) -> bool:
         """Whether no job has completed a write to this layer yet."""
@@ -84,18 +86,23 @@ class Layer:
 
     def read(self, runs: DataFrame | None = None, file_format: str = "parquet") -> DataFrame:
         """The rows of the given runs, or of all. Only CSV confuses empty text with null."""
-        versions = list(self.folder.versions(_LOG))
-        rows = read_run_files(self.folder, versions, file_format, self.schema)
-        if file_format == "csv":
-            rows = rows.fillna("", self.run_key)
-        if runs is not None or len(versions) > 1:
-            current = self._log().select(*self.run_key, "version")
-            if runs is not None:
-                rows = on_days_of(rows, runs)
-                current = current.join(runs, self.run_key, "left_semi")
-            rows = join_lookup(rows, current, current.columns, "left_semi")
+        versions, entry = list(self.folder.versions(_LOG)), [*self.run_key, "version"]
+        if runs is not None:
+            wanted = checkpoint(self._log().join(runs, self.run_key, "left_semi").select(*entry))
+            needed = {row.version for row in wanted.select("version").distinct().collect()}
+            files = self._files([v for v in versions if v.number in needed], file_format)
+            rows = join_lookup(on_days_of(files, wanted), wanted, entry, "left_semi")
+        elif len(versions) > 1:
+            replaced = self._whole_log().select(*entry).subtract(self._log().select(*entry))
+            rows = join_lookup(self._files(versions, file_format), replaced, entry, "left_anti")
+        else:
+            rows = self._files(versions, file_format)
         return rows.select(*self.schema.names)
 
+    def _files(self, versions: list[Version], file_format: str) -> DataFrame:
+        rows = read_run_files(self.folder, versions, file_format, self.schema)
+        return rows.fillna("", self.run_key) if file_format == "csv" else rows
+
     def write(
         self,
         version: Version,
@@ -115,7 +122,7 @@ class Layer:
         order = [self.run_key[0], *self.row_order]
         rows = rows.select(*self.schema.names)
         write_run_files(version, "parquet", in_file_order(rows, order) if shuffle else rows, order)
-        stored = read_run_files(self.folder, [version], "parquet", self.schema).drop("version")
+        stored = self._files([version], "parquet").drop("version")
         run_together(
             version.spark,
             *(partial(write_run_files, version, form, stored, order) for form in self.text_formats),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from pricelake.cluster import new_work_folder
 from pricelake.sources.versions import VersionedFolder
 
 # A table that is replaced by key is written whole once in this many micro-batches.
@@ -14,7 +15,7 @@ REWRITE_EVERY = 20
 
 
 class StreamJob:
-    """A streaming job that keeps its checkpoints and tables under ``root``.
+    """A streaming job that keeps its checkpoints and tables under ``root``, or in a new folder.
 
     With an interval ``every``, such as ``"1 minute"``, it runs until it is stopped. Without, it
     works through what has arrived and ends. Started again on the same folder, it resumes.
@@ -23,10 +24,12 @@ class StreamJob:
     ignores the repeat, or write in a way that a repeat cannot change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, every: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, every: str | None = None
+    ) -> None:
         self.spark = spark
-        self.root = root
-        self.tables = VersionedFolder(spark, f"{root}/tables")
+        self.root = root or new_work_folder(spark, type(self).__name__)
+        self.tables = VersionedFolder(spark, f"{self.root}/tables")
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 

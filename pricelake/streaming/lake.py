@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 
 from pricelake.operators.cleaning import clean_prices
 from pricelake.operators.runs import ordinal_blocks, run_totals
-from pricelake.schemas import LONG, PROCESSED_PRICE, PROCESSED_RUN, RAW_RUN, STRING, extended, struct
+from pricelake.schemas import (
+    LONG,
+    PROCESSED_PRICE,
+    PROCESSED_RUN,
+    RAW_RUN,
+    STRING,
+    extended,
+    struct,
+)
 from pricelake.sources.run_files import in_file_order, on_days_of, read_run_files, write_run_files
 from pricelake.sources.versions import KeyedTable
 from pricelake.streaming.job import REWRITE_EVERY, StreamJob

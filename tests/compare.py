@@ -9,7 +9,9 @@ def records(result):
 
 
 def _order(row):
-    return [repr(float(f"{value:.6g}")) if isinstance(value, float) else str(value) for value in row]
+    return [
+        repr(float(f"{value:.6g}")) if isinstance(value, float) else str(value) for value in row
+    ]
 
 
 def rows(frame, *columns):
@@ -30,7 +32,9 @@ def assert_rows(frame, expected):
     columns = frame.columns
     tuples = [tuple(map(row.get, columns)) if isinstance(row, dict) else row for row in expected]
     got, wanted = rows(frame), sorted(tuples, key=_order)
-    differing = [(a, b) for a, b in zip(got, wanted) if len(a) != len(b) or not all(map(_same, a, b))]
+    differing = [
+        (a, b) for a, b in zip(got, wanted) if len(a) != len(b) or not all(map(_same, a, b))
+    ]
     assert differing[:3] == []
     assert len(got) == len(wanted)
 

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.driver.memory": "4g",
             # No result may depend on the session's time zone, so the tests avoid UTC.
             "spark.sql.session.timeZone": "America/New_York",
         }

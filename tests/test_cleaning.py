@@ -23,7 +23,9 @@ def test_lost_and_negative_prices_become_zero(table):
 
 def test_only_exact_periods_are_kept(table):
     valid = {"2024-01": month(1), "2024-2": month(2), "1500-12": date(1500, 12, 1)}
-    invalid = [None, "2024-13", "2024-00", "2024-01-15", "0000-01", "24-01", " 2024-01", "2024-01\n"]
+    invalid = [
+        None, "2024-13", "2024-00", "2024-01-15", "0000-01", "24-01", " 2024-01", "2024-01\n"
+    ]
     assert cleaned(table, "ref_period", [*valid, *invalid], "price_month") == valid
 
 

@@ -24,7 +24,9 @@ def test_jobs_hand_their_output_on_through_folders(spark, tmp_path, capsys):
 
 
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
-    main(["query", "--name", "most_observed", "--data", data_dir, "--out", f"{tmp_path}/top"], spark)
+    main(
+        ["query", "--name", "most_observed", "--data", data_dir, "--out", f"{tmp_path}/top"], spark
+    )
     assert spark.read.parquet(f"{tmp_path}/top").count() == 5
 
 

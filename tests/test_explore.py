@@ -21,7 +21,9 @@ def prices_of(table):
 
 def test_the_run_filed_under_the_latest_day_is_current(table):
     filed_late = price(1, 1.0, day=9, run_id="20250101_000000")
-    processed = table(PROCESSED_PRICE, [filed_late, price(2, 1.0, day=5), price(3, 1.0, source="b")])
+    processed = table(
+        PROCESSED_PRICE, [filed_late, price(2, 1.0, day=5), price(3, 1.0, source="b")]
+    )
     assert rows(current_prices(processed), "ordinal") == [(1,), (3,)]
 
 

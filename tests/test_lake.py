@@ -73,7 +73,9 @@ def test_collection_logs_empty_runs_reports_failures_and_adds_nothing_twice(spar
 
     visits = [page(1, "a", "empty.csv"), page(2, "a", "full.csv"), page(3, "b", "empty.csv")]
     pages = table(LANDING_PAGE, [*visits, page(4, "a", "full.csv", 503), page(5, "c", "gone.csv")])
-    downloads = [(1, "full.csv", at(5), 200, f"{HEADER}\n2024-01"), (2, "empty.csv", at(5), 200, HEADER)]
+    downloads = [
+        (1, "full.csv", at(5), 200, f"{HEADER}\n2024-01"), (2, "empty.csv", at(5), 200, HEADER)
+    ]
     sheets, raw = table(PRICE_SHEET, downloads), RawLayer(spark, str(tmp_path))
 
     first = collect_sheets(pages, sheets, raw, at(60))
@@ -114,7 +116,9 @@ def test_etl_stores_runs_in_order_and_reports_empty_ones(spark, table, tmp_path)
         raw_record(n, commodity_name=name, ref_period=period, price_text=text, source_url="u")
         for n, (name, period, text) in enumerate(lines)
     ]
-    raw, layer = table(RAW_RECORD, [*given, raw_record(1, "b")]), ProcessedLayer(spark, str(tmp_path))
+    raw, layer = table(RAW_RECORD, [*given, raw_record(1, "b")]), ProcessedLayer(
+        spark, str(tmp_path)
+    )
     newest = table(RAW_RECORD, [raw_record(1), raw_record(1, "b", day=2)]).select(*RAW_RUN)
     result = etl.process_runs(raw, newest, layer)
 
@@ -130,7 +134,9 @@ def test_etl_stores_runs_in_order_and_reports_empty_ones(spark, table, tmp_path)
 def test_a_backfill_resumes_and_can_replace_a_run_by_an_empty_one(spark, table, tmp_path, stopped):
     layer = ProcessedLayer(spark, str(tmp_path))
     with stopped("version=2"):
-        etl.backfill(table(RAW_RECORD, [raw_record(1), raw_record(1, day=2)]), layer, rows_per_step=1)
+        etl.backfill(
+            table(RAW_RECORD, [raw_record(1), raw_record(1, day=2)]), layer, rows_per_step=1
+        )
     assert rows(layer.runs(), "run_day") == [("2025-05-01",)]
 
     changed = table(RAW_RECORD, [raw_record(1, ref_period="none"), raw_record(1, day=2)])

@@ -24,7 +24,9 @@ MARKUP = [
     ('<!-- <script> --><a href="after.csv">x</a><script></script>', "after.csv"),
     ('<img alt="<a href=no.csv>"><p title="<!--"><a href="yes.csv">x</a>', "yes.csv"),
     ('<a href="f&#46;c&#x73;v?&eacute;&sol;&#128512;&#0;&#99999999999;">x</a>', "f.csv?é/😀��"),
-    ('<a href="f.csv?a=1&copy=2&region=3&amp;amp;&nope;&">x</a>', "f.csv?a=1&copy=2&region=3&amp;&nope;&"),
+    ('<a href="f.csv?a=1&copy=2&region=3">x</a>', "f.csv?a=1&copy=2&region=3"),
+    ('<a href="f.csv?&amp;amp;&nope;&">x</a>', "f.csv?&amp;&nope;&"),
+    ('<a href="&#128;&#150;&#159;.csv">x</a>', "€–Ÿ.csv"),
     ('<a href="/coded">&#67;SV</a>', "/coded"),
     ('<a href="">csv</a><a href="later.csv">x</a>', ""),
     ("<a href>csv</a>", ""),
@@ -40,7 +42,9 @@ MARKUP = [
 
 def test_links_in_odd_markup(table):
     pages = table("page_id int, html string", [(n, html) for n, (html, _) in enumerate(MARKUP)])
-    expected = [(n, url, "NO_LINK" if url is None else "FOUND") for n, (_, url) in enumerate(MARKUP)]
+    expected = [
+        (n, url, "NO_LINK" if url is None else "FOUND") for n, (_, url) in enumerate(MARKUP)
+    ]
     assert_rows(links.discover_links(pages), expected)
 
 

@@ -22,7 +22,9 @@ CODES = list(SERIES_CODES.values())
 
 
 def test_trend_lines_keep_distances_and_ignore_lost_prices(table):
-    series = {"rising": {1: "1", 2: "32", 3: "0", 4: "92"}, "flat": {1: "5", 9: "5"}, "one": {1: "5"}}
+    series = {
+        "rising": {1: "1", 2: "32", 3: "0", 4: "92"}, "flat": {1: "5", 9: "5"}, "one": {1: "5"}
+    }
     facts = [
         fact(1, value, source_system=name, price_month=month(number))
         for name, prices in series.items()
@@ -41,7 +43,9 @@ def test_known_weights_are_recovered_despite_tenfold_errors(table):
     mistyped[[2, 9, 17], [0, 1, 4]] *= 10
     histories = {"mistyped": mistyped, "flat": np.ones((12, 6)), "short": mistyped[:11]}
     facts = [
-        fact(1, f"{value:.4f}", source_system=name, commodity_id=n, price_month=month(1, 1990 + year))
+        fact(
+            1, f"{value:.4f}", source_system=name, commodity_id=n, price_month=month(1, 1990 + year)
+        )
         for name, history in histories.items()
         for (year, n), value in np.ndenumerate(history)
     ]
@@ -63,12 +67,13 @@ def test_learned_weights_beat_equal_ones(spark, data_dir, duck):
         histories[source, region].append(prices)
 
     found, ratios = rows(trends.learn_composite_weights(spark, data_dir)), []
-    assert {row[:3] for row in found} == {(*k, len(v)) for k, v in histories.items() if len(v) >= 12}
+    assert {row[:3] for row in found} == {
+        (*k, len(v)) for k, v in histories.items() if len(v) >= 12
+    }
     for source, region, _, *weights, error in found:
         prices = np.array(histories[source, region])
-        own, equal = (
-            np.median(np.abs(prices[:, 1:] @ mix / prices[:, 0] - 1)) for mix in (weights, [0.2] * 5)
-        )
+        shares = prices[:, 1:] / prices[:, :1]
+        own, equal = (np.median(np.abs(shares @ mix - 1)) for mix in (weights, [0.2] * 5))
         assert min(weights) >= 0 and sum(weights) == pytest.approx(1)
         assert error == pytest.approx(own, abs=1e-12)
         ratios.append(own / equal)

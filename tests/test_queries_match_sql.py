@@ -36,6 +36,7 @@ WHOLE_RESULTS = {
     warehouse.check_unique_keys: warehouse_sql.KEY_CLASHES_SQL,
     warehouse.check_orphan_facts: warehouse_sql.ORPHAN_FACTS_SQL,
     warehouse.preview_load: warehouse_sql.LOAD_PREVIEW_SQL,
+    warehouse.refused_raw_runs: warehouse_sql.REFUSED_RUNS_SQL,
     warehouse.reconcile_lake_and_warehouse: warehouse_sql.RECONCILIATION_SQL,
     warehouse.publish_facts_to_database: warehouse_sql.SENT_AND_STORED_SQL,
     warehouse.restrict_dimension_deletes: warehouse_sql.DELETE_OUTCOMES_SQL,
@@ -53,6 +54,7 @@ WHOLE_RESULTS = {
     outliers.anomaly_report: outliers_sql.ANOMALY_REPORT_SQL,
     outliers.group_quartiles: outliers_sql.GROUP_QUARTILES_SQL,
     outliers.series_outliers: outliers_sql.SERIES_OUTLIERS_SQL,
+    outliers.slipped_decimal_points: outliers_sql.SLIPPED_DECIMAL_POINTS_SQL,
     outliers.flag_outliers: outliers_sql.OVERALL_OUTLIER_FLAGS_SQL,
     outliers.flag_outliers_by_commodity: outliers_sql.COMMODITY_OUTLIER_FLAGS_SQL,
     outliers.screen_staged_anomalies: outliers_sql.STAGED_ANOMALIES_SQL,

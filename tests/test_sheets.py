@@ -64,3 +64,11 @@ def test_records_are_numbered_series_by_series_without_a_shuffle(table):
     found = {row["record_id"]: row["price_text"] for row in records(long)}
     assert len(found) == 12
     assert (found["MEAT_2024-01_3"], found["MEAT_2024-02_4"]) == ("2", None)
+
+
+def test_another_publishers_layout_is_a_parameter(table):
+    layout = sheets.SheetLayout("Mês (fim)", 3, ("Farmer's Rye", "Café"))
+    bodies = table("body string", [("Mês (fim),Café,Farmer's Rye\n2024-01,1,2",)])
+    assert records(sheets.parse_wide(bodies, layout)) == [
+        {"row_no": 1, "date_text": "2024-01", "farmer_s_rye": "2", "café": "1"}
+    ]

@@ -38,7 +38,8 @@ def test_monthly_bands_are_ordered_and_near_their_ranks(spark, data_dir, duck):
     assert len(found) == len(prices)
     for code, start, count, *band in found:
         values = prices[code, start]
-        assert (count, band[0], band[-1], band) == (len(values), min(values), max(values), sorted(band))
+        assert (count, band[0], band[-1]) == (len(values), min(values), max(values))
+        assert band == sorted(band)
         for estimate, fraction in zip(band[1:], (0.25, 0.5, 0.75)):
             assert_near_rank(estimate, fraction, values)
 
@@ -46,7 +47,9 @@ def test_monthly_bands_are_ordered_and_near_their_ranks(spark, data_dir, duck):
 def test_a_band_stays_accurate_when_sketches_are_compressed_and_merged(spark):
     count = 400_000
     shuffled = spark.range(count).selectExpr(
-        "'MEAT' AS commodity_code", "1 AS price_month", f"double(id * 7919 % {count}) AS price_value"
+        "'MEAT' AS commodity_code",
+        "1 AS price_month",
+        f"double(id * 7919 % {count}) AS price_value",
     )
     (band,) = rows(sketches.approx_monthly_bands(shuffled), "q1", "median_price", "q3")
     assert band == pytest.approx([count / 4, count / 2, count * 3 / 4], abs=count / 1000)

@@ -16,7 +16,9 @@ from tests.samples import INF, NAN
 @pytest.fixture
 def crowded(spark):
     """30,000 rows of which two thirds have key 0."""
-    return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id % 100, 0) AS key")
+    return spark.range(30_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, id % 100, 0) AS key"
+    )
 
 
 def largest_partition_share(frame):

@@ -78,11 +78,14 @@ def test_quote_board_of_the_given_feed(spark, data_dir, duck):
 def test_sheets_are_parsed_once_and_bad_ones_set_aside(spark, arriving, root):
     body = f"{HEADER}\n2024-01"
     job = SheetRecords(spark, root)
-    job.start(arriving("price_sheets", [(1, "u", at(), 200, body), (2, "u", at(), 500, body)])).wait()
+    first = [(1, "u", at(), 200, body), (2, "u", at(), 500, body)]
+    job.start(arriving("price_sheets", first)).wait()
     late = [(3, "u", at(-9e6), 200, body), (4, "u", at(), 200, "<html>")]
     job.start(arriving("price_sheets", late)).wait()
     assert rows(job.records().groupBy("sheet_id").count()) == [(1, 6), (3, 6)]
-    assert rows(job.set_aside(), "sheet_id", "sheet_status") == [(2, "SHEET_ERROR"), (4, "NO_HEADER")]
+    assert rows(job.set_aside(), "sheet_id", "sheet_status") == [
+        (2, "SHEET_ERROR"), (4, "NO_HEADER")
+    ]
 
 
 def test_a_late_page_counts_once_on_its_own_day(spark, arriving, root, stopped):
@@ -100,11 +103,14 @@ def test_a_late_quote_never_replaces_a_newer_one(spark, arriving, root, stopped)
 
     first = [quote(1, "meat", 5, '"price": 1'), quote(2, "oils", 5, '"price": 2, "ccy": "USD"')]
     second = [quote(3, " Meat", 1, '"price": 3'), quote(4, "OILS", 5, '"price": "n/a"')]
+    unpriced = quote(5, "meat", 9, '"price": 0')
     job = QuoteBoard(spark, root)
     with stopped("version=2"):
-        job.start(arriving("loose_quotes", first, [*second, quote(5, "meat", 9, '"price": 0')])).wait()
+        job.start(arriving("loose_quotes", first, [*second, unpriced])).wait()
     job.start(arriving("loose_quotes")).wait()
-    assert rows(job.board(), "quote_id", "price_text", "currency") == [(1, "1", None), (4, "n/a", None)]
+    assert rows(job.board(), "quote_id", "price_text", "currency") == [
+        (1, "1", None), (4, "n/a", None)
+    ]
 
 
 def test_a_record_is_cleaned_once_however_far_apart_its_deliveries(spark, arriving, root, stopped):
@@ -132,7 +138,9 @@ def test_a_run_is_announced_once_when_manifest_and_records_are_in(spark, arrivin
     assert deliver(landed, {"whole": 1, "unlogged": 1}) == ["halved", "unlogged", "whole"]
 
 
-def test_late_and_replayed_rows_leave_newer_facts_and_their_ids(spark, arriving, root, tmp_path, stopped):
+def test_late_and_replayed_rows_leave_newer_facts_and_their_ids(
+    spark, arriving, root, tmp_path, stopped
+):
     origin = write_star(tmp_path / "origin", [fact(10, "5"), fact(20, "6", source_system="b")])
     warehouse, job = Warehouse(spark, str(tmp_path / "warehouse"), origin), FactUpserts(spark, root)
 

@@ -15,7 +15,14 @@ from pricelake.plans.chain import refresh_from_pages
 from pricelake.queries.collection import pages_to_monthly_trend
 from pricelake.queries.trends_sql import MONTHLY_TREND_SQL
 from pricelake.queries.warehouse_sql import FACTS_AFTER_ETL_SQL
-from pricelake.schemas import DIM_REQUEST, LANDING_PAGE, PRICE_SHEET, PROCESSED_PRICE, STAGED_FACT
+from pricelake.schemas import (
+    DIM_REQUEST,
+    GRAIN,
+    LANDING_PAGE,
+    PRICE_SHEET,
+    PROCESSED_PRICE,
+    STAGED_FACT,
+)
 from pricelake.sources.lake import ProcessedLayer
 from pricelake.sources.tables import read_star
 from pricelake.sources.versions import VersionedFolder
@@ -76,7 +83,9 @@ def test_the_last_row_wins_ids_stay_and_a_bad_run_changes_nothing(table, warehou
     prices = table(PROCESSED_PRICE, [*good, skipped, *superseded_but_bad])
 
     first = load.load_runs(prices, warehouse, clock=at(60))
-    counts = rows(first.report, "source_system", "rows_skipped", "rows_sent", "broken_rules.rule_name")
+    counts = rows(
+        first.report, "source_system", "rows_skipped", "rows_sent", "broken_rules.rule_name"
+    )
     assert counts == [("a", 1, 3, []), ("b", 0, 2, ["OUT_OF_RANGE"])]
     columns = ["change_kind", "observation_id", "region_id", "price_value", "ingested_at"]
     inserted, kept, updated = rows(first.facts, *columns)
@@ -106,7 +115,9 @@ def test_refused_batches_are_quarantined_whole(table, warehouse):
     assert rows(quarantine, "entry_id", "broken_rules.column_name") == [(3, []), (4, ["region_id"])]
 
 
-def test_a_rebuild_shows_only_when_complete_and_equals_loading_run_by_run(table, warehouse, stopped):
+def test_a_rebuild_shows_only_when_complete_and_equals_loading_run_by_run(
+    table, warehouse, stopped
+):
     history = [
         price(9, 1.0),
         price(1, 2.0, price_month=month(2)),
@@ -150,12 +161,14 @@ def test_the_chain_keeps_its_processed_runs_and_resumes(spark, table, warehouse,
 def test_a_damaged_star_is_reported(spark, tmp_path):
     facts = [fact(1, "1"), fact(2, "1"), fact(2, "-1", region_id=9, unit=None)]
     commodities = [*COMMODITIES, (3, "MEAT", None)]
-    star = read_star(spark, write_star(tmp_path, facts, commodities, [(1, "GLOBAL", "World", "XYZ")]))
+    star = read_star(
+        spark, write_star(tmp_path, facts, commodities, [(1, "GLOBAL", "World", "XYZ")])
+    )
     assert rows(constraints.star_violations(star)) == [
         ("dim_commodity", 1, "NOT_UNIQUE", "commodity_code"),
         ("dim_commodity", 3, "NOT_NULL", "display_name"),
         ("dim_region", 1, "TOO_LONG", "country_iso"),
-        ("fact_price_monthly", 1, "NOT_UNIQUE", "commodity_id, region_id, price_month, source_system"),
+        ("fact_price_monthly", 1, "NOT_UNIQUE", ", ".join(GRAIN)),
         ("fact_price_monthly", 2, "NEGATIVE", "price_value"),
         ("fact_price_monthly", 2, "NOT_NULL", "unit"),
         ("fact_price_monthly", 2, "NOT_UNIQUE", "observation_id"),
@@ -198,7 +211,9 @@ def test_inserts_happen_once_and_deletes_spare_rows_in_use(table, warehouse):
 
 def test_rekeying_is_all_or_nothing_and_never_reconsiders(table, warehouse, stopped):
     moves = [(1, "MEAT", 7), (2, "OILS", 1)]
-    requests = table(DIM_REQUEST, [(n, "commodity", "rekey", c, None, None, i) for n, c, i in moves])
+    requests = table(
+        DIM_REQUEST, [(n, "commodity", "rekey", c, None, None, i) for n, c, i in moves]
+    )
 
     def ids():
         star = warehouse.star()
@@ -213,7 +228,9 @@ def test_rekeying_is_all_or_nothing_and_never_reconsiders(table, warehouse, stop
     assert ids() == ([(2,), (7,)], {(7,)})
 
 
-def test_tuned_files_cover_separate_months_and_have_statistics(spark, data_dir, tmp_path, as_if_large):
+def test_tuned_files_cover_separate_months_and_have_statistics(
+    spark, data_dir, tmp_path, as_if_large
+):
     tuned = maintain.tune_layout(Warehouse(spark, str(tmp_path), data_dir, "tuned"))
     files = [pq.ParquetFile(path.removeprefix("file://")) for path in sorted(tuned.inputFiles())]
     months = [start for file in files for start in file.read()["price_month"].to_pylist()]
