@@ -16,6 +16,7 @@ from pricelake.sources.database import embedded_database
 from pricelake.sources.lake import ProcessedLayer
 from pricelake.sources.tables import read_star, read_table
 from pricelake.sources.warehouse import working_copy
+from pricelake.vocabulary import GLOBAL_REGION
 
 LOAD_TIME = datetime(2025, 11, 1, tzinfo=timezone.utc)
 
@@ -50,7 +51,7 @@ def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def refused_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept raw runs that the warehouse would refuse, with each rule that they break."""
     _, commodities, regions = read_star(spark, data_dir)
-    rows = loading.with_keys(clean_prices(spark, data_dir), commodities, regions)
+    rows = loading.with_keys(clean_prices(spark, data_dir), commodities, regions, GLOBAL_REGION)
     verdicts = loading.judge_loads(rows, PROCESSED_RUN, constraints.FACT_RULES)
     return verdicts.selectExpr(*PROCESSED_RUN, "rows_sent", "bad_rows", "inline(broken_rules)")
 

@@ -19,7 +19,8 @@ MARKUP = [
     ('<a data-href="no.csv" title="csv" href="/x">x</a><abbr href="no.csv">csv</abbr>', None),
     ('<a title=" href=no.csv " href="yes.csv" href="second.csv">x</a>', "yes.csv"),
     ('<a name="csv">csv</a><a href="/x"><img alt="csv"></a> csv', None),
-    ('<!-- <a href="a.csv"> --><script>"<a href=b.csv>"</script><style><a href=c.csv></style>', None),
+    ('<!-- <a href="a.csv"> --><script>"<a href=b.csv>"</script>', None),
+    ("<STYLE media=all><a href=c.csv></style >", None),
     ('<script>var s = "<!--";</script><a href="after.csv">x</a><!-- -->', "after.csv"),
     ('<!-- <script> --><a href="after.csv">x</a><script></script>', "after.csv"),
     ('<img alt="<a href=no.csv>"><p title="<!--"><a href="yes.csv">x</a>', "yes.csv"),

@@ -49,7 +49,8 @@ def test_random_and_damaged_payloads_match_a_json_parser(table, as_if_large):
     # Made-up items, a third of them deliberately corrupted.
     chance = random.Random(7)
     keys = [alias for aliases in FIELD_ALIASES.values() for alias in aliases] + ["x", "Name"]
-    values = 'null true false 0 -0 0.00 1.50 -2e3 "" "0" ":" "end" "x\\\\" "\\u00e9\\t" [] {}'.split()
+    values = 'null true false 0 -0 0.00 1.50 -2e3 "" "0" ":" "end" "x\\\\" "\\u00e9\\t"'.split()
+    values += ["[]", "{}"]
     values += ['" a: 1 "', '["a", ":1"]', '{"price": 5}', '"\u3000ß"', "NaN", "01", "'a'"]
 
     def payload():
