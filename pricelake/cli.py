@@ -6,6 +6,7 @@ A job's parameters after ``spark`` are its options. Those without a default are
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -32,6 +33,8 @@ from pricelake.sources.versions import VersionedFolder
 from pricelake.sources.warehouse import Warehouse
 from pricelake.vocabulary import GLOBAL_REGION
 
+CATALOG_DATABASE_SETTING = "spark.pricelake.database"
+
 QUERIES = {
     name: function
     for module in (collection, lake, warehouse, trends, outliers, dashboard, streams)
@@ -51,7 +54,6 @@ _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "last day of the trailing year; default today"},
     "reprocess": {"action": "store_true", "help": "also redo the runs that are finished"},
     "own_regions": {"action": "store_true", "help": f"use each row's region, not {GLOBAL_REGION}"},
-    "database": {"help": "catalog database that names the star's tables"},
     "jdbc_url": {"help": "JDBC address of the database"},
     "jdbc_properties": {"type": Path, "help": "JSON file of properties such as user and password"},
     "commodities": {"nargs": "*", "help": "commodity codes to keep; default all"},
@@ -85,6 +87,10 @@ def _current_prices(spark: SparkSession, lake: str) -> DataFrame:
     return processed.read(processed.newest_runs())
 
 
+def _warehouse(spark: SparkSession, root: str, origin: str | None = None) -> Warehouse:
+    return Warehouse(spark, root, origin, spark.conf.get(CATALOG_DATABASE_SETTING, "prices"))
+
+
 def _database(spark: SparkSession, url: str, properties: Path | None) -> Database:
     return Database(spark, url, json.loads(properties.read_text()) if properties else {})
 
@@ -120,7 +126,7 @@ def run_import_folders(spark, folders, out):
 
 def run_etl(spark, lake, warehouse=None, clock=None):
     """Clean each source's newest raw run and, given a warehouse, load it."""
-    raw, target = RawLayer(spark, lake), warehouse and Warehouse(spark, warehouse)
+    raw, target = RawLayer(spark, lake), warehouse and _warehouse(spark, warehouse)
     runs = checkpoint(raw.newest_runs())
     etl, load = etl_and_load(raw.read(runs), runs, ProcessedLayer(spark, lake), target, clock)
     _show("Processed:", etl.manifests.select("source_system", "partition_run_id", "row_count"))
@@ -136,16 +142,16 @@ def run_backfill(spark, lake, reprocess=False):
 
 def run_refresh(spark, data, lake, warehouse, clock=None):
     """Collect, clean and load in one go, and show the monthly trend."""
-    done = refresh_from_pages(*_captured(spark, data), lake, Warehouse(spark, warehouse), clock)
+    done = refresh_from_pages(*_captured(spark, data), lake, _warehouse(spark, warehouse), clock)
     _show_collection(done.collection)
     if done.load:
         _show("Refused loads:", done.load.report.where("NOT accepted"))
     _show("Monthly trend:", done.trend)
 
 
-def run_bootstrap(spark, warehouse, data=None, database="prices"):
+def run_bootstrap(spark, warehouse, data=None):
     """Create the star schema, empty or from stored tables, and seed the standard codes."""
-    target = Warehouse(spark, warehouse, data, database)
+    target = _warehouse(spark, warehouse, data)
     _show("Seeded:", maintain.bootstrap(target).where("is_new"))
     _show("Violations:", target.folder.latest(maintain.VIOLATIONS))
 
@@ -153,40 +159,41 @@ def run_bootstrap(spark, warehouse, data=None, database="prices"):
 def run_load(spark, lake, warehouse, own_regions=False, clock=None):
     """Upsert each source's newest processed run into the fact table."""
     region = None if own_regions else GLOBAL_REGION
-    load = load_runs(_current_prices(spark, lake), Warehouse(spark, warehouse), region, clock)
+    load = load_runs(_current_prices(spark, lake), _warehouse(spark, warehouse), region, clock)
     _show("Loads:", load.report.orderBy("accepted"))
 
 
 def run_load_staged(spark, data, warehouse, clock=None):
     """Validate hand-made batches and upsert the clean ones."""
-    load = load_batches(read_table(spark, data, "staged_facts"), Warehouse(spark, warehouse), clock)
+    staged = read_table(spark, data, "staged_facts")
+    load = load_batches(staged, _warehouse(spark, warehouse), clock)
     _show("Batches:", load.report.orderBy("accepted"))
 
 
 def run_rebuild(spark, lake, warehouse, clock=None):
     """Rebuild the fact table from every kept raw run."""
-    load = rebuild(clean_prices(RawLayer(spark, lake).read()), Warehouse(spark, warehouse), clock)
+    load = rebuild(clean_prices(RawLayer(spark, lake).read()), _warehouse(spark, warehouse), clock)
     _show("Refused runs:", load.report.where("NOT accepted"))
 
 
 def run_change_dimensions(spark, data, warehouse):
     """Carry out the requested inserts, then id changes, then deletes."""
-    requests, target = read_table(spark, data, "dim_requests"), Warehouse(spark, warehouse)
+    requests, target = read_table(spark, data, "dim_requests"), _warehouse(spark, warehouse)
     _show("Inserts:", maintain.insert_members(requests, target))
     _show("Id changes:", maintain.rekey_members(requests, target))
     _show("Deletes:", maintain.delete_members(requests, target))
 
 
-def run_tune(spark, warehouse, database="prices"):
+def run_tune(spark, warehouse):
     """Rewrite the facts for reads by month and commodity, and refresh statistics."""
-    facts = maintain.tune_layout(Warehouse(spark, warehouse, database=database))
+    facts = maintain.tune_layout(_warehouse(spark, warehouse))
     print(f"Facts rewritten: {facts.count()}")
 
 
 def run_create_database(spark, warehouse, jdbc_url, jdbc_properties=None):
     """Create the star schema in a relational database, with the warehouse's dimensions."""
     database = _database(spark, jdbc_url, jdbc_properties)
-    database.create_star(*Warehouse(spark, warehouse).dimensions())
+    database.create_star(*_warehouse(spark, warehouse).dimensions())
 
 
 def run_export(spark, lake, jdbc_url, jdbc_properties=None, clock=None):
@@ -198,7 +205,7 @@ def run_export(spark, lake, jdbc_url, jdbc_properties=None, clock=None):
 
 def run_curate(spark, warehouse, out, as_of=None):
     """Publish ready-made aggregates of the warehouse."""
-    star = Warehouse(spark, warehouse).star()
+    star = _warehouse(spark, warehouse).star()
     tables = reports.build_curated(star, VersionedFolder(spark, out), as_of)
     _show("Most observed:", tables["most_observed"])
 
@@ -233,7 +240,7 @@ def run_stream(spark, stream, data, out, every=None):
 
 def run_sql(spark, warehouse, statement):
     """Show the first rows of a SQL query over the star schema."""
-    for name, table in zip(STAR_TABLES, Warehouse(spark, warehouse).star()):
+    for name, table in zip(STAR_TABLES, _warehouse(spark, warehouse).star()):
         table.createOrReplaceTempView(name)
     _show(statement, spark.sql(statement))
 
@@ -284,4 +291,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the command line names."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("pricelake").setLevel(logging.INFO)
     options.pop("job")(spark or build_session(), **options)

@@ -1,6 +1,5 @@
 """What the jobs need from the cluster: its shared folder, its limits and concurrent actions."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,6 +10,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+BROADCAST_LIMIT_SETTING = "spark.pricelake.broadcastLimitBytes"
+
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
 Result = TypeVar("Result")
 
 
@@ -47,22 +50,22 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes of measured data that the session lets Spark broadcast; -1 for none."""
-    planned = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", planned)
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
-    return max(int(number) * 1024 ** "bkmgtp".index(unit or "b"), -1)
+    """The size in bytes up to which the library broadcasts a table."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Change a setting that no reader or writer takes as an option, for one block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.dimensions import DIMENSIONS, dimension_ids, members
-from pricelake.operators.joins import skew_join
-from pricelake.operators.star import Star
+from pricelake.operators.joins import broadcast_if_files_small, skew_join
+from pricelake.operators.star import Star, join_dimension
 from pricelake.schemas import GRAIN
 from pricelake.vocabulary import DEFAULT_CURRENCY, DEFAULT_UNIT
 
@@ -79,9 +79,9 @@ def mark_orphans(rows: DataFrame, star: Star) -> DataFrame:
     """Add ``unknown_commodity`` and ``unknown_region``: the id is given but in no dimension."""
     for dim in DIMENSIONS:
         flag = f"unknown_{dim.name}"
-        known = dim.table_in(star).select(dim.id_column, F.lit(False).alias(flag))
-        unknown = F.coalesce(flag, F.isnotnull(dim.id_column))
-        rows = rows.join(known, dim.id_column, "left").withColumn(flag, unknown)
+        known = dim.table_in(star).withColumn(flag, F.lit(False))
+        rows = join_dimension(rows, known, dim.id_column, flag, how="left")
+        rows = rows.withColumn(flag, F.coalesce(flag, F.isnotnull(dim.id_column)))
     return rows
 
 
@@ -90,7 +90,7 @@ def orphans(rows: DataFrame, star: Star, *kept: str) -> DataFrame:
     return (
         dimension_ids(rows, *kept)
         .where("dim_id IS NOT NULL")
-        .join(members(star), ["dim_name", "dim_id"], "left_anti")
+        .join(broadcast_if_files_small(members(star)), ["dim_name", "dim_id"], "left_anti")
         .selectExpr(*kept, "concat(dim_name, '_id') AS column_name", "dim_id AS missing_id")
     )
 

@@ -43,7 +43,8 @@ def monthly_steps(facts: DataFrame) -> DataFrame:
     ``change_0`` is the logarithm of the step from ``prev_price`` to the fact's own price, and
     ``change_1`` to ``change_6`` are the steps before it, null beyond a gap.
     """
-    by_month = Window.partitionBy(*SERIES).orderBy("price_month", "observation_id")
+    same_day = Window.partitionBy(*SERIES, F.dayofmonth("price_month"))
+    by_month = same_day.orderBy("price_month", "observation_id")
 
     def earlier(column: str, months: int) -> Column:
         due = F.add_months(F.lag("price_month", months).over(by_month), months)

@@ -9,6 +9,8 @@ HOT_KEY_ROWS = 5_000
 
 _SAMPLE_SHARE = 0.01
 _MOST_HOT_KEYS = 1_000
+# Rows in memory may take this many times the bytes of their files.
+_PARQUET_EXPANSION = 16
 
 
 def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
@@ -30,6 +32,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
+def broadcast_if_files_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table, such as a dimension, for broadcast if the size of its files allows.
+
+    This starts no job. A table that is larger, or of unknown size, is left to a shuffle join.
+    """
+    on_disk = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    is_small = on_disk * _PARQUET_EXPANSION <= broadcast_limit(table.sparkSession)
+    return F.broadcast(table) if is_small else table
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:

@@ -72,6 +72,12 @@ def locate_headers(sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) ->
     )
 
 
+def unparseable(sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
+    """The sheets that give no rows because of their header, with the reason as ``sheet_status``."""
+    located = _with_header(sheets, layout).where("sheet_status <> 'OK'")
+    return located.select(*_passed_through(sheets), "sheet_status")
+
+
 def _series_places(layout: SheetLayout) -> Column:
     """Each series' upper-case ``name`` and the zero-based ``place`` of its first column, or -1."""
     header = F.slice("header", 1, layout.width)

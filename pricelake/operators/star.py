@@ -1,12 +1,11 @@
-"""The star schema's three tables and the joins between them.
-
-The joins carry no hint: Spark broadcasts a dimension once it has checked the size of its files.
-"""
+"""The star schema's three tables and the joins between them."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pricelake.operators.joins import broadcast_if_files_small
+
 
 class Star(NamedTuple):
     """The fact table and its dimensions, as of one moment."""
@@ -16,15 +15,25 @@ class Star(NamedTuple):
     regions: DataFrame
 
 
-def with_commodity(facts: DataFrame, commodities: DataFrame, *details: str) -> DataFrame:
-    """Add ``commodity_code`` and any ``details``, leaving out facts of unknown commodities."""
-    wanted = commodities.select("commodity_id", "commodity_code", *details)
-    return facts.join(wanted, "commodity_id")
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, key: str, *columns: str, how: str = "inner"
+) -> DataFrame:
+    """Add a dimension's ``columns`` by ``key``, without a shuffle if the dimension is small."""
+    return rows.join(broadcast_if_files_small(dimension.select(key, *columns)), key, how)
+
+
+def with_commodity(
+    facts: DataFrame, commodities: DataFrame, *details: str, how: str = "inner"
+) -> DataFrame:
+    """Add ``commodity_code`` and any ``details``, by default leaving out unknown commodities."""
+    return join_dimension(facts, commodities, "commodity_id", "commodity_code", *details, how=how)
 
 
-def with_region(facts: DataFrame, regions: DataFrame, *details: str) -> DataFrame:
-    """Add ``region_code`` and any ``details``, leaving out facts of unknown regions."""
-    return facts.join(regions.select("region_id", "region_code", *details), "region_id")
+def with_region(
+    facts: DataFrame, regions: DataFrame, *details: str, how: str = "inner"
+) -> DataFrame:
+    """Add ``region_code`` and any ``details``, by default leaving out unknown regions."""
+    return join_dimension(facts, regions, "region_id", "region_code", *details, how=how)
 
 
 def with_codes(star: Star) -> DataFrame:

@@ -8,6 +8,7 @@ from pricelake.plans.chain import refresh_from_pages
 from pricelake.plans.collect import collect_quotes, collect_sheets
 from pricelake.sources.lake import RawLayer
 from pricelake.sources.tables import read_documents, read_table
+from pricelake.sources.versions import VersionedFolder
 from pricelake.sources.warehouse import working_copy
 
 
@@ -37,22 +38,21 @@ def locate_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.locate_headers(bodies)
 
 
+def unparseable_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets that parsing has to leave out, with their address and the reason."""
+    return sheets.unparseable(read_table(spark, data_dir, "price_sheets").drop("fetched_at"))
+
+
 def parse_wide_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated lines of all sound sheets, with a text column per known series.
 
-    ``unparseable_sheets`` lists the other sheets with the reason.
+    The other sheets are published with the reason, in a report of their own.
     """
+    report = VersionedFolder(spark, new_work_folder(spark, "sheet-report"))
+    report.publish(unparseable_sheets=unparseable_sheets(spark, data_dir))
     return sheets.parse_wide(_sheet_bodies(spark, data_dir))
 
 
-def unparseable_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheets that ``parse_wide_sheets`` has to leave out, with their address and the reason."""
-    located = sheets.locate_headers(read_table(spark, data_dir, "price_sheets"))
-    return located.where("sheet_status <> 'OK'").select(
-        "sheet_id", "url", "http_status", "sheet_status"
-    )
-
-
 def unpivot_sheet_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sound sheets as numbered long records, one per series and dated line."""
     return sheets.unpivot_series(_sheet_bodies(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.cluster import checkpoint, new_work_folder
 from pricelake.operators import constraints, loading
 from pricelake.operators.dimensions import DIMENSIONS
+from pricelake.operators.star import with_commodity, with_region
 from pricelake.plans import export, load, maintain
 from pricelake.plans.chain import etl_and_load
 from pricelake.queries.dashboard import current_prices
@@ -133,17 +134,14 @@ def cascade_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
     maintain.rekey_members(read_table(spark, data_dir, "dim_requests"), warehouse)
     facts, commodities, regions = warehouse.star()
-    return (
-        facts.join(commodities, "commodity_id", "left")
-        .join(regions, "region_id", "left")
-        .select(
-            "observation_id",
-            "commodity_id",
-            "region_id",
-            "commodity_code",
-            "region_code",
-            "price_value",
-        )
+    coded = with_region(with_commodity(facts, commodities, how="left"), regions, how="left")
+    return coded.select(
+        "observation_id",
+        "commodity_id",
+        "region_id",
+        "commodity_code",
+        "region_code",
+        "price_value",
     )
 
 

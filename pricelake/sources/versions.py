@@ -5,6 +5,7 @@ without the mark. Nothing is overwritten or deleted, so running readers are neve
 job at a time may write to a folder.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ TableOrRecipe = DataFrame | Callable[[], DataFrame]
 
 _STARTED, _COMPLETE = "_STARTED", "_COMPLETE"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -84,6 +87,7 @@ class VersionedFolder:
         Location(self.spark, version.path(_STARTED)).create_marker()
         yield version
         Location(self.spark, version.path(_COMPLETE)).create_marker()
+        log.info("Published %s", version.path(""))
 
     def publish(self, **tables: TableOrRecipe) -> dict[str, DataFrame]:
         """Write tables that become visible together, and return them as read back."""

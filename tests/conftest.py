@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricelake.cluster import session_setting
+from pricelake.cluster import BROADCAST_LIMIT_SETTING, session_setting
 from pricelake.schemas import TABLES
 from pricelake.session import build_session
 from pricelake.sources.files import Location
@@ -66,7 +66,7 @@ def as_if_large(spark):
     """Treats small tables like large ones: no lookup is broadcast and no partitions are merged."""
     with (
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-        session_setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, BROADCAST_LIMIT_SETTING, -1),
         session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
         yield
