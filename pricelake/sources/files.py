@@ -16,8 +16,12 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def absolute(self) -> str:
+        """The full path, with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The full address, with its scheme."""
+        """The full path as a percent-encoded address."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def child_names(self) -> list[str]:

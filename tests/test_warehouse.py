@@ -1,5 +1,6 @@
 """Constraints, loads and upkeep of the warehouse."""
 
+import os
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -177,7 +178,7 @@ def test_a_damaged_star_is_reported(spark, tmp_path):
 
 
 def test_bootstrap_from_nothing_gives_seeded_sql_tables_with_defaults(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), database="from_nothing")
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), database="from_nothing")
     first = rows(maintain.bootstrap(warehouse), "dim_name", "dim_id", "code", "is_new")
     assert [dim_id for _, dim_id, *_ in first] == [1, 2, 3, 4, 5, 6, 1, 2, 3, 4]
     spark.sql("INSERT INTO from_nothing.fact_price_monthly (observation_id) VALUES (1)")
