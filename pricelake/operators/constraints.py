@@ -87,10 +87,11 @@ def mark_orphans(rows: DataFrame, star: Star) -> DataFrame:
 
 def orphans(rows: DataFrame, star: Star, *kept: str) -> DataFrame:
     """One row of ``kept``, ``column_name`` and ``missing_id`` per id that its dimension lacks."""
+    known = broadcast_if_files_small(members(star).select("dim_name", "dim_id"))
     return (
         dimension_ids(rows, *kept)
         .where("dim_id IS NOT NULL")
-        .join(broadcast_if_files_small(members(star)), ["dim_name", "dim_id"], "left_anti")
+        .join(known, known.columns, "left_anti")
         .selectExpr(*kept, "concat(dim_name, '_id') AS column_name", "dim_id AS missing_id")
     )
 

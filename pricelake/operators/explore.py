@@ -97,8 +97,8 @@ def series_points(prices: DataFrame) -> DataFrame:
         ordinal_day("price_month").alias("ordinal_day"),
         "price_value",
     )
-    # The last two keys let a crowded commodity and month be sorted by several tasks.
-    return points.orderBy("commodity_code", "price_month", "source_system", "price_value")
+    # The last key shares a crowded commodity and month among tasks.
+    return points.orderBy("commodity_code", "price_month", F.spark_partition_id())
 
 
 def rank_by_mean(prices: DataFrame) -> DataFrame:

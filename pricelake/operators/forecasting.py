@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import TOLERANCE
 from pricelake.operators.quantiles import exact_quantiles
+from pricelake.operators.series import over_series, with_previous_price
 from pricelake.schemas import SERIES
 
 LAGS = 6
@@ -37,28 +38,31 @@ def fit_trends(facts: DataFrame) -> DataFrame:
     )
 
 
-def monthly_steps(facts: DataFrame) -> DataFrame:
-    """The facts above 0 whose series has one a month earlier, with the series' recent changes.
+def _with_recent_changes(facts: DataFrame) -> DataFrame:
+    day = F.col("day")
+    by_month = Window.partitionBy(*SERIES, day).orderBy("price_month", "observation_id")
 
-    ``change_0`` is the logarithm of the step from ``prev_price`` to the fact's own price, and
-    ``change_1`` to ``change_6`` are the steps before it, null beyond a gap.
-    """
-    same_day = Window.partitionBy(*SERIES, F.dayofmonth("price_month"))
-    by_month = same_day.orderBy("price_month", "observation_id")
-
-    def earlier(column: str, months: int) -> Column:
+    def change_before(months: int) -> Column:
         due = F.add_months(F.lag("price_month", months).over(by_month), months)
-        return F.when(due == F.col("price_month"), F.lag(column, months).over(by_month))
+        return F.when(due == F.col("price_month"), F.lag(_CHANGES[0], months).over(by_month))
 
     return (
-        facts.where("price_value > 0")
-        .withColumn("prev_price", earlier("price_value", 1))
-        .where("prev_price IS NOT NULL")
+        with_previous_price(facts.withColumn("day", F.dayofmonth("price_month")), day)
+        .where("add_months(prev_month, 1) = price_month")
         .withColumn(_CHANGES[0], F.expr("ln(double(price_value) / double(prev_price))"))
-        .withColumns({_CHANGES[lag]: earlier(_CHANGES[0], lag) for lag in range(1, LAGS + 1)})
+        .withColumns({_CHANGES[lag]: change_before(lag) for lag in range(1, LAGS + 1)})
     )
 
 
+def monthly_steps(facts: DataFrame) -> DataFrame:
+    """The facts above 0 whose series has one a month earlier, with the series' recent changes.
+
+    ``change_0`` is the logarithm of the step from ``prev_price`` to the fact's own price, and
+    ``change_1`` to ``change_6`` are the steps before it, null beyond a gap.
+    """
+    return over_series(facts.where("price_value > 0"), _with_recent_changes)
+
+
 @dataclass(frozen=True)
 class MomentumModel:
     """A series' next change as a weighted sum of its last ones, ignoring those beyond ``jump``."""

@@ -58,23 +58,27 @@ def join_lookup(
     return skew_join(rows, stored, keys, how)
 
 
-def _hot_key_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
+    """A condition that holds for the most frequent keys, a thousand at most; None without any.
+
+    The keys come from a sample, so the condition may steer how rows are handled but never what
+    the result is. It is never null, and applies to any table with the same key columns.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count()
     hot = counts.where(f"count >= {HOT_KEY_ROWS * _SAMPLE_SHARE}").orderBy(F.desc("count"))
-    return [row.key for row in hot.take(_MOST_HOT_KEYS)]
+    hashes = [row.key for row in hot.take(_MOST_HOT_KEYS)]
+    return key_hash.isin(hashes) if hashes else None
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join to a large table with one row per key, keeping frequent keys out of the shuffle.
 
-    Rows of the most frequent keys stay where they are and get their lookup rows, a thousand at
-    most, by broadcast. All other rows are shuffled. A sample finds those keys; it affects the
-    balance and never the result. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Rows of hot keys stay where they are and get their lookup rows, a thousand at most, by
+    broadcast. All others are shuffled. ``how`` is inner, left, left_semi or left_anti.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = _hot_key_hashes(rows, key_hash)
-    if not hot_hashes:
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
         return rows.join(lookup.hint("merge"), keys, how)
-    is_hot = key_hash.isin(hot_hashes)
     frequent = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return frequent.union(rows.where(~is_hot).join(lookup.hint("merge"), keys, how))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import TOLERANCE, from_ticks, is_finite, to_ticks
-from pricelake.operators.joins import join_lookup
+from pricelake.operators.joins import hot_key_test, join_lookup
 from pricelake.operators.quantiles import QUARTILES, exact_quantiles
 from pricelake.operators.star import with_commodity, with_region
 from pricelake.schemas import SERIES
@@ -115,35 +115,15 @@ def screen_anomalies(staged: DataFrame) -> DataFrame:
 def series_outliers(facts: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
     """Facts that are outliers within their own series, with that series' ``q1`` and ``q3``.
 
-    A series has one fact per month at most, so a window holds it whatever the table's size.
+    Series are small as a rule, so one window finds their quartiles. Only a crowded one, if there
+    is any, takes the way of large groups.
     """
     ticks = to_ticks(F.col("price_value"))
     both = F.percentile(ticks, list(QUARTILES.values())).over(Window.partitionBy(*SERIES))
-    return (
-        facts.withColumn("quartiles", both)
-        .selectExpr("* EXCEPT (quartiles)", "quartiles[0] AS q1", "quartiles[1] AS q3")
-        .where(is_outlier(ticks, k))
-        .withColumns({name: from_ticks(F.col(name)) for name in QUARTILES})
-    )
-
-
-def slipped_decimal_points(facts: DataFrame) -> DataFrame:
-    """Facts that are a power of ten away from both neighbours in their series, with the fix.
-
-    Lost prices are passed over. A fact qualifies if moving its decimal point by the same number of
-    places brings it within a factor of 1.5 of the price before it and of the one after.
-    """
-    by_month = Window.partitionBy(*SERIES).orderBy("price_month", "observation_id")
-    neighbours = {
-        "prev_price": F.lag("price_value").over(by_month),
-        "next_price": F.lead("price_value").over(by_month),
-    }
-    distances = [f"log10(double(price_value) / double({name}))" for name in neighbours]
-    return (
-        facts.where("price_value > 0")
-        .withColumns(neighbours)
-        .withColumn("places", F.expr(f"int(rint({distances[0]}))"))
-        .where(" AND ".join(f"abs({distance} - places) < log10(1.5)" for distance in distances))
-        .where("places <> 0")
-        .withColumn("likely_price", F.expr("double(price_value) / pow(10, places)"))
-    )
+    is_crowded = hot_key_test(facts, SERIES)
+    small = facts if is_crowded is None else facts.where(~is_crowded)
+    fenced = small.withColumn("q", both).selectExpr(*facts.columns, "q[0] AS q1", "q[1] AS q3")
+    if is_crowded is not None:
+        fenced = fenced.unionByName(with_group_quartiles(facts.where(is_crowded), SERIES, ticks))
+    as_prices = {name: from_ticks(F.col(name)) for name in QUARTILES}
+    return fenced.where(is_outlier(ticks, k)).withColumns(as_prices)

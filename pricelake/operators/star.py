@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from pricelake.operators.joins import broadcast_if_files_small
+from pricelake.operators.ordering import latest_per_key
+from pricelake.schemas import GRAIN
 
 
 class Star(NamedTuple):
@@ -15,6 +17,11 @@ class Star(NamedTuple):
     regions: DataFrame
 
 
+def one_per_grain(facts: DataFrame) -> DataFrame:
+    """All of a sound fact table. Should a grain be repeated, only its fact with the highest id."""
+    return latest_per_key(facts, GRAIN, ["observation_id"])
+
+
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, key: str, *columns: str, how: str = "inner"
 ) -> DataFrame:

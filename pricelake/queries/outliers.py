@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import outliers, sketches
+from pricelake.operators import outliers, series, sketches
 from pricelake.operators.star import with_commodity
 from pricelake.operators.trimming import trim_until_stable
 from pricelake.schemas import SERIES
@@ -46,7 +46,7 @@ def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slipped_decimal_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices whose decimal point seems to have slipped, with the likely true price."""
-    return outliers.slipped_decimal_points(_series_prices(spark, data_dir))
+    return series.slipped_decimal_points(_series_prices(spark, data_dir))
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

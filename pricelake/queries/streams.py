@@ -16,7 +16,7 @@ from pricelake.streaming.warehouse import AnomalyAlerts, FactUpserts, MonthlyTre
 
 def stream_sheet_records(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """The records parsed from sheets as their downloads arrive."""
-    downloads = read_documents(spark, data_dir, "price_sheets", stream=True)
+    downloads = stream_table(spark, data_dir, "price_sheets")
     return SheetRecords(spark, **options).start(downloads).wait().records()
 
 

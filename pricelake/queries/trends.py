@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.cluster import new_work_folder
-from pricelake.operators import composites, forecasting, trends
+from pricelake.operators import composites, forecasting, series, trends
 from pricelake.plans import reports
 from pricelake.sources.tables import read_star, read_table
 from pricelake.sources.versions import VersionedFolder
@@ -43,12 +43,12 @@ def most_observed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of every stored price from the one before it in its own series."""
-    return trends.series_monthly_change(_facts(spark, data_dir))
+    return series.monthly_changes(_facts(spark, data_dir))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of months that are missing inside each price series."""
-    return trends.series_gaps(_facts(spark, data_dir))
+    return series.gaps(_facts(spark, data_dir))
 
 
 def zero_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:

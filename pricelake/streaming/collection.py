@@ -4,6 +4,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from pricelake.cluster import shuffle_width
 from pricelake.functions.dates import utc_date
 from pricelake.operators.links import daily_fetch_health, download_status, response_failed
 from pricelake.operators.quotes import latest_quotes
@@ -44,8 +45,12 @@ class SheetRecords(StreamJob):
 
     def start(self, downloads: DataFrame) -> Self:
         """Follow a stream of ``price_sheets`` rows."""
-        answered = downloads.where(~response_failed())
-        sheets = answered.select("sheet_id", utc_date("fetched_at").alias("fetch_day"), "body")
+        # Dealing out sheets by ranges of days spreads the parsing and keeps the files few.
+        sheets = (
+            downloads.where(~response_failed())
+            .select("sheet_id", utc_date("fetched_at").alias("fetch_day"), "body")
+            .repartitionByRange(shuffle_width(self.spark), "fetch_day", "sheet_id")
+        )
         unusable = download_status(downloads).where("sheet_status <> 'OK'")
         self._append_to_files("set_aside", unusable.select(*_UNUSABLE_DOWNLOAD.names))
         return self._append_to_files("records", unpivot_series(sheets), "fetch_day")

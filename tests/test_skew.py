@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.operators import quantiles
+from pricelake.operators import quantiles, series
+from pricelake.operators.forecasting import forecast_held_out_year
 from pricelake.operators.joins import join_lookup
 from pricelake.operators.ordering import latest_per_key, number_rows
+from pricelake.operators.outliers import series_outliers
 from tests.compare import assert_rows, plan_of, rows
 from tests.samples import INF, NAN
 
@@ -53,6 +55,32 @@ def test_rivals_for_a_key_are_thinned_out_before_the_shuffle(crowded):
     assert "WindowGroupLimit" in before_shuffle
 
 
+@pytest.fixture
+def repeated_facts(crowded):
+    """Facts in ten months of which one series repeats each month thousands of times."""
+    return crowded.selectExpr(
+        "id AS observation_id",
+        "1L AS commodity_id",
+        "1L AS region_id",
+        "string(key) AS source_system",
+        "make_date(2024, 1 + pmod(hash(id), 10), 1) AS price_month",
+        "CAST(if(id % 997 = 0, 900, 10) + id / 1000 AS DECIMAL(14, 4)) AS price_value",
+    )
+
+
+def test_a_series_crowded_with_repeats_is_not_windowed_whole(repeated_facts, as_if_large):
+    guarded = series.over_series(repeated_facts, series.with_previous_price)
+    assert rows(guarded) == rows(series.with_previous_price(repeated_facts))
+    assert largest_partition_share(guarded.where("prev_price > 0")) < 0.4
+
+
+def test_a_crowded_series_keeps_its_outliers_and_forecasts(repeated_facts):
+    high = repeated_facts.where("price_value >= 900")
+    assert rows(series_outliers(repeated_facts), "observation_id") == rows(high, "observation_id")
+    after_january = repeated_facts.where("month(price_month) > 1")
+    assert forecast_held_out_year(repeated_facts, 2024).count() == after_january.count()
+
+
 def odd_groups():
     chance = random.Random(3)
     return {

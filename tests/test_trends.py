@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import mean_price
-from pricelake.operators import trends
+from pricelake.operators import series, trends
 from pricelake.queries.trends import most_observed
 from pricelake.schemas import DIM_COMMODITY, FACT
 from tests.compare import assert_rows, plan_of, rows
@@ -69,5 +69,5 @@ def test_gaps_lie_between_the_months_of_one_series(table):
     days = [date(2024, 1, 31), month(2), date(2024, 2, 20), month(6)]
     facts = [fact(n, "0", price_month=day) for n, day in enumerate(days)]
     other_case = fact(9, "1", source_system="A", price_month=month(4))
-    gaps = trends.series_gaps(table(FACT, [*facts, other_case]))
+    gaps = series.gaps(table(FACT, [*facts, other_case]))
     assert_rows(gaps, [(1, 1, "a", month(3), month(5), 3)])
