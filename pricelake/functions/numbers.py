@@ -8,6 +8,8 @@ from pricelake.schemas import PERCENT, PRICE
 # Spark's cast alone would also accept "nan", "1d" and hexadecimal numbers.
 _NUMBER = r"(?i)^\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\s*+\z"
 
+_PRICE_TOTAL = "decimal(24,4)"
+
 # A tick is the last decimal place of a stored price.
 TICKS_PER_UNIT = 10**PRICE.scale
 
@@ -48,13 +50,25 @@ def from_ticks(ticks: Column) -> Column:
     return ticks / TICKS_PER_UNIT
 
 
+def sum_of_prices(price: str) -> Column:
+    """The exact sum of a stored price, given as a column name or SQL.
+
+    Spark adds wide decimals as big numbers. Adding three 16-bit parts of the ticks as longs is much
+    faster and cannot overflow below 10^14 rows.
+    """
+    ticks = f"bigint(rint(double({price}) * {TICKS_PER_UNIT}))"
+    parts = {1: f"{ticks} & 65535", 2**16: f"({ticks} >> 16) & 65535", 2**32: f"{ticks} >> 32"}
+    total = " + ".join(f"CAST(sum({part}) AS DECIMAL(19)) * {n}" for n, part in parts.items())
+    return F.expr(f"({total}) * 0.0001").cast(_PRICE_TOTAL)
+
+
 def mean_price(total: Column, count: Column | str) -> Column:
     """A decimal total over a count, to four places; null for a count of 0.
 
     ``avg``, or dividing a wider total, would first round to eight places and so round some means
     twice. This quotient keeps eighteen.
     """
-    return F.try_divide(total.cast("decimal(24,4)"), count).cast(PRICE)
+    return F.try_divide(total.cast(_PRICE_TOTAL), count).cast(PRICE)
 
 
 def percent_change(current: Column, previous: Column) -> Column:

@@ -20,13 +20,14 @@ QUARTILES = {"q1": 0.25, "q3": 0.75}
 SPLIT_WAYS = 65_536
 
 # Each band is about 1.6 percent wider than the one before; fewer than 100,000 cover all doubles.
-_BAND = "CAST(signum(value) * log1p(abs(value)) * 64 AS INT) AS band"
+_BAND = "int(signum(value) * log1p(abs(value)) * 64)"
 
 
 def banded_values(frame: DataFrame, keys: list[str], value: Column) -> DataFrame:
     """The finite values of rows without null keys, as ``keys``, ``value`` and ``band``."""
-    values = frame.select(*keys, value.cast("double").alias("value"))
-    return values.dropna().where(is_finite("value")).selectExpr("*", _BAND)
+    values = frame.dropna(subset=keys).select(*keys, value.cast("double").alias("value"))
+    # A band that Spark knows is never null is not computed again to filter a join.
+    return values.where(is_finite("value")).withColumn("band", F.expr(f"coalesce({_BAND}, 0)"))
 
 
 def _range_figures() -> list[Column]:

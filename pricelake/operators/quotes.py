@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import utc_run_id
+from pricelake.functions.evaluation import computed_once
 from pricelake.functions.loose_json import as_text, first_filled, only_object, parse_tagged
 from pricelake.functions.text import blank_to_null, normal_name, record_id
 from pricelake.operators.ordering import number_rows
@@ -31,10 +32,8 @@ def read_fields(quotes: DataFrame) -> DataFrame:
         for field, aliases in FIELD_ALIASES.items()
     }
     texts = {field: blank_to_null(as_text(F.col(field))) for field in FIELD_ALIASES}
-    # Filters cannot move below a generator, so each payload is parsed exactly once.
-    parsed = F.explode(F.array(parse_tagged("payload", members)))
     return (
-        quotes.withColumn("item", parsed)
+        quotes.withColumn("item", computed_once(parse_tagged("payload", members)))
         .withColumn("item", only_object(F.col("item")))
         .withColumns({"is_object": F.isnotnull("item"), **chosen})
         .withColumns(texts)

@@ -17,6 +17,7 @@ from pricelake.functions.delimited import (
     split_cells,
     split_lines,
 )
+from pricelake.functions.evaluation import computed_once
 from pricelake.functions.text import WHITE_SPACE, blank_to_null, record_id
 from pricelake.vocabulary import SERIES_CODES
 
@@ -59,7 +60,8 @@ def _with_header(sheets: DataFrame, layout: SheetLayout) -> DataFrame:
         .when(F.get("header", 0) != layout.date_column, "NO_DATE_COLUMN")
         .otherwise("OK")
     )
-    return sheets.withColumn("header", line).withColumns(located).withColumn("sheet_status", status)
+    with_line = sheets.withColumn("header", computed_once(line))
+    return with_line.withColumns(located).withColumn("sheet_status", status)
 
 
 def locate_headers(sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:

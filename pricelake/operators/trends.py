@@ -10,58 +10,74 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import month_start
-from pricelake.functions.numbers import mean_price, percent_change
+from pricelake.functions.numbers import mean_price, percent_change, sum_of_prices
 from pricelake.operators.star import Star, with_codes, with_commodity, with_region
 
 TRAILING_MONTHS = 12
 TOP_COMMODITIES = 5
 
 
-def monthly_totals(facts: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
-    """``price_total`` and ``obs_count`` per group and ``month_ref``; works on a stream too."""
-    by_month = facts.groupBy(*keys, month_start("price_month").alias("month_ref"))
-    return by_month.agg(
-        F.expr("sum(price_value) AS price_total"), F.expr("count(*) AS obs_count"), *figures
+def price_totals(facts: DataFrame, *keys: str) -> DataFrame:
+    """``price_total``, ``obs_count`` and ``zero_count`` per commodity id, month and other ``keys``.
+
+    Summing by ids and adding codes afterwards is about twice as fast as the reverse. This works on
+    a stream too.
+    """
+    return facts.groupBy("commodity_id", "price_month", *keys).agg(
+        sum_of_prices("price_value").alias("price_total"),
+        F.expr("count(*) AS obs_count"),
+        F.expr("count_if(price_value = 0) AS zero_count"),
+    )
+
+
+def _monthly_means(totals: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
+    return totals.groupBy(*keys, month_start("price_month").alias("month_ref")).agg(
+        F.expr("sum(obs_count) AS obs_count"),
+        mean_price(F.sum("price_total"), F.sum("obs_count")).alias("avg_price"),
+        *figures,
     )
 
 
 def trend_from_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
     """Each month's mean and its change from the group's previous row; gaps are not filled."""
-    by_month = Window.partitionBy(*keys).orderBy("month_ref")
+    previous = F.lag("avg_price").over(Window.partitionBy(*keys).orderBy("month_ref"))
     change = percent_change(F.col("avg_price"), F.col("prev_month_avg_price"))
-    return (
-        totals.withColumn("avg_price", mean_price(F.col("price_total"), "obs_count"))
-        .withColumn("prev_month_avg_price", F.lag("avg_price").over(by_month))
-        .withColumn("mom_pct_change", change)
-        .drop("price_total")
-    )
+    means = _monthly_means(totals, keys)
+    return means.withColumn("prev_month_avg_price", previous).withColumn("mom_pct_change", change)
 
 
 def monthly_trend(facts: DataFrame, commodities: DataFrame) -> DataFrame:
     """Each commodity's unweighted mean price per month and its change, by code and month."""
-    keys = ["commodity_code"]
-    totals = monthly_totals(with_commodity(facts, commodities), keys)
-    # One range shuffle serves both the window and the final order.
-    trend = trend_from_totals(totals.repartitionByRange(*keys), keys)
-    return trend.drop("obs_count").orderBy(*keys, "month_ref")
+    # One range shuffle serves the means, the window and the final order.
+    by_code = with_commodity(price_totals(facts), commodities).repartitionByRange("commodity_code")
+    trend = trend_from_totals(by_code, ["commodity_code"])
+    return trend.drop("obs_count").orderBy("commodity_code", "month_ref")
 
 
 def regional_monthly_trend(star: Star) -> DataFrame:
     """The monthly trend per commodity, region, currency and unit, so means compare alike."""
     line = ["commodity_code", "region_code", "currency_code", "unit"]
-    return trend_from_totals(monthly_totals(with_codes(star), line), line)
+    totals = price_totals(star.facts, "region_id", "currency_code", "unit")
+    return trend_from_totals(with_codes(star._replace(facts=totals)).repartition(*line), line)
 
 
 def zero_price_impact(facts: DataFrame, commodities: DataFrame) -> DataFrame:
     """For months with zero prices, the commodity's mean with and without them."""
-    zeros = F.expr("count_if(price_value = 0) AS zero_count")
-    totals = monthly_totals(with_commodity(facts, commodities), ["commodity_code"], zeros)
-    total = F.col("price_total")
-    means = {
-        "avg_price": mean_price(total, "obs_count"),
-        "avg_price_without_zeros": mean_price(total, F.expr("obs_count - zero_count")),
-    }
-    return totals.where("zero_count > 0").withColumns(means).drop("price_total")
+    without_zeros = mean_price(F.sum("price_total"), F.expr("sum(obs_count - zero_count)"))
+    means = _monthly_means(
+        with_commodity(price_totals(facts), commodities),
+        ["commodity_code"],
+        F.expr("sum(zero_count) AS zero_count"),
+        without_zeros.alias("avg_price_without_zeros"),
+    )
+    return means.where("zero_count > 0").select(
+        "commodity_code",
+        "month_ref",
+        "obs_count",
+        "zero_count",
+        "avg_price",
+        "avg_price_without_zeros",
+    )
 
 
 def yearly_summary(star: Star) -> DataFrame:
@@ -72,7 +88,7 @@ def yearly_summary(star: Star) -> DataFrame:
     return described.groupBy("commodity_code", "region_code", year, "category", "country_iso").agg(
         F.expr("count(*) AS obs_count"),
         F.expr("count(DISTINCT source_system) AS source_count"),
-        mean_price(F.sum("price_value"), F.count("*")).alias("avg_price"),
+        mean_price(sum_of_prices("price_value"), F.count("*")).alias("avg_price"),
         F.expr("min(price_value) AS min_price"),
         F.expr("max(price_value) AS max_price"),
     )
@@ -96,7 +112,7 @@ def most_observed(
         .groupBy("commodity_code")
         .agg(
             F.expr("count(*) AS obs_count"),
-            mean_price(F.sum("price_value"), F.count("*")).alias("avg_price"),
+            mean_price(sum_of_prices("price_value"), F.count("*")).alias("avg_price"),
         )
         .orderBy(*_most_observed_first())
         .limit(top)
@@ -108,10 +124,11 @@ def most_observed_history(
     facts: DataFrame, commodities: DataFrame, top: int = TOP_COMMODITIES
 ) -> DataFrame:
     """The most observed commodities as of each month with facts, over it and the twelve before."""
-    totals = monthly_totals(with_commodity(facts, commodities), ["commodity_code"])
+    as_of_month = F.add_months(month_start("price_month"), "months_later").alias("as_of_month")
     windows = (
-        totals.selectExpr("*", f"explode(sequence(0, {TRAILING_MONTHS})) AS months_later")
-        .groupBy(F.expr("add_months(month_ref, months_later) AS as_of_month"), "commodity_code")
+        with_commodity(price_totals(facts), commodities)
+        .selectExpr("*", f"explode(sequence(0, {TRAILING_MONTHS})) AS months_later")
+        .groupBy(as_of_month, "commodity_code")
         .agg(
             F.expr("sum(obs_count) AS obs_count"),
             mean_price(F.sum("price_total"), F.sum("obs_count")).alias("avg_price"),

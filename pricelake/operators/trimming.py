@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from pricelake.cluster import checkpoint
-from pricelake.functions.numbers import from_ticks, mean_price, stored_price, to_ticks
+from pricelake.functions.numbers import (
+    TICKS_PER_UNIT,
+    from_ticks,
+    mean_price,
+    stored_price,
+    sum_of_prices,
+    to_ticks,
+)
 from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.outliers import FENCE_FACTOR
 from pricelake.operators.quantiles import banded_values, split_ranges, value_ranges
@@ -83,7 +90,7 @@ def _play_passes(ranges: pa.Table, k: float) -> pa.Table:
 def trim_until_stable(facts: DataFrame, keys: list[str], k: float = FENCE_FACTOR) -> DataFrame:
     """Per group, how many passes of the outlier rule removed prices, and what they left."""
     values = banded_values(facts, keys, to_ticks(F.col("price_value")))
-    total = F.sum(stored_price(from_ticks(F.col("value")))).alias("price_total")
+    total = sum_of_prices(f"value / {TICKS_PER_UNIT}").alias("price_total")
     ranges = value_ranges(values, keys, total)
     marks = {"kept": BooleanType(), "in_doubt": BooleanType(), "passes": INT}
     schema = extended(ranges.schema, **marks)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricelake.cluster import session_setting
+from pricelake.functions.evaluation import computed_once
 from pricelake.operators.runs import DAY_PREFIX, RUN_FILES, RUN_PREFIX
 from pricelake.schemas import LAKE_FILE, MANIFEST, RAW_RECORD, RAW_RUN
 from pricelake.sources.files import Location
@@ -72,10 +73,8 @@ def _in_run_folders(files: DataFrame, path: Column) -> DataFrame:
         "run_id": f"substr(get(parts, 2), {len(RUN_PREFIX) + 1})",
         "file_name": "get(parts, 3)",
     }
-    # Filters cannot move below a generator, so each path is split once.
-    parts = F.explode(F.array(F.split(F.substring_index(path, "/", -4), "/")))
     return (
-        files.withColumn("parts", parts)
+        files.withColumn("parts", computed_once(F.split(F.substring_index(path, "/", -4), "/")))
         .where(F.get("parts", 1).startswith(DAY_PREFIX) & F.get("parts", 2).startswith(RUN_PREFIX))
         .withColumns({name: _percent_decoded(F.expr(part)) for name, part in names.items()})
         .where("file_name IS NOT NULL")

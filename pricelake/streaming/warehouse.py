@@ -12,7 +12,7 @@ from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.loading import as_facts, fact_changes, with_keys
 from pricelake.operators.outliers import anomalous_rows, stored_quartiles
 from pricelake.operators.star import with_commodity
-from pricelake.operators.trends import monthly_totals, trend_from_totals
+from pricelake.operators.trends import price_totals, trend_from_totals
 from pricelake.schemas import (
     DATE,
     DOUBLE,
@@ -80,11 +80,12 @@ class MonthlyTrend(StreamJob):
 
     def start(self, facts: DataFrame, commodities: DataFrame) -> Self:
         """Follow a stream of ``fact_price_monthly`` rows."""
-        totals = monthly_totals(with_commodity(facts, commodities), ["commodity_code"])
-        return self._for_each_batch(totals, self._publish, "complete")
 
-    def _publish(self, totals: DataFrame) -> None:
-        self.tables.publish(trend=trend_from_totals(totals, ["commodity_code"]).drop("obs_count"))
+        def publish(totals: DataFrame) -> None:
+            trend = trend_from_totals(with_commodity(totals, commodities), ["commodity_code"])
+            self.tables.publish(trend=trend.drop("obs_count"))
+
+        return self._for_each_batch(price_totals(facts), publish, "complete")
 
     def trend(self) -> DataFrame:
         """The trend so far."""

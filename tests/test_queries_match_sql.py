@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL on the given tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,9 +90,20 @@ DIMENSION_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Builds the selected queries side by side, as each spends its time waiting on small jobs."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = [test.callspec.params["query"] for test in tests if hasattr(test, "callspec")]
+    pool = ThreadPoolExecutor(3)
+    results = {query: pool.submit(query, spark, data_dir) for query in queries}
+    yield lambda query: results[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", WHOLE_RESULTS)
-def test_whole_result(query, spark, data_dir, duck):
-    result = query(spark, data_dir)
+def test_whole_result(query, result_of, duck):
+    result = result_of(query)
     plan = plan_of(result)
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
     assert_matches_sql(result, duck, WHOLE_RESULTS[query])
@@ -104,9 +117,9 @@ def without_new_ids(facts, highest_stored_id):
 
 
 @pytest.mark.parametrize("query", FACT_TABLES)
-def test_fact_table_with_unique_new_ids(query, spark, data_dir, duck):
+def test_fact_table_with_unique_new_ids(query, result_of, duck):
     [(highest,)] = duck.sql("SELECT max(observation_id) FROM fact_price_monthly").fetchall()
-    assert_matches_sql(without_new_ids(query(spark, data_dir), highest), duck, FACT_TABLES[query])
+    assert_matches_sql(without_new_ids(result_of(query), highest), duck, FACT_TABLES[query])
 
 
 def test_rebuilt_fact_table_with_unique_positive_ids(spark, data_dir, duck):
@@ -115,8 +128,8 @@ def test_rebuilt_fact_table_with_unique_positive_ids(spark, data_dir, duck):
 
 
 @pytest.mark.parametrize("query", DIMENSION_ROWS)
-def test_dimension_rows_with_unique_new_ids(query, spark, data_dir, duck):
-    result = query(spark, data_dir)
+def test_dimension_rows_with_unique_new_ids(query, result_of, duck):
+    result = result_of(query)
     members = set(rows(result.dropna(subset="dim_id"), "dim_name", "dim_id", "code"))
     assert len({member[:2] for member in members}) == len(members)
     [(commodity,)] = duck.sql("SELECT max(commodity_id) FROM dim_commodity").fetchall()

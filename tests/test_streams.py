@@ -177,3 +177,16 @@ def test_each_anomaly_is_alerted_once(spark, table, arriving, root):
     job.start(arriving("staged_facts", second), history).wait()
     alerts = rows(job.alerts(), "entry_id", "anomaly_type")
     assert alerts == [(2, "IQR_OUTLIER"), (5, "IQR_OUTLIER"), (6, "NEGATIVE_PRICE")]
+
+
+def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, arriving, root):
+    job = CleanPrices(spark, root, every="1 second").start(arriving("raw_records", [raw_record(1)]))
+    (query,) = job.queries
+    try:
+        query.processAllAvailable()
+        arriving("raw_records", [raw_record(2)])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        job.stop()
+    assert rows(job.prices(), "ordinal") == [(1,), (2,)]

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.functions.numbers import mean_price
+from pricelake.functions.numbers import mean_price, sum_of_prices
 from pricelake.operators import series, trends
 from pricelake.queries.trends import most_observed
 from pricelake.schemas import DIM_COMMODITY, FACT
@@ -38,6 +38,12 @@ def test_a_mean_is_rounded_once_and_half_away_from_zero(table):
     assert [mean for (mean,) in means] == [Decimal(mean) for *_, mean in cases]
 
 
+def test_summing_in_parts_is_exact_over_the_whole_range(spark):
+    price = "CAST(CAST(xxhash64(id) % 100000000000000 AS DECIMAL(14)) * 0.0001 AS DECIMAL(14, 4))"
+    groups = spark.range(200_000).withColumn("price", F.expr(price)).groupBy(F.expr("id % 50"))
+    assert rows(groups.agg(sum_of_prices("price"))) == rows(groups.agg(F.sum("price")))
+
+
 def test_the_trailing_year_has_thirteen_month_starts_and_no_end(table, commodities):
     months = [month(5, 2023), month(6, 2023), month(6), month(7)]
     meat = [fact(n, "1", price_month=start) for n, start in enumerate(months)]
