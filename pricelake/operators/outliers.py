@@ -8,6 +8,7 @@ flags negative ones.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.cluster import checkpoint
 from pricelake.functions.numbers import TOLERANCE, from_ticks, is_finite, to_ticks
 from pricelake.operators.joins import hot_key_test, join_lookup
 from pricelake.operators.quantiles import QUARTILES, exact_quantiles
@@ -91,18 +92,16 @@ def anomaly_report(facts: DataFrame, commodities: DataFrame, regions: DataFrame)
     """Facts that are negative or outside the fences of their commodity's whole history."""
     ticks = to_ticks(F.col("price_value"))
     anomalies = anomalous_rows(with_group_quartiles(facts, ["commodity_id"], ticks), ticks)
-    return (
-        with_region(with_commodity(anomalies, commodities), regions)
-        .select(
-            "observation_id",
-            "commodity_code",
-            "region_code",
-            "price_month",
-            "price_value",
-            "anomaly_type",
-        )
-        .orderBy("commodity_code", "price_month", "observation_id")
+    report = with_region(with_commodity(anomalies, commodities), regions).select(
+        "observation_id",
+        "commodity_code",
+        "region_code",
+        "price_month",
+        "price_value",
+        "anomaly_type",
     )
+    # Sorting reads its input twice; the checkpoint saves a second scan of all facts.
+    return checkpoint(report).orderBy("commodity_code", "price_month", "observation_id")
 
 
 def screen_anomalies(staged: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelake.cluster import checkpoint, run_together, shuffle_width
 from pricelake.functions.dates import utc_date, utc_iso_text, utc_run_id
-from pricelake.operators.joins import join_lookup
+from pricelake.operators.joins import join_lookup, skew_join
 from pricelake.operators.links import collection_outcomes
 from pricelake.operators.ordering import latest_per_key
 from pricelake.operators.quotes import number_quotes, read_fields
@@ -74,11 +74,12 @@ def collect_sheets(
         F.expr("url AS source_landing_url"),
         utc_iso_text("collected_at").alias("collected_at"),
     )
+    runs = checkpoint(runs)
 
     # Sheets are dealt out by run while they are still compact, so records are never shuffled and
     # a download that many runs share is not expanded by a single task.
     bodies = (
-        runs.join(sheets.select("sheet_id", "body").hint("merge"), "sheet_id")
+        skew_join(runs, sheets.select("sheet_id", "body"), ["sheet_id"])
         .repartitionByRange(shuffle_width(pages.sparkSession), *SWEEP, "source_name")
         .sortWithinPartitions(*SWEEP, "source_name")
     )
