@@ -70,13 +70,18 @@ def approx_source_coverage(prices: DataFrame) -> DataFrame:
     )
 
 
+def _lowest_per_commodity(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("commodity_code").orderBy(*order))
+    return rows.distinct().withColumn("place", place).where(f"place <= {count:d}")
+
+
 def sample_scatter_points(prices: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
-    """A uniform, repeatable sample of ``size`` distinct rows per commodity, from one run a source.
+    """A uniform, repeatable sample of ``size`` distinct rows per commodity, given one run a source.
 
     Each row draws a number from a hash of its identity, and the lowest draws win. A first scan
-    estimates how low a winning draw must be, with a wide margin, so only contenders are shuffled.
+    notes which cells of a logarithmic scale hold draws. The lowest ``size`` of those cells hold
+    all winners and few others, so only their rows are shuffled.
     """
-    draw = f"xxhash64(source_system, ordinal, {seed:d}) / pow(2, 64) + 0.5 AS draw"
     points = finite_prices(prices).select(
         "source_system",
         "ordinal",
@@ -84,17 +89,14 @@ def sample_scatter_points(prices: DataFrame, size: int = SAMPLE_SIZE, seed: int
         "price_month",
         ordinal_day("price_month").alias("ordinal_day"),
         "price_value",
-        F.expr(draw),
     )
-    cutoffs = points.groupBy("commodity_code").agg(
-        F.expr(f"{3 * size + 100:d} / approx_count_distinct(draw) AS cutoff")
-    )
-    lowest_first = Window.partitionBy("commodity_code").orderBy("draw", "source_system", "ordinal")
-    return (
-        join_lookup(points, cutoffs, ["commodity_code"])
-        .where("draw <= cutoff")
-        .distinct()
-        .withColumn("place", F.row_number().over(lowest_first))
-        .where(f"place <= {size:d}")
-        .select(*points.drop("draw").columns)
+    draw = f"shiftrightunsigned(xxhash64(source_system, ordinal, {seed:d}), 1)"
+    drawn = points.selectExpr("*", f"{draw} AS draw", f"floor(log1p({draw}) * {size:d}) AS cell")
+    last_cells = (
+        _lowest_per_commodity(drawn.select("commodity_code", "cell"), size, "cell")
+        .groupBy("commodity_code")
+        .agg(F.expr("max(cell) AS last_cell"))
     )
+    contenders = join_lookup(drawn, last_cells, ["commodity_code"]).where("cell <= last_cell")
+    winners = _lowest_per_commodity(contenders, size, "draw", "source_system", "ordinal")
+    return winners.select(*points.columns)
