@@ -5,10 +5,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 BROADCAST_LIMIT_SETTING = "spark.pricelake.broadcastLimitBytes"
 
@@ -44,6 +44,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_and_measure(frame: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint ``frame`` and get an aggregate of its rows from the same job."""
+    observed = Observation()
+    stored = checkpoint(frame.observe(observed, figure.alias("figure")))
+    return stored, observed.get["figure"]
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files, found without a job; huge if Spark does not know it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,9 +13,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._system.isFile(self._path)
-
     def absolute(self) -> str:
         """The full path, with its scheme."""
         return self._system.makeQualified(self._path).toString()

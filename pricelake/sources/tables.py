@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pricelake.cluster import stored_bytes
 from pricelake.operators.star import Star
 from pricelake.schemas import TABLES
 from pricelake.sources.files import Location
 
 STAR_TABLES = ("fact_price_monthly", "dim_commodity", "dim_region")
 
+# By default Spark silently skips files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "365000d"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
@@ -29,11 +33,29 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table's files as they arrive, by default in batches of up to 256 GiB."""
+    """The table's files as they arrive, by default in batches of up to 256 GiB.
+
+    A file counts as new by its path, however old its modification time is.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = spark.readStream.options(**(limit or {"maxBytesPerTrigger": 256 * 1024**3}))
+    reader = reader.option("maxFileAge", _ANY_FILE_AGE).schema(TABLES[name])
     # A stream refuses the path of a single file, but accepts a pattern that matches one.
-    return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
+def has_few_splits(table: DataFrame) -> bool:
+    """Whether a scan of the stored table would leave some of the cores without rows."""
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return stored_bytes(table) < cores * split_bytes and len(table.inputFiles()) < cores
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal the rows of a stored table out evenly if it has fewer splits than there are cores."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if has_few_splits(table) else table
 
 
 def read_documents(
@@ -41,10 +63,13 @@ def read_documents(
 ) -> DataFrame:
     """A table of pages, sheets or feed items, ready to be parsed on all cores.
 
-    Documents compress so well that a single file is often one split, however long it takes to
-    parse. Such a table is dealt out evenly; a folder of files is left as it is.
+    Documents compress so well that a table may have very few splits, however long it takes to
+    parse. A stream is judged by the files that are there when it starts.
     """
-    table = (stream_table if stream else read_table)(spark, data_dir, name)
-    if not Location(spark, f"{data_dir}/{name}.parquet").is_file():
-        return table
-    return table.repartition(spark.sparkContext.defaultParallelism)
+    if not stream:
+        return on_all_cores(read_table(spark, data_dir, name))
+    arriving = stream_table(spark, data_dir, name)
+    is_there = Location(spark, f"{data_dir}/{name}.parquet").exists()
+    if is_there and has_few_splits(read_table(spark, data_dir, name)):
+        return arriving.repartition(spark.sparkContext.defaultParallelism)
+    return arriving
