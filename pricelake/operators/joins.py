@@ -1,14 +1,14 @@
 """Joins of a large table to a lookup that stay balanced when one key holds most of the rows."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.cluster import broadcast_limit, checkpoint
+from pricelake.cluster import broadcast_limit, checkpoint_and_measure, shuffle_width, stored_bytes
 
+# Fewer rows than this never trouble a task, whatever share of the table they are.
 HOT_KEY_ROWS = 5_000
 
 _SAMPLE_SHARE = 0.01
-_MOST_HOT_KEYS = 1_000
 # Rows in memory may take this many times the bytes of their files.
 _PARQUET_EXPANSION = 16
 
@@ -16,11 +16,11 @@ _PARQUET_EXPANSION = 16
 def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint a table of flat columns and tell, from the same job, if it may be broadcast."""
     types = frame.dtypes
-    text_bytes = [f"nvl(octet_length(`{name}`), 0)" for name, kind in types if kind == "string"]
+    texts = [name for name, kind in types if kind in ("string", "binary")]
+    text_bytes = [f"nvl(octet_length(`{name}`), 0)" for name in texts]
     row_bytes = " + ".join([f"{16 * len(types)}L", *text_bytes])
-    size = Observation()
-    stored = checkpoint(frame.observe(size, F.expr(f"nvl(sum({row_bytes}), 0) AS bytes")))
-    return stored, size.get["bytes"] <= broadcast_limit(frame.sparkSession)
+    stored, size = checkpoint_and_measure(frame, F.expr(f"nvl(sum({row_bytes}), 0)"))
+    return stored, size <= broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ def broadcast_if_files_small(table: DataFrame) -> DataFrame:
 
     This starts no job. A table that is larger, or of unknown size, is left to a shuffle join.
     """
-    on_disk = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    is_small = on_disk * _PARQUET_EXPANSION <= broadcast_limit(table.sparkSession)
+    is_small = stored_bytes(table) * _PARQUET_EXPANSION <= broadcast_limit(table.sparkSession)
     return F.broadcast(table) if is_small else table
 
 
@@ -59,26 +58,40 @@ def join_lookup(
 
 
 def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
-    """A condition that holds for the most frequent keys, a thousand at most; None without any.
+    """A condition that holds for keys with more rows than one task's share; None without any.
 
-    The keys come from a sample, so the condition may steer how rows are handled but never what
-    the result is. It is never null, and applies to any table with the same key columns.
+    There cannot be more such keys than shuffle partitions. They come from a sample, so the
+    condition may steer how rows are handled but never what the result is. It is never null, and
+    applies to any table with the same key columns.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count()
-    hot = counts.where(f"count >= {HOT_KEY_ROWS * _SAMPLE_SHARE}").orderBy(F.desc("count"))
-    hashes = [row.key for row in hot.take(_MOST_HOT_KEYS)]
+    task_share = counts.agg(F.sum("count") / shuffle_width(rows.sparkSession)).scalar()
+    least = F.greatest(task_share, F.lit(HOT_KEY_ROWS * _SAMPLE_SHARE))
+    hashes = [row.key for row in counts.where(F.col("count") >= least).collect()]
     return key_hash.isin(hashes) if hashes else None
 
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spread every key over all tasks, each of which gets a copy of the key's lookup row."""
+    width = shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % width)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join to a large table with one row per key, keeping frequent keys out of the shuffle.
 
-    Rows of hot keys stay where they are and get their lookup rows, a thousand at most, by
-    broadcast. All others are shuffled. ``how`` is inner, left, left_semi or left_anti.
+    Rows of hot keys stay where they are and get their few lookup rows by broadcast, or are salted
+    if those rows measure too large. ``how`` is inner, left, left_semi or left_anti.
     """
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(lookup.hint("merge"), keys, how)
-    frequent = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    hot_lookup, is_small = _measured(lookup.where(is_hot))
+    if is_small:
+        frequent = rows.where(is_hot).join(F.broadcast(hot_lookup), keys, how)
+    else:
+        frequent = _salted_join(rows.where(is_hot), hot_lookup, keys, how)
     return frequent.union(rows.where(~is_hot).join(lookup.hint("merge"), keys, how))

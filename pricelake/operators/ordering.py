@@ -50,14 +50,19 @@ def _with_carried(
     return blocks.join(F.broadcast(crossing), [*keys, _BLOCK], "left")
 
 
-def with_running_count(blocks: DataFrame, keys: list[str], name: str, counts: Column) -> DataFrame:
-    """Add how many of the group's rows up to this one meet ``counts``. Keys must not be null."""
+def with_running_sum(blocks: DataFrame, keys: list[str], name: str, value: Column) -> DataFrame:
+    """Add the sum of ``value`` over the group's rows up to this one. Neither may be null."""
     so_far = Window.partitionBy(*keys, _BLOCK).orderBy(_POSITION)
-    in_block = F.count_if(counts).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    carried = _with_carried(blocks, keys, F.count_if(counts), F.sum)
+    in_block = F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    carried = _with_carried(blocks, keys, F.sum(value), F.sum)
     return carried.withColumn(name, in_block + F.zeroifnull(_CARRIED)).drop(_CARRIED)
 
 
+def with_running_count(blocks: DataFrame, keys: list[str], name: str, counts: Column) -> DataFrame:
+    """Add how many of the group's rows up to this one meet ``counts``. Keys must not be null."""
+    return with_running_sum(blocks, keys, name, F.when(counts, 1).otherwise(0))
+
+
 def with_previous(blocks: DataFrame, keys: list[str], name: str, value: Column) -> DataFrame:
     """Add the last non-null ``value`` among the group's earlier rows. Keys must not be null."""
 
