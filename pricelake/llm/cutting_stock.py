@@ -5,11 +5,14 @@ how often to use each pattern, and a knapsack over its dual prices finds pattern
 (Gilmore and Gomory, 1961). Its size depends on the capacity alone, never on the number of items.
 """
 
+from collections.abc import Iterable
+from itertools import repeat
+
 import numpy as np
 
 _LEAST_GAIN = 1e-6
 _GOOD_ENOUGH = 1.0005
-_MOST_PRICINGS = 200
+_MOST_PRICINGS = 100
 
 
 def length_classes(histogram: np.ndarray, most_classes: int) -> np.ndarray:
@@ -40,55 +43,114 @@ def priciest_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> n
     return patterns
 
 
+def _greedy_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """One pattern per size: fill with the longest items left, until one of their sizes runs out."""
+    basis, left = np.zeros((len(sizes), len(sizes))), demand.copy()
+    is_left = np.ones(len(sizes), bool)
+    for pattern in basis:
+        room = capacity
+        while len(fitting := np.flatnonzero(is_left & (sizes <= room))):
+            pattern[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+        held = np.flatnonzero(pattern)
+        scarcest = held[np.argmin(left[held] / pattern[held])]
+        left -= left[scarcest] / pattern[scarcest] * pattern
+        is_left[scarcest] = False
+    return basis
+
+
+def _costs(columns: np.ndarray) -> np.ndarray:
+    """One sequence for a pattern, and none for a column that only hands a slot down."""
+    return (columns.sum(axis=1) > 0).astype(float)
+
+
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product on one thread. On a busy machine, waking more costs far more than the work."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
+class _Basis:
+    """The columns in use, one per row, with their ``uses`` and the dual ``prices`` of the sizes."""
+
+    def __init__(self, columns: np.ndarray, demand: np.ndarray) -> None:
+        self.columns, self._inverse = columns, np.linalg.inv(columns.T)
+        self.uses, self.prices = self.uses_for(demand), _costs(columns) @ self._inverse
+
+    def uses_for(self, demand: np.ndarray) -> np.ndarray:
+        return np.maximum(self._inverse @ demand, 0)
+
+    def improve(self, offered: np.ndarray) -> None:
+        """Pivot ``offered`` columns in by the revised simplex method, while any of them gains."""
+        costs = _costs(offered)
+        for _ in range(len(self.columns)):
+            gains = _times(offered, self.prices) - costs
+            entering = offered[gains.argmax()]
+            direction = _times(self._inverse, entering)
+            shrinking, moved = np.flatnonzero(direction > _LEAST_GAIN), np.flatnonzero(direction)
+            if gains.max() <= _LEAST_GAIN or not len(shrinking):
+                return
+            leaving = shrinking[np.argmin(self.uses[shrinking] / direction[shrinking])]
+            pivot_row = self._inverse[leaving] / direction[leaving]
+            step = self.uses[leaving] / direction[leaving]
+            self._inverse[moved] -= np.outer(direction[moved], pivot_row)
+            self.uses -= step * direction
+            self.prices -= gains.max() * pivot_row
+            self.columns[leaving], self._inverse[leaving] = entering, pivot_row
+            self.uses[leaving] = step
+
+
 def relaxed_plan(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of patterns, and fractional uses that meet ``demand`` with about the fewest sequences.
+    """Rows of patterns, and fractional uses with a slot for every item in about the fewest sequences.
 
-    This is the revised simplex method, starting from one pattern for each size alone.
+    An item may take the slot of a longer one, which keeps the prices in order and the search short.
+    Each pricing offers a pattern for every size, until the plan is provably near the optimum.
     """
-    basis = np.diag(capacity // sizes).astype(float)
-    # Slightly uneven demands rule out the ties that could make the method cycle.
+    # Slightly uneven demands rule out the ties that could make the simplex method cycle.
     uneven = demand + np.random.default_rng(0).uniform(1e-4, 2e-4, len(sizes))
+    basis = _Basis(_greedy_patterns(sizes, uneven, capacity), uneven)
+    handing_down = (np.eye(len(sizes)) - np.eye(len(sizes), k=1))[:-1]
     for _ in range(_MOST_PRICINGS):
-        inverse = np.linalg.inv(basis.T)
-        uses, prices = np.maximum(inverse @ uneven, 0), inverse.sum(axis=0)
-        offered = priciest_patterns(sizes, prices, capacity)
-        gains = offered @ prices - 1
-        least_possible = max(uses.sum() / (1 + gains.max()), sizes @ demand / capacity)
-        if uses.sum() <= _GOOD_ENOUGH * least_possible:
+        offered, sequences = priciest_patterns(sizes, basis.prices, capacity), basis.prices @ uneven
+        by_prices = sequences / _times(offered, basis.prices).max()
+        if sequences <= _GOOD_ENOUGH * max(by_prices, sizes @ demand / capacity):
+            break
+        basis.improve(np.vstack([offered, handing_down]))
+    is_pattern = _costs(basis.columns) > 0
+    return basis.columns[is_pattern].astype(np.int64), basis.uses_for(demand)[is_pattern]
+
+
+def _filled(slots: Iterable[int], sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
+    """The pattern that puts the longest fitting item left into each of the descending slots."""
+    pattern = np.zeros(len(sizes), np.int64)
+    for slot in slots:
+        fitting = np.flatnonzero((pattern < left) & (sizes <= min(slot, room)))
+        if not len(fitting):
             break
-        for entering in np.argsort(-gains):
-            gain = offered[entering] @ prices - 1
-            if gain <= _LEAST_GAIN:
-                continue
-            direction = inverse @ offered[entering]
-            shrinking = np.flatnonzero(direction > _LEAST_GAIN)
-            leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
-            pivot_row, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            inverse -= np.outer(direction, pivot_row)
-            uses, prices = uses - step * direction, prices - gain * pivot_row
-            basis[leaving], inverse[leaving], uses[leaving] = offered[entering], pivot_row, step
-    return basis.astype(np.int64), np.maximum(np.linalg.solve(basis.T, demand), 0)
+        pattern[fitting[-1]] += 1
+        room -= sizes[fitting[-1]]
+    return pattern
 
 
 def whole_plan(
-    sizes: np.ndarray, mean_lengths: np.ndarray, demand: np.ndarray, capacity: int, least_fill: float
+    sizes: np.ndarray, lengths: np.ndarray, demand: np.ndarray, capacity: int, least_fill: float
 ) -> list[tuple[np.ndarray, int]]:
     """Patterns with whole numbers of uses that never exceed ``demand``, and may leave some of it.
 
-    Uses are rounded down, then up by largest remainder while items last. Patterns whose items fill
-    less than ``least_fill`` of the capacity on average are not used.
+    The relaxed uses are rounded down, and what that leaves is packed longest first. A pattern is not
+    used if the mean true ``lengths`` of its classes fill less than ``least_fill`` of the capacity.
     """
-    patterns, uses = relaxed_plan(sizes, demand, capacity)
-    is_full = patterns @ mean_lengths >= least_fill * capacity
-    patterns, uses = patterns[is_full], uses[is_full]
-    repeats, left = np.zeros(len(uses), np.int64), demand.copy()
-    rounded_down = np.floor(uses + _LEAST_GAIN).astype(np.int64)
-    rounded_up = [(row, 1) for row in np.argsort(rounded_down - uses, kind="stable")]
-    for row, wanted in [*enumerate(rounded_down), *rounded_up]:
-        held = patterns[row] > 0
-        granted = min(wanted, (left[held] // patterns[row, held]).min())
-        repeats[row] += granted
-        left -= granted * patterns[row]
-    return [(pattern, int(count)) for pattern, count in zip(patterns, repeats) if count]
+    rounded = [
+        (np.repeat(sizes, pattern)[::-1], int(uses + _LEAST_GAIN))
+        for pattern, uses in zip(*relaxed_plan(sizes, demand, capacity))
+    ]
+    plan, left = [], demand.copy()
+    for slots, wanted in [*rounded, (repeat(capacity), demand.sum())]:
+        while wanted:
+            pattern = _filled(slots, sizes, left, capacity)
+            if not pattern.any() or pattern @ lengths < least_fill * capacity:
+                break
+            uses = int(min(wanted, (left[pattern > 0] // pattern[pattern > 0]).min()))
+            plan.append((pattern, uses))
+            left, wanted = left - uses * pattern, wanted - uses
+    return plan
