@@ -1,13 +1,13 @@
 """Token ids of whole texts, from a public tokenizer's file."""
 
 from collections.abc import Iterator
-from itertools import chain
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -15,62 +15,95 @@ from pricelake.llm.arrays import borders_of, slices_of
 
 ID_BYTES = 4
 
-_BYTES_AT_ONCE = 16 * 1024 * 1024
-_BYTES_PER_CALL = 32 * 1024
+_BYTES_AT_ONCE = 8 * 1024 * 1024
+_REMEMBERED_BYTES = 40 * 1024 * 1024
+_WORDS_PER_CALL = 256
 _PROBE = " Don't  stop,\tit's 3.14\r\n(é!)\x0bnow\x0c.\n\nOr "
 
 
+class _TextEncoder:
+    """Turns texts into ids of one NumPy type, as bytes."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: str) -> None:
+        self._tokenizer, self._id_type = tokenizer, np.dtype(id_type)
+
+    def ids(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        lists = (encode([text.as_py()])[0].ids for text in texts)
+        return pa.array([np.array(ids, self._id_type).tobytes() for ids in lists], pa.binary())
+
+
+class _WordEncoder(_TextEncoder):
+    """The same ids, many times faster, for a tokenizer whose tokens never depend on white space.
+
+    It tokenises each distinct word once, and remembers words until its memory is full.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, id_type: str) -> None:
+        super().__init__(tokenizer, id_type)
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.values.dictionary_encode()
+        ids = self._looked_up(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        sources = np.full(len(words), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(sources < 0)
+        sources[sources < 0] = len(places) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._tokenized(new)])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(sources)
+
+    def _tokenized(self, words: pa.Array) -> pa.Array:
+        counts, ids = np.zeros(len(words), np.int64), bytearray()
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_pylist()
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            np.add.at(counts, start + np.array(encoded.word_ids, np.int64), 1)
+            ids += np.array(encoded.ids, self._id_type).tobytes()
+        borders = (borders_of(counts) * self._id_type.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
 class Encoder:
-    """A tokenizer that travels with the tasks. Ids are little-endian unsigned integers in bytes.
+    """A tokenizer for whole tables. Ids are little-endian unsigned integers in bytes.
 
     ``encode`` gives them in ``id_bytes`` bytes each, the fewest that hold every id, which halves
     what most vocabularies store and shuffle. ``widen`` gives them in ``ID_BYTES``.
     """
 
     def __init__(self, tokenizer_path: str, separator_id: int) -> None:
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        tokenizer = self._tokenizer()
-        self.id_bytes = 2 if max(*tokenizer.get_vocab().values(), separator_id) < 2**16 else 4
-        self._separator = separator_id.to_bytes(self.id_bytes, "little")
-        whole, *words = self._ids(tokenizer, pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-        self._ignores_spacing = whole == b"".join(words)
-
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
-
-    def _ids(self, tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-        counts, ids = [], bytearray()
-        for part in slices_of(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            encoded = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            counts.extend(map(len, lists))
-            ids += np.fromiter(chain.from_iterable(lists), f"<u{self.id_bytes}").tobytes()
-        buffers = [None, pa.py_buffer(borders_of(counts) * self.id_bytes), pa.py_buffer(ids)]
-        return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
-
-    def _ids_by_word(self, tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-        """The same ids from one call for each distinct word, which is several times faster."""
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.values.dictionary_encode()
-        ids = self._ids(tokenizer, coded.dictionary).take(coded.indices)
-        by_text = pa.ListArray.from_arrays(words.offsets, ids)
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
+        self.id_bytes = 2 if max(*tokenizer.get_vocab().values(), separator_id) < 2**16 else 4
+        self._separator = separator_id.to_bytes(self.id_bytes, "little")
+        id_type, probe = f"<u{self.id_bytes}", pa.array([_PROBE])
+        by_text, by_word = _TextEncoder(tokenizer, id_type), _WordEncoder(tokenizer, id_type)
+        self._encoder = by_word if by_word.ids(probe) == by_text.ids(probe) else by_text
 
     def encode(self, text: Column) -> Column:
         """The ids of a text and then the separator; a null text counts as empty."""
-        ids_of = self._ids_by_word if self._ignores_spacing else self._ids
+        # A worker keeps a broadcast from task to task, so it builds the tokenizer only once.
+        shipped = {"pickled": cloudpickle.dumps(self._encoder)}
+        kept, separator = SparkSession.active().sparkContext.broadcast(shipped), self._separator
 
         @F.arrow_udf("binary")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = self._tokenizer()
+            if "encoder" not in kept.value:
+                kept.value["encoder"] = cloudpickle.loads(kept.value["pickled"])
             for batch in batches:
-                texts = batch.fill_null("")
+                texts = batch.fill_null("") if batch.null_count else batch
                 for part in slices_of(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
-                    ids = ids_of(tokenizer, texts[part]).cast(pa.binary())
-                    yield pc.binary_join_element_wise(ids, self._separator, b"")
+                    ids = kept.value["encoder"].ids(texts[part])
+                    yield pc.binary_join_element_wise(ids, separator, b"")
 
         return token_ids(F.make_valid_utf8(text))
 
