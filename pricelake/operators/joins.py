@@ -9,6 +9,7 @@ from pricelake.cluster import broadcast_limit, checkpoint_and_measure, shuffle_w
 HOT_KEY_ROWS = 5_000
 
 _SAMPLE_SHARE = 0.01
+_SALTS_PER_TASK = 4
 # Rows in memory may take this many times the bytes of their files.
 _PARQUET_EXPANSION = 16
 
@@ -41,6 +42,15 @@ def broadcast_if_files_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, leave out the rows that match none of ``keys``, if those measure small.
+
+    Otherwise all rows stay, so this must precede a join that would leave them out anyway.
+    """
+    stored, is_small = _measured(keys)
+    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if is_small else rows
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
@@ -73,10 +83,10 @@ def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread every key over all tasks, each of which gets a copy of the key's lookup row."""
-    width = shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % width)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    """Spread every key over all tasks, each of which gets copies of the key's lookup row."""
+    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

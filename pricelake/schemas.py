@@ -3,6 +3,7 @@
 from pyspark.sql import types as T
 
 STRING = T.StringType()
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -45,6 +46,8 @@ LANDING_PAGE = struct(
 
 PRICE_SHEET = struct(sheet_id=LONG, url=STRING, fetched_at=TIMESTAMP, http_status=INT, body=STRING)
 
+FETCH_REQUEST = struct(request_id=LONG, url=STRING, is_page=BOOLEAN)
+
 LOOSE_QUOTE = struct(
     quote_id=LONG, source_name=STRING, source_url=STRING, collected_at=TIMESTAMP, payload=STRING
 )
@@ -152,6 +155,7 @@ DIM_REQUEST = struct(
 )
 
 TABLES = {
+    "fetch_requests": FETCH_REQUEST,
     "landing_pages": LANDING_PAGE,
     "price_sheets": PRICE_SHEET,
     "loose_quotes": LOOSE_QUOTE,

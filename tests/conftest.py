@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.sql.maxMetadataStringLength": "2000",
             # No result may depend on the session's time zone, so the tests avoid UTC.
             "spark.sql.session.timeZone": "America/New_York",
         }
@@ -61,6 +63,23 @@ def table(spark):
     return build
 
 
+@pytest.fixture
+def counting(spark):
+    """Wraps a table of runs so that it counts the rows that are read and pass pushed filters."""
+
+    def wrap(frame):
+        total = spark.sparkContext.accumulator(0)
+
+        @F.udf("boolean")
+        def tally(_ordinal):
+            total.add(1)
+            return True
+
+        return frame.where(tally("ordinal")), total
+
+    return wrap
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Treats small tables like large ones: no lookup is broadcast and no partitions are merged."""
