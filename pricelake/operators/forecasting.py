@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import TOLERANCE
 from pricelake.operators.quantiles import exact_quantiles
-from pricelake.operators.series import over_series, with_previous_price
+from pricelake.operators.series import over_series, series_prices, with_previous_price
 from pricelake.schemas import SERIES
 
 LAGS = 6
@@ -18,6 +18,7 @@ LAGS = 6
 JUMP_FACTOR = 3
 
 _CHANGES = [f"change_{lag}" for lag in range(LAGS + 1)]
+_OWN_CHANGE = "ln(double(price_value) / double(prev_price))"
 
 
 def fit_trends(facts: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def fit_trends(facts: DataFrame) -> DataFrame:
 
 def _with_recent_changes(facts: DataFrame) -> DataFrame:
     day = F.col("day")
-    by_month = Window.partitionBy(*SERIES, day).orderBy("price_month", "observation_id")
+    by_month = Window.partitionBy(*SERIES, day).orderBy("price_month")
 
     def change_before(months: int) -> Column:
         due = F.add_months(F.lag("price_month", months).over(by_month), months)
@@ -49,7 +50,7 @@ def _with_recent_changes(facts: DataFrame) -> DataFrame:
     return (
         with_previous_price(facts.withColumn("day", F.dayofmonth("price_month")), day)
         .where("add_months(prev_month, 1) = price_month")
-        .withColumn(_CHANGES[0], F.expr("ln(double(price_value) / double(prev_price))"))
+        .withColumn(_CHANGES[0], F.expr(_OWN_CHANGE))
         .withColumns({_CHANGES[lag]: change_before(lag) for lag in range(1, LAGS + 1)})
     )
 
@@ -60,7 +61,8 @@ def monthly_steps(facts: DataFrame) -> DataFrame:
     ``change_0`` is the logarithm of the step from ``prev_price`` to the fact's own price, and
     ``change_1`` to ``change_6`` are the steps before it, null beyond a gap.
     """
-    return over_series(facts.where("price_value > 0"), _with_recent_changes)
+    steps = over_series(series_prices(facts).where("price_value > 0"), _with_recent_changes)
+    return steps.withColumn(_CHANGES[0], F.expr(_OWN_CHANGE))
 
 
 @dataclass(frozen=True)

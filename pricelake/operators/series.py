@@ -13,35 +13,45 @@ from pricelake.schemas import GRAIN, SERIES
 
 
 def over_series(facts: DataFrame, add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a step that windows each series, without any series overloading a task.
+    """Give every fact the columns that a windowed step adds to its month.
 
-    A sound series has one fact per month and fits a window easily. One that is crowded with
-    repeats is thinned to one fact per month first, and the new columns are joined back to all.
+    The step always sees one fact per grain, that with the highest id, so a row's neighbours are
+    other months and no window outgrows the calendar. A grain's facts travel along inside that row,
+    which takes a single shuffle; those of a crowded series are joined back instead.
     """
+    own = ["observation_id", *(c for c in facts.columns if c not in (*GRAIN, "observation_id"))]
+
+    def carrying_all(rows: DataFrame) -> DataFrame:
+        by_grain = rows.repartition(*SERIES).groupBy(*GRAIN)
+        grains = by_grain.agg(F.collect_list(F.struct(*own)).alias("_facts"))
+        months = grains.withColumn("_last", F.array_max("_facts"))
+        added = add_columns(months.select(*GRAIN, "_last.*", "_facts")).drop(*own)
+        new = [name for name in added.columns if name not in grains.columns]
+        return added.select(*GRAIN, F.inline("_facts"), *new).select(*facts.columns, *new)
+
     is_crowded = hot_key_test(facts, SERIES)
     if is_crowded is None:
-        return add_columns(facts)
+        return carrying_all(facts)
     crowded = facts.where(is_crowded)
-    added = add_columns(one_per_grain(crowded)).drop(*set(facts.columns).difference(GRAIN))
-    return add_columns(facts.where(~is_crowded)).unionByName(join_lookup(crowded, added, GRAIN))
+    joined = join_lookup(crowded, add_columns(one_per_grain(crowded)).drop(*own), GRAIN)
+    return carrying_all(facts.where(~is_crowded)).unionByName(joined)
 
 
-def with_previous_price(facts: DataFrame, *also_by: Column) -> DataFrame:
-    """Add ``prev_month`` and ``prev_price`` from the series' nearest earlier month, however far."""
-    earlier_months = (
-        Window.partitionBy(*SERIES, *also_by)
-        .orderBy(F.unix_date("price_month").cast("long"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    previous = F.max(F.struct("price_month", "observation_id", "price_value")).over(earlier_months)
-    return facts.withColumn("previous", previous).selectExpr(
-        *facts.columns, "previous.price_month AS prev_month", "previous.price_value AS prev_price"
-    )
+def series_prices(facts: DataFrame) -> DataFrame:
+    """Just the columns that steps along a series need."""
+    return facts.select("observation_id", *SERIES, "price_month", "price_value")
+
+
+def with_previous_price(months: DataFrame, *also_by: Column) -> DataFrame:
+    """Add ``prev_month`` and ``prev_price``, however far back, to one fact per grain."""
+    by_month = Window.partitionBy(*SERIES, *also_by).orderBy("price_month")
+    previous = {"prev_month": F.lag("price_month"), "prev_price": F.lag("price_value")}
+    return months.withColumns({name: lag.over(by_month) for name, lag in previous.items()})
 
 
 def monthly_changes(facts: DataFrame) -> DataFrame:
     """Every fact's change in percent from the one before it in its own series."""
-    return over_series(facts, with_previous_price).select(
+    return over_series(series_prices(facts), with_previous_price).select(
         "observation_id",
         "price_month",
         "price_value",
@@ -73,9 +83,9 @@ def slipped_decimal_points(facts: DataFrame) -> DataFrame:
     """Facts that are a power of ten away from both neighbours in their series, with the fix.
 
     Lost prices are passed over. A fact qualifies if moving its decimal point by some ``places``
-    brings it within a factor of 1.5 of the price before it and of the one after.
+    brings it within a factor of 1.5 of the prices of the nearest earlier and later months.
     """
-    by_month = Window.partitionBy(*SERIES).orderBy("price_month", "observation_id")
+    by_month = Window.partitionBy(*SERIES).orderBy("price_month")
     neighbours = {
         "prev_price": F.lag("price_value").over(by_month),
         "next_price": F.lead("price_value").over(by_month),

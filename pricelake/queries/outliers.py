@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.operators import outliers, series, sketches
 from pricelake.operators.star import with_commodity
 from pricelake.operators.trimming import trim_until_stable
-from pricelake.schemas import SERIES
 from pricelake.sources.tables import read_star, read_table
 
 
@@ -15,8 +14,7 @@ def _coded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = read_table(spark, data_dir, "fact_price_monthly")
-    return facts.select("observation_id", *SERIES, "price_month", "price_value")
+    return series.series_prices(read_table(spark, data_dir, "fact_price_monthly"))
 
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:

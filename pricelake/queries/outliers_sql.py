@@ -58,13 +58,16 @@ WHERE commodity_id IS NOT NULL AND isfinite(price) AND (price < 0 OR {OUTSIDE})
 """
 
 SLIPPED_DECIMAL_POINTS_SQL = f"""
-WITH neighbours AS (
-    SELECT observation_id, {SERIES}, price_month, price_value,
-           lag(price_value) OVER by_month AS prev_price,
-           lead(price_value) OVER by_month AS next_price
+WITH priced AS (
+    SELECT observation_id, {SERIES}, price_month, price_value
     FROM fact_price_monthly WHERE price_value > 0
-    WINDOW by_month AS (PARTITION BY {SERIES} ORDER BY price_month, observation_id)
-)
+), months AS (
+    SELECT {SERIES}, price_month,
+           lag(arg_max(price_value, observation_id)) OVER by_month AS prev_price,
+           lead(arg_max(price_value, observation_id)) OVER by_month AS next_price
+    FROM priced GROUP BY {SERIES}, price_month
+    WINDOW by_month AS (PARTITION BY {SERIES} ORDER BY price_month)
+), neighbours AS (FROM priced JOIN months USING ({SERIES}, price_month))
 SELECT *, price_value / pow(10, places) AS likely_price
 FROM (SELECT *, unnest(range(-14, 15))::INT AS places FROM neighbours)
 WHERE places <> 0 AND likely_price < 1.5 * prev_price AND prev_price < 1.5 * likely_price

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.cluster import new_work_folder
-from pricelake.operators import composites, forecasting, series, trends
+from pricelake.operators import composites, forecasting, patterns, series, trends
 from pricelake.plans import reports
 from pricelake.sources.tables import read_star, read_table
 from pricelake.sources.versions import VersionedFolder
@@ -56,6 +56,16 @@ def zero_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.zero_price_impact(*_facts_and_commodities(spark, data_dir))
 
 
+def seasonal_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which months of the year each commodity is usually dear or cheap, apart from its trend."""
+    return patterns.seasonal_index(*_facts_and_commodities(spark, data_dir))
+
+
+def commodity_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which commodities move together: the rank correlation of their monthly changes."""
+    return patterns.comovement(*_facts_and_commodities(spark, data_dir))
+
+
 def build_curated_layer(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build a curated layer of aggregates and return its summary by commodity, region and year."""
     folder = VersionedFolder(spark, new_work_folder(spark, "curated"))

@@ -68,7 +68,10 @@ SERIES_MONTHLY_CHANGE_SQL = f"""
 SELECT *, {_change("price_value", "prev_price")} AS pct_change
 FROM (SELECT f.observation_id, f.price_month, f.price_value,
              p.price_month AS prev_month, p.price_value AS prev_price
-      FROM fact_price_monthly f ASOF LEFT JOIN fact_price_monthly p
+      FROM fact_price_monthly f
+      ASOF LEFT JOIN (SELECT {SERIES}, price_month,
+                             arg_max(price_value, observation_id) AS price_value
+                      FROM fact_price_monthly GROUP BY ALL) p
         ON f.commodity_id = p.commodity_id AND f.region_id = p.region_id
        AND f.source_system = p.source_system AND f.price_month > p.price_month)
 """
@@ -108,3 +111,40 @@ SELECT {SERIES}, count(*) AS obs_count, max(price_month) AS last_month,
        regr_intercept(price, days_after_last) AS fitted_last_price
 FROM points GROUP BY ALL HAVING count(*) >= 2
 """
+
+_PRICED_MONTHS = f"""
+    SELECT commodity_code, {SERIES}, {_MONTH} AS month_ref,
+           arg_max(price_value, observation_id) AS price
+    FROM {CODED_FACTS} WHERE price_value > 0 GROUP BY ALL"""
+
+SEASONAL_INDEX_SQL = f"""
+WITH months AS ({_PRICED_MONTHS}), ratios AS (
+    SELECT m.commodity_code, m.month_ref, 12 * m.price / sum(
+               n.price * if(abs(date_diff('month', m.month_ref, n.month_ref)) = 6, 0.5, 1)) AS ratio
+    FROM months m JOIN months n USING ({SERIES})
+    WHERE abs(date_diff('month', m.month_ref, n.month_ref)) <= 6
+    GROUP BY {SERIES}, m.commodity_code, m.month_ref, m.price HAVING count(*) = 13
+)
+SELECT commodity_code, month(month_ref)::INT AS month_of_year, count(*) AS ratio_count,
+       100 * median(ratio) AS seasonal_index
+FROM ratios GROUP BY 1, 2
+"""
+
+COMOVEMENT_SQL = f"""
+WITH months AS ({_PRICED_MONTHS}), changes AS (
+    SELECT m.commodity_code, source_system, region_id, m.month_ref,
+           {_change("m.price", "p.price")} AS change
+    FROM months m JOIN months p USING ({SERIES}) WHERE m.month_ref = p.month_ref + INTERVAL 1 MONTH
+), ranked AS (
+    SELECT a.commodity_code AS commodity_a, b.commodity_code AS commodity_b,
+           rank() OVER by_a + count(*) OVER by_a AS x, rank() OVER by_b + count(*) OVER by_b AS y
+    FROM changes a JOIN changes b USING (source_system, region_id, month_ref)
+    WHERE a.commodity_code < b.commodity_code
+    WINDOW by_a AS (PARTITION BY a.commodity_code, b.commodity_code ORDER BY a.change),
+           by_b AS (PARTITION BY a.commodity_code, b.commodity_code ORDER BY b.change)
+)
+SELECT commodity_a, commodity_b, count(*) AS pair_count,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y)
+            THEN if(abs(corr(x, y)) < 1e-9, 0, corr(x, y)) END AS rank_correlation
+FROM ranked GROUP BY 1, 2 HAVING count(*) >= 12
+"""

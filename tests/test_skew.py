@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake.cluster import BROADCAST_LIMIT_SETTING, session_setting
 from pricelake.operators import quantiles, series
 from pricelake.operators.forecasting import forecast_held_out_year
-from pricelake.operators.joins import join_lookup
+from pricelake.operators.joins import hot_key_test, join_lookup
 from pricelake.operators.ordering import latest_per_key, number_rows
 from pricelake.operators.outliers import series_outliers
 from tests.compare import assert_rows, plan_of, rows
@@ -43,6 +44,21 @@ def test_a_large_lookup_is_joined_evenly_with_the_same_result(crowded, table, ho
     assert largest_partition_share(joined) < 0.3
 
 
+def test_hot_keys_get_their_lookup_rows_by_broadcast_only_if_those_are_small(spark, crowded):
+    def plan_with(label):
+        lookup = spark.range(100).selectExpr("id AS key", f"{label} AS label")
+        with session_setting(spark, BROADCAST_LIMIT_SETTING, 1000):
+            return plan_of(join_lookup(crowded, lookup, ["key"]))
+
+    assert "BroadcastHashJoin" in plan_with("'short'")
+    assert "BroadcastHashJoin" not in plan_with("repeat('long', 1000)")
+
+
+def test_a_key_is_hot_only_beyond_one_task_s_share(spark):
+    even = spark.range(1_000_000).selectExpr("id % 100 AS key")
+    assert hot_key_test(even, ["key"]) is None
+
+
 def test_a_dominant_group_is_numbered_by_many_tasks(crowded, as_if_large):
     numbered = number_rows(crowded, ["key"], ["id"], "place")
     plain = F.expr("bigint(row_number() OVER (PARTITION BY key ORDER BY id))")
@@ -70,7 +86,11 @@ def repeated_facts(crowded):
 
 def test_a_series_crowded_with_repeats_is_not_windowed_whole(repeated_facts, as_if_large):
     guarded = series.over_series(repeated_facts, series.with_previous_price)
-    assert rows(guarded) == rows(series.with_previous_price(repeated_facts))
+    previous = """max(struct(price_month, observation_id, price_value)) OVER (
+        PARTITION BY source_system ORDER BY unix_date(price_month)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    plain = repeated_facts.selectExpr("*", f"({previous}).price_month", f"({previous}).price_value")
+    assert rows(guarded) == rows(plain)
     assert largest_partition_share(guarded.where("prev_price > 0")) < 0.4
 
 
