@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.cluster import checkpoint
 from pricelake.operators.joins import join_lookup
 from pricelake.operators.ordering import latest_per_key
-from pricelake.schemas import PROCESSED_RUN, RAW_RUN, SWEEP
+from pricelake.schemas import RAW_RUN, SWEEP
 
 DAY_PREFIX = "ingested_at="
 RUN_PREFIX = "run_id="
@@ -21,6 +22,7 @@ RUN_FILES = {
     "processed": {"csv": "prices_processed.csv", "parquet": "prices_processed.parquet"},
 }
 
+_MOST_LISTED_DAYS = 10_000
 _RUN_PATH = rf"^(?:{'|'.join(RUN_FILES)})/[^/]+/{DAY_PREFIX}[^/]+/{RUN_PREFIX}[^/]+/"
 
 
@@ -35,10 +37,22 @@ def newest_runs(rows: DataFrame, source: str) -> DataFrame:
     return latest_per_key(rows.select(source, *SWEEP).distinct(), [source], SWEEP)
 
 
+def on_days_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Skip the files of days that ``runs`` lacks, unless its days are too many to list."""
+    days = runs.select("run_day").distinct().take(_MOST_LISTED_DAYS + 1)
+    if len(days) > _MOST_LISTED_DAYS:
+        return rows
+    return rows.where(F.col("run_day").isin([day.run_day for day in days]))
+
+
+def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that match one of the stored ``runs`` in all columns, read from its day alone."""
+    return join_lookup(on_days_of(rows, runs), runs, runs.columns, "left_semi")
+
+
 def current_prices(processed: DataFrame) -> DataFrame:
     """The processed rows of each source's newest run."""
-    newest = newest_runs(processed, "source_system")
-    return join_lookup(processed, newest, PROCESSED_RUN, "left_semi")
+    return rows_of_runs(processed, checkpoint(newest_runs(processed, "source_system")))
 
 
 def _files_of_runs(listing: DataFrame) -> DataFrame:
@@ -98,7 +112,7 @@ def with_run_key(manifests: DataFrame) -> DataFrame:
 
 
 def ordinal_blocks(raw: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Rows and distinct ordinals per run and block of 32,768 ordinals; works on streams too.
+    """Rows and distinct ordinals per run and block of 32,768 ordinals.
 
     Ordinals are set in bitmaps, so they are counted exactly without shuffling or remembering each
     one. A run's ``manifest_rows`` is kept with its first block.

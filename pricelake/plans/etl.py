@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pricelake.cluster import checkpoint, run_together
 from pricelake.operators.cleaning import clean_prices
 from pricelake.operators.joins import join_lookup
+from pricelake.operators.runs import rows_of_runs
 from pricelake.schemas import PROCESSED_RUN, RAW_RUN
 from pricelake.sources.lake import ProcessedLayer
 from pricelake.vocabulary import UNKNOWN
 
 EMPTY_RUNS = "empty_runs"
-ROWS_PER_BACKFILL_STEP = 5_000_000_000
+ROWS_PER_BACKFILL_STEP = 500_000_000
 
 
 class Etl(NamedTuple):
@@ -31,15 +32,16 @@ def process_runs(
 ) -> Etl:
     """Clean the given raw runs and write each under its own day and id, replacing earlier output.
 
-    A run without records is reported and not written; the other sources go on.
+    A run without records is reported and not written; the other sources go on. ``records`` is
+    scanned once, and only for the days of the runs.
     """
-    runs = runs.select(*RAW_RUN)
-    stored = records.select(*RAW_RUN).distinct().withColumn("has_rows", F.lit(True))
-    runs = checkpoint(runs.join(stored, RAW_RUN, "left"))
+    runs = checkpoint(runs.select(*RAW_RUN))
     if runs.isEmpty():
         raise FileNotFoundError("There is no raw run to process; collect one first.")
-    filled, empty = (runs.where(f"has_rows IS {it}").drop("has_rows") for it in ("TRUE", "NULL"))
-    prices = clean_prices(join_lookup(records, filled, RAW_RUN, "left_semi"))
+    chosen = checkpoint(rows_of_runs(records, runs).drop("symbol", "collected_at"))
+    stored = chosen.select(*RAW_RUN).distinct()
+    filled, empty = (runs.join(stored, RAW_RUN, how) for how in ("left_semi", "left_anti"))
+    prices = clean_prices(chosen)
     with processed.folder.new_version() as version:
         written, empty = run_together(
             version.spark,

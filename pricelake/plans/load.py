@@ -16,15 +16,14 @@ from pricelake.operators.constraints import (
 )
 from pricelake.operators.loading import (
     as_facts,
-    fact_changes,
     judge_loads,
+    with_ids,
     with_keys,
     with_verdicts,
 )
 from pricelake.schemas import PROCESSED_RUN, RECENCY, TRACKED_FACT
-from pricelake.sources.tables import empty_table
 from pricelake.sources.versions import Version
-from pricelake.sources.warehouse import FACT_TABLE, Warehouse
+from pricelake.sources.warehouse import Warehouse
 from pricelake.vocabulary import GLOBAL_REGION
 
 LOAD_REPORT = "load_report"
@@ -41,9 +40,9 @@ class Load(NamedTuple):
     report: DataFrame
 
 
-def _result(version: Version, report: DataFrame) -> Load:
+def _result(version: Version, facts: DataFrame, report: DataFrame) -> Load:
     kind = F.expr(f"if(changed_in = {version.number}, change_kind, 'KEPT')")
-    return Load(version.read(FACT_TABLE, TRACKED_FACT).withColumn("change_kind", kind), report)
+    return Load(facts.withColumn("change_kind", kind), report)
 
 
 def _judge_runs(version: Version, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,11 +63,10 @@ def load_runs(
     a grain wins, stored facts keep their ids, and none is deleted.
     """
     rows = with_keys(prices, *warehouse.dimensions(), region_code)
-    table = warehouse.fact_table
     with warehouse.new_version() as version:
         report, accepted = _judge_runs(version, rows)
-        table.upsert(version, fact_changes(table.read(), as_facts(accepted, RECENCY, clock)))
-    return _result(version, report)
+        facts = warehouse.upsert_facts(version, as_facts(accepted, RECENCY, clock))
+    return _result(version, facts, report)
 
 
 def rebuild(prices: DataFrame, warehouse: Warehouse, clock: datetime | None = None) -> Load:
@@ -77,12 +75,12 @@ def rebuild(prices: DataFrame, warehouse: Warehouse, clock: datetime | None = No
     The last accepted row of a grain would win each time, so all runs are loaded in one go.
     """
     rows = with_keys(prices, *warehouse.dimensions(), GLOBAL_REGION)
-    nothing_stored = empty_table(warehouse.spark, TRACKED_FACT)
     with warehouse.new_version() as version:
         report, accepted = _judge_runs(version, rows)
-        facts = fact_changes(nothing_stored, as_facts(accepted, RECENCY, clock))
-        version.write(FACT_TABLE, warehouse.fact_table.conformed(version, facts))
-    return _result(version, report)
+        no_id = F.lit(None).cast("long")
+        new = with_ids(as_facts(accepted, RECENCY, clock).withColumn("observation_id", no_id), 0)
+        facts = warehouse.replace_facts(version, warehouse.fact_table.conformed(version, new))
+    return _result(version, facts, report)
 
 
 def load_batches(staged: DataFrame, warehouse: Warehouse, clock: datetime | None = None) -> Load:
@@ -94,7 +92,6 @@ def load_batches(staged: DataFrame, warehouse: Warehouse, clock: datetime | None
     from_no_run = {name: F.lit(None).cast(TRACKED_FACT[name].dataType) for name in RECENCY}
     rows = mark_orphans(staged.fillna(FACT_DEFAULTS), warehouse.star())
     rows = rows.withColumns({"skipped": F.lit(False), **from_no_run})
-    table = warehouse.fact_table
     with warehouse.new_version() as version:
         report = version.write(LOAD_REPORT, judge_loads(rows, ["batch_id"], rules))
         judged = with_verdicts(rows, report, ["batch_id"])
@@ -102,9 +99,9 @@ def load_batches(staged: DataFrame, warehouse: Warehouse, clock: datetime | None
         refused = judged.where("NOT accepted").select(
             *staged.columns, broken_rules(rules).alias("broken_rules")
         )
-        run_together(
+        merged, _ = run_together(
             warehouse.spark,
-            lambda: table.upsert(version, fact_changes(table.read(), facts)),
+            lambda: warehouse.upsert_facts(version, facts),
             lambda: version.write(QUARANTINE, refused),
         )
-    return _result(version, report)
+    return _result(version, merged, report)

@@ -9,7 +9,7 @@ from pricelake.operators import dimensions
 from pricelake.operators.constraints import star_violations
 from pricelake.operators.dimensions import DIMENSIONS, dimension_tables, members
 from pricelake.schemas import LONG, struct
-from pricelake.sources.warehouse import FACT_TABLE, Warehouse
+from pricelake.sources.warehouse import CLUSTER_ORDER, FACT_TABLE, Warehouse
 
 VIOLATIONS = "violations"
 INSERT_REPORT = "insert_report"
@@ -17,8 +17,6 @@ DELETE_REPORT = "delete_report"
 REKEY_REPORT = "rekey_report"
 
 _CODE = ["dim_name", "code"]
-# The id comes last so that a crowded month and commodity can span several files.
-_CLUSTER_ORDER = ["price_month", "commodity_id", "region_id", "observation_id"]
 
 
 def bootstrap(warehouse: Warehouse) -> DataFrame:
@@ -86,7 +84,12 @@ def rekey_members(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     with warehouse.new_version() as version:
         report = version.write(REKEY_REPORT, judged)
         rekeyed = {name: dimensions.apply_rekeys(table, report) for name, table in tables.items()}
-        version.write_all(rekeyed)
+        facts = rekeyed.pop(FACT_TABLE)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_facts(version, facts),
+            lambda: version.write_all(rekeyed),
+        )
     return report
 
 
@@ -94,22 +97,27 @@ def tune_layout(warehouse: Warehouse) -> DataFrame:
     """Rewrite the facts in month and commodity order and refresh all three tables' statistics.
 
     Each file and row group then covers a narrow range of both, so a filtered read skips the rest
-    by Parquet's minimum and maximum values. Returns the named table.
+    by Parquet's minimum and maximum values. Later loads keep that order. Returns the named table.
     """
     if not warehouse.database:
         raise ValueError("Statistics are kept in the catalog, so the warehouse needs a database.")
-    facts = warehouse.fact_table.read()
-    clustered = facts.repartitionByRange(*_CLUSTER_ORDER).sortWithinPartitions(*_CLUSTER_ORDER)
+    unwritten = warehouse.unwritten_tables()
+    unwritten.pop(FACT_TABLE, None)
     with warehouse.new_version() as version:
-        version.write_all({**warehouse.unwritten_tables(), FACT_TABLE: clustered})
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_facts(version, warehouse.fact_table.read(), cluster=True),
+            lambda: version.write_all(unwritten),
+        )
+    names = warehouse.typed_tables()
 
     def analyze(table: str, *columns: str) -> None:
-        name, listed = warehouse.table_name(table), ", ".join(columns)
+        name, listed = names[table], ", ".join(columns)
         warehouse.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {listed}")
 
     run_together(
         warehouse.spark,
-        partial(analyze, FACT_TABLE, *_CLUSTER_ORDER, "price_value"),
+        partial(analyze, FACT_TABLE, *CLUSTER_ORDER, "price_value"),
         *(partial(analyze, dim.table, dim.id_column, dim.code_column) for dim in DIMENSIONS),
     )
     return warehouse.spark.table(warehouse.table_name(FACT_TABLE))

@@ -12,7 +12,7 @@ from pricelake.cluster import checkpoint, run_together
 from pricelake.functions.dates import job_clock, utc_iso_text
 from pricelake.operators.joins import join_lookup
 from pricelake.operators.ordering import latest_per_key
-from pricelake.operators.runs import DAY_PREFIX, RUN_PREFIX, newest_runs, with_run_key
+from pricelake.operators.runs import DAY_PREFIX, RUN_PREFIX, newest_runs, rows_of_runs, with_run_key
 from pricelake.schemas import (
     LONG,
     MANIFEST,
@@ -25,7 +25,6 @@ from pricelake.schemas import (
 from pricelake.sources.run_files import (
     format_folder,
     in_file_order,
-    on_days_of,
     read_run_files,
     write_run_files,
 )
@@ -91,7 +90,7 @@ class Layer:
             wanted = checkpoint(self._log().join(runs, self.run_key, "left_semi").select(*entry))
             needed = {row.version for row in wanted.select("version").distinct().collect()}
             files = self._files([v for v in versions if v.number in needed], file_format)
-            rows = join_lookup(on_days_of(files, wanted), wanted, entry, "left_semi")
+            rows = rows_of_runs(files, wanted)
         elif len(versions) > 1:
             replaced = self._whole_log().select(*entry).subtract(self._log().select(*entry))
             rows = join_lookup(self._files(versions, file_format), replaced, entry, "left_anti")

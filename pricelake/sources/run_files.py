@@ -30,7 +30,6 @@ FORMAT_OPTIONS = {
 
 # CSV with line breaks in its values cannot be split, so its files have to stay small.
 _ROWS_PER_FILE = 2_000_000
-_MOST_LISTED_DAYS = 10_000
 
 
 def format_folder(file_format: str) -> str:
@@ -71,11 +70,3 @@ def read_run_files(
     # An empty folder value reads back as null.
     restored = {"run_day": "nvl(ingested_at, '') AS run_day", "run_id": "nvl(run_id, '') AS run_id"}
     return rows.selectExpr(*(restored.get(name, name) for name in numbered.names))
-
-
-def on_days_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Skip the folders of days that ``runs`` lacks, unless its days are too many to list."""
-    days = runs.select("run_day").distinct().take(_MOST_LISTED_DAYS + 1)
-    if len(days) > _MOST_LISTED_DAYS:
-        return rows
-    return rows.where(F.col("run_day").isin([day.run_day for day in days]))

@@ -9,14 +9,15 @@ import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.cluster import run_together
+from pricelake.cluster import run_together, stored_bytes
+from pricelake.operators.joins import broadcast_if_files_small
 from pricelake.operators.ordering import latest_per_key
 from pricelake.sources.files import Location
 from pricelake.sources.tables import empty_table
@@ -24,6 +25,9 @@ from pricelake.sources.tables import empty_table
 # A table whose construction runs jobs is best given as a function, so that those overlap too.
 TableOrRecipe = DataFrame | Callable[[], DataFrame]
 
+# A table that is replaced by key is written whole at least once in this many upserts.
+REWRITE_EVERY = 20
+
 _STARTED, _COMPLETE = "_STARTED", "_COMPLETE"
 
 log = logging.getLogger(__name__)
@@ -43,6 +47,16 @@ class Version:
     def holds(self, name: str) -> bool:
         return Location(self.spark, self.path(name)).exists()
 
+    def note(self, name: str, value: int) -> None:
+        """Keep a number with this version, in the name of an empty file."""
+        Location(self.spark, self.path(f"_{name}={value}")).create_marker()
+
+    def noted(self, name: str) -> int | None:
+        """The number kept under a name, if there is one."""
+        children = Location(self.spark, self.path("")).child_names()
+        notes = (child.partition("=") for child in children)
+        return next((int(value) for key, _, value in notes if key == f"_{name}"), None)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         return self.spark.read.load(self.path(name), "parquet", schema)
 
@@ -67,15 +81,24 @@ class VersionedFolder:
 
     spark: SparkSession
     root: str
+    _known: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def _numbers(self) -> list[int]:
-        names = Location(self.spark, self.root).child_names()
-        matches = (re.fullmatch(r"version=(\d+)", name) for name in names)
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+        """The numbers in use, ascending. The folder is listed once; later ones follow in order."""
+        if not self._known:
+            names = Location(self.spark, self.root).child_names()
+            matches = (re.fullmatch(r"version=(\d+)", name) for name in names)
+            self._known[:] = sorted(int(match[1]) for match in matches if match)
+        while count := len(self._known):
+            following = self._known[count - 1] + 1
+            if not Version(self.spark, self.root, following).holds(_STARTED):
+                break
+            self._known[count : count + 1] = [following]
+        return self._known
 
     def versions(self, holding: str | None = None) -> Iterator[Version]:
         """The complete versions, newest first, optionally only those that hold a table."""
-        for number in self._numbers():
+        for number in reversed(self._numbers()):
             version = Version(self.spark, self.root, number)
             if version.holds(_COMPLETE) and (holding is None or version.holds(holding)):
                 yield version
@@ -83,7 +106,7 @@ class VersionedFolder:
     @contextmanager
     def new_version(self) -> Iterator[Version]:
         """A version to write to, which becomes visible if the block ends without an error."""
-        version = Version(self.spark, self.root, max(self._numbers(), default=0) + 1)
+        version = Version(self.spark, self.root, max(self._numbers()[-1:], default=0) + 1)
         Location(self.spark, version.path(_STARTED)).create_marker()
         yield version
         Location(self.spark, version.path(_COMPLETE)).create_marker()
@@ -116,6 +139,7 @@ class KeyedTable:
 
     Every upsert writes the changed rows, and some also write the whole table anew. Readers lay the
     changes since then over it. ``schema`` ends with ``changed_in``, the version that wrote a row.
+    A row that fails the SQL condition ``live`` stands for a deleted one.
     """
 
     folder: VersionedFolder
@@ -123,12 +147,18 @@ class KeyedTable:
     schema: StructType
     key: list[str]
     initial_path: str | None = None
+    live: str = "true"
 
     @property
     def _changes(self) -> str:
         return f"{self.name}_changes"
 
-    def _paths(self) -> tuple[str | None, list[str]]:
+    def last_change(self) -> Version | None:
+        """The newest version that wrote to this table."""
+        names = self.name, self._changes
+        return next((v for v in self.folder.versions() if any(map(v.holds, names))), None)
+
+    def paths(self) -> tuple[str | None, list[str]]:
         """Where the whole table was last written, and where the changes since then are."""
         pending = []
         for version in self.folder.versions():
@@ -138,19 +168,27 @@ class KeyedTable:
                 pending.append(version.path(self._changes))
         return self.initial_path, pending
 
-    def _merged(self, whole: str | None, pending: list[str]) -> DataFrame:
+    def _stored(self, *paths: str | None) -> DataFrame:
         spark = self.folder.spark
-        reader = spark.read.schema(self.schema)
-        rows = reader.parquet(whole) if whole else empty_table(spark, self.schema)
+        if not any(paths):
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def _bytes(self, *paths: str | None) -> int:
+        return stored_bytes(self._stored(*paths))
+
+    def _merged(self, whole: str | None, pending: list[str]) -> DataFrame:
+        rows = self._stored(whole)
         if not pending:
             return rows
-        changes = reader.parquet(*pending)
+        changes = self._stored(*pending)
         newest = latest_per_key(changes, self.key, ["changed_in"]) if len(pending) > 1 else changes
-        return rows.join(changes, self.key, "left_anti").select(*self.schema.names).union(newest)
+        unchanged = rows.join(broadcast_if_files_small(changes), self.key, "left_anti")
+        return unchanged.select(*self.schema.names).union(newest.where(self.live))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merged(*self._paths())
+        return self._merged(*self.paths())
 
     def conformed(self, version: Version, changes: DataFrame) -> DataFrame:
         """``changes`` with this table's columns, marked as changed in ``version``."""
@@ -158,16 +196,25 @@ class KeyedTable:
         return marked.select(*self.schema.names)
 
     def upsert(
-        self, version: Version, changes: DataFrame, rewrite_every: int = 1
-    ) -> tuple[DataFrame, DataFrame]:
-        """Add or replace rows, given once per key; return them and the table as it will be.
-
-        Frequent small upserts should raise ``rewrite_every``, so that only one in so many pays
-        for writing the whole table.
+        self,
+        version: Version,
+        changes: DataFrame,
+        rewrite_every: int | None = None,
+        rewrite_share: float | None = None,
+        layout: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Add or replace rows, given once per key, and return the table as it will be.
+
+        The whole table is written, through ``layout`` if there is one, once in ``rewrite_every``
+        upserts, or sooner if the changes reach ``rewrite_share`` of its size.
         """
-        whole, pending = self._paths()
-        changes = version.write(self._changes, self.conformed(version, changes))
-        merged = self._merged(whole, [*pending, version.path(self._changes)])
-        if len(pending) + 1 >= rewrite_every:
-            merged = version.write(self.name, merged)
-        return changes, merged
+        whole, pending = self.paths()
+        version.write(self._changes, self.conformed(version, changes))
+        pending.append(version.path(self._changes))
+        merged = self._merged(whole, pending)
+        has_outgrown = rewrite_share is not None and (
+            self._bytes(*pending) >= rewrite_share * self._bytes(whole)
+        )
+        if has_outgrown or len(pending) >= (rewrite_every or REWRITE_EVERY):
+            return version.write(self.name, layout(merged) if layout else merged)
+        return merged

@@ -11,7 +11,7 @@ from pricelake.operators.quotes import latest_quotes
 from pricelake.operators.sheets import unpivot_series
 from pricelake.schemas import DATE, INT, LONG, STRING, TIMESTAMP, struct
 from pricelake.sources.versions import KeyedTable
-from pricelake.streaming.job import REWRITE_EVERY, StreamJob
+from pricelake.streaming.job import StreamJob
 
 _SHEET_RECORD = struct(
     sheet_id=LONG,
@@ -91,7 +91,7 @@ class QuoteBoard(StreamJob):
 
     def _post(self, entries: DataFrame) -> None:
         with self.tables.new_version() as version:
-            self._table.upsert(version, entries, REWRITE_EVERY)
+            self._table.upsert(version, entries)
 
     def board(self) -> DataFrame:
         """The board so far."""

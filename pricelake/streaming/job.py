@@ -10,9 +10,6 @@ from pyspark.sql.types import StructType
 from pricelake.cluster import new_work_folder
 from pricelake.sources.versions import VersionedFolder
 
-# A table that is replaced by key is written whole once in this many micro-batches.
-REWRITE_EVERY = 20
-
 
 class StreamJob:
     """A streaming job that keeps its checkpoints and tables under ``root``, or in a new folder.

@@ -1,12 +1,22 @@
-"""Streams over raw records as they land in the lake."""
+"""Streams over raw records as they land in the lake.
+
+A record may be repeated at any time, so both jobs remember which ordinals of a run they have seen,
+as bits in words of 64. They keep these in a keyed table beside their output rather than in stream
+state. A micro-batch then reads only the days that it touches, from a bounded number of folders,
+however old the stream is.
+"""
 
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pricelake.cluster import checkpoint, run_together
 from pricelake.operators.cleaning import clean_prices
-from pricelake.operators.runs import ordinal_blocks, run_totals
+from pricelake.operators.joins import join_lookup
+from pricelake.operators.runs import on_days_of, rows_of_runs, with_run_key
 from pricelake.schemas import (
+    BOOLEAN,
     LONG,
     PROCESSED_PRICE,
     PROCESSED_RUN,
@@ -15,35 +25,48 @@ from pricelake.schemas import (
     extended,
     struct,
 )
-from pricelake.sources.run_files import in_file_order, on_days_of, read_run_files, write_run_files
+from pricelake.sources.run_files import in_file_order, read_run_files, write_run_files
 from pricelake.sources.versions import KeyedTable
-from pricelake.streaming.job import REWRITE_EVERY, StreamJob
+from pricelake.streaming.job import StreamJob
+
+_WORD, _BIT = "shiftright(ordinal, 6)", "shiftleft(1L, int(ordinal & 63))"
+# No ordinal falls into this word, so its row holds what is known of the run as a whole.
+_RUN_WORD = 2**62
 
+_WRITTEN = struct(**dict.fromkeys(PROCESSED_RUN, STRING), word=LONG, bits=LONG, changed_in=LONG)
 _READY_RUN = struct(**dict.fromkeys(RAW_RUN, STRING), manifest_rows=LONG)
-_ORDINAL_BLOCK = extended(
-    _READY_RUN, block=LONG, stored_rows=LONG, distinct_rows=LONG, changed_in=LONG
-)
+_PROGRESS = extended(_READY_RUN, word=LONG, bits=LONG, announced=BOOLEAN, changed_in=LONG)
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("run_day", "run_id", rows.columns[0], "word")
 
 
 class CleanPrices(StreamJob):
-    """Cleans raw records as they land, writing each once however often it is delivered.
+    """Cleans raw records as they land, writing each once however often it is delivered."""
 
-    A repeat may come at any time, so stream state would have to remember every record for ever.
-    Arrivals are checked against the written table instead, reading only the days that they touch.
-    """
+    @property
+    def _written(self) -> KeyedTable:
+        return KeyedTable(self.tables, "written", _WRITTEN, [*PROCESSED_RUN, "word"])
 
     def start(self, records: DataFrame) -> Self:
         """Follow a stream of ``raw_records`` rows."""
         return self._for_each_batch(clean_prices(records), self._append_new)
 
     def _append_new(self, arrived: DataFrame) -> None:
-        fresh = arrived.distinct()
-        if any(self.tables.versions()):
-            written = on_days_of(self.prices(), arrived)
-            fresh = fresh.join(written, [*PROCESSED_RUN, "ordinal"], "left_anti")
+        key = self._written.key
+        order = ["source_system", "commodity_code", "price_month", "ordinal"]
+        rows = checkpoint(arrived.distinct().withColumn("word", F.expr(_WORD)))
+        seen = join_lookup(rows, on_days_of(self._written.read(), rows), key, "left")
+        fresh = seen.where(f"nvl(bits, 0) & {_BIT} = 0")
+        words = fresh.groupBy(*key).agg(F.expr(f"bit_or(nvl(bits, 0) | {_BIT}) AS bits"))
+        prices = in_file_order(fresh.select(*PROCESSED_PRICE.names), order)
         with self.tables.new_version() as version:
-            order = ["source_system", "commodity_code", "price_month", "ordinal"]
-            write_run_files(version, "parquet", in_file_order(fresh, order), order)
+            run_together(
+                self.spark,
+                lambda: write_run_files(version, "parquet", prices, order),
+                lambda: self._written.upsert(version, words, layout=_by_day),
+            )
 
     def prices(self) -> DataFrame:
         """The processed prices so far."""
@@ -54,26 +77,46 @@ class CleanPrices(StreamJob):
 class RunCompletion(StreamJob):
     """Announces a run, once, when its manifest and as many distinct records as it claims are in.
 
-    The state is a bitmap of the ordinals seen, so a large run is shared among tasks.
+    Of an announced run, one row without any bits is remembered.
     """
 
     @property
-    def _progress(self) -> KeyedTable:
-        return KeyedTable(self.tables, "progress", _ORDINAL_BLOCK, [*RAW_RUN, "block"])
+    def progress(self) -> KeyedTable:
+        """The manifests and the ordinals that are remembered."""
+        live = "bits IS NOT NULL OR manifest_rows IS NOT NULL"
+        return KeyedTable(self.tables, "progress", _PROGRESS, [*RAW_RUN, "word"], live=live)
 
     def start(self, records: DataFrame, manifests: DataFrame) -> Self:
         """Follow streams of ``raw_records`` and ``run_manifests`` rows."""
-        return self._for_each_batch(ordinal_blocks(records, manifests), self._announce, "update")
-
-    def _announce(self, changed_blocks: DataFrame) -> None:
+        landed = records.selectExpr(*RAW_RUN, f"{_WORD} AS word", f"{_BIT} AS bits")
+        logged = with_run_key(manifests).selectExpr(
+            *RAW_RUN, f"{_RUN_WORD} AS word", "row_count AS manifest_rows", "false AS announced"
+        )
+        arrivals = landed.unionByName(logged, allowMissingColumns=True)
+        return self._for_each_batch(arrivals, self._announce)
+
+    def _announce(self, arrived: DataFrame) -> None:
+        of_run = [F.max(name).alias(name) for name in ("manifest_rows", "announced")]
+
+        def by_word(rows: DataFrame) -> DataFrame:
+            bits = F.bit_or("bits").alias("bits")
+            return checkpoint(rows.groupBy(*RAW_RUN, "word").agg(bits, *of_run))
+
+        news = by_word(arrived)
+        known = rows_of_runs(self.progress.read(), news.select(*RAW_RUN).distinct())
+        words = by_word(news.union(known.select(*news.columns)))
+        totals = words.groupBy(*RAW_RUN).agg(F.sum(F.bit_count("bits")).alias("rows"), *of_run)
+        complete = checkpoint(totals.where("announced OR manifest_rows BETWEEN 1 AND rows"))
+        done = complete.selectExpr(*RAW_RUN, "true AS announced")
+        marked = join_lookup(words.drop("announced"), done, RAW_RUN, "left")
+        changes = marked.withColumn("bits", F.expr("if(announced, NULL, bits)"))
+        ready = complete.where("announced IS NOT TRUE").select(*_READY_RUN.names)
         with self.tables.new_version() as version:
-            changed, blocks = self._progress.upsert(version, changed_blocks, REWRITE_EVERY)
-            ready = (
-                run_totals(blocks.join(changed, RAW_RUN, "left_semi"))
-                .where("manifest_rows > 0 AND distinct_rows >= manifest_rows")
-                .join(self.ready_runs(), RAW_RUN, "left_anti")
+            run_together(
+                self.spark,
+                lambda: version.write("ready_runs", ready),
+                lambda: self.progress.upsert(version, changes, layout=_by_day),
             )
-            version.write("ready_runs", ready.select(*_READY_RUN.names))
 
     def ready_runs(self) -> DataFrame:
         """The runs announced so far."""

@@ -9,7 +9,7 @@ from pricelake.cluster import run_together
 from pricelake.operators.constraints import FACT_RULES, Rule, breaks_any, broken_rules
 from pricelake.operators.dimensions import DIMENSIONS
 from pricelake.operators.joins import broadcast_if_small
-from pricelake.operators.loading import as_facts, fact_changes, with_keys
+from pricelake.operators.loading import as_facts, with_keys
 from pricelake.operators.outliers import anomalous_rows, stored_quartiles
 from pricelake.operators.star import with_commodity
 from pricelake.operators.trends import price_totals, trend_from_totals
@@ -27,7 +27,7 @@ from pricelake.schemas import (
     struct,
 )
 from pricelake.sources.warehouse import Warehouse
-from pricelake.streaming.job import REWRITE_EVERY, StreamJob
+from pricelake.streaming.job import StreamJob
 
 _TREND_ROW = struct(
     commodity_code=STRING,
@@ -59,14 +59,10 @@ class FactUpserts(StreamJob):
         rows, is_bad = with_keys(arrived, *warehouse.dimensions()), breaks_any(_ROW_RULES)
         bad = rows.where(is_bad).withColumn("broken_rules", broken_rules(_ROW_RULES))
         facts = as_facts(rows.where(~is_bad), RECENCY, clock=None)
-        table = warehouse.fact_table
-        changes = fact_changes(table.read(), facts, only_newer=True)
-        # The first arrival makes the warehouse's own copy of the facts that it started from.
-        rewrite_every = REWRITE_EVERY if any(warehouse.folder.versions(table.name)) else 1
         with warehouse.new_version() as version:
             run_together(
                 self.spark,
-                lambda: table.upsert(version, changes, rewrite_every),
+                lambda: warehouse.upsert_facts(version, facts, only_newer=True),
                 lambda: self.tables.publish(quarantine=bad.select(*_QUARANTINED.names)),
             )
 

@@ -1,12 +1,21 @@
 """Streams give the same result for any batching of arrivals, and across stops and restarts."""
 
+import os
+import re
+import shutil
+import time
 from collections import Counter
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
+from pricelake.cluster import run_together
 from pricelake.queries import streams
 from pricelake.schemas import DIM_COMMODITY, FACT
-from pricelake.sources.tables import stream_table
+from pricelake.sources import versions
+from pricelake.sources.files import Location
+from pricelake.sources.tables import STAR_TABLES, stream_table
 from pricelake.sources.warehouse import Warehouse
 from pricelake.streaming.collection import FetchHealth, QuoteBoard, SheetRecords
 from pricelake.streaming.lake import CleanPrices, RunCompletion
@@ -75,6 +84,36 @@ def test_quote_board_of_the_given_feed(spark, data_dir, duck):
     assert_rows(streams.stream_latest_quotes(spark, data_dir), board.values())
 
 
+@pytest.mark.parametrize(
+    ("query", "names"),
+    [
+        (streams.stream_sheet_records, ["price_sheets"]),
+        (streams.stream_fetch_health, ["landing_pages"]),
+        (streams.stream_latest_quotes, ["loose_quotes"]),
+        (streams.stream_clean_prices, ["raw_records"]),
+        (streams.stream_run_completion, ["raw_records", "run_manifests"]),
+        (streams.stream_upsert_facts, ["processed_prices"]),
+        (streams.stream_monthly_trend, ["fact_price_monthly"]),
+        (streams.stream_anomaly_alerts, ["staged_facts"]),
+    ],
+)
+def test_a_file_that_arrives_dated_a_year_back_is_read(spark, tmp_path, root, query, names):
+    given, inbox = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path)
+    for name in set(STAR_TABLES).difference(names):
+        shutil.copy(f"{given}/{name}.parquet", inbox)
+    for half, modified in enumerate([time.time(), time.time() - 365 * 86_400]):
+        for name in names:
+            whole, path = pq.read_table(f"{given}/{name}.parquet"), f"{inbox}/{name}.parquet/{half}"
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            pq.write_table(whole[half::2], path)
+            os.utime(path, (modified, modified))
+        if not half:
+            query(spark, inbox, root=root)
+    jobs = (partial(query, spark, inbox, root=folder) for folder in (root, None))
+    resumed, fresh = (rows(result.drop("observation_id")) for result in run_together(spark, *jobs))
+    assert resumed == fresh
+
+
 def test_sheets_are_parsed_once_and_bad_ones_set_aside(spark, arriving, root):
     body = f"{HEADER}\n2024-01"
     job = SheetRecords(spark, root)
@@ -136,6 +175,34 @@ def test_a_run_is_announced_once_when_manifest_and_records_are_in(spark, arrivin
     assert deliver(landed, {"whole": 1, "halved": 2, "short": 2, "empty": 0}) == ["whole"]
     landed = {"whole": [1, 2], "halved": [50_000], "short": [1]}
     assert deliver(landed, {"whole": 1, "unlogged": 1}) == ["halved", "unlogged", "whole"]
+    assert rows(job.progress.read().where("bits IS NOT NULL"), "source_name") == [("short",)]
+
+
+@pytest.mark.parametrize("kind", [CleanPrices, RunCompletion])
+def test_an_old_stream_touches_no_more_folders_and_still_knows_its_first_record(
+    spark, arriving, root, monkeypatch, kind
+):
+    monkeypatch.setattr(versions, "REWRITE_EVERY", 3)
+    job, touched, locate = kind(spark, root), set(), Location.__init__
+
+    def noting(location, session, path):
+        touched.update(re.findall(r"version=\d+", path))
+        locate(location, session, path)
+
+    def deliver(*sources):
+        touched.clear()
+        landed = arriving("raw_records", *([raw_record(1, source)] for source in sources))
+        logged = arriving("run_manifests", *([manifest(1, source)] for source in sources))
+        (job.start(landed) if kind is CleanPrices else job.start(landed, logged)).wait()
+        return len(touched)
+
+    monkeypatch.setattr(Location, "__init__", noting)
+    deliver(*"abc")
+    at_fourth_batch = deliver("d")
+    deliver(*"ef")
+    assert deliver("a") == at_fourth_batch
+    output = job.prices() if kind is CleanPrices else job.ready_runs()
+    assert [source for source, *_ in rows(output)] == list("abcdef")
 
 
 def test_late_and_replayed_rows_leave_newer_facts_and_their_ids(

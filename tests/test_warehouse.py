@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.functions.numbers import stored_price
-from pricelake.operators import constraints
+from pricelake.operators import constraints, loading
+from pricelake.operators.star import one_per_grain
 from pricelake.plans import load, maintain, reports
 from pricelake.plans.chain import refresh_from_pages
 from pricelake.queries.collection import pages_to_monthly_trend
+from pricelake.queries.dashboard import current_prices
 from pricelake.queries.trends_sql import MONTHLY_TREND_SQL
 from pricelake.queries.warehouse_sql import FACTS_AFTER_ETL_SQL
 from pricelake.schemas import (
@@ -24,12 +26,13 @@ from pricelake.schemas import (
     PROCESSED_PRICE,
     STAGED_FACT,
 )
+from pricelake.sources import catalog
 from pricelake.sources.lake import ProcessedLayer
 from pricelake.sources.tables import read_star
 from pricelake.sources.versions import VersionedFolder
-from pricelake.sources.warehouse import Warehouse
+from pricelake.sources.warehouse import FACT_TABLE, Warehouse
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, records, rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of, records, rows
 from tests.samples import (
     COMMODITIES,
     HEADER,
@@ -181,7 +184,7 @@ def test_bootstrap_from_nothing_gives_seeded_sql_tables_with_defaults(spark, tmp
     warehouse = Warehouse(spark, os.path.relpath(tmp_path), database="from_nothing")
     first = rows(maintain.bootstrap(warehouse), "dim_name", "dim_id", "code", "is_new")
     assert [dim_id for _, dim_id, *_ in first] == [1, 2, 3, 4, 5, 6, 1, 2, 3, 4]
-    spark.sql("INSERT INTO from_nothing.fact_price_monthly (observation_id) VALUES (1)")
+    spark.sql(f"INSERT INTO {warehouse.typed_tables()[FACT_TABLE]} (observation_id) VALUES (1)")
 
     second = rows(maintain.bootstrap(warehouse), "dim_name", "dim_id", "code", "is_new")
     assert second == [(*member, False) for *member, is_new in first if is_new]
@@ -229,17 +232,80 @@ def test_rekeying_is_all_or_nothing_and_never_reconsiders(table, warehouse, stop
     assert ids() == ([(2,), (7,)], {(7,)})
 
 
-def test_tuned_files_cover_separate_months_and_have_statistics(
-    spark, data_dir, tmp_path, as_if_large
-):
-    tuned = maintain.tune_layout(Warehouse(spark, str(tmp_path), data_dir, "tuned"))
-    files = [pq.ParquetFile(path.removeprefix("file://")) for path in sorted(tuned.inputFiles())]
+def test_sql_readers_see_all_old_ids_or_all_new_ones(spark, table, warehouse, monkeypatch):
+    warehouse.database = "rekeyed"
+    maintain.bootstrap(warehouse)
+    run_sql, seen = spark.sql, []
+    joined = "FROM rekeyed.fact_price_monthly JOIN rekeyed.dim_commodity USING (commodity_id)"
+
+    def looking_after_each_change(statement, *arguments, **named):
+        result = run_sql(statement, *arguments, **named)
+        if statement.startswith(("CREATE", "ALTER")):
+            seen.append(rows(run_sql(f"SELECT commodity_id {joined}")))
+        return result
+
+    monkeypatch.setattr(spark, "sql", looking_after_each_change)
+    request = (1, "commodity", "rekey", "MEAT", None, None, 70)
+    maintain.rekey_members(table(DIM_REQUEST, [request]), warehouse)
+    old, new = [(1,), (1,)], [(70,), (70,)]
+    assert old in seen and seen == [old] * seen.index(new) + [new] * seen.count(new)
+
+
+def test_a_stop_before_the_catalog_moves_is_made_up_for(spark, table, warehouse, monkeypatch):
+    warehouse.database = "behind"
+    maintain.bootstrap(warehouse)
+    requests = table(DIM_REQUEST, [(1, "commodity", "rekey", "MEAT", None, None, 70)])
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(catalog, "point_at")
+        maintain.rekey_members(requests, warehouse)
+    assert rows(spark.table("behind.fact_price_monthly"), "commodity_id") == [(1,), (1,)]
+    maintain.rekey_members(requests, warehouse)
+    assert rows(spark.table("behind.fact_price_monthly"), "commodity_id") == [(70,), (70,)]
+
+
+def assert_files_cover_separate_months(facts):
+    files = [pq.ParquetFile(path.removeprefix("file://")) for path in sorted(facts.inputFiles())]
     months = [start for file in files for start in file.read()["price_month"].to_pylist()]
     assert len(files) > 1 and months == sorted(months)
-    for name in ("fact_price_monthly", "dim_commodity", "dim_region"):
-        details = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED tuned.{name}").collect())
+
+
+def test_tuned_files_have_statistics_and_cover_separate_months_even_after_a_load(
+    spark, data_dir, tmp_path, as_if_large
+):
+    warehouse = Warehouse(spark, str(tmp_path), data_dir, "tuned")
+    tuned = maintain.tune_layout(warehouse)
+    assert_files_cover_separate_months(tuned)
+    assert "EqualTo(commodity_id,3)" in plan_of(tuned.where("commodity_id = 3"))
+    for name in warehouse.typed_tables().values():
+        details = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect())
         assert "rows" in details["Statistics"]
 
+    load.load_runs(current_prices(spark, data_dir), warehouse, region_code=None)
+    assert [version.number for version in warehouse.folder.versions(FACT_TABLE)] == [2, 1]
+    assert_files_cover_separate_months(spark.table("tuned.fact_price_monthly"))
+
+
+def test_a_small_load_shuffles_and_writes_only_what_it_touches(
+    spark, table, data_dir, tmp_path, monkeypatch
+):
+    warehouse, shuffled = Warehouse(spark, str(tmp_path), data_dir, "small_loads"), []
+    maintain.bootstrap(warehouse)
+    before = warehouse.facts().count()
+
+    def counting_rivals(stored):
+        shuffled.append(stored.count())
+        return one_per_grain(stored)
+
+    monkeypatch.setattr(loading, "one_per_grain", counting_rivals)
+    for row in [price(1, 1.0), price(1, 2.0), price(1, 3.0, price_month=month(2))]:
+        load.load_runs(table(PROCESSED_PRICE, [row]), warehouse)
+    assert shuffled == [0, 1, 0]
+    assert [version.number for version in warehouse.folder.versions(FACT_TABLE)] == [1]
+    facts = spark.table("small_loads.fact_price_monthly")
+    assert rows(facts.where("source_system = 'a'"), "price_value") == [(2,), (3,)]
+    assert rows(facts) == rows(warehouse.facts())
+    assert len(set(rows(facts, "observation_id"))) == facts.count() == before + 2
+
 
 def test_a_stopped_build_leaves_the_earlier_curated_layer(spark, warehouse, tmp_path, stopped):
     star, folder = warehouse.star(), VersionedFolder(spark, str(tmp_path / "curated"))
