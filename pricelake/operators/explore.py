@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.cluster import checkpoint
 from pricelake.functions.dates import month_label, ordinal_day
 from pricelake.functions.numbers import TOLERANCE, is_finite
 from pricelake.operators.outliers import above_fence, below_fence, is_outlier, with_group_quartiles
-from pricelake.operators.quantiles import exact_quantiles
+from pricelake.operators.quantiles import banded_values, quantiles_from_ranges, value_ranges
 
 HISTOGRAM_BINS = 40
 LISTED_OUTLIERS = 200
@@ -108,34 +109,44 @@ def rank_by_mean(prices: DataFrame) -> DataFrame:
         .groupBy("commodity_code")
         .agg(F.expr("count(*) AS row_count"), F.expr("avg(price_value) AS mean_price"))
     )
-    # The order of summing must not decide between equal means.
-    highest_first = Window.orderBy(F.round("mean_price", 9).desc(), "commodity_code")
+    # Means are compared to 13 significant digits, so that the order of summing decides no tie.
+    significant = F.format_string("%.12e", "mean_price").cast("double")
+    highest_first = Window.orderBy(significant.desc(), "commodity_code")
     rank = F.row_number().over(highest_first).alias("rank_no")
     return means.select("commodity_code", rank, "row_count", "mean_price").orderBy("rank_no")
 
 
-def _statistics() -> list[Column]:
-    return [
-        F.expr("count(*) AS price_count"),
-        F.expr("avg(price_value) AS mean_price"),
-        F.expr("max(median_price) AS median_price"),
-        F.expr("stddev_samp(price_value) AS std_price"),
-        F.expr("min(price_value) AS min_price"),
-        F.expr("max(price_value) AS max_price"),
-    ]
+def describe_column(table: DataFrame, column: str = "price_value") -> DataFrame:
+    """One row of statistics over the finite values of any numeric column.
 
-
-def describe_prices(prices: DataFrame) -> DataFrame:
-    """One row of statistics over all finite prices; a single price has a deviation of 0."""
-    median = exact_quantiles(prices, [], F.col("price_value"), {"median": 0.5}).select("median")
+    The median is exact, and a single value has a deviation of 0. Without values, the count is 0 and
+    the rest null. The scan that starts the search for the median gathers the other figures too.
+    """
+    values = banded_values(table, [], F.col(f"`{column}`"))
+    moments = F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
+    ranges = checkpoint(value_ranges(values, [], *moments))
+    median = quantiles_from_ranges(values, ranges, [], {"median": 0.5}).select("median")
+    squares = "sum(size * (variance + pow(mean - overall, 2)))"
     return (
-        finite_prices(prices)
-        .withColumn("median_price", median.scalar())
-        .agg(*_statistics())
-        .withColumn("std_price", F.expr("if(price_count = 1, 0, std_price)"))
+        ranges.withColumn("overall", F.expr("sum(size * mean) OVER () / sum(size) OVER ()"))
+        .withColumn("median", median.scalar())
+        .selectExpr(
+            "nvl(sum(size), 0) AS value_count",
+            "max(overall) AS mean_value",
+            "max(median) AS median_value",
+            f"sqrt({squares} / greatest(sum(size) - 1, 1)) AS std_value",
+            "min(low) AS min_value",
+            "max(high) AS max_value",
+        )
     )
 
 
+def describe_prices(prices: DataFrame) -> DataFrame:
+    """``describe_column`` for the prices, with columns named after them."""
+    described = describe_column(prices)
+    return described.toDF(*(name.replace("value", "price") for name in described.columns))
+
+
 class CommodityDistribution:
     """Views of each commodity's finite prices that share one computation of its quartiles."""
 
@@ -147,8 +158,15 @@ class CommodityDistribution:
 
     def statistics(self) -> DataFrame:
         """Descriptive statistics and the number of outliers; a single price has no deviation."""
-        outliers = F.count_if(is_outlier(self._price)).alias("outlier_count")
-        return self._rows.groupBy("commodity_code").agg(*_statistics(), outliers)
+        return self._rows.groupBy("commodity_code").agg(
+            F.expr("count(*) AS price_count"),
+            F.expr("avg(price_value) AS mean_price"),
+            F.expr("max(median_price) AS median_price"),
+            F.expr("stddev_samp(price_value) AS std_price"),
+            F.expr("min(price_value) AS min_price"),
+            F.expr("max(price_value) AS max_price"),
+            F.count_if(is_outlier(self._price)).alias("outlier_count"),
+        )
 
     def boxes(self) -> DataFrame:
         """Box plot figures. Whiskers end at the furthest prices within the fences."""
@@ -168,6 +186,12 @@ class CommodityDistribution:
             )
         )
 
+    def fliers(self) -> DataFrame:
+        """The box plot's points beyond the whiskers, each marked LOW or HIGH."""
+        side = F.when(below_fence(self._price), "LOW").when(above_fence(self._price), "HIGH")
+        point = ["commodity_code", "region_code", "source_system", "price_month", "price_value"]
+        return self._rows.select(*point, side.alias("flier_side")).where("flier_side IS NOT NULL")
+
     def outlier_total(self) -> DataFrame:
         """One row with the number of outliers of all commodities."""
         return self._rows.agg(F.count_if(is_outlier(self._price)).alias("total_outliers"))
@@ -203,11 +227,13 @@ def price_histogram(prices: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
 
+    # Edges are blends of the two ends and distances are halved, so that nothing overflows.
     def edge(bins_before: str) -> str:
-        inner = f"{low!r}D + {high - low!r}D * ({bins_before}) / {bins}"
-        return f"if({bins_before} = {bins}, {high!r}D, {inner})"
+        return f"{low!r}D * (1 - ({bins_before}) / {bins}) + {high!r}D * (({bins_before}) / {bins})"
 
-    bin_no = f"least(width_bucket(price_value + {TOLERANCE}, {low!r}D, {high!r}D, {bins}), {bins})"
+    distance = f"(price_value + {TOLERANCE}) / 2 - {low / 2!r}D"
+    share = f"nvl(try_divide({distance}, {high / 2 - low / 2!r}D), 0.5D)"
+    bin_no = f"least(floor(least({share}, 1) * {bins}) + 1, {bins})"
     empty_bins = prices.sparkSession.range(1, bin_count + 1, numPartitions=1).selectExpr("id", "0")
     return (
         values.selectExpr(f"{bin_no} AS bin_no", "1 AS hits")

@@ -87,11 +87,18 @@ def exact_quantiles(
     values. Groups with a null key or without finite values give no row.
     """
     values = banded_values(frame, keys, value)
+    return quantiles_from_ranges(values, value_ranges(values, keys), keys, fractions)
+
+
+def quantiles_from_ranges(
+    values: DataFrame, ranges: DataFrame, keys: list[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """``exact_quantiles`` for a caller that has the ``value_ranges`` of its values already."""
     whole_group = {
         "value_count": F.sum("size").over(Window.partitionBy(*keys)),
         "first_rank": F.lit(0).cast("long"),
     }
-    ranges = _wanted(value_ranges(values, keys).withColumns(whole_group), keys, fractions.values())
+    ranges = _wanted(ranges.withColumns(whole_group), keys, fractions.values())
 
     while True:
         seen = Observation()

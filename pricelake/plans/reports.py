@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from pricelake.cluster import checkpoint
 from pricelake.functions.loose_json import row_as_json
 from pricelake.operators import explore, trends
 from pricelake.operators.explore import CommodityDistribution, Selection
@@ -12,18 +13,23 @@ from pricelake.operators.outliers import anomaly_report
 from pricelake.operators.star import Star
 from pricelake.sources.versions import VersionedFolder
 
+_CHARTED = ["commodity_code", "region_code", "source_system", "price_month", "price_value"]
+
 
 def refresh_dashboard(
     prices: DataFrame, folder: VersionedFolder, selection: Selection = Selection()
 ) -> dict[str, DataFrame]:
     """Publish the data of every trend panel. Filter choices come from before the selection."""
+    prices = checkpoint(prices.select(*_CHARTED))
     selected = prices.where(selection.condition())
+    distribution = CommodityDistribution(selected)
     return folder.publish(
         filter_choices=lambda: explore.filter_domains(prices),
         headline=lambda: explore.summarize_selections(selected, {"selected": Selection()}),
         line_points=lambda: explore.series_points(selected),
         ranking=lambda: explore.rank_by_mean(selected),
-        boxes=lambda: CommodityDistribution(selected).boxes(),
+        boxes=distribution.boxes,
+        fliers=distribution.fliers,
     )
 
 
@@ -31,7 +37,8 @@ def refresh_exploration(
     prices: DataFrame, folder: VersionedFolder, selection: Selection = Selection()
 ) -> dict[str, DataFrame]:
     """Publish statistics, outliers and chart data of the selected prices."""
-    selected = prices.where(selection.condition())
+    needed = prices.select(*_CHARTED, "ordinal", "currency_code")
+    selected = checkpoint(needed.where(selection.condition()))
     distribution = CommodityDistribution(selected)
     return folder.publish(
         overall=lambda: explore.describe_prices(selected).select(row_as_json().alias("json")),
@@ -39,6 +46,7 @@ def refresh_exploration(
         outlier_total=distribution.outlier_total,
         first_outliers=distribution.first_outliers,
         boxes=distribution.boxes,
+        fliers=distribution.fliers,
         histogram=lambda: explore.price_histogram(selected),
         scatter_points=lambda: explore.series_points(selected),
     )

@@ -1,8 +1,12 @@
-"""Queries behind the dashboard. All read each source's newest processed run, not the warehouse."""
+"""Queries behind the dashboard. Its prices are each source's newest processed run."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricelake.cluster import new_work_folder
+from pricelake.cluster import new_work_folder, run_together
 from pricelake.operators import explore, runs, sketches
 from pricelake.operators.explore import CommodityDistribution, Selection
 from pricelake.plans import reports
@@ -13,6 +17,11 @@ STAPLES = ("CEREALS", "OILS", "SUGAR")
 EVERYTHING = Selection()
 RECENT_STAPLES = Selection(STAPLES, ("GLOBAL",), 2020, 2024)
 DEFAULT_SLICE = Selection((*STAPLES, "UNKNOWN"), ("GLOBAL", "XA_NORTH"), 2020, 2024)
+DESCRIBED_COLUMNS = (
+    ("staged_facts", "price_value"),
+    ("fact_price_monthly", "price_value"),
+    ("run_manifests", "row_count"),
+)
 
 
 def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +67,20 @@ def describe_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.describe_prices(current_prices(spark, data_dir))
 
 
+def describe_column(
+    spark: SparkSession, data_dir: str, choices: Sequence[tuple[str, str]] = DESCRIBED_COLUMNS
+) -> DataFrame:
+    """Count, mean, median, deviation, minimum and maximum for each chosen table and column."""
+
+    def describe(table: str, column: str) -> DataFrame:
+        names = F.lit(table).alias("table_name"), F.lit(column).alias("column_name")
+        figures = explore.describe_column(read_table(spark, data_dir, table), column)
+        return figures.select(*names, "*")
+
+    rows = run_together(spark, *(partial(describe, *choice) for choice in choices))
+    return reduce(DataFrame.union, rows)
+
+
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current prices counted in 40 bins of equal width."""
     return explore.price_histogram(current_prices(spark, data_dir))
@@ -68,6 +91,11 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return CommodityDistribution(current_prices(spark, data_dir)).boxes()
 
 
+def box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plot's flier points: every current price beyond its commodity's whiskers."""
+    return CommodityDistribution(current_prices(spark, data_dir)).fliers()
+
+
 def outlier_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier table: the first 200 flagged prices and the number flagged in all."""
     return CommodityDistribution(current_prices(spark, data_dir)).first_outliers()

@@ -100,3 +100,22 @@ SELECT row_number() OVER (ORDER BY commodity_code, price_month, source_system, o
        count(*) OVER () AS total_outliers
 FROM {_FENCED} WHERE q1 < q3 AND {OUTSIDE} QUALIFY list_no <= 200
 """
+
+BOX_FLIERS_SQL = f"""
+SELECT commodity_code, region_code, source_system, price_month, price_value,
+       if({BELOW}, 'LOW', 'HIGH') AS flier_side
+FROM {_FENCED} WHERE {OUTSIDE}
+"""
+
+_COLUMN_STATISTICS = """
+SELECT '{0}' AS table_name, '{1}' AS column_name, count(*) AS value_count, avg(x) AS mean_value,
+       median(x) AS median_value, if(count(*) = 1, 0, stddev_samp(x)) AS std_value,
+       min(x) AS min_value, max(x) AS max_value
+FROM (SELECT {1}::DOUBLE AS x FROM {0}) WHERE isfinite(x)
+"""
+
+COLUMN_STATISTICS_SQL = f"""
+{_COLUMN_STATISTICS.format("staged_facts", "price_value")}
+UNION ALL {_COLUMN_STATISTICS.format("fact_price_monthly", "price_value")}
+UNION ALL {_COLUMN_STATISTICS.format("run_manifests", "row_count")}
+"""

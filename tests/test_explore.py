@@ -9,9 +9,10 @@ from pricelake.operators.runs import current_prices
 from pricelake.plans import reports
 from pricelake.queries.dashboard import slice_prices
 from pricelake.schemas import PROCESSED_PRICE
+from pricelake.sources.tables import read_table
 from pricelake.sources.versions import VersionedFolder
 from tests.compare import assert_rows, plan_of, rows
-from tests.samples import INF, NAN, month, price
+from tests.samples import INF, NAN, month, price, write_table
 
 
 @pytest.fixture
@@ -49,6 +50,20 @@ def test_overall_statistics(prices_of, values, expected):
     assert_rows(explore.describe_prices(prices_of(values)), [expected])
 
 
+@pytest.mark.parametrize("kind", ["int", "decimal(14,4)", "float"])
+def test_any_numeric_column_can_be_described(spark, kind):
+    sizes = spark.range(5).selectExpr(f"CAST(nullif(id, 0) AS {kind}) AS `lot.size`", "9 AS value")
+    expected = (4, 2.5, 2.5, math.sqrt(5 / 3), 1.0, 4.0)
+    assert_rows(explore.describe_column(sizes, "lot.size"), [expected])
+
+
+def test_tiny_means_are_ranked_by_size_and_equal_ones_by_code(table):
+    groups = {"A": [1e-10], "B": [4e-10], "D": [0.1, 0.2, 0.3], "C": [0.3, 0.2, 0.1]}
+    prices = [price(1, v, commodity_code=code) for code, values in groups.items() for v in values]
+    ranking = explore.rank_by_mean(table(PROCESSED_PRICE, prices))
+    assert [row.commodity_code for row in ranking.collect()] == ["C", "D", "B", "A"]
+
+
 def test_boxes_and_statistics_of_tiny_and_flat_commodities(table):
     groups = {"single": [3], "flat": [5, 5, 5, 5, 100], "gap": [1, 100, 101, 102]}
     prices = [price(1, float(v), commodity_code=c) for c, values in groups.items() for v in values]
@@ -58,6 +73,8 @@ def test_boxes_and_statistics_of_tiny_and_flat_commodities(table):
         ("gap", 4, 75.25, 75.25, 100.5, 101.25, 102, 1, 0),
         ("single", 1, 3, 3, 3, 3, 3, 0, 0),
     ]
+    fliers = rows(distribution.fliers(), "commodity_code", "price_value", "flier_side")
+    assert fliers == [("flat", 100, "HIGH"), ("gap", 1, "LOW")]
     figures = rows(distribution.statistics(), "commodity_code", "outlier_count", "std_price")
     assert [row[1] for row in figures] == [0, 1, 0]
     assert figures[2][2] is None
@@ -68,11 +85,14 @@ def test_boxes_and_statistics_of_tiny_and_flat_commodities(table):
     [
         ([n / 10 for n in range(41)], (0, 4), [1] * 39 + [2]),
         ([7.0, 7.0], (6.5, 7.5), [0] * 20 + [2] + [0] * 19),
+        ([0.0, 0.51e308, 1e308], (0, 1e308), [1] + [0] * 19 + [1] + [0] * 18 + [1]),
+        ([-1.7e308, 1.7e308], (-1.7e308, 1.7e308), [1] + [0] * 38 + [1]),
     ],
 )
 def test_histogram_edges_and_counts(prices_of, values, extent, counts):
     bins = sorted(rows(explore.price_histogram(prices_of(values))))
     assert (bins[0][1], bins[-1][2]) == extent
+    assert all(extent[0] <= lower < upper <= extent[1] for _, lower, upper, _ in bins)
     assert [count for *_, count in bins] == counts
 
 
@@ -98,3 +118,12 @@ def test_all_panels_describe_the_selection_but_choices_do_not(spark, table, tmp_
     assert rows(folder.latest("first_outliers"), "price_value") == [(54.0,)]
     assert sum(count for *_, count in rows(folder.latest("histogram"))) == 5
     assert folder.latest("line_points").count() == folder.latest("scatter_points").count() == 5
+    assert rows(folder.latest("fliers"), "price_value", "flier_side") == [(54.0, "HIGH")]
+
+
+@pytest.mark.parametrize("job", [reports.refresh_dashboard, reports.refresh_exploration])
+def test_a_report_scans_twice_and_old_days_only_once(spark, tmp_path, counting, job):
+    write_table(tmp_path, "processed_prices", [price(n, 1.0, day=n % 4 + 1) for n in range(40)])
+    counted, rows_read = counting(read_table(spark, str(tmp_path), "processed_prices"))
+    job(current_prices(counted), VersionedFolder(spark, str(tmp_path / "report")))
+    assert rows_read.value == 40 + 10
