@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.numbers import TOLERANCE, is_finite
 from pricelake.operators.joins import skew_join
-from pricelake.schemas import RECENCY, SWEEP
+from pricelake.schemas import PROCESSED_RUN, RECENCY, SWEEP
 from pricelake.vocabulary import UNKNOWN
 
 _OBSERVATION = ["source_system", "commodity_code", "price_month"]
@@ -16,18 +17,19 @@ def _known_commodities(prices: DataFrame) -> DataFrame:
     return prices.where(f"commodity_code <> '{UNKNOWN}'")
 
 
+def _price_per_run(prices: DataFrame) -> DataFrame:
+    """Each run's last price for a known commodity and month, as ``new_price``."""
+    by_run = _known_commodities(prices).groupBy(*_OBSERVATION, *SWEEP)
+    return by_run.agg(F.expr("max_by(price_value, ordinal) AS new_price"))
+
+
 def price_revisions(prices: DataFrame) -> DataFrame:
     """Each run in which a source's price for a commodity and month differs from the run before.
 
     Rows are first reduced to one per run, so the window grows with the number of runs alone.
     """
-    per_run = (
-        _known_commodities(prices)
-        .groupBy(*_OBSERVATION, *SWEEP)
-        .agg(F.expr("max_by(price_value, ordinal) AS new_price"))
-    )
     by_run = Window.partitionBy(*_OBSERVATION).orderBy(*SWEEP)
-    return per_run.select(
+    return _price_per_run(prices).select(
         *_OBSERVATION,
         *SWEEP,
         F.lag("run_day").over(by_run).alias("previous_run_day"),
@@ -37,6 +39,43 @@ def price_revisions(prices: DataFrame) -> DataFrame:
     ).where("old_price <> new_price")
 
 
+def rebased_runs(prices: DataFrame, margin: float = 0.01, least_prices: int = 12) -> DataFrame:
+    """Each run against its source's run before, to find where the whole history was rescaled.
+
+    Only finite prices above 0 count, and only runs that have one. ``factor`` is the median ratio
+    of the prices that both runs have. A run ``is_rebased`` if there are enough of them, the factor
+    is further than ``margin`` from 1, and nine in ten ratios are within that share of it. A run has
+    one ratio per known commodity and month at most, however many rows it has.
+    """
+    usable = _price_per_run(prices).where(is_finite("new_price")).where("new_price > 0")
+    by_run = Window.partitionBy(*_OBSERVATION).orderBy(*SWEEP)
+    sweep = F.struct(*SWEEP)
+    ratio = (F.col("new_price") / F.lag("new_price").over(by_run)).alias("ratio")
+    steps = usable.withColumn("step", F.struct(F.lag(sweep).over(by_run).alias("since"), ratio))
+    runs = steps.groupBy(*PROCESSED_RUN).agg(F.collect_list("step").alias("steps"))
+    previous = F.lag(sweep).over(Window.partitionBy("source_system").orderBy(*SWEEP))
+    order = usable.select(*PROCESSED_RUN).distinct().withColumn("previous", previous)
+
+    limit = f"{margin + TOLERANCE!r}D"
+    low, high = "get(ratios, int((n - 1) / 2))", "get(ratios, int(n / 2))"
+    agreeing = f"size(filter(ratios, ratio -> abs(try_divide(ratio, factor) - 1) <= {limit}))"
+    return (
+        runs.join(order.where("previous IS NOT NULL"), PROCESSED_RUN)
+        .withColumn("ratios", F.expr("sort_array(filter(steps, s -> s.since = previous).ratio)"))
+        .withColumn("n", F.size("ratios").cast("long"))
+        .withColumn("factor", F.expr(f"{low} / 2 + {high} / 2"))
+        .selectExpr(
+            *PROCESSED_RUN,
+            "previous.run_day AS previous_run_day",
+            "previous.run_id AS previous_run_id",
+            "n AS compared_prices",
+            "factor",
+            f"""n >= {least_prices:d} AND abs(factor - 1) > {limit} AND 10 * {agreeing} >= 9 * n
+                AS is_rebased""",
+        )
+    )
+
+
 def prices_as_known_on(prices: DataFrame, day: date) -> DataFrame:
     """Each price as the runs filed up to ``day`` knew it, beside its value in the newest run."""
     dated_price = F.struct(*RECENCY, "price_value")

@@ -71,6 +71,11 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_revisions(clean_prices(spark, data_dir))
 
 
+def rebased_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run against the one before, to find where a source rescaled its whole history."""
+    return history.rebased_runs(clean_prices(spark, data_dir))
+
+
 def prices_as_known_on(
     spark: SparkSession, data_dir: str, day: date = date(2025, 7, 31)
 ) -> DataFrame:

@@ -147,3 +147,27 @@ FROM (SELECT source_name, count(DISTINCT (run_day, run_id)) AS run_count, count(
                                source_url, collected_at, record_id)))::BIGINT AS text_chars
       FROM raw_records GROUP BY 1)
 """
+
+REBASED_RUNS_SQL = f"""
+WITH usable AS (
+    SELECT {_OBSERVATION}, run_day, run_id, arg_max(price_value, ordinal) AS price
+    FROM {_KNOWN_PRICES} GROUP BY ALL HAVING isfinite(price) AND price > 0
+), numbered AS (
+    SELECT *, dense_rank() OVER (PARTITION BY source_system ORDER BY run_day, run_id) AS n
+    FROM usable
+), runs AS (
+    SELECT DISTINCT source_system, run_day, run_id, n FROM numbered
+), ratios AS (
+    SELECT source_system, a.n, a.price / b.price AS ratio,
+           median(ratio) OVER (PARTITION BY source_system, a.n) AS middle
+    FROM numbered a JOIN numbered b USING ({_OBSERVATION}) WHERE a.n = b.n + 1
+)
+SELECT a.source_system, a.run_day, a.run_id, b.run_day AS previous_run_day,
+       b.run_id AS previous_run_id, count(ratio) AS compared_prices, max(middle) AS factor,
+       count(ratio) >= 12 AND abs(max(middle) - 1) > 0.01 + 1e-9
+           AND 10 * count(*) FILTER (abs(ratio / middle - 1) <= 0.01 + 1e-9) >= 9 * count(ratio)
+           AS is_rebased
+FROM runs a LEFT JOIN ratios USING (source_system, n)
+JOIN runs b ON b.source_system = a.source_system AND a.n = b.n + 1
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -32,6 +32,7 @@ WHOLE_RESULTS = {
     lake.etl_latest_runs: lake_sql.LATEST_RUNS_CLEANED_SQL,
     lake.backfill_processed_runs: lake_sql.BACKFILL_SUMMARY_SQL,
     lake.price_revisions: lake_sql.PRICE_REVISIONS_SQL,
+    lake.rebased_runs: lake_sql.REBASED_RUNS_SQL,
     lake.prices_as_known_on: lake_sql.PRICES_AS_KNOWN_SQL,
     lake.trace_fact_lineage: lake_sql.FACT_LINEAGE_SQL,
     warehouse.check_fact_rows: warehouse_sql.FACT_ROW_VIOLATIONS_SQL,
@@ -51,6 +52,8 @@ WHOLE_RESULTS = {
     trends.series_monthly_change: trends_sql.SERIES_MONTHLY_CHANGE_SQL,
     trends.series_gaps: trends_sql.SERIES_GAPS_SQL,
     trends.zero_price_impact: trends_sql.ZERO_PRICE_IMPACT_SQL,
+    trends.seasonal_price_index: trends_sql.SEASONAL_INDEX_SQL,
+    trends.commodity_comovement: trends_sql.COMOVEMENT_SQL,
     trends.build_curated_layer: trends_sql.YEARLY_SUMMARY_SQL,
     trends.fit_series_trends: trends_sql.SERIES_TRENDS_SQL,
     outliers.anomaly_report: outliers_sql.ANOMALY_REPORT_SQL,
@@ -66,8 +69,10 @@ WHOLE_RESULTS = {
     dashboard.slice_summary: dashboard_sql.SLICE_SUMMARY_SQL,
     dashboard.series_points: dashboard_sql.SERIES_POINTS_SQL,
     dashboard.describe_prices: dashboard_sql.DESCRIBE_PRICES_SQL,
+    dashboard.describe_column: dashboard_sql.COLUMN_STATISTICS_SQL,
     dashboard.price_histogram: dashboard_sql.PRICE_HISTOGRAM_SQL,
     dashboard.box_summary: dashboard_sql.BOX_SUMMARY_SQL,
+    dashboard.box_fliers: dashboard_sql.BOX_FLIERS_SQL,
     dashboard.outlier_listing: dashboard_sql.OUTLIER_LISTING_SQL,
     dashboard.refresh_trend_dashboard: dashboard_sql.COMMODITY_RANKING_SQL,
     dashboard.refresh_exploration_report: dashboard_sql.COMMODITY_STATISTICS_SQL,
