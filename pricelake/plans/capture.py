@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.dates import job_clock
 from pricelake.operators.links import usable_links
 from pricelake.sources.versions import VersionedFolder
-from pricelake.sources.web import Transport, download, http_get
+from pricelake.sources.web import Transport, download, host_of, http_get
 
 
 class Capture(NamedTuple):
@@ -18,17 +18,23 @@ class Capture(NamedTuple):
     pages: DataFrame
     sheets: DataFrame
 
+    def responses(self) -> DataFrame:
+        """Both tables as one: ``url``, ``is_page``, ``http_status``, ``body`` and ``error``."""
+        sheets = self.sheets.selectExpr("url", "false AS is_page", "http_status", "body", "error")
+        return sheets.union(self.pages.selectExpr("url", "true", "http_status", "html", "error"))
+
 
 def capture_sources(
     sources: DataFrame,
     folder: VersionedFolder,
     transport: Transport = http_get,
     clock: datetime | None = None,
+    more_sheets: DataFrame | None = None,
 ) -> Capture:
     """Capture one sweep of ``sources``, a table of ``source_name`` and ``url``.
 
     Pages are saved before their links are followed, and a sheet that several pages link to is
-    downloaded once. Ids are unique within the capture.
+    downloaded once, as is each ``url`` of ``more_sheets``. Ids are unique within the capture.
     """
     next_id = F.monotonically_increasing_id()
     pages = download(sources, transport).select(
@@ -42,6 +48,19 @@ def capture_sources(
     )
     with folder.new_version() as version:
         pages = version.write("landing_pages", pages)
-        links = usable_links(pages).selectExpr("csv_url AS url").dropna().distinct()
-        sheets = download(links, transport).select(next_id.alias("sheet_id"), "*")
+        links = usable_links(pages).selectExpr("csv_url AS url").dropna()
+        if more_sheets is not None:
+            links = links.union(more_sheets.select("url"))
+        sheets = download(links.distinct(), transport).select(next_id.alias("sheet_id"), "*")
         return Capture(pages, version.write("price_sheets", sheets))
+
+
+def capture_requests(
+    requests: DataFrame,
+    folder: VersionedFolder,
+    transport: Transport = http_get,
+    clock: datetime | None = None,
+) -> Capture:
+    """Capture a table of ``url`` and ``is_page``, each address once. Hosts name the sources."""
+    pages = requests.where("is_page").select(host_of("url").alias("source_name"), "url").distinct()
+    return capture_sources(pages, folder, transport, clock, requests.where("NOT is_page"))

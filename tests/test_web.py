@@ -1,6 +1,7 @@
 """Downloads, with made-up responses in place of a network."""
 
 import io
+import time
 import urllib.request
 from email import message_from_string
 from urllib.error import HTTPError
@@ -8,7 +9,7 @@ from urllib.error import HTTPError
 import pytest
 
 from pricelake.operators.links import collection_outcomes
-from pricelake.plans.capture import capture_sources
+from pricelake.plans.capture import capture_requests, capture_sources
 from pricelake.sources import web
 from pricelake.sources.versions import VersionedFolder
 from tests.compare import rows
@@ -44,14 +45,48 @@ def test_a_capture_follows_links_and_feeds_the_collection(spark, table, tmp_path
     assert outcomes == [("a", "OK"), ("b", "OK"), ("c", "PAGE_ERROR"), ("d", "PAGE_ERROR")]
 
 
+def test_requested_pages_and_sheets_are_saved_once_each(spark, table, tmp_path):
+    site = {"page": (200, "<a href=linked.csv>"), "linked.csv": (200, HEADER), "gone": (404, "")}
+    asked = [("page", True), ("page", True), (None, True), ("linked.csv", False), ("gone", False)]
+    requests = table("url string, is_page boolean", asked)
+    folder = VersionedFolder(spark, str(tmp_path))
+    capture = capture_requests(requests, folder, lambda row, *_: site[row["url"]])
+    assert rows(capture.responses()) == [
+        (None, True, None, None, "KeyError: None"),
+        ("gone", False, 404, "", None),
+        ("linked.csv", False, 200, HEADER, None),
+        ("page", True, *site["page"], None),
+    ]
+
+
+def test_all_tasks_together_keep_to_the_limit_per_host(table):
+    def timed(_row, _headers, _timeout):
+        began = time.time_ns()
+        time.sleep(0.02)
+        return 200, f"{began} {time.time_ns()}"
+
+    hosts = ["https://busy.example", "http://user@BUSY.example:8080"]
+    urls = table("url string", [(f"{host}/{n}",) for host in hosts for n in range(40)])
+    bodies = rows(web.download(urls, timed, requests_per_task=8, requests_per_host=2), "body")
+    spans = [tuple(map(int, body.split())) for (body,) in bodies]
+    assert len(spans) == 80
+    assert max(sum(a <= began < b for a, b in spans) for began, _ in spans) <= 2
+
+
+def test_large_bodies_arrive_whole(table):
+    urls = table("url string", [(str(number),) for number in range(5)])
+    responses = web.download(urls, lambda *_: (200, "x" * 9_000_000), tasks=1)
+    assert rows(responses.selectExpr("length(body)")) == [(9_000_000,)] * 5
+
+
 def test_an_error_status_is_an_answer_in_its_declared_encoding(monkeypatch):
-    def not_found(request, timeout):
+    def not_found(_opener, request, timeout):
         assert request.full_url == "https://prices.example/pre%C3%A7o%20x?a=%20"
         assert (request.get_header("User-agent"), timeout) == ("Mozilla/5.0", 25)
         headers = message_from_string("Content-Type: text/html; charset=latin-1")
         raise HTTPError(request.full_url, 404, "", headers, io.BytesIO("não".encode("latin-1")))
 
-    monkeypatch.setattr(urllib.request, "urlopen", not_found)
+    monkeypatch.setattr(urllib.request.OpenerDirector, "open", not_found)
     row = {"url": "https://prices.example/preço x?a=%20"}
     assert web.http_get(row, web.REQUEST_HEADERS, web.TIMEOUT_SECONDS) == (404, "não")
 
