@@ -16,15 +16,18 @@ from pricelake.operators.joins import join_lookup, skew_join
 from pricelake.operators.links import collection_outcomes
 from pricelake.operators.ordering import latest_per_key
 from pricelake.operators.quotes import number_quotes, read_fields
-from pricelake.operators.runs import runs_of
+from pricelake.operators.runs import on_days_of, runs_of
 from pricelake.operators.sheets import STANDARD_LAYOUT, SheetLayout, unpivot_series
-from pricelake.schemas import LOOSE_QUOTE, RAW_RUN, SWEEP
+from pricelake.schemas import LONG, LOOSE_QUOTE, RAW_RUN, STRING, SWEEP, struct
 from pricelake.sources.lake import RawLayer, WrittenRuns
 from pricelake.sources.versions import Version
 from pricelake.vocabulary import DEFAULT_CURRENCY, DEFAULT_UNIT
 
 SET_ASIDE = "set_aside"
 
+_HANDLED_QUOTES = "handled_quotes"
+_HANDLED_QUOTE = struct(run_day=STRING, source_name=STRING, quote_id=LONG)
+
 
 class Collection(NamedTuple):
     """What a collection added to the raw layer and what it set aside, as read back."""
@@ -46,13 +49,13 @@ def _with_run(collected: DataFrame) -> DataFrame:
 
 
 def _publish(
-    raw: RawLayer, write_runs: Callable[[Version], WrittenRuns], set_aside: DataFrame
+    raw: RawLayer, write_runs: Callable[[Version], WrittenRuns], tables: dict[str, DataFrame]
 ) -> Collection:
     with raw.folder.new_version() as version:
-        written, set_aside = run_together(
-            version.spark, lambda: write_runs(version), lambda: version.write(SET_ASIDE, set_aside)
+        written, stored = run_together(
+            version.spark, lambda: write_runs(version), lambda: version.write_all(tables)
         )
-    return Collection(written.rows, written.manifests, set_aside)
+    return Collection(written.rows, written.manifests, stored[SET_ASIDE])
 
 
 def collect_sheets(
@@ -90,17 +93,33 @@ def collect_sheets(
         "source_url": F.col("source_landing_url"),
     }
     records = unpivot_series(bodies, layout).withColumns(provenance)
-    failures = outcomes.where("outcome <> 'OK'")
+    failures = {SET_ASIDE: outcomes.where("outcome <> 'OK'")}
     return _publish(raw, lambda to: raw.write(to, records, runs, clock, shuffle=False), failures)
 
 
 def collect_quotes(quotes: DataFrame, raw: RawLayer, clock: datetime | None = None) -> Collection:
-    """Store the items of each source and second as one run; set aside those that aren't objects."""
-    quotes = _with_run(quotes)
+    """Store the items of each source and second as one run, and set others aside with a ``reason``.
+
+    That is NOT_AN_OBJECT, or LATE for a new item of a run that is written already and so must not
+    change. An item that an earlier execution stored or set aside is ignored.
+    """
+    quotes, late = _with_run(quotes), None
     if not raw.is_empty():
-        quotes = join_lookup(quotes, raw.runs(), RAW_RUN, "left_anti")
+        written = raw.runs().withColumn("is_late", F.lit(True))
+        marked = join_lookup(quotes, written, RAW_RUN, "left")
+        quotes, late = marked.where("is_late IS NULL").drop("is_late"), marked.where("is_late")
+        handled = on_days_of(raw.folder.appended(_HANDLED_QUOTES, _HANDLED_QUOTE), late)
+        late = checkpoint(late.distinct().join(handled, _HANDLED_QUOTE.names, "left_anti"))
+
     unusable_payload = F.expr("if(is_object, NULL, payload)")
     fields = checkpoint(read_fields(quotes).withColumn("payload", unusable_payload))
     records = number_quotes(fields).withColumn("collected_at", utc_iso_text("collected_at"))
-    not_objects = fields.where("NOT is_object").select(*LOOSE_QUOTE.names).distinct()
-    return _publish(raw, lambda to: raw.write(to, records, runs_of(fields), clock), not_objects)
+    item = [*LOOSE_QUOTE.names, "run_day"]
+    outcomes = fields.selectExpr(*item, "if(is_object, NULL, 'NOT_AN_OBJECT') AS reason")
+    if late is not None:
+        outcomes = outcomes.union(late.selectExpr(*item, "'LATE'"))
+    tables = {
+        SET_ASIDE: outcomes.where("reason IS NOT NULL").drop("run_day").distinct(),
+        _HANDLED_QUOTES: outcomes.select(*_HANDLED_QUOTE.names).distinct(),
+    }
+    return _publish(raw, lambda to: raw.write(to, records, runs_of(fields), clock), tables)

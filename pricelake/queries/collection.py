@@ -43,12 +43,15 @@ def unparseable_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.unparseable(read_table(spark, data_dir, "price_sheets").drop("fetched_at"))
 
 
-def parse_wide_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_wide_sheets(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """The dated lines of all sound sheets, with a text column per known series.
 
-    The other sheets are published with the reason, in a report of their own.
+    The other sheets are published with the reason in ``report_dir``, or else in a new folder
+    whose path is logged.
     """
-    report = VersionedFolder(spark, new_work_folder(spark, "sheet-report"))
+    report = VersionedFolder(spark, report_dir or new_work_folder(spark, "sheet-report"))
     report.publish(unparseable_sheets=unparseable_sheets(spark, data_dir))
     return sheets.parse_wide(_sheet_bodies(spark, data_dir))
 

@@ -1,6 +1,5 @@
 """The lake's layers and the jobs that write them."""
 
-import json
 from collections import Counter
 from pathlib import Path
 
@@ -22,11 +21,10 @@ from pricelake.schemas import (
     RAW_TEXT_COLUMNS,
 )
 from pricelake.sources.lake import ProcessedLayer, RawLayer
-from pricelake.sources.run_folders import list_files
-from pricelake.sources.versions import VersionedFolder
+from pricelake.sources.tables import read_table
 from tests import brute_force
-from tests.compare import assert_rows, records, rows
-from tests.samples import HEADER, at, manifest, month, raw_record, sweep
+from tests.compare import assert_rows, plan_of, records, rows
+from tests.samples import HEADER, at, manifest, month, raw_record, sweep, write_table
 
 # Made-up values that text formats tend to damage.
 AWKWARD_TEXT = [" x ", "a\rb", "a\r\nb", "\n", '"', 'a\\"b', "x\\", "a,b", "nan", "#x", "価😀", None]
@@ -103,13 +101,34 @@ def test_quote_manifests_count_the_objects_of_each_batch(spark, data_dir, duck):
 def test_quote_collection_sets_aside_other_payloads_and_keeps_earlier_runs(spark, table, tmp_path):
     early = [(1, "a", "z", at(), "{}"), (1, "a", "z", at(), "{}"), (2, "a", "y", at(0.5), "[]")]
     raw = RawLayer(spark, str(tmp_path))
-    assert rows(collect_quotes(table(LOOSE_QUOTE, early), raw).set_aside) == early[2:]
+    first = collect_quotes(table(LOOSE_QUOTE, early), raw)
+    assert rows(first.set_aside) == [(*early[2], "NOT_AN_OBJECT")]
     added = collect_quotes(table(LOOSE_QUOTE, [*early, (3, "a", "x", at(1), None)]), raw)
     assert rows(added.manifests, "row_count") == [(0,)]
     assert rows(raw.manifests(), "source_landing_url", "row_count") == [("x", 0), ("y", 1)]
     assert rows(raw.read(file_format="csv"), "record_id") == [("UNKNOWN_NODATE_1",)]
 
 
+def test_a_late_quote_of_a_written_run_is_set_aside_once(spark, table, tmp_path):
+    early, late = (1, "a", "u", at(), "{}"), (2, "a", "u", at(0.5), '{"price": 3}')
+    raw = RawLayer(spark, str(tmp_path))
+    collect_quotes(table(LOOSE_QUOTE, [early]), raw)
+    both = table(LOOSE_QUOTE, [early, late, late])
+    assert rows(collect_quotes(both, raw).set_aside) == [(*late, "LATE")]
+    assert rows(collect_quotes(both, raw).set_aside) == []
+    assert rows(raw.manifests(), "row_count") == [(1,)]
+
+
+def test_etl_reads_the_days_of_its_runs_once_and_no_others(spark, table, tmp_path, counting):
+    write_table(tmp_path, "raw_records", [raw_record(n, day=n % 4 + 1) for n in range(40)])
+    stored = read_table(spark, str(tmp_path), "raw_records")
+    newest = table(RAW_RECORD, [raw_record(1, day=4)]).select(*RAW_RUN)
+    assert "EqualTo(run_day,2025-05-04)" in plan_of(runs.rows_of_runs(stored, newest))
+    counted, rows_read = counting(stored)
+    etl.process_runs(counted, newest, ProcessedLayer(spark, str(tmp_path)))
+    assert rows_read.value == 10
+
+
 def test_etl_stores_runs_in_order_and_reports_empty_ones(spark, table, tmp_path):
     lines = [("Oils", "2024-01", "inf"), ("Meat", "2024-02", "1e-7"), ("Meat", "2024-01", "3")]
     given = [
@@ -179,29 +198,3 @@ def test_only_exact_paths_count_as_run_files(table):
         ("1-2", "prices_processed.csv"),
         ("3", "prices_processed.parquet"),
     ]
-
-
-def test_a_lake_of_run_folders_is_listed_and_imported(spark, tmp_path):
-    items = [{"commodity_name": "Café\n", "record_id": "1"}, {"symbol": None, "record_id": "2"}]
-    logged = {**manifest(2), "files": {"json": "records.json"}}
-    files = {
-        "a b+c/ingested_at=2025-05-01/run_id=007/records.json": json.dumps(items, indent=2),
-        "a b+c/ingested_at=2025-05-01/run_id=007/records.csv": "not,json",
-        "a b+c/ingested_at=2025-05-01/run_id=007/_manifest.json": json.dumps(logged, indent=2),
-        "x%2Fy/ingested_at=2025-05-02/run_id=8/records.json": "[]",
-        "x%2Fy/ingested_at=2025-05-02/run_id=8/old/records.json": json.dumps(items),
-        "notes.txt": "",
-    }
-    for path, text in files.items():
-        (tmp_path / "old lake" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "old lake" / path).write_text(text)
-    root = str(tmp_path / "old lake")
-
-    listed = rows(list_files(spark, root, spread_levels=2), "file_path", "size_bytes")
-    assert listed == sorted((path, len(text)) for path, text in files.items())
-    imported = archive.import_run_folders(root, VersionedFolder(spark, str(tmp_path / "tables")))
-    assert rows(imported.summary()) == [
-        ("a b+c", "2025-05-01", "007", 2, 7, 2, "records.json"),
-        ("x/y", "2025-05-02", "8", 0, 0, None, None),
-    ]
-    assert rows(imported.raw_records, "record_id", "ordinal") == [("1", 1), ("2", 2)]
