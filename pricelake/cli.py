@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.cluster import checkpoint
 from pricelake.operators.cleaning import clean_prices
 from pricelake.operators.explore import Selection
-from pricelake.plans import maintain, reports
+from pricelake.plans import in_place, maintain, reports
 from pricelake.plans.archive import archive_records, import_run_folders
-from pricelake.plans.capture import capture_sources
+from pricelake.plans.capture import capture_requests, capture_sources
 from pricelake.plans.chain import etl_and_load, refresh_from_pages
 from pricelake.plans.collect import Collection, collect_quotes, collect_sheets
-from pricelake.plans.etl import backfill
+from pricelake.plans.etl import ROWS_PER_BACKFILL_STEP, backfill
 from pricelake.plans.export import send_runs
 from pricelake.plans.load import load_batches, load_runs, rebuild
 from pricelake.queries import collection, dashboard, lake, outliers, streams, trends, warehouse
@@ -53,6 +53,8 @@ _OPTIONS = {
     "clock": {"type": datetime.fromisoformat, "help": "the job's time; UTC unless it has a zone"},
     "as_of": {"type": date.fromisoformat, "help": "last day of the trailing year; default today"},
     "reprocess": {"action": "store_true", "help": "also redo the runs that are finished"},
+    "rows_per_step": {"type": int, "help": "raw rows that a backfill publishes at a time"},
+    "run_folders": {"action": "store_true", "help": "the lake has one folder per run"},
     "own_regions": {"action": "store_true", "help": f"use each row's region, not {GLOBAL_REGION}"},
     "jdbc_url": {"help": "JDBC address of the database"},
     "jdbc_properties": {"type": Path, "help": "JSON file of properties such as user and password"},
@@ -80,7 +82,9 @@ def _captured(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data, "landing_pages"), read_table(spark, data, "price_sheets")
 
 
-def _current_prices(spark: SparkSession, lake: str) -> DataFrame:
+def _current_prices(spark: SparkSession, lake: str, run_folders: bool = False) -> DataFrame:
+    if run_folders:
+        return in_place.latest_processed(spark, lake)
     processed = ProcessedLayer(spark, lake)
     if processed.is_empty():
         raise FileNotFoundError(f"There is no processed run in {lake}; run the ETL job first.")
@@ -102,6 +106,13 @@ def run_scrape(spark, sources, lake, clock=None):
     _show_collection(collect_sheets(*capture, RawLayer(spark, lake), clock))
 
 
+def run_fetch(spark, data, out, clock=None):
+    """Download the requested pages and sheets, and the sheets that those pages link to."""
+    requests = read_table(spark, data, "fetch_requests")
+    responses = capture_requests(requests, VersionedFolder(spark, out), clock=clock).responses()
+    _show("Responses:", responses.groupBy("is_page", "http_status").count())
+
+
 def run_collect(spark, data, lake, clock=None):
     """Store pages and sheets that were captured earlier as raw runs."""
     _show_collection(collect_sheets(*_captured(spark, data), RawLayer(spark, lake), clock))
@@ -121,7 +132,16 @@ def run_archive(spark, data, lake):
 
 def run_import_folders(spark, folders, out):
     """Import a lake that has one folder per run into a records table and a run log."""
-    _show("Imported:", import_run_folders(folders, VersionedFolder(spark, out)).summary())
+    imported = import_run_folders(folders, VersionedFolder(spark, out))
+    _show("Imported:", imported.summary())
+    _show("Damaged:", imported.run_log.where("is_damaged").select("folder", "record_count"))
+
+
+def run_etl_in_place(spark, folders):
+    """Clean each dataset's newest raw run inside a lake that has one folder per run."""
+    report = in_place.process_in_place(spark, folders)
+    _show("Processed:", report.where("NOT is_empty").drop("is_empty"))
+    _show("The newest run is empty:", report.where("is_empty").drop("is_empty"))
 
 
 def run_etl(spark, lake, warehouse=None, clock=None):
@@ -135,9 +155,10 @@ def run_etl(spark, lake, warehouse=None, clock=None):
         _show("Loads:", load.report.orderBy("accepted"))
 
 
-def run_backfill(spark, lake, reprocess=False):
+def run_backfill(spark, lake, reprocess=False, rows_per_step=ROWS_PER_BACKFILL_STEP):
     """Process the whole raw history, resuming where an earlier backfill stopped."""
-    _show("Runs:", backfill(RawLayer(spark, lake).read(), ProcessedLayer(spark, lake), reprocess))
+    records, processed = RawLayer(spark, lake).read(), ProcessedLayer(spark, lake)
+    _show("Runs:", backfill(records, processed, reprocess, rows_per_step))
 
 
 def run_refresh(spark, data, lake, warehouse, clock=None):
@@ -210,18 +231,18 @@ def run_curate(spark, warehouse, out, as_of=None):
     _show("Most observed:", tables["most_observed"])
 
 
-def run_dashboard(spark, lake, out, commodities=None, regions=None, years=()):
+def run_dashboard(spark, lake, out, commodities=None, regions=None, years=(), run_folders=False):
     """Publish the data of every trend panel."""
     selection, folder = Selection(commodities, regions, *years), VersionedFolder(spark, out)
-    panels = reports.refresh_dashboard(_current_prices(spark, lake), folder, selection)
+    panels = reports.refresh_dashboard(_current_prices(spark, lake, run_folders), folder, selection)
     _show("Commodities by mean price:", panels["ranking"].orderBy("rank_no"))
 
 
-def run_explore(spark, lake, out, commodities=None, regions=None, years=()):
+def run_explore(spark, lake, out, commodities=None, regions=None, years=(), run_folders=False):
     """Publish statistics, outliers and chart data."""
     selection, folder = Selection(commodities, regions, *years), VersionedFolder(spark, out)
-    report = reports.refresh_exploration(_current_prices(spark, lake), folder, selection)
-    _show("Statistics:", report["statistics"])
+    prices = _current_prices(spark, lake, run_folders)
+    _show("Statistics:", reports.refresh_exploration(prices, folder, selection)["statistics"])
 
 
 def run_query(spark, name, data, out=None):
@@ -247,10 +268,12 @@ def run_sql(spark, warehouse, statement):
 
 _JOBS: list[Callable[..., None]] = [
     run_scrape,
+    run_fetch,
     run_collect,
     run_collect_quotes,
     run_archive,
     run_import_folders,
+    run_etl_in_place,
     run_etl,
     run_backfill,
     run_refresh,

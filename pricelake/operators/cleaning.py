@@ -1,6 +1,6 @@
 """From raw text records to typed monthly prices, and reports on what that step hides."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,21 @@ def _commodity_code(codes: Mapping[str, str]) -> Column:
 
 
 def clean_prices(
-    raw: DataFrame, codes: Mapping[str, str] = COMMODITY_CODES, region_code: str = GLOBAL_REGION
+    raw: DataFrame,
+    codes: Mapping[str, str] = COMMODITY_CODES,
+    region_code: str = GLOBAL_REGION,
+    carried: Sequence[str] = tuple(RECENCY),
 ) -> DataFrame:
     """Raw records as processed prices, in one step without a shuffle; works on a stream too.
 
     Only rows without a valid period are dropped. Names that ``codes`` lacks become ``UNKNOWN``,
-    missing, malformed and negative prices become 0, and repeated rows stay.
+    missing, malformed and negative prices become 0, and repeated rows stay. The ``carried`` columns
+    are passed on where the records have them.
     """
     period = F.col("ref_period")
     return raw.where(is_period(period)).select(
         F.expr("source_name AS source_system"),
-        *RECENCY,
+        *(name for name in carried if name in raw.columns),
         _commodity_code(codes).alias("commodity_code"),
         F.lit(region_code).alias("region_code"),
         period.try_cast("date").alias("price_month"),

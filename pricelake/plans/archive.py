@@ -5,16 +5,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pricelake.cluster import run_together
+from pricelake.cluster import checkpoint
 from pricelake.functions.text import total_length
-from pricelake.operators.runs import runs_of
-from pricelake.schemas import RAW_RUN, RAW_TEXT_COLUMNS, SWEEP
+from pricelake.operators.runs import RUN_FILES, runs_of
+from pricelake.schemas import RAW_RECORD, RAW_RUN, RAW_TEXT_COLUMNS, SWEEP
+from pricelake.sources import run_folders
 from pricelake.sources.lake import RawLayer, WrittenRuns
 from pricelake.sources.run_files import FORMAT_OPTIONS
-from pricelake.sources.run_folders import read_folder_log, read_folder_records
 from pricelake.sources.versions import VersionedFolder
 
+_RECORD_IN_FILE = StructType([field for field in RAW_RECORD if field.name not in SWEEP])
+
 
 def archive_records(records: DataFrame, raw: RawLayer) -> WrittenRuns:
     """Write every run among ``records`` to the raw layer, replacing runs of the same name."""
@@ -40,32 +43,56 @@ def format_figures(raw: RawLayer) -> DataFrame:
 
 
 class ImportedLake(NamedTuple):
-    """The tables that an import wrote: raw records, and each run folder's manifest or null."""
+    """The tables that an import wrote. Both name each run's ``folder`` by its whole relative path.
+
+    ``run_log`` has the folder's ``manifest`` or null, and says if its JSON array ``is_damaged``.
+    """
 
     raw_records: DataFrame
     run_log: DataFrame
 
     def summary(self) -> DataFrame:
         """Per run folder, what was imported beside what its manifest says."""
-        sizes = self.raw_records.groupBy(*RAW_RUN).agg(
-            F.expr("count(*) AS record_count"),
-            F.sum(total_length(RAW_TEXT_COLUMNS)).alias("text_chars"),
-        )
-        return self.run_log.join(sizes, RAW_RUN, "left").selectExpr(
+        return self.run_log.selectExpr(
             *RAW_RUN,
-            "coalesce(record_count, 0) AS record_count",
-            "coalesce(text_chars, 0) AS text_chars",
+            "record_count",
+            "text_chars",
             "manifest.row_count AS manifest_rows",
             "manifest.files.json AS manifest_json_file",
         )
 
 
 def import_run_folders(root: str, target: VersionedFolder) -> ImportedLake:
-    """Turn a lake with one folder per run, under ``root``, into a records table and a run log."""
+    """Turn a lake with one folder per run, under ``root``, into a records table and a run log.
+
+    Day and run id come from the folder. A record keeps its own ``source_name`` and ``ordinal``;
+    without them it gets the dataset's path and the number at the end of its record id. A damaged
+    array is logged and the import goes on.
+    """
+    files = checkpoint(run_folders.run_files(run_folders.list_files(target.spark, root)))
+    arrays, logged = (
+        files.where(F.col("file_name") == RUN_FILES["raw"][kind]) for kind in ("json", "manifest")
+    )
+    pieces = checkpoint(run_folders.read_json_arrays(arrays, root, _RECORD_IN_FILE))
+    source = F.coalesce("source_name", run_folders.percent_decoded(F.col("dataset")))
+    ordinal = F.coalesce("ordinal", F.substring_index("record_id", "_", -1).try_cast("long"))
+    folders = ["folder", "dataset", *SWEEP]
+    unpacked = pieces.select(*folders, F.inline("records"))
+    completed = unpacked.withColumns({"source_name": source, "ordinal": ordinal})
+
     with target.new_version() as version:
-        tables = run_together(
-            target.spark,
-            lambda: version.write("raw_records", read_folder_records(target.spark, root)),
-            lambda: version.write("run_log", read_folder_log(target.spark, root)),
+        records = version.write("raw_records", completed.select(*RAW_RECORD.names, "folder"))
+        sizes = records.groupBy("folder").agg(
+            F.min("source_name").alias("source_name"),
+            F.count("*").alias("record_count"),
+            F.sum(total_length(RAW_TEXT_COLUMNS)).alias("text_chars"),
         )
-    return ImportedLake(*tables)
+        damaged = pieces.where("records IS NULL").selectExpr("folder", "true AS is_damaged")
+        manifests = run_folders.read_manifests(logged.select("file_path", "folder"), root)
+        log = files.select(*folders).distinct()
+        for details in (sizes, damaged.distinct(), manifests):
+            log = log.join(details, "folder", "left")
+        figures = {"record_count": 0, "text_chars": 0, "is_damaged": False}
+        log = log.withColumn("source_name", source).fillna(figures)
+        run_log = version.write("run_log", log.select("folder", *RAW_RUN, *figures, "manifest"))
+    return ImportedLake(records, run_log)

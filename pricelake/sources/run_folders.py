@@ -1,28 +1,38 @@
-"""Reading a lake that keeps one folder per run, ``SOURCE/ingested_at=DAY/run_id=RUN``.
+"""Lakes that keep one folder per run, ``DATASET/ingested_at=DAY/run_id=RUN``.
 
-Such a folder mixes CSV, an indented JSON array and ``_manifest.json``. Spark's readers silently
-skip names that start with an underscore, so tasks list the lake and open the manifests themselves.
-Folder names may be percent-encoded.
+The dataset may have any number of levels, and folder names may be percent-encoded. Spark's readers
+list files on one machine and silently skip names that start with an underscore or a dot, so here
+tasks list the lake and open its files themselves, a piece at a time.
 """
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
+from itertools import groupby, pairwise
 
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.compute as pc
+from pyarrow import csv, fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricelake.cluster import session_setting
+from pricelake.cluster import shuffle_width
 from pricelake.functions.evaluation import computed_once
-from pricelake.operators.runs import DAY_PREFIX, RUN_FILES, RUN_PREFIX
-from pricelake.schemas import LAKE_FILE, MANIFEST, RAW_RECORD, RAW_RUN
+from pricelake.operators.runs import DAY_PREFIX, RUN_PREFIX
+from pricelake.schemas import INT, LAKE_FILE, MANIFEST, STRING, struct
 from pricelake.sources.files import Location
+from pricelake.sources.json_arrays import PIECE_BYTES, array_pieces
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_RECORD_IN_FILE = StructType([field for field in RAW_RECORD if field.name not in RAW_RUN])
+# Opens a file of a run's folder by its name, for writing.
+CreateFile = Callable[[str], AbstractContextManager[pa.NativeFile]]
+# Writes the files of one folder from the batches of its rows.
+FolderWriter = Callable[[CreateFile, Iterable[pa.RecordBatch]], None]
+
+_RUN_FILE = rf"(?s)^((?:(.*)/)?{DAY_PREFIX}([^/]*)/{RUN_PREFIX}([^/]*))/([^/]+)\z"
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -60,64 +70,149 @@ def list_files(spark: SparkSession, root: str, spread_levels: int = 1) -> DataFr
     return expand(entries, True).where("size_bytes IS NOT NULL")
 
 
-def _percent_decoded(text: Column) -> Column:
+def percent_decoded(text: Column) -> Column:
+    """A folder name as it was meant; one that is not validly encoded stays as it is."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
-def _in_run_folders(files: DataFrame, path: Column) -> DataFrame:
-    """The rows whose file lies directly in a run's folder, with that run and the ``file_name``."""
-    names = {
-        "source_name": "get(parts, 0)",
-        "run_day": f"substr(get(parts, 1), {len(DAY_PREFIX) + 1})",
-        "run_id": f"substr(get(parts, 2), {len(RUN_PREFIX) + 1})",
-        "file_name": "get(parts, 3)",
-    }
-    return (
-        files.withColumn("parts", computed_once(F.split(F.substring_index(path, "/", -4), "/")))
-        .where(F.get("parts", 1).startswith(DAY_PREFIX) & F.get("parts", 2).startswith(RUN_PREFIX))
-        .withColumns({name: _percent_decoded(F.expr(part)) for name, part in names.items()})
-        .where("file_name IS NOT NULL")
+def run_files(listing: DataFrame) -> DataFrame:
+    """The listed files that lie directly in a run's ``folder``, with the parts of their path."""
+    folder, dataset, day, run, name = (
+        F.regexp_extract("file_path", _RUN_FILE, group) for group in range(1, 6)
+    )
+    return listing.where(F.col("file_path").rlike(_RUN_FILE)).select(
+        "file_path",
+        folder.alias("folder"),
+        dataset.alias("dataset"),
+        percent_decoded(day).alias("run_day"),
+        percent_decoded(run).alias("run_id"),
+        name.alias("file_name"),
     )
 
 
-def read_folder_records(spark: SparkSession, root: str) -> DataFrame:
-    """The raw records in each folder's JSON array, with the run taken from the folder's names.
+def _from_each_file(
+    files: DataFrame,
+    root: str,
+    schema: StructType,
+    read: Callable[[pa.NativeFile, dict], Iterable[pa.RecordBatch]],
+) -> DataFrame:
+    """What ``read`` gets from each ``file_path``, as ``schema``, beside that row's own columns."""
+    uri, own = Location(files.sparkSession, root).uri(), to_arrow_schema(files.schema)
+    result = StructType([*files.schema.toNullable(), *schema])
+    wanted, arrow_result = to_arrow_schema(schema), to_arrow_schema(result)
+
+    def conformed(row: dict, batch: pa.RecordBatch) -> pa.RecordBatch:
+        beside = [pa.repeat(pa.scalar(row[field.name], field.type), len(batch)) for field in own]
+        found = dict(zip(batch.schema.names, batch.columns))
+        values = [found.get(f.name, pa.nulls(len(batch))).cast(f.type) for f in wanted]
+        return pa.record_batch([*beside, *values], schema=arrow_result)
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_file_system(uri)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(f"{base}/{row['file_path']}") as stream:
+                yield from (conformed(row, batch) for batch in read(stream, row))
+
+    spread = files.repartition(shuffle_width(files.sparkSession), *files.columns)
+    return spread.mapInArrow(read_all, result)
+
 
-    A record without an ``ordinal`` gets the one at the end of its record id.
+def read_json_arrays(
+    files: DataFrame, root: str, schema: StructType, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The objects in each file's JSON array, as arrays of ``records`` from a few megabytes each.
+
+    Where a file is cut short or is no such array, one more row has null ``records``. All whole
+    objects before a cut are kept.
     """
-    # Spark would otherwise start a task for every source, just to list its few folders.
-    with session_setting(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism):
-        files = spark.read.schema(_RECORD_IN_FILE).json(
-            root,
-            multiLine=True,
-            mode="FAILFAST",
-            recursiveFileLookup=True,
-            pathGlobFilter=RUN_FILES["raw"]["json"],
-        )
-    ordinal_in_id = F.substring_index("record_id", "_", -1).try_cast("long")
-    return (
-        _in_run_folders(files, _percent_decoded(F.col("_metadata.file_path")))
-        .withColumn("ordinal", F.coalesce("ordinal", ordinal_in_id))
-        .select(*RAW_RECORD.names)
-    )
 
+    def pieces(stream: pa.NativeFile, _row: dict) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"json": [text]}) for text in array_pieces(stream, piece_bytes))
 
-def read_folder_log(spark: SparkSession, root: str) -> DataFrame:
-    """One row per run folder: its run, and its ``manifest`` or null."""
-    uri = Location(spark, root).uri()
+    objects = F.from_json("json", f"array<{schema.simpleString()}>")
+    texts = _from_each_file(files, root, struct(json=STRING), pieces)
+    return texts.withColumn("records", computed_once(objects)).drop("json")
+
+
+def read_manifests(files: DataFrame, root: str) -> DataFrame:
+    """Each file's ``manifest``. What cannot be parsed is null."""
+
+    def whole_text(stream: pa.NativeFile, _row: dict) -> list[pa.RecordBatch]:
+        return [pa.record_batch({"json": [stream.read().decode("utf-8-sig", "replace")]})]
+
+    texts = _from_each_file(files, root, struct(json=STRING), whole_text)
+    return texts.withColumn("manifest", F.from_json("json", MANIFEST)).drop("json")
+
+
+def read_parquet_files(files: DataFrame, root: str, schema: StructType) -> DataFrame:
+    """The rows of each file, cast to ``schema``; columns that a file lacks are null.
+
+    Row groups are dealt out one by one, so a large file is read by many tasks.
+    """
+
+    def row_groups(stream: pa.NativeFile, _row: dict) -> list[pa.RecordBatch]:
+        return [pa.record_batch({"group": range(parquet.ParquetFile(stream).num_row_groups)})]
 
-    @F.udf(useArrow=True)
-    def text_of(path: str | None) -> str | None:
-        if path is None:
-            return None
+    def rows(stream: pa.NativeFile, row: dict) -> Iterator[pa.RecordBatch]:
+        file = parquet.ParquetFile(stream)
+        return file.iter_batches(row_groups=[row["group"]], columns=schema.names, use_threads=False)
+
+    groups = _from_each_file(files, root, struct(group=INT), row_groups)
+    return _from_each_file(groups, root, schema, rows).drop("group")
+
+
+@contextmanager
+def _created(system: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A file that gets its name only once it is whole, so a lost task leaves no cut file."""
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    system.move(unfinished, f"{folder}/{name}")
+
+
+def write_folders(rows: DataFrame, root: str, order: list[str], write: FolderWriter) -> None:
+    """Call ``write`` for each ``folder`` among the rows, with those rows sorted by ``order``.
+
+    The layout has one file per run and format, so a run passes through one task, a batch at a time.
+    """
+    uri = Location(rows.sparkSession, root).uri()
+
+    def by_folder(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = pc.run_end_encode(batch["folder"]).run_ends.to_pylist()
+        return (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_file_system(uri)
-        with system.open_input_stream(f"{base}/{path}") as stream:
-            return stream.read().decode("utf-8")
-
-    manifest_path = F.expr(f"if(file_name = '{RUN_FILES['raw']['manifest']}', file_path, NULL)")
-    return (
-        _in_run_folders(list_files(spark, root), F.col("file_path"))
-        .groupBy(*RAW_RUN)
-        .agg(F.from_json(F.max(text_of(manifest_path)), MANIFEST).alias("manifest"))
-    )
+        parts = (part for batch in batches for part in by_folder(batch))
+        for folder, own in groupby(parts, lambda part: part["folder"][0].as_py()):
+            write(partial(_created, system, f"{base}/{folder}"), own)
+        yield from ()
+
+    spread = rows.repartition(shuffle_width(rows.sparkSession), "folder")
+    written = spread.sortWithinPartitions("folder", *order).mapInArrow(write_all, "folder string")
+    written.write.save(format="noop", mode="append")
+
+
+def csv_and_parquet(names: dict[str, str], schema: StructType) -> FolderWriter:
+    """Writes the columns of ``schema`` in both formats, for the rows marked ``is_row``.
+
+    A row without that mark only stands for its folder, which so gets files even without data.
+    """
+    columns = to_arrow_schema(schema.toNullable())
+
+    def write(create: CreateFile, batches: Iterable[pa.RecordBatch]) -> None:
+        # Files are finished from the innermost outward, and readers go by the Parquet file.
+        with (
+            create(names["parquet"]) as parquet_file,
+            create(names["csv"]) as csv_file,
+            parquet.ParquetWriter(parquet_file, columns) as as_parquet,
+            csv.CSVWriter(csv_file, columns) as as_csv,
+        ):
+            for batch in batches:
+                data = batch.filter(batch["is_row"]).select(columns.names).cast(columns)
+                as_parquet.write(data)
+                as_csv.write(data)
+
+    return write
