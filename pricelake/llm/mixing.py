@@ -22,6 +22,7 @@ SourceWeight = Callable[[Column, Column], Column]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _MOST_NEWTON_STEPS = 100
+_CORRECTIONS = 2
 
 
 def repeating_weights(weights: Sequence[float]) -> SourceWeight:
@@ -32,8 +33,9 @@ def repeating_weights(weights: Sequence[float]) -> SourceWeight:
 
 def named_weights(weights: dict[str, float], default: float = 0.0) -> SourceWeight:
     """Weights by source name; other sources and the null source get ``default``."""
-    pairs = [value for name, weight in weights.items() for value in (name, float(weight))]
-    return lambda source, place: F.nvl(F.create_map(*map(F.lit, pairs))[source], F.lit(default))
+    pairs = [F.lit(value) for name, weight in weights.items() for value in (name, float(weight))]
+    by_name = F.create_map(*pairs).cast("map<string, double>")
+    return lambda source, place: F.nvl(by_name[source], F.lit(default))
 
 
 def _with_targets(sources: DataFrame, total_share: float, cap: int) -> DataFrame:
@@ -95,12 +97,33 @@ def _with_tilts(sizes: DataFrame, sources: DataFrame, cap: int, tolerance: float
     raise ArithmeticError("The sampling rates did not converge.")
 
 
+def _corrected(rounded: DataFrame) -> DataFrame:
+    """Make the one change in each source that best fills its ``room``, if any helps.
+
+    A change rounds one document the other way, alone or while rounding up the next in the queue.
+    """
+    undecided = rounded.where("turn IS NOT NULL")
+    gaps = undecided.groupBy("key").agg(
+        F.expr("max(room) - sum(if(is_up, size, 0)) AS gap"),
+        F.expr("min_by(doc_id, so_far) FILTER (WHERE NOT is_up) AS next_id"),
+        F.expr("min_by(size, so_far) FILTER (WHERE NOT is_up) AS next_size"),
+    )
+    change = "struct(abs(if(is_up, -size, size) + {} - gap) AS miss, doc_id AS one, {} AS other)"
+    alone, paired = change.format(0, "doc_id"), change.format("next_size", "next_id")
+    best = F.expr(f"min(least({alone}, if(next_id != doc_id, {paired}, NULL))) AS best")
+    options = join_lookup(undecided, gaps, ["key"]).groupBy("key", "gap").agg(best)
+    changes = options.where("best.miss < abs(gap)").select("key", "best.*")
+    is_up = F.expr("is_up != (doc_id <=> one OR doc_id <=> other)")
+    changed = join_lookup(rounded, changes, ["key"], "left").withColumn("is_up", is_up)
+    return changed.select(*rounded.columns)
+
+
 def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Round each rate down or up so that every source's words come close to its target.
 
     Documents queue for rounding up in a random order that favours large fractions (Pareto
-    sampling), and are taken while they fit. Of the others, the one that best fills the remaining
-    gap is taken too. A source so misses its target by half a document at most.
+    sampling), and are taken while they fit. After the corrections a source misses its target by
+    half a document at most, and usually by a few words.
     """
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**40)) + 0.5) / 2**40
     fraction = F.col("rate") - F.floor("rate")
@@ -109,15 +132,11 @@ def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     waiting = F.col("turn").isNotNull()
     queued = with_running_sum(queue, ["key"], "so_far", F.when(waiting, F.col("size")).otherwise(0))
     rooms = queue.groupBy("key").agg(F.expr("max(target) - sum(floor(rate) * size) AS room"))
-    fits = (waiting & (F.col("so_far") <= F.col("room"))).alias("fits")
-    served = checkpoint(join_lookup(queued, rooms, ["key"]).select("*", fits))
-
-    gaps = served.groupBy("key").agg(F.expr("max(room) - sum(if(fits, size, 0)) AS gap"))
-    others = join_lookup(served.where(waiting & ~F.col("fits")), gaps, ["key"])
-    best = F.expr("min_by(doc_id, struct(abs(size - gap), turn, doc_id)) AS filler")
-    fillers = others.where("size < 2 * gap").groupBy("key").agg(best)
-    copies = "floor(rate) + if(fits OR doc_id <=> filler, 1, 0) AS copies"
-    return join_lookup(served, fillers, ["key"], "left").selectExpr(*rated.columns, copies)
+    fits = waiting & (F.col("so_far") <= F.col("room"))
+    rounded = join_lookup(queued, rooms, ["key"]).withColumn("is_up", fits)
+    for _ in range(_CORRECTIONS):
+        rounded = _corrected(checkpoint(rounded))
+    return rounded.selectExpr(*rated.columns, "floor(rate) + int(is_up) AS copies")
 
 
 def plan_mix(
