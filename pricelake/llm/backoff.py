@@ -34,7 +34,7 @@ _SCORES = "doc_id long, n_words long, log10_score double, perplexity double, mat
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A count table with one row for each ``order`` and ``shard``, which may be written and read."""
+    """A count table with one row for each ``order`` and ``shard``; it can be stored."""
 
     table: DataFrame
     order: int
@@ -52,8 +52,8 @@ def _pack(values: np.ndarray) -> bytes:
 
 def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
     decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(data), np.uint8).reshape(8, -1) for data in each_bytes(column))
-    return [plane.T.copy().view("<u8").ravel() for plane in planes]
+    rows = (np.frombuffer(decompress(data), np.uint8) for data in each_bytes(column))
+    return [planes.reshape(8, -1).T.copy().view("<u8").ravel() for planes in rows]
 
 
 def _is_new(ordered: np.ndarray) -> np.ndarray:
@@ -133,8 +133,8 @@ def _table(schema: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
 
 
-def _summed(shard: pa.Table, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A shard's distinct n-grams, their totals over the ``counted`` rows, and each row's n-grams."""
+def _summed(shard: pa.Table, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    """A shard's n-grams, their totals over the ``counted`` rows, and which of them each row has."""
     keys = [np.cumsum(steps) for steps in _unpack(shard["keys"])]
     distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
     sizes = [len(part) for part in keys]
@@ -163,7 +163,8 @@ def _joined(ngrams: DataFrame, table: DataFrame | None) -> DataFrame:
         is_block = shard["block"].is_valid().to_numpy()
         _, totals, numbers = _summed(shard, is_block == counts_blocks)
         counts = pa.array([_pack(totals[row]) for row in numbers], pa.binary())
-        return shard.drop_columns(["keys", "counts"]).append_column("counts", counts).filter(is_block)
+        joined = shard.drop_columns(["keys", "counts"]).append_column("counts", counts)
+        return joined.filter(is_block)
 
     both = ngrams if counts_blocks else ngrams.union(table)
     return both.groupBy("order", "shard").applyInArrow(join, _JOINED)
@@ -211,7 +212,7 @@ def backoff_scores(
         scores = np.bincount(block.owners, by_word, len(own)).astype(float)
         perplexity = pa.array(10 ** (-scores / np.maximum(block.sizes, 1)), mask=block.sizes == 0)
         matches = np.bincount(block.owners * (order + 1) + matched, None, len(own) * (order + 1))
-        columns = [own["doc_id"], block.sizes, scores, perplexity, list(matches.reshape(len(own), -1))]
+        columns = [own["doc_id"], block.sizes, scores, perplexity, np.split(matches, len(own))]
         return pa.table(columns, ["doc_id", "n_words", "log10_score", "perplexity", "matches"])
 
     joined = _joined(_exploded(blocks, order, shards), table)

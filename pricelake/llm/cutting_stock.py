@@ -101,7 +101,7 @@ class _Basis:
 def relaxed_plan(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of patterns, and fractional uses with a slot for every item in about the fewest sequences.
+    """Rows of patterns, and fractional uses that seat all items in about the fewest sequences.
 
     An item may take the slot of a longer one, which keeps the prices in order and the search short.
     Each pricing offers a pattern for every size, until the plan is provably near the optimum.
@@ -137,8 +137,8 @@ def whole_plan(
 ) -> list[tuple[np.ndarray, int]]:
     """Patterns with whole numbers of uses that never exceed ``demand``, and may leave some of it.
 
-    The relaxed uses are rounded down, and what that leaves is packed longest first. A pattern is not
-    used if the mean true ``lengths`` of its classes fill less than ``least_fill`` of the capacity.
+    The relaxed uses are rounded down, and what that leaves is packed longest first. A pattern is
+    used only if the mean true ``lengths`` of its classes fill ``least_fill`` of the capacity.
     """
     rounded = [
         (np.repeat(sizes, pattern)[::-1], int(uses + _LEAST_GAIN))

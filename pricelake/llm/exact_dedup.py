@@ -105,8 +105,8 @@ def _differences(chunks: DataFrame) -> DataFrame | None:
     if not places:
         return None
     rivals = checkpoint(versions.join(disputed, place))
-    chosen = skew_join(chunks, rivals, [*place, "chunk"]).groupBy("doc_id")
-    return chosen.agg(F.expr("sort_array(collect_list(struct(start, version))).version AS versions"))
+    in_order = F.expr("sort_array(collect_list(struct(start, version))).version AS versions")
+    return skew_join(chunks, rivals, [*place, "chunk"]).groupBy("doc_id").agg(in_order)
 
 
 def exact_duplicates(

@@ -17,7 +17,7 @@ _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 @dataclass(frozen=True)
 class Forest:
-    """Each tree as SQL text over the feature columns, giving 0 or 1, so a model is easy to store."""
+    """Each tree as SQL text over the feature columns that gives 0 or 1; easy to store."""
 
     trees: list[str]
 

@@ -66,7 +66,10 @@ def place_pieces(
     linear program. With ``least_fill`` at 0, only the tails that rounding leaves over are ever cut.
     """
     sized = lengths.selectExpr(
-        "row_id", "doc_id", f"doc_tokens DIV {capacity} AS whole", f"doc_tokens % {capacity} AS tail"
+        "row_id",
+        "doc_id",
+        f"doc_tokens DIV {capacity} AS whole",
+        f"doc_tokens % {capacity} AS tail",
     )
     in_order = sorted_blocks(checkpoint(sized), [], ["tail", "doc_id", "whole", "row_id"])
     histogram, whole_sequences = np.zeros(capacity, np.int64), 0

@@ -181,5 +181,5 @@ def fit_quality_model(
 
 
 def good_documents(docs: DataFrame, model: QualityModel, least_score: float) -> DataFrame:
-    """The rows, with all their columns, that score at least ``least_score``. Nothing is shuffled."""
+    """The rows, with all their columns, that score at least ``least_score``, without a shuffle."""
     return docs.where(model.score(text_statistics(F.col("text"))) >= least_score)

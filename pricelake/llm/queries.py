@@ -56,14 +56,18 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backoff_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How surprising each document is to a trigram model of all the other documents."""
-    return backoff_scores(read_corpus_table(spark, data_dir, "documents"))
+    return backoff_scores(read_corpus_table(spark, data_dir, "documents")).drop("matches")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every document's tokens lie in the training sequences, with a CRC-32 of each piece."""
     pieces = recipe.pack(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

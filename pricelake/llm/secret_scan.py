@@ -114,7 +114,7 @@ def with_features(findings: DataFrame) -> DataFrame:
         return F.regexp_count(text, F.lit(f"(?<![a-z])(?:{_any_of(words)})s?(?![a-z])"))
 
     features = [
-        F.length(value),
+        F.length(value).cast("long"),
         (F.regexp_count(value, F.lit(_CHARACTER_RUN)) - 1) / length,
         share_of(value, "[0-9]"),
         F.size(F.array_distinct(F.split(value, ""))) / length,
@@ -150,7 +150,7 @@ def scan_secrets(
     """
     scored = with_features(find_candidates(docs, path)).withColumn("score", forest.vote_share())
     is_secret = (F.col("score") >= least_score).alias("is_secret")
-    return scored.select("doc_id", "start", F.col("length").cast("long"), "kind", "score", is_secret)
+    return scored.select("doc_id", "start", "length", "kind", "score", is_secret)
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>") -> DataFrame:
@@ -161,7 +161,7 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>")
     secrets = broadcast_if_small(findings.where("is_secret").select("doc_id", "start", "length"))
     spans = F.sort_array(F.collect_list(F.struct("start", "length")), asc=False).alias("spans")
     docs = one_row_per_id(docs)
-    affected = docs.join(secrets, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
+    affected = docs.join(secrets, "doc_id", "left_semi").selectExpr("doc_id", "struct(*) AS row")
     masked = F.aggregate(
         "spans",
         F.col("row.text"),
