@@ -64,7 +64,10 @@ def bucket_tiles(members: DataFrame) -> DataFrame:
         "greatest(block, other) AS high",
         "stack(2, block, ids, other, other_ids) AS (side, side_ids)",
     )
-    return sides.selectExpr("explode(side_ids) AS id", "side AS block", "low", "high").distinct()
+    # Items share many buckets, so each side's lists are merged before they become rows.
+    merged = F.array_distinct(F.flatten(F.collect_list("side_ids"))).alias("ids")
+    by_side = sides.groupBy("low", "high", "side").agg(merged)
+    return by_side.selectExpr("explode(ids) AS id", "side AS block", "low", "high")
 
 
 def compare_in_tiles(placed: DataFrame, compare: TileComparison, schema: str) -> DataFrame:
