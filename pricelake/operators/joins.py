@@ -75,10 +75,11 @@ def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
     applies to any table with the same key columns.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_SHARE, seed=0).groupBy("key").count()
-    task_share = counts.agg(F.sum("count") / shuffle_width(rows.sparkSession)).scalar()
-    least = F.greatest(task_share, F.lit(HOT_KEY_ROWS * _SAMPLE_SHARE))
-    hashes = [row.key for row in counts.where(F.col("count") >= least).collect()]
+    width = shuffle_width(rows.sparkSession)
+    counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_SHARE, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(width + 1))
+    least = max(largest.pop(None, 0) / width, HOT_KEY_ROWS * _SAMPLE_SHARE)
+    hashes = [key for key, count in largest.items() if count >= least]
     return key_hash.isin(hashes) if hashes else None
 
 

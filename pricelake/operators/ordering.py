@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricelake.cluster import checkpoint
+from pricelake.operators.joins import join_lookup
 
 BLOCK_COLUMNS = _BLOCK, _POSITION = "_block", "_position"
 _CARRIED = "_carried"
@@ -76,6 +77,15 @@ def with_previous(blocks: DataFrame, keys: list[str], name: str, value: Column)
 
 
 def number_rows(frame: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
-    """Add ``row_number`` within ``keys`` as a long, without gathering a group in one task."""
+    """Add ``row_number`` within ``keys`` as a long, without gathering a group in one task.
+
+    Positions in a block are consecutive, so one offset per group and block numbers all its rows.
+    """
     blocks = sorted_blocks(frame, keys, order)
-    return with_running_count(blocks, keys, name, F.lit(True)).drop(*BLOCK_COLUMNS)
+    parts = blocks.groupBy(*keys, _BLOCK).agg(
+        F.count("*").alias("_rows"), F.min(_POSITION).alias("_first")
+    )
+    offset = F.zeroifnull(F.sum("_rows").over(_earlier_rows(keys, _BLOCK))) - F.col("_first") + 1
+    offsets = parts.select(*keys, _BLOCK, offset.alias(_CARRIED))
+    placed = join_lookup(blocks, offsets, [*keys, _BLOCK])
+    return placed.select(*frame.columns, (F.col(_POSITION) + F.col(_CARRIED)).alias(name))
