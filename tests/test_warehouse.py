@@ -263,26 +263,27 @@ def test_a_stop_before_the_catalog_moves_is_made_up_for(spark, table, warehouse,
     assert rows(spark.table("behind.fact_price_monthly"), "commodity_id") == [(70,), (70,)]
 
 
-def assert_files_cover_separate_months(facts):
+def assert_tuned(spark, warehouse):
+    facts = spark.table(warehouse.table_name(FACT_TABLE))
     files = [pq.ParquetFile(path.removeprefix("file://")) for path in sorted(facts.inputFiles())]
     months = [start for file in files for start in file.read()["price_month"].to_pylist()]
     assert len(files) > 1 and months == sorted(months)
+    assert "EqualTo(commodity_id,3)" in plan_of(facts.where("commodity_id = 3"))
+    assert len(warehouse.typed_tables()) == 3
+    for name in warehouse.typed_tables().values():
+        details = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect())
+        assert "rows" in details["Statistics"]
 
 
 def test_tuned_files_have_statistics_and_cover_separate_months_even_after_a_load(
     spark, data_dir, tmp_path, as_if_large
 ):
     warehouse = Warehouse(spark, str(tmp_path), data_dir, "tuned")
-    tuned = maintain.tune_layout(warehouse)
-    assert_files_cover_separate_months(tuned)
-    assert "EqualTo(commodity_id,3)" in plan_of(tuned.where("commodity_id = 3"))
-    for name in warehouse.typed_tables().values():
-        details = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect())
-        assert "rows" in details["Statistics"]
-
+    maintain.tune_layout(warehouse)
+    assert_tuned(spark, warehouse)
     load.load_runs(current_prices(spark, data_dir), warehouse, region_code=None)
     assert [version.number for version in warehouse.folder.versions(FACT_TABLE)] == [2, 1]
-    assert_files_cover_separate_months(spark.table("tuned.fact_price_monthly"))
+    assert_tuned(spark, warehouse)
 
 
 def test_a_small_load_shuffles_and_writes_only_what_it_touches(
