@@ -44,8 +44,10 @@ def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     others = [name for name in docs.columns if name != "text"]
     starts = f"sequence(0, greatest(length(bytes) - 1, 0), {chunk_bytes})"
     piece = f"struct(start, substr(bytes, start + 1, {chunk_bytes}) AS chunk)"
-    encoded = docs.selectExpr(*others, "CAST(nvl(text, '') AS BINARY) AS bytes")
-    return encoded.selectExpr(*others, f"inline(transform({starts}, start -> {piece}))")
+    # As a lambda's argument the bytes are read once; a column would be copied for every chunk.
+    whole = "array(CAST(nvl(text, '') AS BINARY))"
+    pieces = f"transform({whole}, bytes -> transform({starts}, start -> {piece}))[0]"
+    return docs.selectExpr(*others, f"inline({pieces})")
 
 
 def _shifted_hash(chunk: Column, start: Column, fold_case: bool, size: int, prime: int) -> Column:

@@ -6,7 +6,8 @@ licences. Paragraphs and lines are looked up like entire texts, which finds head
 longer documents. A changed word is a different licence, so nothing is matched approximately.
 """
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,9 @@ def _digest(lines: Column) -> Column:
 
 def known_texts(spark: SparkSession) -> DataFrame:
     """The built-in table of ``license`` and ``text``, to which more may be added."""
-    return spark.createDataFrame(pa.table(list(map(list, zip(*KNOWN_TEXTS))), ["license", "text"]))
+    pairs = F.from_json(F.lit(json.dumps(KNOWN_TEXTS)), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    return rows.selectExpr("pair[0] AS license", "pair[1] AS text")
 
 
 def read_license_folder(spark: SparkSession, path: str) -> DataFrame:
