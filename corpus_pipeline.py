@@ -17,13 +17,13 @@ from pricelake.llm.quality import describe_documents, fit_quality_model, good_do
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents and drop the rows that score too low.
+    """Learn quality from the folder's labelled documents and drop the rows that score too low.
 
     Null and wordless texts go. Without any label, all others stay.
     """
-    docs, labels = docs.select(*DOCUMENT_COLUMNS), read_corpus_table(spark, sf_dir, "labels")
-    labelled = describe_documents(with_ids(docs, labels.select("doc_id")))
-    return good_documents(docs, fit_quality_model(labelled, labels), recipe.LEAST_QUALITY)
+    texts, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = fit_quality_model(describe_documents(with_ids(texts, labels.select("doc_id"))), labels)
+    return good_documents(docs.select(*DOCUMENT_COLUMNS), model, recipe.LEAST_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
