@@ -17,13 +17,12 @@ from pricelake.llm import tiles
 from pricelake.llm.arrays import Sets
 from pricelake.llm.components import connected_components, with_component
 from pricelake.llm.corpus import one_row_per_id
-from pricelake.llm.product_codes import CapFilters, unit_rows
+from pricelake.llm.product_codes import CapFilters, block_words_for, unit_rows
 from pricelake.operators.joins import skew_join
 
 _IS_COMPARABLE = """
     label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(x) < CAST('inf' AS DOUBLE))"""
-_VECTORS_AT_ONCE = 1024
 
 
 def _by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,14 +43,10 @@ def _passed_filters(embedding: Column, *settings: float) -> Column:
         for vectors in batches:
             lists = np.empty(len(vectors), object)
             for rows, units in _by_dimension(vectors):
-                if filters is None or filters.directions.shape[-1] != units.shape[1]:
+                if filters is None or filters.dimension != units.shape[1]:
                     filters = CapFilters(units.shape[1], *settings)
-                for start in range(0, len(rows), _VECTORS_AT_ONCE):
-                    part = slice(start, start + _VECTORS_AT_ONCE)
-                    owners, numbers = filters.passed(units[part])
-                    cuts = np.searchsorted(owners, np.arange(1, len(rows[part])))
-                    for row, own in zip(rows[part], np.split(numbers, cuts)):
-                        lists[row] = own
+                for row, numbers in zip(rows, filters.lists(units)):
+                    lists[row] = numbers
             yield pa.array(lists, pa.list_(pa.int64()))
 
     return passed_filters(embedding)
@@ -86,7 +81,7 @@ def embedding_duplicates(
     vectors: DataFrame,
     threshold: float = 0.98,
     miss_probability: float = 1e-4,
-    block_words: int = 256,
+    block_words: int | None = None,
     block_vectors: int = 512,
 ) -> DataFrame:
     """Link the rows of equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
@@ -94,7 +89,7 @@ def embedding_duplicates(
     Returns per vector ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id reachable) and ``kept``. No pair below the threshold is linked, and one above
     it is overlooked with at most about ``miss_probability``. A code has ``block_words`` cubed
-    filters: raise that with the size of the table, and lower it for thresholds under 0.9.
+    filters, by default the more the larger the table is; thresholds under 0.9 need fewer.
     ``block_vectors`` bounds a task's memory and never changes the result.
 
     A row with a null label, or whose vector is null, empty, zero or has a null or non-finite
@@ -105,6 +100,7 @@ def embedding_duplicates(
         raise ValueError("The threshold and the miss probability must lie between 0 and 1.")
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     rows = one_row_per_id(rows, "vec_id", "embedding")
+    block_words = block_words or block_words_for(rows.count())
     alike = ["label", "embedding"]
     figures = F.min("vec_id").alias("id"), F.count("*").alias("copies")
     passed = _passed_filters(F.col("embedding"), threshold, miss_probability, block_words)
@@ -116,8 +112,8 @@ def embedding_duplicates(
     anchored = tiles.anchors(shared).withColumn("weight", F.lit(1))
     blocks = tiles.with_block(anchored, ["anchor"], block_vectors)
     placed = tiles.bucket_tiles(shared.join(blocks, "id").withColumn("seeks", F.lit(True)))
-    schema = "id long, reached long, links long"
-    found = checkpoint(tiles.compare_in_tiles(placed.join(distinct, "id"), _linker(threshold), schema))
+    link, schema = _linker(threshold), "id long, reached long, links long"
+    found = checkpoint(tiles.compare_in_tiles(placed.join(distinct, "id"), link, schema))
 
     components = connected_components(found.select("id", "reached"))
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))

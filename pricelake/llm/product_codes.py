@@ -7,6 +7,7 @@ among millions can be listed without visiting the others.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -15,9 +16,11 @@ from pricelake.llm.arrays import ranges
 _BLOCKS = 3
 # Shorter vectors are rotated into this many coordinates a block, which leaves their angles alone.
 _LEAST_BLOCK_WIDTH = 22
-_TRIAL_PAIRS = 4096
-# The share of pairs exactly at the threshold that one code brings together, at the least.
-_RECALL_OF_A_CODE = 0.5
+_SCORES_AT_ONCE = 2**17
+_TRIALS, _TRIAL_PAIRS = 4, 1024
+# The share of pairs exactly at the threshold that one code brings together. Filters of one code
+# overlap a lot, so many sparse codes need fewer filters in all than a few dense ones.
+_RECALL_OF_A_CODE = 0.2
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -26,43 +29,68 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
 
 
+def block_words_for(vectors: int) -> int:
+    """A code size at which a vector meets about one unrelated vector, in a table of that many.
+
+    Two random vectors share a filter once in about 50,000 pairs with 256 words a block, and that
+    chance falls roughly with the words to the power 2.5.
+    """
+    return math.ceil(256 * max(vectors / 50_000, 1) ** 0.4)
+
+
+def _by_block(rows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(rows.reshape(len(rows), _BLOCKS, -1).transpose(1, 0, 2))
+
+
 class CapFilters:
-    """Enough independent codes that a pair at ``cosine`` shares no filter with ``miss_probability``.
+    """So many codes that a pair at ``cosine`` shares no filter with ``miss_probability``.
 
-    The height is set from random pairs at that cosine. The rotations make every pair of the same
+    The height is set from random pairs at that cosine. The rotation makes all pairs of the same
     angle alike, so it does not depend on any data.
     """
 
     def __init__(
-        self, dimension: int, cosine: float, miss_probability: float, block_words: int, seed: int = 0
+        self, dimension: int, cosine: float, miss_probability: float, block_words: int
     ) -> None:
-        random = np.random.default_rng([seed, dimension])
+        random = np.random.default_rng(dimension)
         width = max(math.ceil(dimension / _BLOCKS), _LEAST_BLOCK_WIDTH)
         count = math.ceil(math.log(miss_probability) / math.log(1 - _RECALL_OF_A_CODE))
-        words = unit_rows(random.normal(size=(count, _BLOCKS, block_words, width))) / _BLOCKS**0.5
-        self.height = _height(words[0], cosine, random)
-        # For each code and block, the words as directions in the vectors' own coordinates.
-        self.directions = np.empty((count, _BLOCKS, block_words, dimension))
-        for code in range(count):
-            rotation = np.linalg.qr(random.normal(size=(_BLOCKS * width, dimension))).Q
-            self.directions[code] = words[code] @ rotation.reshape(_BLOCKS, width, dimension)
+        self.dimension, self.codes = dimension, count
+        self._rotation = np.linalg.qr(random.normal(size=(_BLOCKS * width, dimension))).Q
+        self._words = unit_rows(random.normal(size=(_BLOCKS, block_words, width))) / _BLOCKS**0.5
+        # The codes share their words, and differ in the order and signs of the coordinates.
+        self._orders = np.argsort(random.random((count, _BLOCKS * width)), axis=1)
+        self._signs = random.choice([-1.0, 1.0], self._orders.shape)
+        self.height = np.mean([_height(self._words, cosine, random) for _ in range(_TRIALS)])
+
+    def block_scores(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """For one code after the other, the inner products by block, vector and code word."""
+        rotated = vectors @ self._rotation.T
+        for order, signs in zip(self._orders, self._signs):
+            yield _by_block(rotated[:, order] * signs) @ self._words.transpose(0, 2, 1)
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers of unit ``vectors`` and the numbers of all the filters that they pass."""
-        found = [self._decode(vectors, code) for code in range(len(self.directions))]
+        found = [self._decode(*numbered) for numbered in enumerate(self.block_scores(vectors))]
         rows, filters = map(np.concatenate, zip(*found))
         order = np.argsort(rows, kind="stable")
         return rows[order], filters[order]
 
-    def _decode(self, vectors: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
-        """Extend prefixes block by block, keeping those that the best later words could complete."""
-        scores = vectors @ self.directions[code].transpose(0, 2, 1)
-        losses = scores.max(axis=2, keepdims=True) - scores
-        margins = scores.max(axis=2).sum(axis=0) - self.height
-        rows, filters, spare = np.arange(len(vectors)), np.full(len(vectors), code), margins
+    def lists(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The filters that each of any number of unit vectors passes, in bounded memory."""
+        step = max(_SCORES_AT_ONCE // self._words.shape[1], 1)
+        for some in np.split(vectors, range(step, len(vectors), step)):
+            rows, filters = self.passed(some)
+            yield from np.split(filters, np.searchsorted(rows, np.arange(1, len(some))))
+
+    def _decode(self, code: int, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Extend prefixes block by block, keeping those that later words can still complete."""
+        best = scores.max(axis=2)
+        losses, margins = best[..., None] - scores, best.sum(axis=0) - self.height
+        rows, filters, spare = np.arange(len(margins)), np.full(len(margins), code), margins
         for loss in losses:
             owners, words = np.nonzero(loss <= margins[:, None])
-            choices = np.bincount(owners, minlength=len(vectors))[rows]
+            choices = np.bincount(owners, minlength=len(margins))[rows]
             chosen = words[ranges(np.searchsorted(owners, rows), choices)]
             rows, filters, spare = (np.repeat(kept, choices) for kept in (rows, filters, spare))
             filters, spare = filters * loss.shape[1] + chosen, spare - loss[rows, chosen]
@@ -73,9 +101,7 @@ class CapFilters:
 def _height(words: np.ndarray, cosine: float, random: np.random.Generator) -> float:
     """The height at which enough random pairs both pass the best filter of their midpoint."""
     frames = np.linalg.qr(random.normal(size=(_TRIAL_PAIRS, _BLOCKS * words.shape[2], 2))).Q
-    middle, across = (
-        frames[..., axis].reshape(_TRIAL_PAIRS, _BLOCKS, -1).transpose(1, 0, 2) for axis in (0, 1)
-    )
+    middle, across = _by_block(frames[..., 0]), _by_block(frames[..., 1])
     nearest = (middle @ words.transpose(0, 2, 1)).argmax(axis=2)
     best = np.take_along_axis(words, nearest[..., None], axis=1)
     along, aside = (middle * best).sum(axis=(0, 2)), (across * best).sum(axis=(0, 2))
