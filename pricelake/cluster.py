@@ -9,10 +9,12 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.pricelake.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_NARROW_ROWS_PER_TASK = 100_000
 
 Result = TypeVar("Result")
 
@@ -51,6 +53,17 @@ def checkpoint_and_measure(frame: DataFrame, figure: Column) -> tuple[DataFrame,
     return stored, observed.get["figure"]
 
 
+def checkpoint_narrow(frame: DataFrame) -> DataFrame:
+    """Checkpoint a table of a few numbers a row, to be read by no more tasks than its rows need.
+
+    A job of many small steps would otherwise pay for hundreds of nearly empty tasks and shuffle
+    files at each of them.
+    """
+    stored, rows = checkpoint_and_measure(frame, F.count("*"))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(rows // _NARROW_ROWS_PER_TASK, cores))
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of a stored table's files, found without a job; huge if Spark does not know it."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
