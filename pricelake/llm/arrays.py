@@ -1,6 +1,7 @@
 """Small NumPy and Arrow helpers for code that runs inside tasks."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,13 @@ def extend_hashes(sequences: np.ndarray, items: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def is_new(ordered: np.ndarray) -> np.ndarray:
+    """Marks the values that differ from the one before them."""
+    marks = np.ones(len(ordered), bool)
+    marks[1:] = ordered[1:] != ordered[:-1]
+    return marks
+
+
 def borders_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -49,6 +57,13 @@ def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, cuts, [*cuts[1:], len(sizes)])
 
 
+def merge_labels(labels: np.ndarray, one: int, others: np.ndarray) -> None:
+    """Give the least of their labels to all rows that are labelled like ``one`` or ``others``."""
+    joining = labels[others][labels[others] != labels[one]]
+    if len(joining):
+        labels[np.isin(labels, joining) | (labels == labels[one])] = min(joining.min(), labels[one])
+
+
 class Sets:
     """Many sets of small non-negative integers, stored one after the other."""
 
@@ -65,3 +80,17 @@ class Sets:
         shared = self._marked[self._elements[ranges(self._borders[others], sizes)]]
         self._marked[own] = False
         return np.add.reduceat(shared, borders_of(sizes)[:-1], dtype=np.int64)
+
+    @cached_property
+    def _commonest(self) -> np.ndarray:
+        """For each set, a bit for each of the 63 commonest elements that it has."""
+        ranks = np.argsort(np.argsort(-np.bincount(self._elements)))[self._elements]
+        bits = np.where(ranks < 63, 1 << np.minimum(ranks, 62), 0)
+        return np.bitwise_or.reduceat(bits, self._borders[:-1])
+
+    def meets(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Whether the ``overlaps`` are above 0, which is quick to tell within a crowd."""
+        met = self._commonest[others] & self._commonest[one] != 0
+        if not met.all():
+            met[~met] = self.overlaps(one, others[~met]) > 0
+        return met

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.cluster import checkpoint, checkpoint_and_measure
+from pricelake.cluster import checkpoint_narrow
 from pricelake.operators.joins import skew_join
 
 
@@ -37,12 +37,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges never grows, and the edges of a hub are never gathered in one task.
     """
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = checkpoint(ordered.where("high != low"))
+    edges = checkpoint_narrow(ordered.where("high != low"))
     while True:
         smallest = edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("component"))
-        parents = checkpoint(smallest)
-        edges, moved = checkpoint_and_measure(_lifted(edges, parents), F.count_if("moved"))
-        if not moved:
+        parents = checkpoint_narrow(smallest)
+        edges = checkpoint_narrow(_lifted(edges, parents))
+        if edges.where("moved").isEmpty():
             return parents
 
 

@@ -3,8 +3,9 @@
 Links are sought in two passes over bounded tiles (see ``tiles``), and a pair that is already
 connected is never compared. The first pass compares each block with itself and its anchors, which
 settles small groups and joins any number of close copies in linear time. The second takes every
-bucket that still spans several blocks and components, so no candidate is left out. Only texts that
-resemble each other without being linked cost quadratic work, which is spread over many tasks.
+bucket that still spans several blocks and components, so no candidate is left out. One that is
+larger than a block is first split by its members' rarest shingles (see ``prefix_filter``). Only
+texts that nearly reach the threshold with each other then cost quadratic work, in many small tasks.
 """
 
 from fractions import Fraction
@@ -14,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.cluster import checkpoint, checkpoint_and_measure
+from pricelake.cluster import checkpoint, checkpoint_narrow
 from pricelake.llm import tiles
-from pricelake.llm.arrays import each_bytes, split_words
+from pricelake.llm.arrays import each_bytes, merge_labels, split_words
 from pricelake.llm.components import connected_components, with_component
 from pricelake.llm.corpus import one_row_per_id, with_ids
 from pricelake.llm.minhash import (
@@ -25,6 +26,7 @@ from pricelake.llm.minhash import (
     exact_shingle_sets,
     shingle_hashes,
 )
+from pricelake.llm.prefix_filter import rare_element_buckets
 from pricelake.operators.joins import skew_join
 
 # A document takes one place in a block for each so many shingles, and one place at least.
@@ -47,6 +49,15 @@ def _sketch(text: Column, scheme: MinHashScheme, width: int) -> Column:
     return sketch(text)
 
 
+def _shingles(text: Column, width: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        hashes = (shingle_hashes(split_words(content), width) for content in each_bytes(texts))
+        return pa.array([own.view(np.int64) for own in hashes], pa.list_(pa.int64()))
+
+    return shingles(text)
+
+
 def _linker(scheme: MinHashScheme, width: int, threshold: float) -> tiles.TileComparison:
     """Compares a tile's candidates and returns one link for each component that joined another."""
     numerator, denominator = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
@@ -64,8 +75,7 @@ def _linker(scheme: MinHashScheme, width: int, threshold: float) -> tiles.TileCo
             if len(survivors):
                 shared = sets.overlaps(row, survivors)
                 either = sets.sizes[row] + sets.sizes[survivors] - shared
-                joined = after[[row, *survivors[denominator * shared >= numerator * either]]]
-                after[np.isin(after, joined)] = joined.min()
+                merge_labels(after, row, survivors[denominator * shared >= numerator * either])
         links = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table({"id": links[0], "component": links[1]})
 
@@ -83,16 +93,27 @@ def _unsettled(shared: DataFrame, state: DataFrame) -> DataFrame:
 
     Members of a bucket's largest component need not meet each other, so only the others seek.
     """
-    members = checkpoint(shared.join(state, "id").select("id", "bucket", "block", "component"))
+    joined = shared.join(state, "id")
+    members = checkpoint_narrow(joined.select("id", "bucket", "block", "component"))
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")
     )
     buckets = parts.groupBy("bucket").agg(
+        F.sum("size").alias("bucket_size"),
         F.expr("max_by(component, struct(size, component)) AS largest"),
         F.expr("count(*) > 1 AND min(low) < max(high) AS is_open"),
     )
-    still_open = skew_join(members, checkpoint(buckets.where("is_open")), ["bucket"])
-    return still_open.selectExpr("id", "bucket", "component != largest AS seeks")
+    still_open = skew_join(members, checkpoint_narrow(buckets.where("is_open")), ["bucket"])
+    rest = still_open.selectExpr("id", "bucket", "bucket_size", "component != largest AS seeks")
+    return checkpoint_narrow(rest)
+
+
+def _with_crowding(members: DataFrame, most_members: int) -> DataFrame:
+    """Mark the buckets that are too full, and their members' others, which spread as widely."""
+    in_crowd = members.where(F.col("bucket_size") > most_members).select("id")
+    touched = members.join(in_crowd, "id", "left_semi").selectExpr("bucket", "true AS is_crowded")
+    marked = skew_join(members, checkpoint_narrow(touched.distinct()), ["bucket"], "left")
+    return checkpoint_narrow(marked.fillna({"is_crowded": False}))
 
 
 def near_duplicates(
@@ -129,9 +150,16 @@ def near_duplicates(
         return tiles.compare_in_tiles(placed.join(texts, "id"), link, "id long, component long")
 
     components = connected_components(links_in(_home_tiles(blocks)))
-    state = with_component(blocks, components)
-    rest, rest_count = checkpoint_and_measure(_unsettled(shared, state), F.count("*"))
-    if rest_count:
+    state = checkpoint_narrow(with_component(blocks, components))
+    rest = _unsettled(shared, state)
+    fullest = rest.agg(F.zeroifnull(F.max("bucket_size"))).first()[0]
+    if fullest > block_documents:
+        marked = _with_crowding(rest, block_documents)
+        crowd = texts.join(marked.where("is_crowded"), "id", "left_semi")
+        sets = crowd.select("id", _shingles(F.col("text"), shingle_words).alias("elements"))
+        split = _unsettled(rare_element_buckets(sets, threshold), state)
+        rest = marked.where("NOT is_crowded").select(*split.columns).union(split)
+    if fullest:
         involved = state.drop("block").join(rest, "id", "left_semi")
         regrouped = tiles.with_block(involved, ["anchor", "component"], block_weight)
         placed = tiles.bucket_tiles(rest.join(regrouped, "id"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.cluster import checkpoint
+from pricelake.cluster import checkpoint_narrow
 from pricelake.operators.joins import skew_join
 from pricelake.operators.ordering import sorted_blocks, with_running_sum
 
@@ -24,7 +24,8 @@ TileComparison = Callable[[pa.Table, np.ndarray], pa.Table]
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows (``id``, ``bucket``) whose bucket has other members too, with ``bucket_size``."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return checkpoint(skew_join(members, checkpoint(sizes.where("bucket_size > 1")), ["bucket"]))
+    several = checkpoint_narrow(sizes.where("bucket_size > 1"))
+    return checkpoint_narrow(skew_join(members, several, ["bucket"]))
 
 
 def anchors(shared: DataFrame) -> DataFrame:
@@ -34,17 +35,17 @@ def anchors(shared: DataFrame) -> DataFrame:
     """
     central = shared.withColumn("reach", F.sum("bucket_size").over(Window.partitionBy("id")))
     best = F.max(F.struct("reach", F.col("id").alias("leader"))).alias("best")
-    leaders = checkpoint(central.groupBy("bucket").agg(best).select("bucket", "best.*"))
+    leaders = checkpoint_narrow(central.groupBy("bucket").agg(best).select("bucket", "best.*"))
     led = skew_join(shared, leaders, ["bucket"])
     return led.groupBy("id").agg(F.max(F.struct("reach", "leader"))["leader"].alias("anchor"))
 
 
 def with_block(items: DataFrame, order: list[str], block_weight: int) -> DataFrame:
     """Add ``block``, which numbers consecutive runs of items with about that much ``weight``."""
-    in_order = sorted_blocks(checkpoint(items), [], [*order, "id"])
+    in_order = sorted_blocks(checkpoint_narrow(items), [], [*order, "id"])
     summed = with_running_sum(in_order, [], "so_far", F.col("weight"))
     block = F.expr(f"(so_far - weight) DIV {block_weight} AS block")
-    return checkpoint(summed.select(*items.columns, block))
+    return checkpoint_narrow(summed.select(*items.columns, block))
 
 
 def bucket_tiles(members: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def bucket_tiles(members: DataFrame) -> DataFrame:
     present = members.groupBy("bucket", "block").agg(
         F.collect_list("id").alias("ids"), F.bool_or("seeks").alias("seeks")
     )
-    present = checkpoint(present)
+    present = checkpoint_narrow(present)
     seeking = present.where("seeks").selectExpr("bucket", "block AS other", "ids AS other_ids")
     meetings = present.join(seeking, "bucket").where("NOT seeks OR block <= other")
     sides = meetings.selectExpr(

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -9,6 +10,7 @@ from pricelake.llm import queries, queries_sql, tiles
 from pricelake.llm.components import connected_components
 from pricelake.llm.minhash import BATCH_HASHES, MinHashScheme, posterior_at_least
 from pricelake.llm.near_dedup import near_duplicates
+from pricelake.llm.prefix_filter import rare_element_buckets
 from tests.compare import assert_matches_sql, assert_rows, rows
 from tests.llm.samples import edited, prose, smallest_reachable, words_of
 
@@ -69,6 +71,39 @@ def test_any_number_of_close_copies_is_settled_in_the_first_pass(documents, monk
     assert rows(found.groupBy("component_id").count()) == [(0, 6000)]
 
 
+@pytest.mark.parametrize("kind", ["common passage", "distant variants"])
+def test_a_crowd_of_unlinked_texts_is_not_compared_all_with_all(documents, monkeypatch, kind):
+    chance, placements, bucket_tiles = random.Random(8), [], tiles.bucket_tiles
+    common = prose(chance, 100)
+    if kind == "common passage":
+        texts = [f"{common} {prose(chance, 25)}" for _ in range(3000)]
+    else:
+        texts = [edited(chance, common, 4) for _ in range(3000)]
+    texts += [f"{text} more" for text in texts[:50]]
+
+    def counted(members):
+        placed = bucket_tiles(members)
+        placements.append(placed.count())
+        return placed
+
+    monkeypatch.setattr(tiles, "bucket_tiles", counted)
+    docs = documents(enumerate(texts))
+    found = rows(near_duplicates(docs, 0.85, block_documents=30))
+    assert sum(placements) < len(texts)
+    assert found == rows(near_duplicates(docs, 0.85, block_documents=len(texts)))
+
+
+def test_similar_sets_always_share_a_rare_element_bucket(table):
+    chance = random.Random(9)
+    sets = [set(chance.sample(range(12), chance.randrange(1, 11))) for _ in range(300)]
+    given = table("id long, elements array<long>", enumerate(map(sorted, sets)))
+    buckets = defaultdict(set)
+    for number, bucket in rows(rare_element_buckets(given, 0.7)):
+        buckets[number].add(bucket)
+    for (m, a), (n, b) in combinations(enumerate(sets), 2):
+        assert buckets[m] & buckets[n] or 10 * len(a & b) < 7 * len(a | b)
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["alone"]])
 def test_nothing_to_compare(documents, texts):
     assert_rows(near_duplicates(documents(enumerate(texts))), all_pairs(texts, 80))
