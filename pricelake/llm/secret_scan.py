@@ -130,13 +130,13 @@ def with_features(findings: DataFrame) -> DataFrame:
 
 
 def fit_secret_filter(findings: DataFrame, trees: int = 41, depth: int = 8) -> Forest:
-    """Learn from reviewed rows of ``find_candidates`` with a boolean ``is_secret``.
+    """Learn from labelled rows of ``find_candidates`` with a boolean ``is_secret``.
 
     Rows without a verdict are ignored and repeated rows count each time. Without any verdict, the
     filter removes nothing.
     """
-    reviewed = findings.select("value", "path", "before", "after", "is_secret")
-    return fit_forest(with_features(reviewed), FEATURES, "is_secret", trees, depth)
+    labelled = findings.select("value", "path", "before", "after", "is_secret")
+    return fit_forest(with_features(labelled), FEATURES, "is_secret", trees, depth)
 
 
 def scan_secrets(

@@ -94,14 +94,14 @@ def made_up_finding(chance):
 
 
 @pytest.fixture(scope="module")
-def reviewed():
+def labelled():
     chance = random.Random(1)
     return [made_up_finding(chance) for _ in range(600)] + [(None,) * 5, (None,) * 4 + (False,)]
 
 
 @pytest.fixture(scope="module")
-def forest(table, reviewed):
-    return fit_secret_filter(table(FINDING, reviewed))
+def forest(table, labelled):
+    return fit_secret_filter(table(FINDING, labelled))
 
 
 def test_the_forest_removes_false_alarms_from_unseen_findings(documents, forest):
@@ -117,8 +117,8 @@ def test_the_forest_removes_false_alarms_from_unseen_findings(documents, forest)
     assert sum(verdicts[n] == finding[-1] for n, finding in enumerate(unseen)) >= 295
 
 
-def test_the_forest_does_not_depend_on_partitioning(table, reviewed, forest):
-    assert fit_secret_filter(table(FINDING, reviewed[::-1]).repartition(5)) == forest
+def test_the_forest_does_not_depend_on_partitioning(table, labelled, forest):
+    assert fit_secret_filter(table(FINDING, labelled[::-1]).repartition(5)) == forest
 
 
 def test_candidates_have_exact_places_in_odd_documents(documents):
@@ -154,7 +154,7 @@ def test_secrets_are_masked_and_everything_else_stays(documents, forest):
     ]
 
 
-def test_without_reviewed_findings_nothing_is_removed(documents, table):
+def test_without_labelled_findings_nothing_is_removed(documents, table):
     untrained = fit_secret_filter(table(FINDING, []))
     found = scan_secrets(documents([(1, "pwd=changeme")]), untrained)
     assert rows(found) == [(1, 4, 8, "assignment", 1.0, True)]
