@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
 ``documents`` and ``labels``. All but the last return rows of ``docs`` with the columns of
 ``documents``; other columns are left out, and an empty table stays empty.
+
+As a script, it takes that folder and a new one to write the padded sequences to.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.cluster import new_work_folder
@@ -13,7 +17,9 @@ from pricelake.llm.corpus import DOCUMENT_COLUMNS, kept_documents, read_corpus_t
 from pricelake.llm.exact_dedup import exact_duplicates
 from pricelake.llm.mixing import repeat_documents
 from pricelake.llm.near_dedup import near_duplicates
+from pricelake.llm.packing import assemble_sequences
 from pricelake.llm.quality import describe_documents, fit_quality_model, good_documents
+from pricelake.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_corpus_table(spark, folder, name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the sequences")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data)
+    assemble_sequences(pieces, recipe.SEQUENCE_TOKENS).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
