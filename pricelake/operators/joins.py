@@ -7,6 +7,8 @@ from pricelake.cluster import broadcast_limit, checkpoint_and_measure, shuffle_w
 
 # Fewer rows than this never trouble a task, whatever share of the table they are.
 HOT_KEY_ROWS = 5_000
+# More than this always do, even in a session with far too few shuffle partitions.
+_ALWAYS_HOT_ROWS = 1_000_000
 
 _SAMPLE_SHARE = 0.01
 _SALTS_PER_TASK = 4
@@ -78,7 +80,8 @@ def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
     width = shuffle_width(rows.sparkSession)
     counts = rows.select(key_hash.alias("key")).sample(_SAMPLE_SHARE, seed=0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).take(width + 1))
-    least = max(largest.pop(None, 0) / width, HOT_KEY_ROWS * _SAMPLE_SHARE)
+    task_share = largest.pop(None, 0) / _SAMPLE_SHARE / width
+    least = min(max(task_share, HOT_KEY_ROWS), _ALWAYS_HOT_ROWS) * _SAMPLE_SHARE
     hashes = [key for key, count in largest.items() if count >= least]
     return key_hash.isin(hashes) if hashes else None
 

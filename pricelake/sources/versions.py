@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.cluster import run_together, stored_bytes
-from pricelake.operators.joins import broadcast_if_files_small
+from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.ordering import latest_per_key
 from pricelake.sources.files import Location
 from pricelake.sources.tables import empty_table
@@ -183,7 +183,7 @@ class KeyedTable:
             return rows
         changes = self._stored(*pending)
         newest = latest_per_key(changes, self.key, ["changed_in"]) if len(pending) > 1 else changes
-        unchanged = rows.join(broadcast_if_files_small(changes), self.key, "left_anti")
+        unchanged = rows.join(broadcast_if_small(changes.select(*self.key)), self.key, "left_anti")
         return unchanged.select(*self.schema.names).union(newest.where(self.live))
 
     def read(self) -> DataFrame:
