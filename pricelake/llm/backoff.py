@@ -1,19 +1,13 @@
 """Stupid-backoff scores (Brants et al., 2007) from a join of n-grams to their counts.
 
 Documents are hashed into blocks of a few megabytes, and each block is exploded into its n-grams.
-The n-grams are partitioned by hash into shards. Each shard sums its part of the count table and
-joins it to the n-grams, the joined counts return to their blocks, and the scores are summed per
-document.
-
-A corpus has several n-grams for every six bytes, so as ordinary rows they would be shuffled at many
-times its size. A row here holds all n-grams of one block in one shard, as compressed columns. A
-block sends each n-gram once, with its count, so no n-gram is hot however frequent it is. N-grams
-are identified by 64-bit hashes; none is pruned.
+These are added up to count tables that are partitioned by hash, and joined to them (see
+``count_tables``). The joined counts return to their blocks, where scores are summed per document.
+N-grams are identified by 64-bit hashes, and none is pruned.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.cluster import checkpoint, shuffle_width
-from pricelake.llm.arrays import borders_of, each_bytes, extend_hashes, hash_words, split_words
+from pricelake.llm import count_tables
+from pricelake.llm.arrays import (
+    borders_of,
+    each_bytes,
+    extend_hashes,
+    hash_words,
+    is_new,
+    split_words,
+)
 from pricelake.llm.corpus import one_row_per_id
 
 BLOCK_BYTES = 6 * 1024 * 1024
 
-_NGRAMS = "block long, order int, shard long, keys binary, counts binary"
-_JOINED = "block long, order int, shard long, counts binary"
 _SCORES = "doc_id long, n_words long, log10_score double, perplexity double, matches array<long>"
 
 
@@ -41,28 +41,6 @@ class NgramCounts:
     shards: int
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit numbers a byte plane at a time, so that unused bytes cost next to nothing."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    ends_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    parts = [stream.compress(plane.tobytes()) + stream.flush(ends_plane) for plane in planes]
-    return b"".join(parts) + stream.flush()
-
-
-def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    rows = (np.frombuffer(decompress(data), np.uint8) for data in each_bytes(column))
-    return [planes.reshape(8, -1).T.copy().view("<u8").ravel() for planes in rows]
-
-
-def _is_new(ordered: np.ndarray) -> np.ndarray:
-    """Marks the values that differ from the one before them."""
-    marks = np.ones(len(ordered), bool)
-    marks[1:] = ordered[1:] != ordered[:-1]
-    return marks
-
-
 class _Block:
     """The words of a block's documents, one document after the other."""
 
@@ -86,18 +64,18 @@ class _Block:
         """Spread the counts of the sorted distinct n-grams over the positions where they end."""
         ends, keys = self.ngrams(order)
         by_key = np.argsort(keys)
-        numbered = np.sort((np.cumsum(_is_new(keys[by_key])) - 1) << 32 | ends[by_key])
+        numbered = np.sort((np.cumsum(is_new(keys[by_key])) - 1) << 32 | ends[by_key])
         numbers, ends = numbered >> 32, numbered & 0xFFFFFFFF
         counts = np.zeros(len(self.owners))
         counts[ends] = joined[numbers]
         if without_own:
-            runs = np.cumsum(_is_new(numbers) | _is_new(self.owners[ends]))
+            runs = np.cumsum(is_new(numbers) | is_new(self.owners[ends]))
             counts[ends] -= np.bincount(runs)[runs]
         return counts
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The documents with a ``block`` and their text ``packed``, and the number of blocks."""
+    """The documents with a ``block`` and their text ``packed``, and about as many shards."""
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
@@ -108,68 +86,31 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     size = docs.agg(F.expr("nvl(sum(nvl(octet_length(text), 0) + 64), 0)")).first()[0]
     count = max(math.ceil(size / block_bytes), shuffle_width(docs.sparkSession))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("block")
-    return docs.select(block, "doc_id", packed("text").alias("packed")), count
+    shards = 2 ** (count.bit_length() - 1)
+    return docs.select(block, "doc_id", packed("text").alias("packed")), shards
 
 
 def _exploded(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """The distinct n-grams of each block and their counts, as differences of sorted hashes."""
+    """The distinct n-grams of each block, with their counts in it."""
 
     def explode(docs: pa.Table) -> pa.Table:
         block, rows = _Block(docs), []
         for length in range(order + 1):
             keys, counts = np.unique(block.ngrams(length)[1], return_counts=True)
-            shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            for start, end in pairwise([*np.flatnonzero(_is_new(shard)), len(keys)]):
-                steps = _pack(np.diff(keys[start:end], prepend=np.uint64(0)))
-                rows.append((length, int(shard[start]), steps, _pack(counts[start:end])))
-        return _table(_NGRAMS, [(docs["block"][0].as_py(), *row) for row in rows])
-
-    return blocks.groupBy("block").applyInArrow(explode, _NGRAMS)
-
+            rows.append(count_tables.ngram_rows(docs["block"][0], length, keys, counts, shards))
+        return pa.concat_tables(rows)
 
-def _table(schema: str, rows: list[tuple]) -> pa.Table:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-    fields = [(name, kinds[kind]) for name, kind in map(str.split, schema.split(","))]
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
-
-
-def _summed(shard: pa.Table, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    """A shard's n-grams, their totals over the ``counted`` rows, and which of them each row has."""
-    keys = [np.cumsum(steps) for steps in _unpack(shard["keys"])]
-    distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    sizes = [len(part) for part in keys]
-    counts = np.concatenate(_unpack(shard["counts"])) * np.repeat(counted, sizes)
-    return distinct, np.bincount(numbers, counts), np.split(numbers, np.cumsum(sizes)[:-1])
+    return blocks.groupBy("block").applyInArrow(explode, count_tables.NGRAM_ROW)
 
 
 def count_ngrams(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> NgramCounts:
     """Count all n-grams of up to ``order`` words, to score other documents against."""
-
-    def count(key: tuple, shard: pa.Table) -> pa.Table:
-        keys, totals, _ = _summed(shard, np.ones(len(shard), bool))
-        packed = _pack(np.diff(keys, prepend=np.uint64(0))), _pack(totals)
-        return _table(_NGRAMS, [(None, key[0].as_py(), key[1].as_py(), *packed)])
-
     blocks, shards = _blocks(docs, block_bytes)
-    table = _exploded(blocks, order, shards).groupBy("order", "shard").applyInArrow(count, _NGRAMS)
+    steps = count_tables.shard_steps(shards)
+    table = count_tables.count_table(_exploded(blocks, order, steps[0]), steps)
     return NgramCounts(checkpoint(table), order, shards)
 
 
-def _joined(ngrams: DataFrame, table: DataFrame | None) -> DataFrame:
-    """Give each block's n-grams their counts in ``table``, or else in all blocks together."""
-    counts_blocks = table is None
-
-    def join(shard: pa.Table) -> pa.Table:
-        is_block = shard["block"].is_valid().to_numpy()
-        _, totals, numbers = _summed(shard, is_block == counts_blocks)
-        counts = pa.array([_pack(totals[row]) for row in numbers], pa.binary())
-        joined = shard.drop_columns(["keys", "counts"]).append_column("counts", counts)
-        return joined.filter(is_block)
-
-    both = ngrams if counts_blocks else ngrams.union(table)
-    return both.groupBy("order", "shard").applyInArrow(join, _JOINED)
-
-
 def backoff_scores(
     docs: DataFrame,
     counts: NgramCounts | None = None,
@@ -191,14 +132,16 @@ def backoff_scores(
     blocks, shards = _blocks(docs, block_bytes)
     table, without_own = None, counts is None
     if counts is not None:
-        table, order, shards = counts.table, counts.order, counts.shards
+        table, order, shards = counts.table, counts.order, max(shards, counts.shards)
+        if shards > counts.shards:
+            table = count_tables.finer_table(table, shards)
 
     def score(own: pa.Table, joined: pa.Table) -> pa.Table:
-        block, joined = _Block(own), joined.sort_by("shard")
+        block = _Block(own)
 
         def counted(length: int) -> np.ndarray:
-            parts = _unpack(joined["counts"].filter(joined["order"].to_numpy() == length))
-            return block.counts_at_words(length, np.concatenate([[], *parts]), without_own)
+            totals = count_tables.counts_by_key(joined.filter(joined["order"].to_numpy() == length))
+            return block.counts_at_words(length, totals, without_own)
 
         contexts = counted(0)
         shares, matched = 1 / (contexts + 1), np.zeros(len(contexts), np.int64)
@@ -215,5 +158,6 @@ def backoff_scores(
         columns = [own["doc_id"], block.sizes, scores, perplexity, np.split(matches, len(own))]
         return pa.table(columns, ["doc_id", "n_words", "log10_score", "perplexity", "matches"])
 
-    joined = _joined(_exploded(blocks, order, shards), table)
+    steps = count_tables.shard_steps(shards)
+    joined = count_tables.join_counts(_exploded(blocks, order, steps[0]), steps, table)
     return blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, _SCORES)

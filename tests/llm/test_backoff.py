@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from pricelake.llm import queries, queries_sql
+from pricelake.llm import count_tables, queries, queries_sql
 from pricelake.llm.backoff import backoff_scores, count_ngrams
 from tests.compare import assert_matches_sql, assert_rows, rows
 from tests.llm.samples import prose, words_of
@@ -59,6 +59,20 @@ def test_each_document_is_scored_against_the_others(documents, order, block_byte
     assert_rows(backoff_scores(docs, order=order, block_bytes=block_bytes), expected)
 
 
+def test_counts_pass_through_teams_of_blocks_unchanged(documents, monkeypatch):
+    monkeypatch.setattr(count_tables, "FAN_OUT", 4)
+    chance = random.Random(6)
+    texts = [prose(chance, 60, vocabulary=15) for _ in range(40)]
+    docs = documents(enumerate(texts))
+    expected = [(n, *scored(t, texts[:n] + texts[n + 1 :], 3)) for n, t in enumerate(texts)]
+    assert_rows(backoff_scores(docs, block_bytes=300), expected)
+
+    expected = [(n, *scored(text, texts[:30], 3)) for n, text in enumerate(texts)]
+    for counting_bytes, scoring_bytes in [(200, 10**6), (10**6, 200)]:
+        counts = count_ngrams(docs.where("doc_id < 30"), block_bytes=counting_bytes)
+        assert_rows(backoff_scores(docs, counts, block_bytes=scoring_bytes), expected)
+
+
 def test_no_documents_to_score_or_to_count(documents):
     assert rows(backoff_scores(documents([]))) == []
     found = backoff_scores(documents([(1, "a b")]), count_ngrams(documents([])))
