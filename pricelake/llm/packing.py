@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.cluster import checkpoint
+from pricelake.cluster import checkpoint, session_setting
 from pricelake.llm.cutting_stock import length_classes, whole_plan
-from pricelake.llm.tokens import ID_BYTES, Encoder
+from pricelake.llm.tokens import BYTES_AT_ONCE, ID_BYTES, Encoder
 from pricelake.operators.ordering import sorted_blocks, with_running_count, with_running_sum
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RUN_COLUMNS = ["tail", "first_rank", "end_rank", "first_slot", "first_position", "step", "cycle"]
 
 
@@ -123,15 +124,16 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> D
     width = encoder.id_bytes
     encoded = docs.select("doc_id", encoder.encode(F.col("text")).alias("ids"))
     # The checkpoint fixes the row ids and keeps a lost executor from tokenising again.
-    stored = checkpoint(encoded.withColumn("row_id", F.monotonically_increasing_id()))
+    with session_setting(docs.sparkSession, _BATCH_BYTES_SETTING, BYTES_AT_ONCE):
+        stored = checkpoint(encoded.withColumn("row_id", F.monotonically_increasing_id()))
     counted = stored.withColumn("doc_tokens", F.expr(f"length(ids) DIV {width}"))
     places = ["start", "length", "sequence_id", "offset"]
     by_row = place_pieces(counted, capacity).groupBy("row_id")
     listed = by_row.agg(F.collect_list(F.struct(*places)).alias("pieces"))
-    run = f"substr(ids, CAST(p.start * {width} + 1 AS INT), CAST(p.length * {width} AS INT))"
-    pieces = counted.join(listed, "row_id").selectExpr(
-        "doc_id", "doc_tokens", f"inline(transform(pieces, p -> struct(p AS piece, {run} AS run)))"
-    )
+    run = f"substr(own, CAST(p.start * {width} + 1 AS INT), CAST(p.length * {width} AS INT))"
+    # As a lambda's argument the ids are read once; a column would be copied for every piece.
+    cut = f"transform(array(ids), own -> transform(pieces, p -> struct(p AS piece, {run} AS run)))"
+    pieces = counted.join(listed, "row_id").selectExpr("doc_id", "doc_tokens", f"inline({cut}[0])")
     token_ids = encoder.widen(F.col("run")).alias("token_ids")
     return pieces.select("doc_id", "doc_tokens", "piece.*", token_ids)
 

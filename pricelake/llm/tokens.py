@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from pricelake.llm.arrays import borders_of, slices_of
 
 ID_BYTES = 4
+BYTES_AT_ONCE = 8 * 1024 * 1024
 
-_BYTES_AT_ONCE = 8 * 1024 * 1024
 _REMEMBERED_BYTES = 40 * 1024 * 1024
 _WORDS_PER_CALL = 256
 _PROBE = " Don't  stop,\tit's 3.14\r\n(é!)\x0bnow\x0c.\n\nOr "
@@ -41,7 +41,7 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer, id_type: str) -> None:
         super().__init__(tokenizer, id_type)
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def ids(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -50,15 +50,16 @@ class _WordEncoder(_TextEncoder):
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        sources = np.full(len(words), -1)
-        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(sources < 0)
-        sources[sources < 0] = len(places) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._tokenized(new)])
-        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
-        return ids.take(sources)
+        places = pc.index_in(self._known["word"], words)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
+        new_words = words.filter(is_new)
+        new_ids = self._tokenized(new_words)
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if len(new_words) and self._known.nbytes < _REMEMBERED_BYTES:
+            learned = pa.table([new_words, new_ids], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learned])
+        return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
     def _tokenized(self, words: pa.Array) -> pa.Array:
         counts, ids = np.zeros(len(words), np.int64), bytearray()
@@ -101,7 +102,7 @@ class Encoder:
                 kept.value["encoder"] = cloudpickle.loads(kept.value["pickled"])
             for batch in batches:
                 texts = batch.fill_null("") if batch.null_count else batch
-                for part in slices_of(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+                for part in slices_of(pc.binary_length(texts).to_numpy(), BYTES_AT_ONCE):
                     ids = kept.value["encoder"].ids(texts[part])
                     yield pc.binary_join_element_wise(ids, separator, b"")
 
