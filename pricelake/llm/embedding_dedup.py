@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.cluster import checkpoint
 from pricelake.llm import tiles
-from pricelake.llm.arrays import Sets
+from pricelake.llm.arrays import Sets, merge_labels
 from pricelake.llm.components import connected_components, with_component
 from pricelake.llm.corpus import one_row_per_id
 from pricelake.llm.product_codes import CapFilters, block_words_for, unit_rows
@@ -67,11 +67,10 @@ def _linker(threshold: float) -> tiles.TileComparison:
         for row, first in enumerate(first_partners):
             close = first + np.flatnonzero(is_close[row, first:])
             if len(close):
-                linked = close[filters.overlaps(row, close) > 0]
+                linked = close[filters.meets(row, close)]
                 links[row] += copies[linked].sum()
                 links[linked] += copies[row]
-                joined = reached[np.append(linked, row)]
-                reached[np.isin(reached, joined)] = joined.min()
+                merge_labels(reached, row, linked)
         return pa.table({"id": tile["id"], "reached": reached, "links": links}).filter(links > 0)
 
     return link

@@ -141,7 +141,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> D
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``doc_ids`` and their ``offsets``, ``length`` and ``token_ids``.
 
-    The ids are padded to ``capacity``, unless their number is a power of two.
+    The ids are padded to ``capacity``, unless their number is a power of two. Sequences are
+    numbered by pattern, so shuffle them before training.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
     sequences = pieces.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))

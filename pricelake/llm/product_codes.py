@@ -17,7 +17,7 @@ _BLOCKS = 3
 # Shorter vectors are rotated into this many coordinates a block, which leaves their angles alone.
 _LEAST_BLOCK_WIDTH = 22
 _SCORES_AT_ONCE = 2**17
-_TRIALS, _TRIAL_PAIRS = 4, 1024
+_TRIALS, _TRIAL_PAIRS = 32, 128
 # The share of pairs exactly at the threshold that one code brings together. Filters of one code
 # overlap a lot, so many sparse codes need fewer filters in all than a few dense ones.
 _RECALL_OF_A_CODE = 0.2
@@ -55,13 +55,14 @@ class CapFilters:
         random = np.random.default_rng(dimension)
         width = max(math.ceil(dimension / _BLOCKS), _LEAST_BLOCK_WIDTH)
         count = math.ceil(math.log(miss_probability) / math.log(1 - _RECALL_OF_A_CODE))
-        self.dimension, self.codes = dimension, count
+        self.dimension = dimension
         self._rotation = np.linalg.qr(random.normal(size=(_BLOCKS * width, dimension))).Q
         self._words = unit_rows(random.normal(size=(_BLOCKS, block_words, width))) / _BLOCKS**0.5
         # The codes share their words, and differ in the order and signs of the coordinates.
         self._orders = np.argsort(random.random((count, _BLOCKS * width)), axis=1)
         self._signs = random.choice([-1.0, 1.0], self._orders.shape)
-        self.height = np.mean([_height(self._words, cosine, random) for _ in range(_TRIALS)])
+        reached = [_common_heights(self._words, cosine, random) for _ in range(_TRIALS)]
+        self.height = np.quantile(reached, 1 - _RECALL_OF_A_CODE)
 
     def block_scores(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """For one code after the other, the inner products by block, vector and code word."""
@@ -98,13 +99,12 @@ class CapFilters:
         return rows, filters
 
 
-def _height(words: np.ndarray, cosine: float, random: np.random.Generator) -> float:
-    """The height at which enough random pairs both pass the best filter of their midpoint."""
+def _common_heights(words: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    """For random pairs, the height up to which both pass the best filter of their midpoint."""
     frames = np.linalg.qr(random.normal(size=(_TRIAL_PAIRS, _BLOCKS * words.shape[2], 2))).Q
     middle, across = _by_block(frames[..., 0]), _by_block(frames[..., 1])
     nearest = (middle @ words.transpose(0, 2, 1)).argmax(axis=2)
     best = np.take_along_axis(words, nearest[..., None], axis=1)
     along, aside = (middle * best).sum(axis=(0, 2)), (across * best).sum(axis=(0, 2))
     half_angle = math.acos(cosine) / 2
-    lower = math.cos(half_angle) * along - math.sin(half_angle) * np.abs(aside)
-    return float(np.quantile(lower, 1 - _RECALL_OF_A_CODE))
+    return math.cos(half_angle) * along - math.sin(half_angle) * np.abs(aside)
