@@ -62,11 +62,14 @@ class _WordEncoder(_TextEncoder):
         return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
     def _tokenized(self, words: pa.Array) -> pa.Array:
-        counts, ids = np.zeros(len(words), np.int64), bytearray()
+        """Tokenise many words as one text, and tell from the offsets whose tokens are whose."""
+        counts, ids = [], bytearray()
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            np.add.at(counts, start + np.array(encoded.word_ids, np.int64), 1)
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            encoded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            spaces = np.cumsum([len(word) + 1 for word in some]) - 1
+            owners = np.searchsorted(spaces, [first for first, _ in encoded.offsets], side="right")
+            counts += np.bincount(owners, minlength=len(some)).tolist()
             ids += np.array(encoded.ids, self._id_type).tobytes()
         borders = (borders_of(counts) * self._id_type.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(borders), pa.py_buffer(ids)]

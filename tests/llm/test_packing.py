@@ -19,6 +19,9 @@ from tests.llm.samples import prose
 # Made-up texts that tokenizers tend to treat specially.
 ODD_TEXTS = [None, "", " ", "\n\n", "It's  A\tb\x0b\x1cc\xa0d", "e ́é ΟΔΟΣ İ 価😀"]
 ODD_TEXTS += ["a<|endoftext|>b <|startoftext|>", " 3.14 , 'll", "x" * 5000]
+# Characters that normalisation joins, splits, reorders or drops.
+ODD_PARTS = [*"   \n\t\x0b\x1c\x85\xa0\u2000aeS'1.İΣẞﬁ😀", "<|endoftext|>"]
+ODD_PARTS += "\u0301\u0323\u0344\u0958\u0f73\u1100\u1161\u11a8\u212b\ufb2c\U0001d160"
 
 
 def plain_encoder(name=recipe.TOKENIZER):
@@ -64,9 +67,10 @@ def test_every_token_of_the_given_documents_is_packed_once(spark, data_dir, duck
 @pytest.mark.parametrize("name", [recipe.TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_tokenizer_on_whole_texts(documents, name):
     encoder, encode = Encoder(tokenizer_file(name), 1), plain_encoder(name)
-    ids = encoder.widen(encoder.encode(F.col("text")))
-    found = documents(enumerate(ODD_TEXTS)).select("doc_id", ids)
-    assert rows(found) == [(n, as_bytes(encode(text))) for n, text in enumerate(ODD_TEXTS)]
+    chance, ids = random.Random(2), encoder.widen(encoder.encode(F.col("text")))
+    texts = ODD_TEXTS + ["".join(chance.choices(ODD_PARTS, k=12)) for _ in range(3000)]
+    found = documents(enumerate(texts)).select("doc_id", ids)
+    assert dict(rows(found)) == {n: as_bytes(encode(text)) for n, text in enumerate(texts)}
 
 
 def test_odd_and_repeated_rows_come_back_from_the_sequences(documents):
