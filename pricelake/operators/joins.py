@@ -53,20 +53,30 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(stored), keys.columns, "left_semi") if is_small else rows
 
 
+class Lookup:
+    """A derived ``table`` with one row per key, computed and measured once."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        self.table, self._is_small = _measured(frame)
+
+    def join(self, rows: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if it is small, else by ``skew_join``.
+
+        Without keys, the table has at most one row, whose values are added to every row.
+        """
+        if not keys:
+            only_row = self.table.select(F.struct("*")).scalar()
+            return rows.withColumn("_lookup", only_row).select(*rows.columns, "_lookup.*")
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), keys, how)
+        return skew_join(rows, self.table, keys, how)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a derived table with one row per key: by broadcast if small, else by ``skew_join``.
-
-    Without keys, ``lookup`` has at most one row, whose values are added to every row.
-    """
-    stored, is_small = _measured(lookup)
-    if not keys:
-        only_row = stored.select(F.struct("*")).scalar()
-        return rows.withColumn("_lookup", only_row).select(*rows.columns, "_lookup.*")
-    if is_small:
-        return rows.join(F.broadcast(stored), keys, how)
-    return skew_join(rows, stored, keys, how)
+    """``Lookup.join`` for a table that is needed only once."""
+    return Lookup(lookup).join(rows, keys, how)
 
 
 def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:

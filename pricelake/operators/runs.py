@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.cluster import checkpoint
-from pricelake.operators.joins import join_lookup
+from pricelake.operators.joins import Lookup
 from pricelake.operators.ordering import latest_per_key
 from pricelake.schemas import RAW_RUN, SWEEP
 
@@ -46,13 +45,14 @@ def on_days_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows that match one of the stored ``runs`` in all columns, read from its day alone."""
-    return join_lookup(on_days_of(rows, runs), runs, runs.columns, "left_semi")
+    """The rows that match one of ``runs`` in all its columns, read from its day alone."""
+    wanted = Lookup(runs)
+    return wanted.join(on_days_of(rows, wanted.table), runs.columns, "left_semi")
 
 
 def current_prices(processed: DataFrame) -> DataFrame:
     """The processed rows of each source's newest run."""
-    return rows_of_runs(processed, checkpoint(newest_runs(processed, "source_system")))
+    return rows_of_runs(processed, newest_runs(processed, "source_system"))
 
 
 def _files_of_runs(listing: DataFrame) -> DataFrame:

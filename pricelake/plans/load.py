@@ -78,7 +78,8 @@ def rebuild(prices: DataFrame, warehouse: Warehouse, clock: datetime | None = No
     with warehouse.new_version() as version:
         report, accepted = _judge_runs(version, rows)
         no_id = F.lit(None).cast("long")
-        new = with_ids(as_facts(accepted, RECENCY, clock).withColumn("observation_id", no_id), 0)
+        unnumbered = as_facts(accepted, RECENCY, clock).withColumn("observation_id", no_id)
+        new = with_ids(unnumbered, F.lit(0))
         facts = warehouse.replace_facts(version, warehouse.fact_table.conformed(version, new))
     return _result(version, facts, report)
 
