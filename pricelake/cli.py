@@ -3,10 +3,8 @@
 A job's parameters after ``spark`` are its options. Those without a default are required.
 """
 
-import argparse
 import inspect
 import json
-import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -14,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.cluster import checkpoint
+from pricelake.commands import run_command
 from pricelake.operators.cleaning import clean_prices
 from pricelake.operators.explore import Selection
 from pricelake.plans import in_place, maintain, reports
@@ -25,7 +24,6 @@ from pricelake.plans.etl import ROWS_PER_BACKFILL_STEP, backfill
 from pricelake.plans.export import send_runs
 from pricelake.plans.load import load_batches, load_runs, rebuild
 from pricelake.queries import collection, dashboard, lake, outliers, streams, trends, warehouse
-from pricelake.session import build_session
 from pricelake.sources.database import Database
 from pricelake.sources.lake import ProcessedLayer, RawLayer
 from pricelake.sources.tables import STAR_TABLES, read_table
@@ -294,26 +292,6 @@ _JOBS: list[Callable[..., None]] = [
 ]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("pricelake", description="Commodity price jobs on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in _JOBS:
-        name = job.__name__.removeprefix("run_").replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for option in list(inspect.signature(job).parameters.values())[1:]:
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                required=option.default is option.empty,
-                default=argparse.SUPPRESS,
-                **_OPTIONS[option.name],
-            )
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the command line names."""
-    options = vars(_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("pricelake").setLevel(logging.INFO)
-    options.pop("job")(spark or build_session(), **options)
+    run_command("pricelake", "Commodity price jobs on Spark.", _JOBS, _OPTIONS, arguments, spark)
