@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from pricelake.cluster import broadcast_limit, checkpoint_and_measure, shuffle_width, stored_bytes
 
@@ -16,12 +17,24 @@ _SALTS_PER_TASK = 4
 _PARQUET_EXPANSION = 16
 
 
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in memory, however deeply it is nested."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + nvl(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        item = _value_bytes("item", kind.elementType)
+        return f"nvl(aggregate({value}, 16L, (total, item) -> total + {item}), 16L)"
+    if isinstance(kind, MapType):
+        keys = _value_bytes(f"map_keys({value})", ArrayType(kind.keyType))
+        return keys + " + " + _value_bytes(f"map_values({value})", ArrayType(kind.valueType))
+    return "16L"
+
+
 def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint a table of flat columns and tell, from the same job, if it may be broadcast."""
-    types = frame.dtypes
-    texts = [name for name, kind in types if kind in ("string", "binary")]
-    text_bytes = [f"nvl(octet_length(`{name}`), 0)" for name in texts]
-    row_bytes = " + ".join([f"{16 * len(types)}L", *text_bytes])
+    """Checkpoint a table and tell, from the same job, if it may be broadcast."""
+    row_bytes = " + ".join(_value_bytes(f"`{f.name}`", f.dataType) for f in frame.schema)
     stored, size = checkpoint_and_measure(frame, F.expr(f"nvl(sum({row_bytes}), 0)"))
     return stored, size <= broadcast_limit(frame.sparkSession)
 

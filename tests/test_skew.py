@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelake.cluster import BROADCAST_LIMIT_SETTING, session_setting
 from pricelake.operators import quantiles, series
 from pricelake.operators.forecasting import forecast_held_out_year
-from pricelake.operators.joins import hot_key_test, join_lookup
+from pricelake.operators.joins import broadcast_if_small, hot_key_test, join_lookup
 from pricelake.operators.ordering import latest_per_key, number_rows
 from pricelake.operators.outliers import series_outliers
 from tests.compare import assert_rows, plan_of, rows
@@ -133,3 +133,15 @@ def test_quantiles_need_no_broadcast(crowded, as_if_large):
     found = quantiles.exact_quantiles(crowded, ["key"], F.col("id"))
     builtin = [F.count("*"), F.percentile("id", 0.25), F.percentile("id", 0.75)]
     assert_rows(found, rows(crowded.groupBy("key").agg(*builtin)))
+
+
+@pytest.mark.parametrize(
+    "nested", ["sequence(1, n)", "array(struct(array(repeat('x', n))))", "map(1, repeat('x', n))"]
+)
+def test_nested_values_count_toward_the_broadcast_limit(spark, nested):
+    def is_broadcast(size):
+        lookup = spark.range(3).selectExpr("id", f"{size} AS n").selectExpr("id", f"{nested} AS v")
+        return "broadcast" in broadcast_if_small(lookup)._jdf.queryExecution().analyzed().toString()
+
+    with session_setting(spark, BROADCAST_LIMIT_SETTING, 1000):
+        assert is_broadcast(2) and not is_broadcast(500)
