@@ -19,6 +19,16 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """The months since January of year 0, so that consecutive months differ by 1."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def numbered_month(number: Column) -> Column:
+    """The first day of the month with that ``month_number``."""
+    return F.add_months(F.expr("DATE '1970-01-01'"), number - 1970 * 12)
+
+
 def month_label(day: Column) -> Column:
     """The month as text, such as ``2024-01``."""
     return F.substring_index(day.cast("string"), "-", 2)

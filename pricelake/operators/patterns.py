@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pricelake.cluster import checkpoint
 from pricelake.functions.numbers import TOLERANCE, percent_change, to_ticks
 from pricelake.operators.joins import join_lookup
-from pricelake.operators.ordering import latest_per_key, sorted_blocks, with_running_sum
+from pricelake.operators.ordering import sorted_blocks, with_running_sum
 from pricelake.operators.quantiles import exact_quantiles
+from pricelake.operators.series import priced_months
 from pricelake.operators.star import with_commodity
 from pricelake.schemas import SERIES
 
@@ -19,14 +20,6 @@ LEAST_PAIRS = 12
 _PAIR = ["commodity_a", "commodity_b"]
 
 
-def _priced_months(facts: DataFrame) -> DataFrame:
-    """The last stored price above 0 for each series and ``month``, which counts from year 0."""
-    month = "year(price_month) * 12 + month(price_month) - 1 AS month"
-    priced = facts.where("price_value > 0")
-    numbered = priced.selectExpr(*SERIES, month, "observation_id", "price_value")
-    return latest_per_key(numbered, [*SERIES, "month"], ["observation_id"])
-
-
 def seasonal_index(facts: DataFrame, commodities: DataFrame) -> DataFrame:
     """Per commodity and month of the year, 100 times the median ratio of a price to its trend.
 
@@ -37,7 +30,7 @@ def seasonal_index(facts: DataFrame, commodities: DataFrame) -> DataFrame:
     span = F.lead("month", 6).over(by_month) - F.lag("month", 6).over(by_month)
     outer = F.lead("ticks", 6).over(by_month) + F.lag("ticks", 6).over(by_month)
     trend = (F.sum("ticks").over(by_month.rowsBetween(-6, 6)) - outer / 2) / 12
-    months = _priced_months(facts).withColumn("ticks", to_ticks(F.col("price_value")))
+    months = priced_months(facts).withColumn("ticks", to_ticks(F.col("price_value")))
     ratios = months.withColumn("ratio", F.when(span == 12, F.col("ticks") / trend))
     coded = with_commodity(ratios.where("ratio IS NOT NULL"), commodities).selectExpr(
         "commodity_code", "pmod(month, 12) + 1 AS month_of_year", "ratio"
@@ -55,7 +48,7 @@ def _paired_changes(facts: DataFrame, commodities: DataFrame) -> DataFrame:
     by_month = Window.partitionBy(*SERIES).orderBy("month")
     follows = F.lag("month").over(by_month) == F.col("month") - 1
     change = percent_change(F.col("price_value"), F.lag("price_value").over(by_month))
-    changes = _priced_months(facts).withColumn("change", F.when(follows, change))
+    changes = priced_months(facts).withColumn("change", F.when(follows, change))
     moves = F.collect_list(F.struct("commodity_code", "change")).alias("moves")
     return (
         with_commodity(changes.where("change IS NOT NULL"), commodities)

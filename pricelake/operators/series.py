@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.dates import month_start
+from pricelake.functions.dates import month_number, month_start
 from pricelake.functions.numbers import percent_change
 from pricelake.operators.joins import hot_key_test, join_lookup
+from pricelake.operators.ordering import latest_per_key
 from pricelake.operators.star import one_per_grain
 from pricelake.schemas import GRAIN, SERIES
 
@@ -49,6 +50,20 @@ def with_previous_price(months: DataFrame, *also_by: Column) -> DataFrame:
     return months.withColumns({name: lag.over(by_month) for name, lag in previous.items()})
 
 
+def priced_months(facts: DataFrame) -> DataFrame:
+    """The last stored price above 0 for each series and ``month``, a ``month_number``."""
+    month = month_number("price_month").alias("month")
+    priced = facts.where("price_value > 0").select(*SERIES, month, "observation_id", "price_value")
+    return latest_per_key(priced, [*SERIES, "month"], ["observation_id"])
+
+
+def with_priced_month_before(facts: DataFrame) -> DataFrame:
+    """``priced_months``, each with the series' ``prev_month`` and ``prev_price`` among them."""
+    by_month = Window.partitionBy(*SERIES).orderBy("month")
+    previous = {"prev_month": F.lag("month"), "prev_price": F.lag("price_value")}
+    return priced_months(facts).withColumns({n: lag.over(by_month) for n, lag in previous.items()})
+
+
 def monthly_changes(facts: DataFrame) -> DataFrame:
     """Every fact's change in percent from the one before it in its own series."""
     return over_series(series_prices(facts), with_previous_price).select(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.cluster import new_work_folder
-from pricelake.operators import cleaning, history, runs, sketches
+from pricelake.operators import cleaning, continuity, history, runs, sketches
 from pricelake.plans import archive, etl
 from pricelake.sources.lake import ProcessedLayer, RawLayer
 from pricelake.sources.tables import read_table
@@ -31,6 +31,11 @@ def audit_run_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.audit_runs(_raw_records(spark, data_dir), manifests)
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each source last delivered rows, and whether it is overdue by its own rhythm."""
+    return continuity.source_freshness(read_table(spark, data_dir, "run_manifests"))
+
+
 def archive_raw_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all raw records as CSV, JSON and Parquet, and describe what each format reads back."""
     raw = RawLayer(spark, new_work_folder(spark, "lake"))

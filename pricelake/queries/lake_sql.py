@@ -171,3 +171,18 @@ FROM runs a LEFT JOIN ratios USING (source_system, n)
 JOIN runs b ON b.source_system = a.source_system AND a.n = b.n + 1
 GROUP BY 1, 2, 3, 4, 5
 """
+
+SOURCE_FRESHNESS_SQL = """
+WITH runs AS (
+    SELECT source_system, row_count, try_cast(partition_ingested_at[13:] AS DATE) AS day
+    FROM run_manifests WHERE day IS NOT NULL
+), deliveries AS (
+    SELECT source_system, day, day - lag(day) OVER (PARTITION BY source_system ORDER BY day) AS gap
+    FROM runs WHERE row_count > 0 GROUP BY 1, 2
+)
+SELECT source_system, count(day)::INT AS delivery_days, max(day) AS last_delivery,
+       median(gap) AS usual_interval,
+       ((SELECT max(day) FROM runs) - max(day))::INT AS days_silent,
+       count(day) = 0 OR (SELECT max(day) FROM runs) - max(day) > 2 * median(gap) AS is_overdue
+FROM (SELECT DISTINCT source_system FROM runs) LEFT JOIN deliveries USING (source_system) GROUP BY 1
+"""

@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.cluster import new_work_folder
-from pricelake.operators import composites, forecasting, patterns, series, trends
+from pricelake.operators import (
+    composites,
+    continuity,
+    forecasting,
+    indices,
+    patterns,
+    series,
+    trends,
+)
 from pricelake.plans import reports
 from pricelake.sources.tables import read_star, read_table
 from pricelake.sources.versions import VersionedFolder
@@ -51,6 +59,31 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gaps(_facts(spark, data_dir))
 
 
+def interpolate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate for every missing or lost price between two priced months of a series."""
+    return continuity.interpolated_prices(_facts(spark, data_dir))
+
+
+def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a series repeats one price for half a year or more, as if no longer updated."""
+    return continuity.frozen_prices(_facts(spark, data_dir))
+
+
+def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commodity's price level by month, unmoved by sources that join, leave or differ."""
+    return indices.chained_index(*_facts_and_commodities(spark, data_dir))
+
+
+def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each commodity's prices swung from month to month in each year."""
+    return indices.yearly_volatility(*_facts_and_commodities(spark, data_dir))
+
+
+def source_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's monthly changes stray from those that the other sources report."""
+    return indices.source_deviations(_facts(spark, data_dir))
+
+
 def zero_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the zeros that stand for lost prices pull down the monthly means."""
     return trends.zero_price_impact(*_facts_and_commodities(spark, data_dir))

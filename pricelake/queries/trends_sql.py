@@ -148,3 +148,70 @@ SELECT commodity_a, commodity_b, count(*) AS pair_count,
             THEN if(abs(corr(x, y)) < 1e-9, 0, corr(x, y)) END AS rank_correlation
 FROM ranked GROUP BY 1, 2 HAVING count(*) >= 12
 """
+
+_SERIES_MONTHS = f"""
+    SELECT {SERIES}, {_MONTH} AS month_ref, arg_max(price_value, observation_id) AS price
+    FROM fact_price_monthly WHERE price_value > 0 GROUP BY ALL"""
+
+_RELATIVES = f"""
+WITH months AS ({_SERIES_MONTHS}), relatives AS (
+    SELECT {SERIES}, m.month_ref, m.price::DOUBLE / p.price::DOUBLE AS factor,
+           m.price <= 3 * p.price AND p.price <= 3 * m.price AS is_usable
+    FROM months m JOIN months p USING ({SERIES}) WHERE m.month_ref = p.month_ref + INTERVAL 1 MONTH
+)"""
+
+CHAINED_INDEX_SQL = f"""{_RELATIVES}
+SELECT *, 100 * product(monthly_factor) OVER (PARTITION BY commodity_code ORDER BY month_ref)
+          AS index_value
+FROM (
+    SELECT commodity_code, month_ref, count(*) FILTER (is_usable) AS matched_series,
+           count(*) FILTER (NOT is_usable) AS excluded_series,
+           coalesce(exp(avg(ln(factor)) FILTER (is_usable)), 1) AS monthly_factor
+    FROM relatives JOIN dim_commodity USING (commodity_id) GROUP BY 1, 2
+)
+"""
+
+YEARLY_VOLATILITY_SQL = f"""{_RELATIVES}
+SELECT commodity_code, year(month_ref)::INT AS price_year, count(*) AS change_count,
+       100 * sqrt(12 * var_samp(ln(factor))) AS volatility_pct
+FROM relatives JOIN dim_commodity USING (commodity_id) WHERE is_usable GROUP BY 1, 2
+"""
+
+SOURCE_DEVIATIONS_SQL = f"""{_RELATIVES}
+SELECT source_system, count(*) AS compared_changes, 100 * avg(gap) AS drift_pct,
+       100 * sqrt(avg(gap * gap)) AS deviation_pct
+FROM (
+    SELECT source_system, ln(factor) - avg(ln(factor)) OVER (
+               PARTITION BY commodity_id, month_ref ORDER BY source_system
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP) AS gap
+    FROM relatives WHERE is_usable
+)
+WHERE gap IS NOT NULL GROUP BY 1
+"""
+
+FROZEN_PRICES_SQL = f"""
+WITH months AS ({_SERIES_MONTHS}), starts AS (
+    SELECT *, (lag(price) OVER w = price AND lag(month_ref) OVER w + INTERVAL 1 MONTH = month_ref)
+              IS NOT TRUE AS is_start
+    FROM months WINDOW w AS (PARTITION BY {SERIES} ORDER BY month_ref)
+), stretches AS (
+    SELECT *, max(month_ref) FILTER (is_start) OVER (PARTITION BY {SERIES} ORDER BY month_ref)
+              AS first_month
+    FROM starts
+)
+SELECT {SERIES}, price AS price_value, first_month, max(month_ref) AS last_month,
+       count(*) AS month_count
+FROM stretches GROUP BY ALL HAVING count(*) >= 6
+"""
+
+INTERPOLATED_PRICES_SQL = f"""
+WITH months AS ({_SERIES_MONTHS}), spans AS (
+    SELECT *, lead(price) OVER w AS next_price,
+           date_diff('month', month_ref, lead(month_ref) OVER w) AS span
+    FROM months WINDOW w AS (PARTITION BY {SERIES} ORDER BY month_ref)
+)
+SELECT {SERIES}, (month_ref + to_months(step::INT))::DATE AS price_month,
+       (price::DOUBLE * (span - step) + next_price::DOUBLE * step) / span AS estimated_price,
+       (span - 1)::INT AS gap_months
+FROM (SELECT *, unnest(range(1, span)) AS step FROM spans)
+"""

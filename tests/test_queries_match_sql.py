@@ -25,6 +25,7 @@ WHOLE_RESULTS = {
     lake.latest_runs: lake_sql.LATEST_RUNS_SQL,
     lake.incomplete_runs: lake_sql.INCOMPLETE_RUNS_SQL,
     lake.audit_run_manifests: lake_sql.RUN_AUDIT_SQL,
+    lake.source_freshness: lake_sql.SOURCE_FRESHNESS_SQL,
     lake.archive_raw_formats: lake_sql.FORMAT_FIGURES_SQL,
     lake.clean_prices: lake_sql.CLEAN_PRICES_SQL,
     lake.cleaning_quality_report: lake_sql.CLEANING_QUALITY_SQL,
@@ -51,6 +52,11 @@ WHOLE_RESULTS = {
     trends.most_observed_history: trends_sql.MOST_OBSERVED_HISTORY_SQL,
     trends.series_monthly_change: trends_sql.SERIES_MONTHLY_CHANGE_SQL,
     trends.series_gaps: trends_sql.SERIES_GAPS_SQL,
+    trends.interpolate_missing_prices: trends_sql.INTERPOLATED_PRICES_SQL,
+    trends.frozen_prices: trends_sql.FROZEN_PRICES_SQL,
+    trends.chained_price_index: trends_sql.CHAINED_INDEX_SQL,
+    trends.price_volatility: trends_sql.YEARLY_VOLATILITY_SQL,
+    trends.source_deviations: trends_sql.SOURCE_DEVIATIONS_SQL,
     trends.zero_price_impact: trends_sql.ZERO_PRICE_IMPACT_SQL,
     trends.seasonal_price_index: trends_sql.SEASONAL_INDEX_SQL,
     trends.commodity_comovement: trends_sql.COMOVEMENT_SQL,

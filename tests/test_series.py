@@ -13,20 +13,11 @@ from pricelake.operators import patterns, series
 from pricelake.operators.forecasting import MomentumModel, forecast_held_out_year, monthly_steps
 from pricelake.schemas import DIM_COMMODITY, FACT
 from tests.compare import assert_rows, rows
-from tests.samples import COMMODITIES, fact, month
+from tests.samples import COMMODITIES, history, month
 
 COPIES_AND_PARTITIONS = [(1, 1), (2, 4), (500, 6), (4000, 1), (4000, 4), (4000, 6)]
 
 
-def history(prices, first_id=0, year=2023, **values):
-    """Facts of consecutive months from January on; None stands for a missing month."""
-    return [
-        fact(first_id + n, str(value), price_month=month(n % 12 + 1, year + n // 12), **values)
-        for n, value in enumerate(prices)
-        if value is not None
-    ]
-
-
 @pytest.fixture
 def repeated(table):
     def build(facts, copies, partitions):
