@@ -48,18 +48,24 @@ def with_block(items: DataFrame, order: list[str], block_weight: int) -> DataFra
     return checkpoint_narrow(summed.select(*items.columns, block))
 
 
-def bucket_tiles(members: DataFrame) -> DataFrame:
-    """Place items in tiles, from rows of ``id``, ``bucket``, ``block`` and ``seeks``.
+def bucket_tiles(members: DataFrame, stripe_members: int = 16_384) -> DataFrame:
+    """Place items in tiles, by ``id``, ``bucket``, ``bucket_size``, ``block`` and ``seeks``.
 
     Two bucket mates have to meet if at least one of them ``seeks`` partners in that bucket. Returns
-    ``id``, ``block`` and the tile's blocks ``low`` and ``high``.
+    ``id``, ``block`` and the tile's blocks ``low`` and ``high``. A bucket's blocks are dealt into a
+    stripe for every ``stripe_members``, so no single task lists the tiles of a full bucket.
     """
     present = members.groupBy("bucket", "block").agg(
-        F.collect_list("id").alias("ids"), F.bool_or("seeks").alias("seeks")
+        F.collect_list("id").alias("ids"),
+        F.bool_or("seeks").alias("seeks"),
+        F.expr(f"max(bucket_size) DIV {stripe_members} + 1 AS stripes"),
     )
     present = checkpoint_narrow(present)
-    seeking = present.where("seeks").selectExpr("bucket", "block AS other", "ids AS other_ids")
-    meetings = present.join(seeking, "bucket").where("NOT seeks OR block <= other")
+    seeking = present.where("seeks").selectExpr(
+        "bucket", "explode(sequence(1, stripes)) AS stripe", "block AS other", "ids AS other_ids"
+    )
+    striped = present.withColumn("stripe", F.expr("pmod(xxhash64(block), stripes) + 1"))
+    meetings = striped.join(seeking, ["bucket", "stripe"]).where("NOT seeks OR block <= other")
     sides = meetings.selectExpr(
         "least(block, other) AS low",
         "greatest(block, other) AS high",
