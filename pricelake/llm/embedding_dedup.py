@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: a join on spherical-cap filters, verified by exact cosines.
 
-Identical vectors are handled once, with their number. The others meet in bounded tiles (see
-``tiles``), each of which returns link counts and a spanning forest rather than pairs.
+Identical vectors are handled once, with their number. Where filters bring a crowd together, the
+links among its close members are proved all at once (see ``cliques``). All other candidates meet in
+bounded tiles (see ``tiles``), which return link counts and a spanning forest rather than pairs.
 """
 
 from collections.abc import Iterator
@@ -9,16 +10,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.cluster import checkpoint
+from pricelake.cluster import checkpoint, checkpoint_narrow
 from pricelake.llm import tiles
 from pricelake.llm.arrays import Sets, merge_labels
+from pricelake.llm.cliques import central_cliques
 from pricelake.llm.components import connected_components, with_component
 from pricelake.llm.corpus import one_row_per_id
 from pricelake.llm.product_codes import CapFilters, block_words_for, unit_rows
-from pricelake.operators.joins import skew_join
+from pricelake.operators.joins import broadcast_if_small, join_lookup, skew_join
+
+# Fewer vectors around one anchor are compared pair by pair more cheaply than through their centre.
+_LEAST_CROWD = 128
 
 _IS_COMPARABLE = """
     label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -52,13 +58,48 @@ def _passed_filters(embedding: Column, *settings: float) -> Column:
     return passed_filters(embedding)
 
 
+def _unit(embedding: Column) -> Column:
+    @F.arrow_udf("array<double>")
+    def unit(vectors: pa.Array) -> pa.Array:
+        scaled = np.empty(len(vectors), object)
+        for rows, units in _by_dimension(vectors):
+            for row, values in zip(rows, units):
+                scaled[row] = values
+        return pa.array(scaled, pa.list_(pa.float64()))
+
+    return unit(embedding)
+
+
+def _cliques(anchored: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """``central_cliques`` of the crowds that have the same anchor."""
+    crowds = anchored.groupBy("anchor").count().where(F.col("count") >= _LEAST_CROWD)
+    in_crowd = broadcast_if_small(join_lookup(anchored, crowds, ["anchor"], "left_semi"))
+    members = distinct.join(in_crowd, "id").select(
+        "id", F.col("anchor").alias("crowd"), _unit(F.col("embedding")).alias("unit"), "copies"
+    )
+    return checkpoint_narrow(central_cliques(checkpoint(members), threshold))
+
+
+def _with_seeks(members: DataFrame) -> DataFrame:
+    """The members of a bucket's largest clique need not meet each other, so only the rest seek."""
+    parts = members.where("clique IS NOT NULL").groupBy("bucket", "clique").count()
+    largest = F.expr("max_by(clique, struct(count, clique)) AS largest")
+    marked = join_lookup(members, parts.groupBy("bucket").agg(largest), ["bucket"], "left")
+    return marked.withColumn("seeks", F.expr("(clique = largest) IS NOT TRUE"))
+
+
 def _linker(threshold: float) -> tiles.TileComparison:
-    """Gives each vector with links in the tile their number and the least id that they reach."""
+    """Gives each vector with links in the tile their number and the least id that they reach.
+
+    Links within a clique are left out, as they are counted from its size.
+    """
 
     def link(tile: pa.Table, first_partners: np.ndarray) -> pa.Table:
         is_close = np.zeros((len(tile), len(tile)), bool)
         for rows, units in _by_dimension(tile["embedding"].combine_chunks()):
             is_close[np.ix_(rows, rows)] = units @ units.T >= threshold
+        cliques = pc.coalesce(tile["clique"], tile["id"]).to_numpy()
+        is_close &= cliques[:, None] != cliques
         buckets = tile["buckets"].combine_chunks()
         numbers = pd.factorize(buckets.flatten().to_numpy())[0]
         filters = Sets(numbers, buckets.value_lengths().to_numpy())
@@ -108,16 +149,20 @@ def embedding_duplicates(
     distinct = checkpoint(decoded.selectExpr(*alike, "id", "copies", buckets))
 
     shared = tiles.shared_buckets(distinct.selectExpr("id", "explode(buckets) AS bucket"))
-    anchored = tiles.anchors(shared).withColumn("weight", F.lit(1))
-    blocks = tiles.with_block(anchored, ["anchor"], block_vectors)
-    placed = tiles.bucket_tiles(shared.join(blocks, "id").withColumn("seeks", F.lit(True)))
+    anchored = checkpoint_narrow(tiles.anchors(shared))
+    cliques = _cliques(anchored, distinct, threshold)
+    in_clique, distinct = cliques.select("id", "clique"), distinct.join(cliques, "id", "left")
+    weighted = anchored.join(in_clique, "id", "left").withColumn("weight", F.lit(1))
+    blocks = tiles.with_block(weighted, ["clique", "anchor"], block_vectors)
+    placed = tiles.bucket_tiles(_with_seeks(shared.join(blocks, "id")))
     link, schema = _linker(threshold), "id long, reached long, links long"
     found = checkpoint(tiles.compare_in_tiles(placed.join(distinct, "id"), link, schema))
 
-    components = connected_components(found.select("id", "reached"))
+    components = connected_components(found.select("id", "reached").union(in_clique))
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
     outcomes = with_component(distinct, components).join(degrees, "id", "left")
-    outcomes = outcomes.selectExpr(*alike, "component", "copies - 1 + nvl(links, 0) AS links")
+    links = "nvl(clique_copies, copies) - 1 + nvl(links, 0) AS links"
+    outcomes = outcomes.selectExpr(*alike, "component", links)
     return skew_join(rows, checkpoint(outcomes), alike, "left").selectExpr(
         "vec_id",
         "nvl(links, 0) AS n_links",

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pricelake.llm import queries
+from pricelake.llm import queries, tiles
 from pricelake.llm.embedding_dedup import embedding_duplicates
 from pricelake.llm.product_codes import CapFilters, unit_rows
 from tests.compare import assert_rows, rows
@@ -40,6 +40,46 @@ def test_clusters_around_the_threshold_and_copies_match_all_pairs(table, block_v
     assert_rows(found, all_pairs(vectors, labels))
 
 
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """The numbers of rows that were sent to tiles."""
+    counts, compare_in_tiles = [], tiles.compare_in_tiles
+
+    def counting(placed, *rest):
+        counts.append(placed.count())
+        return compare_in_tiles(placed, *rest)
+
+    monkeypatch.setattr(tiles, "compare_in_tiles", counting)
+    return counts
+
+
+def test_a_crowd_with_a_tight_core_and_a_loose_fringe_matches_all_pairs(table, as_if_large):
+    draws = np.random.default_rng(4)
+    noise = draws.normal(size=(700, 64)) * draws.uniform(0.02, 0.22, (700, 1))
+    vectors = draws.normal(size=64) + noise
+    vectors = np.vstack([vectors, vectors[:50], 3 * vectors[:9]]).tolist()
+    labels = draws.integers(0, 2, len(vectors)).tolist()
+    given = table(VECTOR, zip(range(len(vectors)), vectors, labels))
+    assert_rows(embedding_duplicates(given, block_vectors=64), all_pairs(vectors, labels))
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(table, tiled_rows):
+    draws = np.random.default_rng(5)
+    vectors = draws.normal(size=64) + 0.04 * draws.normal(size=(3000, 64))
+    given = table(VECTOR, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())])
+    assert_rows(embedding_duplicates(given), [(n, 2999, 0, n == 0) for n in range(3000)])
+    assert tiled_rows == [0]
+
+
+def test_stripes_do_not_change_the_tiles_of_a_bucket(table):
+    schema = "id long, bucket long, bucket_size long, block long, seeks boolean"
+    members = table(schema, [(n, 7, 40, n // 4, n < 8) for n in range(40)])
+    meetings = [(low, high) for low in (0, 1) for high in range(low, 10)]
+    expected = [(n, n // 4, *tile) for tile in meetings for n in range(40) if n // 4 in tile]
+    for stripe_members in (6, 1000):
+        assert_rows(tiles.bucket_tiles(members, stripe_members), expected)
+
+
 def test_odd_vectors_link_with_nothing(table):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]] * 2
     given = [(n, vector, 1) for n, vector in enumerate(odd)]
