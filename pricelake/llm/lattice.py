@@ -1,6 +1,7 @@
 """All the ways to cut words into vocabulary pieces, and sums over them."""
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -25,6 +26,10 @@ class Vocabulary:
         with open(path, "rb") as lines:
             return cls([base64.b64decode(line.split()[0]) for line in lines if line.strip()])
 
+    def digest(self) -> str:
+        """A SHA-256 of the pieces, which tells whether a stored model belongs to them."""
+        return hashlib.sha256(_WORD_END.join(self.pieces)).hexdigest()
+
     @cached_property
     def _trie(self) -> tuple[pd.Index, np.ndarray]:
         """The step (parent and byte) that leads to each node after the root, and its piece."""

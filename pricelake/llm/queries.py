@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from pricelake.cluster import checkpoint
 from pricelake.llm import recipe
 from pricelake.llm.backoff import backoff_scores
-from pricelake.llm.corpus import fold_of, one_row_per_id, read_corpus_table, tokenizer_file
+from pricelake.llm.corpus import fold_of, one_row_per_id, read_corpus_table
 from pricelake.llm.embedding_dedup import embedding_duplicates
 from pricelake.llm.exact_dedup import exact_duplicates, normalized_bytes
 from pricelake.llm.language import fit_language_model
-from pricelake.llm.lattice import Vocabulary
 from pricelake.llm.licenses import scan_licenses
 from pricelake.llm.near_dedup import near_duplicates
 from pricelake.llm.quality import describe_documents, fit_quality_model
@@ -35,7 +34,7 @@ def language_id(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Each document's likeliest language, learned without a held-out third of the documents."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = fold_of("doc_id", 3) == 1
-    vocabulary = Vocabulary.from_rank_file(tokenizer_file(recipe.LANGUAGE_PIECES, tokenizer_dir))
+    vocabulary = recipe.language_pieces(tokenizer_dir)
     guess = fit_language_model(docs.where(~held_out), vocabulary).identify(F.col("text"))
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
     return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")

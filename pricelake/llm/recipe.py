@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pricelake.llm.corpus import tokenizer_file
+from pricelake.llm.lattice import Vocabulary
 from pricelake.llm.mixing import plan_mix, repeating_weights
 from pricelake.llm.packing import pack_documents
 from pricelake.llm.tokens import Encoder
@@ -19,6 +20,11 @@ SEPARATOR_ID = 1
 SEQUENCE_TOKENS = 2048
 
 
+def language_pieces(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The public vocabulary over which languages are told apart."""
+    return Vocabulary.from_rank_file(tokenizer_file(LANGUAGE_PIECES, tokenizer_dir))
+
+
 def plan_sources(docs: DataFrame) -> DataFrame:
     """``plan_mix`` with the recipe's weights, size and cap."""
     return plan_mix(docs, repeating_weights(SOURCE_WEIGHTS), MIX_SHARE, MAX_COPIES)
