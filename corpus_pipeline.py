@@ -20,6 +20,8 @@ from pricelake.llm.near_dedup import near_duplicates
 from pricelake.llm.packing import assemble_sequences
 from pricelake.llm.quality import describe_documents, fit_quality_model, good_documents
 from pricelake.session import build_session
+from pricelake.sources.tables import on_all_cores
+from pricelake.sources.versions import VersionedFolder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +72,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder."""
-    folder = new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result as Parquet and reading it again.
+
+    Results go to ``work_dir``, by default a new place in the shared folder. Given that of a stopped
+    run on the same input, the stages that it finished are not run again.
+    """
+    folder = VersionedFolder(spark, work_dir or new_work_folder(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_corpus_table(spark, folder, name)
+        if not any(folder.versions(name)):
+            folder.publish(**{name: stage(spark, docs, sf_dir)})
+        docs = on_all_cores(folder.latest(name))
     return docs
 
 
@@ -84,8 +91,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("out", help="new folder for the sequences")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume")
     options = parser.parse_args()
-    pieces = run(build_session(), options.data)
+    pieces = run(build_session(), options.data, options.work)
     assemble_sequences(pieces, recipe.SEQUENCE_TOKENS).write.parquet(options.out)
 
 

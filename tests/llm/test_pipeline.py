@@ -40,3 +40,23 @@ def test_empty_tables_go_through_all_stages(spark, duck, tmp_path):
         duck.sql(f"FROM {name} LIMIT 0").write_parquet(f"{tmp_path}/{name}.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert "token_ids" in pieces.columns and rows(pieces) == []
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(
+    spark, data_dir, tmp_path, monkeypatch, stopped
+):
+    started = []
+
+    def keeping(divisor):
+        def stage(_spark, docs, _data_dir):
+            started.append(divisor)
+            return docs.where(docs.doc_id % divisor == 0)
+
+        return f"by_{divisor}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keeping(2), keeping(3), keeping(5)])
+    with stopped("version=2"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    resumed = rows(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
+    assert started == [2, 3, 3, 5]
+    assert resumed and resumed == rows(corpus_pipeline.run(spark, data_dir))
