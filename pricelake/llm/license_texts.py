@@ -127,7 +127,6 @@ _NOTICE_VERBS = ["licensed", "released", "distributed"]
 
 _WHOLE_LICENSES = [
     ("MIT", "MIT License", MIT),
-    ("MIT", "The MIT License (MIT)", MIT),
     ("BSD-2-Clause", "BSD 2-Clause License", BSD_2_CLAUSE),
     ("BSD-3-Clause", "BSD 3-Clause License", BSD_3_CLAUSE),
     ("ISC", "ISC License", _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER),
@@ -135,7 +134,11 @@ _WHOLE_LICENSES = [
 ]
 
 KNOWN_TEXTS = [
-    *((key, top + text) for key, title, text in _WHOLE_LICENSES for top in ("", title)),
+    *(
+        (key, top + text)
+        for key, title, text in _WHOLE_LICENSES
+        for top in ("", title, f"The {title}", f"{title} ({key})", f"The {title} ({key})")
+    ),
     ("MIT", _MIT_GRANT),
     ("Apache-2.0", APACHE_HEADER),
     ("Apache-2.0", _APACHE_GRANT),

@@ -1,9 +1,9 @@
 """Licence scans by canonical digest, with built-in functions only.
 
-A text is reduced to what makes it the same licence: no case, punctuation, spacing, list markers or
-copyright lines, and one spelling of each word. The SHA-256 of the rest is joined to those of known
-licences. Paragraphs and lines are looked up like entire texts, which finds headers and notices in
-longer documents. A changed word is a different licence, so nothing is matched approximately.
+A text is reduced to what makes it the same licence: no case, punctuation, spacing, list markers,
+copyright lines or holder's name, and one spelling of each word. The SHA-256 of the rest is joined
+to those of known licences. Paragraphs and lines are looked up like entire texts, which finds
+headers and notices in longer documents. Any other changed word makes a different licence.
 """
 
 import json
@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.evaluation import computed_once
 from pricelake.llm.corpus import one_row_per_id
+from pricelake.llm.license_digests import LONG_LICENSE_DIGESTS
 from pricelake.llm.license_texts import KNOWN_TEXTS
 from pricelake.operators.joins import join_lookup
 
-# Spellings and wordings that the SPDX matching guidelines treat as equal, as stems without spaces.
+# Spellings that the SPDX matching guidelines treat as equal, as stems.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "analyse": "analyze",
     "artefact": "artifact",
     "authoris": "authoriz",
     "centre": "center",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "fulfill": "fulfil",
     "https": "http",
@@ -38,6 +38,15 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "willful": "wilful",
 }
+# Equal wordings, which may span lines, without spaces. Most have a gap for the holder's name.
+EQUIVALENT_WORDINGS = {
+    "^(?:all)?rightsreserved(?=.)": "",
+    "copyrightowner": "copyrightholder",
+    "innoeventshall.{1,100}?beliable": "innoeventshallanyonebeliable",
+    "neitherthenames?of.{1,150}?maybeusedtoendorse": "nonamemaybeusedtoendorse",
+    "softwareisprovidedby.{1,100}?asisandany": "softwareisprovidedasisandany",
+    "thenames?of.{1,100}?maynotbeusedtoendorse": "nonamemaybeusedtoendorse",
+}
 
 _MARGIN = r"[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT = r"(?:©|\(c\) *\d{4}|copyright:? *(?:©|\(c\)|\d{4}|[\[<{]))[^\n]*+"
@@ -57,14 +66,29 @@ def canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256)
+    joined = F.replace(lines, F.lit("\n"), F.lit(""))
+    for wording, usual in EQUIVALENT_WORDINGS.items():
+        joined = F.regexp_replace(joined, wording, usual)
+    return F.sha2(joined, 256)
+
+
+def _by_license(spark: SparkSession, pairs: list[tuple[str, str]], column: str) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(pairs)), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("pair"))
+    return rows.selectExpr("pair[0] AS license", f"pair[1] AS {column}")
+
+
+def license_digests(texts: DataFrame) -> DataFrame:
+    """``license`` and ``digest`` for rows of ``license`` and a ``text`` of which some remains."""
+    lines = computed_once(canonical_lines(F.col("text"))).alias("lines")
+    usable = texts.select("license", lines).where(F.col("lines").rlike(r"[^\n]"))
+    return usable.select("license", _digest(F.col("lines")).alias("digest"))
 
 
-def known_texts(spark: SparkSession) -> DataFrame:
-    """The built-in table of ``license`` and ``text``, to which more may be added."""
-    pairs = F.from_json(F.lit(json.dumps(KNOWN_TEXTS)), "array<array<string>>")
-    rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
-    return rows.selectExpr("pair[0] AS license", "pair[1] AS text")
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The built-in table of ``license`` and ``digest``, to which more may be added."""
+    short = license_digests(_by_license(spark, KNOWN_TEXTS, "text"))
+    return short.union(_by_license(spark, LONG_LICENSE_DIGESTS, "digest"))
 
 
 def read_license_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +99,7 @@ def read_license_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Find the ``known`` licences, by default ``known_texts``, in every document.
+    """Find the ``known`` licences, by default ``known_digests``, in every document.
 
     Returns per document ``doc_id``, ``digest`` (of its entire canonical text), ``license`` (that
     the entire text is, or null) and ``licenses`` (all that it, a paragraph or a line is, sorted).
@@ -85,10 +109,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ``one_row_per_id``, and an empty table gives no rows.
     """
     lines = computed_once(canonical_lines(F.col("text"))).alias("lines")
-    known = known_texts(docs.sparkSession) if known is None else known
-    usable = known.select("license", lines).where(F.col("lines").rlike(r"[^\n]"))
-    by_digest = usable.groupBy(_digest(F.col("lines")).alias("digest"))
-    digests = by_digest.agg(F.min("license").alias("license"))
+    known = known_digests(docs.sparkSession) if known is None else known
+    digests = known.groupBy("digest").agg(F.min("license").alias("license"))
 
     canonical = one_row_per_id(docs.select("doc_id", "text")).select("doc_id", lines)
     paragraphs = F.when(F.contains("lines", F.lit("\n\n")), F.split("lines", r"\n\n+"))

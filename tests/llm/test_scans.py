@@ -4,12 +4,18 @@ import hashlib
 import random
 import string
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from pricelake.llm import queries
 from pricelake.llm.license_texts import APACHE_HEADER, BSD_2_CLAUSE, BSD_3_CLAUSE, MIT
-from pricelake.llm.licenses import known_texts, read_license_folder, scan_licenses
+from pricelake.llm.licenses import (
+    known_digests,
+    license_digests,
+    read_license_folder,
+    scan_licenses,
+)
 from pricelake.llm.secret_scan import (
     FEATURES,
     find_candidates,
@@ -21,6 +27,8 @@ from pricelake.llm.secret_scan import (
 from tests.compare import assert_rows, plan_of, rows
 
 FINDING = "value string, path string, before string, after string, is_secret boolean"
+# Where Debian and its relatives keep the published texts of common licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -57,6 +65,36 @@ def test_only_what_does_not_change_a_licence_is_ignored(documents):
     assert rows(found, "doc_id", "license") == [(n, key) for n, (_, key) in enumerate(cases)]
 
 
+def test_the_holder_may_be_anyone_but_the_terms_may_not_change(documents):
+    named = BSD_3_CLAUSE.replace("the copyright holder", "Oasis\nWidgets, Inc.")
+    named = named.replace("THE COPYRIGHT HOLDERS", "OASIS").replace("THE COPYRIGHT HOLDER", "OASIS")
+    one_name = BSD_3_CLAUSE.replace("Neither the name", "The name")
+    cases = [
+        (f"Copyright 2020 Oasis Widgets. All\nrights reserved.\n{named}", "BSD-3-Clause"),
+        (one_name.replace("may be used", "may not be used"), "BSD-3-Clause"),
+        ("(The MIT License)" + MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "ANN"), "MIT"),
+        (one_name, None),
+        (named.replace("IN NO EVENT", "IN ANY EVENT"), None),
+    ]
+    found = scan_licenses(documents(enumerate(text for text, _ in cases)))
+    assert rows(found, "doc_id", "license") == [(n, key) for n, (_, key) in enumerate(cases)]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence texts")
+def test_long_licences_are_known_by_their_digests(documents):
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+    files |= {name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    files |= {name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+    files["Artistic"] = "Artistic-1.0-Perl"
+    whole = [((SYSTEM_LICENSES / name).read_text(), key) for name, key in files.items()]
+    terms = [("".join(t.partition("END OF TERMS AND CONDITIONS")[:2]), key) for t, key in whole]
+    restyled = [(textwrap.indent(text.upper(), "# "), key) for text, key in whole]
+    changed = [(text.replace(" not ", " "), None) for text, _ in whole]
+    cases = [*whole, *terms, *restyled, *changed]
+    found = scan_licenses(documents(enumerate(text for text, _ in cases)))
+    assert_rows(found.select("doc_id", "license"), [(n, key) for n, (_, key) in enumerate(cases)])
+
+
 def test_headers_and_notices_inside_odd_documents(documents):
     header = textwrap.indent(APACHE_HEADER, "# ", lambda line: True)
     long = f"{header}\n" + "print(1)\n" * 50_000 + "// SPDX-License-Identifier: MIT"
@@ -71,7 +109,7 @@ def test_more_licences_come_from_a_folder(spark, documents, tmp_path, as_if_larg
     texts = {"Own-1.0": "Do as you\nplease.", "Same": "do as you please", "No": ""}
     for name, text in texts.items():
         (tmp_path / f"{name}.txt").write_text(text)
-    known = known_texts(spark).union(read_license_folder(spark, str(tmp_path)))
+    known = known_digests(spark).union(license_digests(read_license_folder(spark, str(tmp_path))))
     found = scan_licenses(documents([(1, "DO AS YOU PLEASE!"), (2, MIT), (3, "")]), known)
     assert rows(found, "doc_id", "license") == [(1, "Own-1.0"), (2, "MIT"), (3, None)]
 
