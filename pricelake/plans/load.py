@@ -65,7 +65,7 @@ def load_runs(
     rows = with_keys(prices, *warehouse.dimensions(), region_code)
     with warehouse.new_version() as version:
         report, accepted = _judge_runs(version, rows)
-        facts = warehouse.upsert_facts(version, as_facts(accepted, RECENCY, clock))
+        facts = warehouse.upsert_facts(version, accepted, RECENCY, clock)
     return _result(version, facts, report)
 
 
@@ -96,13 +96,13 @@ def load_batches(staged: DataFrame, warehouse: Warehouse, clock: datetime | None
     with warehouse.new_version() as version:
         report = version.write(LOAD_REPORT, judge_loads(rows, ["batch_id"], rules))
         judged = with_verdicts(rows, report, ["batch_id"])
-        facts = as_facts(judged.where("accepted").drop("observation_id"), ["entry_id"], clock)
+        accepted = judged.where("accepted").drop("observation_id")
         refused = judged.where("NOT accepted").select(
             *staged.columns, broken_rules(rules).alias("broken_rules")
         )
         merged, _ = run_together(
             warehouse.spark,
-            lambda: warehouse.upsert_facts(version, facts),
+            lambda: warehouse.upsert_facts(version, accepted, ["entry_id"], clock),
             lambda: version.write(QUARANTINE, refused),
         )
     return _result(version, merged, report)

@@ -9,7 +9,7 @@ from pricelake.cluster import run_together
 from pricelake.operators.constraints import FACT_RULES, Rule, breaks_any, broken_rules
 from pricelake.operators.dimensions import DIMENSIONS
 from pricelake.operators.joins import broadcast_if_small
-from pricelake.operators.loading import as_facts, with_keys
+from pricelake.operators.loading import with_keys
 from pricelake.operators.outliers import anomalous_rows, stored_quartiles
 from pricelake.operators.star import with_commodity
 from pricelake.operators.trends import price_totals, trend_from_totals
@@ -58,11 +58,11 @@ class FactUpserts(StreamJob):
     def _merge(self, arrived: DataFrame, warehouse: Warehouse) -> None:
         rows, is_bad = with_keys(arrived, *warehouse.dimensions()), breaks_any(_ROW_RULES)
         bad = rows.where(is_bad).withColumn("broken_rules", broken_rules(_ROW_RULES))
-        facts = as_facts(rows.where(~is_bad), RECENCY, clock=None)
+        sound = rows.where(~is_bad)
         with warehouse.new_version() as version:
             run_together(
                 self.spark,
-                lambda: warehouse.upsert_facts(version, facts, only_newer=True),
+                lambda: warehouse.upsert_facts(version, sound, RECENCY, only_newer=True),
                 lambda: self.tables.publish(quarantine=bad.select(*_QUARANTINED.names)),
             )
 
