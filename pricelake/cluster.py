@@ -1,5 +1,6 @@
 """What the jobs need from the cluster: its shared folder, its limits and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.pricelake.broadcastLimitBytes"
+SORT_ROWS_SETTING = "spark.pricelake.sortRowsPerTask"
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _NARROW_ROWS_PER_TASK = 100_000
+_DEFAULT_SORT_ROWS = 500_000
+_FEWEST_SORT_ROWS = 10_000
 
 Result = TypeVar("Result")
 
@@ -74,6 +78,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sort_width(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that sort so many rows in memory, on all cores if that is worth it."""
+    most_rows = int(spark.conf.get(SORT_ROWS_SETTING, str(_DEFAULT_SORT_ROWS)))
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _FEWEST_SORT_ROWS)
+    return max(math.ceil(row_count / most_rows), busy_cores, 1)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which the library broadcasts a table."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))

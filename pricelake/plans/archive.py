@@ -17,6 +17,7 @@ from pricelake.sources.run_files import FORMAT_OPTIONS
 from pricelake.sources.versions import VersionedFolder
 
 _RECORD_IN_FILE = StructType([field for field in RAW_RECORD if field.name not in SWEEP])
+_FOLDER = ["folder", "dataset", *SWEEP]
 
 
 def archive_records(records: DataFrame, raw: RawLayer) -> WrittenRuns:
@@ -62,34 +63,42 @@ class ImportedLake(NamedTuple):
         )
 
 
+def _array_files(files: DataFrame) -> DataFrame:
+    """Each folder's JSON array: the plain file if there is one, else the gzipped one."""
+    plain = RUN_FILES["raw"]["json"]
+    arrays = files.where(F.col("file_name").isin(plain, plain + run_folders.GZIP_SUFFIX))
+    return arrays.groupBy(*_FOLDER).agg(F.min("file_path").alias("file_path"))
+
+
 def import_run_folders(root: str, target: VersionedFolder) -> ImportedLake:
     """Turn a lake with one folder per run, under ``root``, into a records table and a run log.
 
     Day and run id come from the folder. A record keeps its own ``source_name`` and ``ordinal``;
     without them it gets the dataset's path and the number at the end of its record id. A damaged
-    array is logged and the import goes on.
+    array is logged and the import goes on. An array may be gzipped, as ``records.json.gz``.
     """
     files = checkpoint(run_folders.run_files(run_folders.list_files(target.spark, root)))
-    arrays, logged = (
-        files.where(F.col("file_name") == RUN_FILES["raw"][kind]) for kind in ("json", "manifest")
-    )
-    pieces = checkpoint(run_folders.read_json_arrays(arrays, root, _RECORD_IN_FILE))
+    logged = files.where(F.col("file_name") == RUN_FILES["raw"]["manifest"])
+    pieces = checkpoint(run_folders.read_json_arrays(_array_files(files), root, _RECORD_IN_FILE))
     source = F.coalesce("source_name", run_folders.percent_decoded(F.col("dataset")))
     ordinal = F.coalesce("ordinal", F.substring_index("record_id", "_", -1).try_cast("long"))
-    folders = ["folder", "dataset", *SWEEP]
-    unpacked = pieces.select(*folders, F.inline("records"))
+    unpacked = pieces.select(*_FOLDER, F.inline("records"))
     completed = unpacked.withColumns({"source_name": source, "ordinal": ordinal})
 
     with target.new_version() as version:
         records = version.write("raw_records", completed.select(*RAW_RECORD.names, "folder"))
-        sizes = records.groupBy("folder").agg(
-            F.min("source_name").alias("source_name"),
+        # Spark sorts its input to find the least text, so the records are added up first.
+        by_source = records.groupBy("folder", "source_name").agg(
             F.count("*").alias("record_count"),
             F.sum(total_length(RAW_TEXT_COLUMNS)).alias("text_chars"),
         )
+        sizes = by_source.groupBy("folder").agg(
+            F.min("source_name").alias("source_name"),
+            *(F.sum(name).alias(name) for name in ("record_count", "text_chars")),
+        )
         damaged = pieces.where("records IS NULL").selectExpr("folder", "true AS is_damaged")
         manifests = run_folders.read_manifests(logged.select("file_path", "folder"), root)
-        log = files.select(*folders).distinct()
+        log = files.select(*_FOLDER).distinct()
         for details in (sizes, damaged.distinct(), manifests):
             log = log.join(details, "folder", "left")
         figures = {"record_count": 0, "text_chars": 0, "is_damaged": False}

@@ -1,6 +1,8 @@
 """Cutting a JSON array of objects into small arrays, so that no file has to fit in memory."""
 
-from collections.abc import Iterator
+import gzip
+import zlib
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -19,11 +21,10 @@ def _end_of_last_object(text: bytes) -> int:
     return outermost.max(initial=-1) + 1
 
 
-def array_pieces(stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[str | None]:
-    """JSON arrays that together hold all whole objects, then None if the array is damaged."""
-    rest, lead = stream.read(len(_BYTE_ORDER_MARK)).removeprefix(_BYTE_ORDER_MARK), b"["
+def _pieces(read: Callable[[int], bytes], piece_bytes: int) -> Iterator[str | None]:
+    rest, lead = read(len(_BYTE_ORDER_MARK)).removeprefix(_BYTE_ORDER_MARK), b"["
     while True:
-        block = stream.read(piece_bytes)
+        block = read(piece_bytes)
         rest = (rest + block).lstrip()
         if rest.startswith(lead) and (end := _end_of_last_object(rest)):
             yield f"[{rest[1:end].decode(errors='replace')}]"
@@ -32,3 +33,18 @@ def array_pieces(stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[s
             break
     if b"".join(rest.split()) != (b"[]" if lead == b"[" else b"]"):
         yield None
+
+
+def array_pieces(stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[str | None]:
+    """JSON arrays that together hold all whole objects, then None if the array is damaged."""
+    return _pieces(stream.read, piece_bytes)
+
+
+def gzipped_array_pieces(stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[str | None]:
+    """``array_pieces`` of a gzip file, which also counts as damaged if it does not unpack."""
+    try:
+        with gzip.GzipFile(fileobj=stream, mode="rb") as text:
+            # Unlike read, read1 hands over the text before a cut and fails only afterwards.
+            yield from _pieces(text.read1, piece_bytes)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield None

@@ -7,7 +7,7 @@ tasks list the lake and open its files themselves, a piece at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from itertools import groupby, pairwise
@@ -20,18 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricelake.cluster import shuffle_width
+from pricelake.cluster import shuffle_width, sort_width
 from pricelake.functions.evaluation import computed_once
 from pricelake.operators.runs import DAY_PREFIX, RUN_PREFIX
 from pricelake.schemas import INT, LAKE_FILE, MANIFEST, STRING, struct
 from pricelake.sources.files import Location
-from pricelake.sources.json_arrays import PIECE_BYTES, array_pieces
+from pricelake.sources.json_arrays import PIECE_BYTES, array_pieces, gzipped_array_pieces
 
 # Opens a file of a run's folder by its name, for writing.
 CreateFile = Callable[[str], AbstractContextManager[pa.NativeFile]]
 # Writes the files of one folder from the batches of its rows.
 FolderWriter = Callable[[CreateFile, Iterable[pa.RecordBatch]], None]
 
+GZIP_SUFFIX = ".gz"
+
 _RUN_FILE = rf"(?s)^((?:(.*)/)?{DAY_PREFIX}([^/]*)/{RUN_PREFIX}([^/]*))/([^/]+)\z"
 
 
@@ -124,11 +126,12 @@ def read_json_arrays(
     """The objects in each file's JSON array, as arrays of ``records`` from a few megabytes each.
 
     Where a file is cut short or is no such array, one more row has null ``records``. All whole
-    objects before a cut are kept.
+    objects before a cut are kept. Files named ``*.gz`` are unpacked as they are read.
     """
 
-    def pieces(stream: pa.NativeFile, _row: dict) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"json": [text]}) for text in array_pieces(stream, piece_bytes))
+    def pieces(stream: pa.NativeFile, row: dict) -> Iterator[pa.RecordBatch]:
+        cut = gzipped_array_pieces if row["file_path"].endswith(GZIP_SUFFIX) else array_pieces
+        return (pa.record_batch({"json": [text]}) for text in cut(stream, piece_bytes))
 
     objects = F.from_json("json", f"array<{schema.simpleString()}>")
     texts = _from_each_file(files, root, struct(json=STRING), pieces)
@@ -172,12 +175,21 @@ def _created(system: fs.FileSystem, folder: str, name: str) -> Iterator[pa.Nativ
     system.move(unfinished, f"{folder}/{name}")
 
 
-def write_folders(rows: DataFrame, root: str, order: list[str], write: FolderWriter) -> None:
+def write_folders(
+    rows: DataFrame,
+    root: str,
+    order: list[str],
+    write: FolderWriter,
+    columns: Sequence[Column | str] = ("*",),
+) -> None:
     """Call ``write`` for each ``folder`` among the rows, with those rows sorted by ``order``.
 
     The layout has one file per run and format, so a run passes through one task, a batch at a time.
+    ``write`` gets ``columns``, which must include the folder. They are computed after the sort, so
+    bulky ones are never shuffled.
     """
-    uri = Location(rows.sparkSession, root).uri()
+    spark = rows.sparkSession
+    uri = Location(spark, root).uri()
 
     def by_folder(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ends = pc.run_end_encode(batch["folder"]).run_ends.to_pylist()
@@ -190,8 +202,9 @@ def write_folders(rows: DataFrame, root: str, order: list[str], write: FolderWri
             write(partial(_created, system, f"{base}/{folder}"), own)
         yield from ()
 
-    spread = rows.repartition(shuffle_width(rows.sparkSession), "folder")
-    written = spread.sortWithinPartitions("folder", *order).mapInArrow(write_all, "folder string")
+    width = max(shuffle_width(spark), sort_width(spark, rows.count()))
+    ordered = rows.repartition(width, "folder").sortWithinPartitions("folder", *order)
+    written = ordered.select(*columns).mapInArrow(write_all, "folder string")
     written.write.save(format="noop", mode="append")
 
 

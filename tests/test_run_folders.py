@@ -1,6 +1,7 @@
 """Lakes with one folder per run: listing them, importing them and processing them in place."""
 
 import csv
+import gzip
 import io
 import json
 from datetime import datetime
@@ -27,6 +28,8 @@ def write_files(root, files):
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         if isinstance(content, str):
             (root / path).write_text(content)
+        elif isinstance(content, bytes):
+            (root / path).write_bytes(content)
         else:
             content.to_parquet(root / path, index=False, row_group_size=2)
     return str(root)
@@ -92,6 +95,26 @@ def test_no_folder_is_hidden_merged_or_fatal(imported):
     }
 
 
+def test_gzipped_arrays_are_imported_once_and_their_damage_is_logged(imported):
+    text = json.dumps([{"unit": "価", "record_id": f"r_{n}"} for n in (1, 2)], indent=2)
+    packed = gzip.compress(text.encode())
+    files = {
+        f"packed/{RUN}/records.json.gz": packed,
+        f"both/{RUN}/records.json.gz": packed,
+        f"both/{RUN}/records.json": text,
+        # Made-up damage: a file that is cut within its second object, and one that is no gzip.
+        f"cut/{RUN}/records.json.gz": gzip.compress(text.encode(), compresslevel=0)[:-20],
+        f"garbled/{RUN}/records.json.gz": text,
+    }
+    log = imported(files).run_log
+    assert rows(log, "source_name", "record_count", "text_chars", "is_damaged") == [
+        ("both", 2, 8, False),
+        ("cut", 1, 4, True),
+        ("garbled", 0, 0, True),
+        ("packed", 2, 8, False),
+    ]
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 7, 100, 10**6])
 def test_arrays_are_cut_between_objects_into_bounded_pieces(piece_bytes):
     items = [{"a": text, "b": {"c": [{}]}} for text in ['"}', "\\", '\\"{', "},{", "]", "価😀"]] * 5
