@@ -1,4 +1,4 @@
-"""Rows filed by day and run id, as Parquet, CSV or JSON Lines.
+"""Rows filed by day and run id, as Parquet, or as gzipped CSV or JSON Lines.
 
 Files lie in ``version=N/format=FORMAT/ingested_at=DAY/run_id=RUN``. The sources of one sweep share
 a folder, because a folder per source would mean millions of files of a few hundred rows.
@@ -28,7 +28,10 @@ FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": False},
 }
 
-# CSV with line breaks in its values cannot be split, so its files have to stay small.
+# Plain text repeats names and addresses on every line, and takes 10 to 20 times Parquet's space.
+_TEXT_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
+# Gzipped text cannot be split, so its files have to stay small.
 _ROWS_PER_FILE = 2_000_000
 
 
@@ -46,10 +49,11 @@ def in_file_order(rows: DataFrame, order: list[str]) -> DataFrame:
 def write_run_files(version: Version, file_format: str, rows: DataFrame, order: list[str]) -> None:
     """Write rows under their ``run_day`` and ``run_id``, each file sorted by ``order``."""
     folders = ["ingested_at", "run_id"]
+    options = FORMAT_OPTIONS[file_format] | ({} if file_format == "parquet" else _TEXT_COMPRESSION)
     (
         rows.withColumnRenamed("run_day", "ingested_at")
         .sortWithinPartitions(*folders, *order)
-        .write.options(**FORMAT_OPTIONS[file_format], maxRecordsPerFile=_ROWS_PER_FILE)
+        .write.options(**options, maxRecordsPerFile=_ROWS_PER_FILE)
         .save(version.path(format_folder(file_format)), file_format, partitionBy=folders)
     )
 

@@ -1,5 +1,6 @@
 """The lake's layers and the jobs that write them."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 
@@ -30,6 +31,10 @@ from tests.samples import HEADER, at, manifest, month, raw_record, sweep, write_
 AWKWARD_TEXT = [" x ", "a\rb", "a\r\nb", "\n", '"', 'a\\"b', "x\\", "a,b", "nan", "#x", "価😀", None]
 
 
+def unpacked(file):
+    return gzip.decompress(file.read_bytes()).decode()
+
+
 def test_every_format_gives_back_awkward_text(spark, table, tmp_path):
     awkward = [raw_record(1, **dict.fromkeys(RAW_TEXT_COLUMNS, text)) for text in AWKWARD_TEXT]
     odd_runs = [raw_record(1, "", run_day="", run_id="007"), raw_record(1, run_day="a/b=c%20 d")]
@@ -40,11 +45,20 @@ def test_every_format_gives_back_awkward_text(spark, table, tmp_path):
         assert_rows(raw.read(file_format=file_format), given)
 
     files = raw.manifests().where("partition_ingested_at = 'ingested_at=2025-05-01'").first().files
-    (json_file,) = Path(files.json).glob("*.json")
-    assert '"symbol":null' in json_file.read_text() and "価" in json_file.read_text()
+    (json_file,) = Path(files.json).glob("*.json.gz")
+    assert '"symbol":null' in unpacked(json_file) and "価" in unpacked(json_file)
     assert all(Path(folder).is_dir() for folder in files)
 
 
+def test_text_copies_take_a_fraction_of_their_length_on_disk(spark, table, tmp_path):
+    raw, processed = RawLayer(spark, str(tmp_path)), ProcessedLayer(spark, str(tmp_path))
+    archive.archive_records(table(RAW_RECORD, [raw_record(n) for n in range(1000)]), raw)
+    etl.process_runs(raw.read(), raw.runs(), processed)
+    copies = sorted(file for file in tmp_path.rglob("part-*") if file.suffix != ".parquet")
+    assert [len(unpacked(file).splitlines()) for file in copies] == [1001, 1001, 1000]
+    assert all(5 * file.stat().st_size < len(unpacked(file)) for file in copies)
+
+
 def test_rewriting_a_run_leaves_the_others_of_its_sweep(spark, table, tmp_path, stopped):
     raw = RawLayer(spark, str(tmp_path))
     others = [raw_record(1, "b"), raw_record(1, day=2)]
