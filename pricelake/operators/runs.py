@@ -28,7 +28,9 @@ _RUN_PATH = rf"^(?:{'|'.join(RUN_FILES)})/[^/]+/{DAY_PREFIX}[^/]+/{RUN_PREFIX}[^
 def runs_of(records: DataFrame) -> DataFrame:
     """One row per raw run among the records, with their least URL as ``source_landing_url``."""
     addresses = records.select(*RAW_RUN, "source_url").distinct()
-    return addresses.groupBy(*RAW_RUN).agg(F.expr("min(source_url) AS source_landing_url"))
+    # Under a plain min, Spark would skip the distinct and sort all records instead.
+    least = F.min_by("source_url", "source_url")
+    return addresses.groupBy(*RAW_RUN).agg(least.alias("source_landing_url"))
 
 
 def newest_runs(rows: DataFrame, source: str) -> DataFrame:

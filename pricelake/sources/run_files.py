@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricelake.cluster import sort_width
 from pricelake.schemas import LONG, STRING, SWEEP, extended
 from pricelake.sources.tables import empty_table
 from pricelake.sources.versions import Version, VersionedFolder
@@ -41,9 +42,13 @@ def format_folder(file_format: str) -> str:
 
 
 def in_file_order(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Shuffle into even ranges of sweep and ``order``, which gives few files of similar size."""
+    """Shuffle into even ranges of sweep and ``order``, which gives few files of similar size.
+
+    The number of ranges grows with the rows, so that each can be sorted in memory.
+    """
+    width = sort_width(rows.sparkSession, rows.count())
     # The last key shares the copies of a much repeated row among tasks.
-    return rows.repartitionByRange(*SWEEP, *order, F.spark_partition_id())
+    return rows.repartitionByRange(width, *SWEEP, *order, F.spark_partition_id())
 
 
 def write_run_files(version: Version, file_format: str, rows: DataFrame, order: list[str]) -> None:

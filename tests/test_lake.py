@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pricelake.cluster import SORT_ROWS_SETTING, session_setting
 from pricelake.operators import runs
 from pricelake.plans import archive, etl
 from pricelake.plans.collect import collect_quotes, collect_sheets
@@ -35,6 +36,14 @@ def unpacked(file):
     return gzip.decompress(file.read_bytes()).decode()
 
 
+def rows_per_task(lake):
+    """How many rows each task wrote as Parquet, by the task's number in the names of its files."""
+    counts = Counter()
+    for file in lake.glob("*/*/format=parquet/*/*/part-*"):
+        counts[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    return list(counts.values())
+
+
 def test_every_format_gives_back_awkward_text(spark, table, tmp_path):
     awkward = [raw_record(1, **dict.fromkeys(RAW_TEXT_COLUMNS, text)) for text in AWKWARD_TEXT]
     odd_runs = [raw_record(1, "", run_day="", run_id="007"), raw_record(1, run_day="a/b=c%20 d")]
@@ -59,6 +68,20 @@ def test_text_copies_take_a_fraction_of_their_length_on_disk(spark, table, tmp_p
     assert all(5 * file.stat().st_size < len(unpacked(file)) for file in copies)
 
 
+def test_more_records_are_archived_by_more_tasks(spark, table, tmp_path):
+    given = table(RAW_RECORD, [raw_record(n) for n in range(2000)])
+    with session_setting(spark, SORT_ROWS_SETTING, 100):
+        archive.archive_records(given, RawLayer(spark, str(tmp_path)))
+    assert sum(rows_per_task(tmp_path)) == 2000 and max(rows_per_task(tmp_path)) < 200
+
+
+def test_only_distinct_addresses_are_sorted_to_find_a_run_s_least(table):
+    given = [raw_record(1, source_url=url) for url in ("y", None, "x", "y")] + [raw_record(1, "b")]
+    found = runs.runs_of(table(RAW_RECORD, given))
+    assert "HashAggregate" in plan_of(found).rpartition("Sort ")[2]
+    assert rows(found, "source_name", "source_landing_url") == [("a", "x"), ("b", None)]
+
+
 def test_rewriting_a_run_leaves_the_others_of_its_sweep(spark, table, tmp_path, stopped):
     raw = RawLayer(spark, str(tmp_path))
     others = [raw_record(1, "b"), raw_record(1, day=2)]
