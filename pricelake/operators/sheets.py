@@ -124,6 +124,11 @@ def parse_wide(sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> Data
     )
 
 
+def most_records(layout: SheetLayout = STANDARD_LAYOUT) -> Column:
+    """An upper bound on the records in a sheet's ``body``, from its number of lines."""
+    return F.regexp_count("body", F.lit(LINE_END)).cast("long") * len(layout.series)
+
+
 def unpivot_series(sheets: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """One numbered record per dated line and known series that the sheet has, even if empty.
 

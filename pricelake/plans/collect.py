@@ -10,14 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.cluster import checkpoint, run_together, shuffle_width
+from pricelake.cluster import checkpoint, run_together, shuffle_width, sort_width
 from pricelake.functions.dates import utc_date, utc_iso_text, utc_run_id
 from pricelake.operators.joins import join_lookup, skew_join
 from pricelake.operators.links import collection_outcomes
 from pricelake.operators.ordering import latest_per_key
 from pricelake.operators.quotes import number_quotes, read_fields
 from pricelake.operators.runs import on_days_of, runs_of
-from pricelake.operators.sheets import STANDARD_LAYOUT, SheetLayout, unpivot_series
+from pricelake.operators.sheets import STANDARD_LAYOUT, SheetLayout, most_records, unpivot_series
 from pricelake.schemas import LONG, LOOSE_QUOTE, RAW_RUN, STRING, SWEEP, struct
 from pricelake.sources.lake import RawLayer, WrittenRuns
 from pricelake.sources.versions import Version
@@ -58,6 +58,14 @@ def _publish(
     return Collection(written.rows, written.manifests, stored[SET_ASIDE])
 
 
+def _parsing_width(runs: DataFrame, sheets: DataFrame, layout: SheetLayout) -> int:
+    """The number of tasks among which the records of the runs' sheets can be sorted in memory."""
+    sizes = sheets.select("sheet_id", most_records(layout).alias("records"))
+    used = runs.groupBy("sheet_id").count().join(sizes, "sheet_id")
+    record_count = used.selectExpr("nvl(sum(count * records), 0)").first()[0]
+    return max(shuffle_width(runs.sparkSession), sort_width(runs.sparkSession, record_count))
+
+
 def collect_sheets(
     pages: DataFrame,
     sheets: DataFrame,
@@ -83,7 +91,7 @@ def collect_sheets(
     # a download that many runs share is not expanded by a single task.
     bodies = (
         skew_join(runs, sheets.select("sheet_id", "body"), ["sheet_id"])
-        .repartitionByRange(shuffle_width(pages.sparkSession), *SWEEP, "source_name")
+        .repartitionByRange(_parsing_width(runs, sheets, layout), *SWEEP, "source_name")
         .sortWithinPartitions(*SWEEP, "source_name")
     )
     provenance = {

@@ -124,6 +124,15 @@ def test_collection_logs_empty_runs_reports_failures_and_adds_nothing_twice(spar
     ]
 
 
+def test_more_sheet_lines_are_collected_by_more_tasks(spark, table, tmp_path):
+    visits = [(n, f"s{n}", f"page {n}", at(), 200, "<a href=all.csv>") for n in range(40)]
+    download = (1, "all.csv", at(5), 200, HEADER + "\n2024-01" * 10)
+    pages, sheets = table(LANDING_PAGE, visits), table(PRICE_SHEET, [download])
+    with session_setting(spark, SORT_ROWS_SETTING, 120):
+        collect_sheets(pages, sheets, RawLayer(spark, str(tmp_path)))
+    assert sum(rows_per_task(tmp_path)) == 2400 and max(rows_per_task(tmp_path)) < 240
+
+
 def test_quote_manifests_count_the_objects_of_each_batch(spark, data_dir, duck):
     quotes = records(duck.table("loose_quotes"))
     sizes = Counter((r["source_name"], r["run_id"]) for r in brute_force.quote_records(quotes))
