@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.cluster import run_together, stored_bytes
+from pricelake.cluster import run_together, sortable_splits, stored_bytes
 from pricelake.operators.joins import broadcast_if_small
 from pricelake.operators.ordering import latest_per_key
 from pricelake.sources.files import Location
@@ -177,6 +177,11 @@ class KeyedTable:
     def _bytes(self, *paths: str | None) -> int:
         return stored_bytes(self._stored(*paths))
 
+    def file_bytes(self) -> int:
+        """The size of the files that hold the current rows."""
+        whole, pending = self.paths()
+        return self._bytes(*filter(None, [whole, *pending]))
+
     def _merged(self, whole: str | None, pending: list[str]) -> DataFrame:
         rows = self._stored(whole)
         if not pending:
@@ -209,7 +214,9 @@ class KeyedTable:
         upserts, or sooner if the changes reach ``rewrite_share`` of its size.
         """
         whole, pending = self.paths()
-        version.write(self._changes, self.conformed(version, changes))
+        # Picking one row per key sorts each split of the input before any shuffle.
+        with sortable_splits(changes.sparkSession):
+            version.write(self._changes, self.conformed(version, changes))
         pending.append(version.path(self._changes))
         merged = self._merged(whole, pending)
         has_outgrown = rewrite_share is not None and (
