@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricelake.cluster import checkpoint, run_together
+from pricelake.cluster import checkpoint, run_together, sortable_splits
 from pricelake.functions.dates import job_clock, utc_iso_text
 from pricelake.operators.joins import join_lookup
 from pricelake.operators.ordering import latest_per_key
@@ -122,10 +122,9 @@ class Layer:
         rows = rows.select(*self.schema.names)
         write_run_files(version, "parquet", in_file_order(rows, order) if shuffle else rows, order)
         stored = self._files([version], "parquet").drop("version")
-        run_together(
-            version.spark,
-            *(partial(write_run_files, version, form, stored, order) for form in self.text_formats),
-        )
+        copies = (partial(write_run_files, version, to, stored, order) for to in self.text_formats)
+        with sortable_splits(version.spark):
+            run_together(version.spark, *copies)
         counted = runs.join(stored.groupBy(*self.run_key).count(), self.run_key, "left")
         logged = version.write(_LOG, counted.select(*self._log_entry(version, clock)))
         return WrittenRuns(stored, logged.drop("version"))

@@ -1,12 +1,17 @@
 """Jobs that sort spread more rows over more tasks, whatever the session's split size."""
 
+import csv
+import gzip
+
 import pyarrow.parquet as pq
 
 from pricelake.cluster import SORT_ROWS_SETTING, session_setting
+from pricelake.plans.etl import process_runs
 from pricelake.plans.load import load_runs
-from pricelake.schemas import PROCESSED_PRICE
+from pricelake.schemas import PROCESSED_PRICE, RAW_RECORD
+from pricelake.sources.lake import ProcessedLayer
 from pricelake.sources.warehouse import FACT_TABLE, Warehouse
-from tests.samples import fact, price, write_star
+from tests.samples import fact, price, raw_record, write_star
 
 
 def test_a_large_load_is_numbered_by_many_tasks_and_leaves_the_settings(spark, table, tmp_path):
@@ -19,3 +24,14 @@ def test_a_large_load_is_numbered_by_many_tasks_and_leaves_the_settings(spark, t
     assert max(pq.read_metadata(file).num_rows for file in files) < 200
     assert loaded.facts.select("observation_id").distinct().count() == 2001
     assert spark.conf.getAll == settings
+
+
+def test_the_csv_copy_of_a_large_run_is_sorted_in_small_parts(spark, table, tmp_path):
+    given = [raw_record(n, ref_period=f"{2024 - n % 30}-01") for n in range(2000)]
+    records, layer = table(RAW_RECORD, given), ProcessedLayer(spark, str(tmp_path))
+    with session_setting(spark, SORT_ROWS_SETTING, 100):
+        process_runs(records, records.limit(1), layer)
+    texts = (gzip.decompress(file.read_bytes()).decode() for file in tmp_path.rglob("*.csv.gz"))
+    parts = [[line["price_month"] for line in csv.DictReader(t.splitlines())] for t in texts]
+    assert sum(map(len, parts)) == 2000 and max(map(len, parts)) < 200
+    assert all(months == sorted(months) for months in parts)
