@@ -51,6 +51,12 @@ def in_file_order(rows: DataFrame, order: list[str]) -> DataFrame:
     return rows.repartitionByRange(width, *SWEEP, *order, F.spark_partition_id())
 
 
+def distinct_in_file_order(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``in_file_order`` for the distinct rows. Copies meet in a range, so one shuffle does both."""
+    width = sort_width(rows.sparkSession, rows.count())
+    return rows.repartitionByRange(width, *SWEEP, *order).distinct()
+
+
 def write_run_files(version: Version, file_format: str, rows: DataFrame, order: list[str]) -> None:
     """Write rows under their ``run_day`` and ``run_id``, each file sorted by ``order``."""
     folders = ["ingested_at", "run_id"]

@@ -25,7 +25,7 @@ from pricelake.schemas import (
     extended,
     struct,
 )
-from pricelake.sources.run_files import in_file_order, read_run_files, write_run_files
+from pricelake.sources.run_files import distinct_in_file_order, read_run_files, write_run_files
 from pricelake.sources.versions import KeyedTable
 from pricelake.streaming.job import StreamJob
 
@@ -56,11 +56,11 @@ class CleanPrices(StreamJob):
     def _append_new(self, arrived: DataFrame) -> None:
         key = self._written.key
         order = ["source_system", "commodity_code", "price_month", "ordinal"]
-        rows = checkpoint(arrived.distinct().withColumn("word", F.expr(_WORD)))
+        rows = checkpoint(arrived.withColumn("word", F.expr(_WORD)))
         seen = join_lookup(rows, on_days_of(self._written.read(), rows), key, "left")
         fresh = seen.where(f"nvl(bits, 0) & {_BIT} = 0")
         words = fresh.groupBy(*key).agg(F.expr(f"bit_or(nvl(bits, 0) | {_BIT}) AS bits"))
-        prices = in_file_order(fresh.select(*PROCESSED_PRICE.names), order)
+        prices = distinct_in_file_order(fresh.select(*PROCESSED_PRICE.names), order)
         with self.tables.new_version() as version:
             run_together(
                 self.spark,

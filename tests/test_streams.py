@@ -10,18 +10,19 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from pricelake.cluster import run_together
+from pricelake.cluster import SORT_ROWS_SETTING, run_together, session_setting
 from pricelake.queries import streams
 from pricelake.schemas import DIM_COMMODITY, FACT
 from pricelake.sources import versions
 from pricelake.sources.files import Location
 from pricelake.sources.tables import STAR_TABLES, stream_table
 from pricelake.sources.warehouse import Warehouse
+from pricelake.streaming import lake
 from pricelake.streaming.collection import FetchHealth, QuoteBoard, SheetRecords
 from pricelake.streaming.lake import CleanPrices, RunCompletion
 from pricelake.streaming.warehouse import AnomalyAlerts, FactUpserts, MonthlyTrend
 from tests import brute_force
-from tests.compare import assert_rows, records, rows
+from tests.compare import assert_rows, plan_of, records, rows
 from tests.samples import (
     COMMODITIES,
     HEADER,
@@ -257,3 +258,20 @@ def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, arriving, root):
     finally:
         job.stop()
     assert rows(job.prices(), "ordinal") == [(1,), (2,)]
+
+
+def test_one_shuffle_drops_repeated_records_and_orders_the_rest(spark, arriving, root, monkeypatch):
+    plans, write = [], lake.write_run_files
+
+    def noting_plan(version, file_format, prices, order):
+        plans.append(plan_of(prices))
+        write(version, file_format, prices, order)
+
+    monkeypatch.setattr(lake, "write_run_files", noting_plan)
+    delivered = arriving("raw_records", [raw_record(n % 50) for n in range(200)])
+    with session_setting(spark, SORT_ROWS_SETTING, 20):
+        job = CleanPrices(spark, root).start(delivered).wait()
+    assert_rows(job.prices().select("ordinal"), [(n,) for n in range(50)])
+    (plan,) = plans
+    after_shuffle, before_shuffle = re.split(r"\bExchange", plan)
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
